@@ -130,8 +130,8 @@ def read_csv_by_name(
 
     Rows keep the ``src_seq`` that the files give them, or else are numbered in file order.
     """
-    scan = normalize_headers(_with_file_order(read_csv(spark, path, multiline=multiline)))
-    require_columns(scan, required)
+    files = read_csv(spark, path, multiline=multiline, enforceSchema=False)
+    scan = require_columns(normalize_headers(_with_file_order(files)), required)
     if "src_seq" in scan.columns:
         return scan.withColumn("src_seq", F.col("src_seq").cast("long")).drop(*_FILE_ORDER)
     return rank_rows(scan, _FILE_ORDER, rank="src_seq").drop(*_FILE_ORDER)

@@ -1,14 +1,16 @@
-"""Holding out the latest sales, and describing buyers as they looked on earlier days."""
+"""Holding out the latest sales, and learning from buyers as they looked on earlier days."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import ColumnOrName, as_column
 from tillhouse.functions.numbers import total
-from tillhouse.reporting.measures import measures, sales_with
+from tillhouse.reporting.measures import sales_per_buyer
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
@@ -19,8 +21,7 @@ HALF_LIVES = (30, 120, 480)
 
 def daily_spend(star: Star) -> DataFrame:
     """Each buyer's revenue per purchase day, stored."""
-    days = sales_with(star, "day").groupBy("customer_id", "day")
-    return materialize(days.agg(*measures("revenue")))
+    return materialize(sales_per_buyer(star, "day"))
 
 
 def cutoff_day(sales: DataFrame, held_out_days: int) -> date:
@@ -29,6 +30,11 @@ def cutoff_day(sales: DataFrame, held_out_days: int) -> date:
     return (latest or date.today()) - timedelta(days=held_out_days)
 
 
+def log_size(value: ColumnOrName) -> Column:
+    """ln(1 + value), counting a negative value as 0."""
+    return F.log1p(F.greatest(as_column(value).cast("double"), F.lit(0.0)))
+
+
 def buyer_snapshots(spend: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
     """One stored row per ``as_of`` day and buyer known by then, from ``daily_spend``.
 
@@ -60,14 +66,25 @@ def buyer_snapshots(spend: DataFrame, days: Sequence[date], horizon_days: int) -
 
     rate = F.col("purchase_days") / (F.col("tenure") + HALF_LIVES[0])
     sizes = [
-        *map(F.col, ["days_inactive", "tenure", "purchase_days", "year_revenue", *faded]),
+        *["days_inactive", "tenure", "purchase_days", "year_revenue", *faded],
         F.col("past_revenue").cast("double") / F.col("purchase_days"),
         rate * YEAR_DAYS,
         rate * F.col("days_inactive"),
     ]
-    inputs = {
-        f"_feature_{index}": F.log1p(F.greatest(size.cast("double"), F.lit(0.0)))
-        for index, size in enumerate(sizes)
-    }
+    inputs = {f"_feature_{index}": log_size(size) for index, size in enumerate(sizes)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return assembler.transform(materialize(snapshots).withColumns(inputs)).drop(*inputs)
+
+
+def with_probability(buyers: DataFrame, training: DataFrame, event: Column, name: str) -> DataFrame:
+    """Add to snapshots the chance of ``event``, by logistic regression on earlier snapshots.
+
+    If those do not show both outcomes, everyone gets the smoothed rate of the event.
+    """
+    cases, events = training.agg(F.count("*"), F.count_if(event)).first()
+    if events in (0, cases):
+        return buyers.withColumn(name, F.lit((events + 1) / (cases + 2)))
+    regression = GeneralizedLinearRegression(
+        family="binomial", predictionCol=name, regParam=0.01, tol=0.01
+    )
+    return regression.fit(training.withColumn("label", event.cast("int"))).transform(buyers)

@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import OVERDUE_DAYS
-from tillhouse.models.backtest import buyer_snapshots, cutoff_day, daily_spend
+from tillhouse.models.backtest import buyer_snapshots, cutoff_day, daily_spend, with_probability
 from tillhouse.warehouse.star import Star
 
 # Consecutive horizons to learn from; four of 90 days cover every season.
@@ -23,23 +22,11 @@ def predict_churn(star: Star, horizon_days: int = OVERDUE_DAYS, backtest: bool =
     spend = daily_spend(star)
     cutoff = cutoff_day(spend, horizon_days if backtest else 0)
     days = [cutoff - timedelta(days=horizon_days * back) for back in range(TRAINING_PERIODS + 1)]
-    snapshots = buyer_snapshots(spend, days, horizon_days).withColumn(
-        "churned", (F.col("next_days") == 0).cast("int")
-    )
+    snapshots = buyer_snapshots(spend, days, horizon_days)
     training = snapshots.where(F.col("as_of") < cutoff)
     buyers = snapshots.where(F.col("as_of") == cutoff)
 
-    cases, churned = training.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first()
-    if 0 < churned < cases:
-        regression = GeneralizedLinearRegression(
-            family="binomial",
-            labelCol="churned",
-            predictionCol="churn_probability",
-            regParam=0.01,
-            tol=0.01,
-        )
-        scored = regression.fit(training).transform(buyers)
-    else:
-        scored = buyers.withColumn("churn_probability", F.lit((churned + 1) / (cases + 2)))
-    outcome = ["churned"] if backtest else []
+    churned = F.col("next_days") == 0
+    scored = with_probability(buyers, training, churned, "churn_probability")
+    outcome = [churned.cast("int").alias("churned")] if backtest else []
     return scored.select("customer_id", "days_inactive", *outcome, "churn_probability")

@@ -1,7 +1,5 @@
 """Customer groups learned from recency, frequency and spend, to compare with the segment rules."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -13,6 +11,9 @@ from tillhouse.sources.scratch import materialize
 
 AXES = [f"z_{name}" for name in METRICS]
 
+# With very few distinct points, an unlucky start can leave a cluster empty.
+_ATTEMPTS = 20
+
 
 def standardize(metrics: DataFrame) -> DataFrame:
     """Add each metric's logarithm as a z-score, which is 0 if the metric is constant."""
@@ -54,8 +55,9 @@ def cluster_customers(metrics: DataFrame, clusters: int = 4, seed: int = DEFAULT
 
 def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(points)
-    for attempt in count():
-        means = KMeans(k=clusters, seed=seed + attempt, predictionCol="cluster", maxIter=50, tol=0.01)
-        model = means.fit(vectors)
+    means = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=0.01)
+    for attempt in range(_ATTEMPTS):
+        model = means.setSeed(seed + attempt).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(vectors).drop("features")
+    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -14,8 +14,8 @@ from tillhouse.functions.dates import day_of
 from tillhouse.models.backtest import cutoff_day
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.summaries import share_within, total_within
-from tillhouse.reporting.measures import completed_facts
 from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.mart import sold_facts
 from tillhouse.warehouse.star import Star
 
 BLEND_CANDIDATES = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
@@ -30,12 +30,9 @@ def recommend_products(
     With ``backtest`` the cutoff is one horizon before the latest sale and ``next_product`` tells
     what they did buy next; else it is that sale.
     """
-    buyers = star.customers.select("customer_sk", "customer_id")
-    facts = completed_facts(star).withColumn("day", day_of("transaction_date"))
+    sold = sold_facts(star).withColumn("day", day_of("transaction_date"))
     sales = materialize(
-        lookup_join(facts, buyers, "customer_sk", "inner", spread_by="transaction_id").select(
-            "customer_id", "product_name", "day", "transaction_date", "transaction_id"
-        )
+        sold.select("customer_id", "product_name", "day", "transaction_date", "transaction_id")
     )
     cutoff = cutoff_day(sales, horizon_days if backtest else 0)
     known = sales.where(F.col("day") <= cutoff)

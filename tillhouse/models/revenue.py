@@ -1,10 +1,9 @@
 """Daily revenue per product for the coming quarter.
 
-A forecast is the product's recent level times a calendar shape of trend, season and weekday. The
+A forecast is the product's recent level times a calendar shape of trend, month and weekday. The
 shape is learned from all products together, because one product's days are too noisy.
 """
 
-import math
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -21,7 +20,6 @@ from tillhouse.warehouse.star import Star
 
 QUARTER_DAYS = 91
 BASELINE_DAYS = 7
-SEASON_HARMONICS = 4
 
 
 def forecast_revenue(
@@ -72,9 +70,8 @@ def _with_shape(days: DataFrame, cutoff: date) -> DataFrame:
     terms = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
     # With less than a year of history, trend and season cannot be told apart.
     if known_days > YEAR_DAYS:
-        years = F.datediff("day", F.lit(cutoff)) / 365.25
-        cycles = [years * 2 * math.pi * n for n in range(1, SEASON_HARMONICS + 1)]
-        terms += [years, *map(F.sin, cycles), *map(F.cos, cycles)]
+        terms += [(F.month("day") == month).cast("double") for month in range(2, 13)]
+        terms.append(F.datediff("day", F.lit(cutoff)) / YEAR_DAYS)
     inputs = {f"_term_{index}": term for index, term in enumerate(terms)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     regression = LinearRegression(predictionCol="shape", regParam=0.01 * deviation, solver="normal")

@@ -1,4 +1,8 @@
-"""What each buyer is likely to spend in the coming year."""
+"""What each buyer is likely to spend in the coming year.
+
+Many buyers spend nothing, so two things are learned apart: whether a buyer returns, and how much
+returning buyers spend. Spend is modelled in logs, so that large accounts do not drown out the rest.
+"""
 
 from datetime import timedelta
 
@@ -6,7 +10,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.backtest import YEAR_DAYS, buyer_snapshots, cutoff_day, daily_spend
+from tillhouse.models.backtest import (
+    YEAR_DAYS,
+    buyer_snapshots,
+    cutoff_day,
+    daily_spend,
+    log_size,
+    with_probability,
+)
 from tillhouse.warehouse.star import Star
 
 # How long before the cutoff the training years begin; each has ended by then.
@@ -16,31 +27,32 @@ TRAINING_AGES = (YEAR_DAYS, YEAR_DAYS + 90)
 def predict_spend(star: Star, backtest: bool = True) -> DataFrame:
     """Each buyer's typical spend in the year after the cutoff, beside that of the year before it.
 
-    A ridge regression is fitted on log spend, so that large accounts do not drown out the rest.
     With ``backtest`` the cutoff is a year before the latest sale and ``actual_revenue`` tells what
-    happened; else it is that sale. Without a past year to learn from, last year's spend is repeated.
+    happened; else it is that sale.
     """
     spend = daily_spend(star)
     cutoff = cutoff_day(spend, YEAR_DAYS if backtest else 0)
     days = [cutoff - timedelta(days=age) for age in (0, *TRAINING_AGES)]
     snapshots = buyer_snapshots(spend, days, YEAR_DAYS)
-    training = snapshots.where(F.col("as_of") < cutoff).withColumn(
-        "label", F.log1p(F.greatest(F.col("next_revenue").cast("double"), F.lit(0.0)))
-    )
+    training = snapshots.where(F.col("as_of") < cutoff)
     buyers = snapshots.where(F.col("as_of") == cutoff)
 
-    (highest,) = training.agg(F.max("label")).first()
-    last_year = F.col("year_revenue").cast("double")
-    if highest is None:
-        predicted = last_year
-    else:
-        buyers = LinearRegression(regParam=0.05, solver="normal").fit(training).transform(buyers)
-        # A straight line in logs runs away for the largest accounts, so stay within what was seen.
-        predicted = F.least(F.expm1("prediction"), F.greatest(F.expm1(F.lit(highest)), last_year))
+    returned = F.col("next_days") > 0
+    buyers = with_probability(buyers, training, returned, "return_probability")
+    buyers = _with_log_spend(buyers, training.where(returned))
     outcome = [F.col("next_revenue").alias("actual_revenue")] if backtest else []
     return buyers.select(
         "customer_id",
         F.col("year_revenue").alias("prior_revenue"),
         *outcome,
-        F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue"),
+        F.expm1(F.col("return_probability") * F.col("log_spend")).alias("predicted_revenue"),
     )
+
+
+def _with_log_spend(buyers: DataFrame, returners: DataFrame) -> DataFrame:
+    """Add the ``log_spend`` expected on a return; last year's if there is nothing to learn from."""
+    if returners.isEmpty():
+        return buyers.withColumn("log_spend", log_size("year_revenue"))
+    ridge = LinearRegression(regParam=0.02, solver="normal")
+    model = ridge.fit(returners.withColumn("label", log_size("next_revenue")))
+    return model.transform(buyers).withColumn("log_spend", F.greatest("prediction", F.lit(0.0)))

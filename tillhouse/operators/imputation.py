@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import all_of
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import MEDIAN, count_values, exact_quantiles
 from tillhouse.sources.scratch import materialize
@@ -25,8 +26,9 @@ def fill_with_group_median(
 
     Rows with a null key belong to no group. They stay null, like groups without any value.
     """
-    groups_with_gaps = df.where(F.col(column).isNull()).select(*by).distinct()
-    medians = materialize(_medians(df, column, by).join(groups_with_gaps, list(by), "semi"))
+    grouped = df.where(all_of(F.col(key).isNotNull() for key in by))
+    groups_with_gaps = grouped.where(F.col(column).isNull()).select(*by).distinct()
+    medians = materialize(_medians(grouped, column, by).join(groups_with_gaps, list(by), "semi"))
     joined = lookup_join(df, medians, by, spread_by=spread_by)
     return joined.withColumn(column, F.coalesce(column, "_median")).drop("_median")
 

@@ -4,6 +4,7 @@ Each function profiles every column of its input and reads it more than once, so
 table rather than a long computation.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -90,33 +91,39 @@ def correlations(numbers: DataFrame) -> DataFrame:
 
     Both are null for a constant column.
     """
-    pairs = list(enumerate(combinations(sorted(numbers.columns), 2)))
-    common_type = _cells(numbers).schema["value"].dataType
-    as_points = (
-        F.struct(
-            F.lit(pair).alias("pair"),
-            F.col(a).cast(common_type).alias("a"),
-            F.col(b).cast(common_type).alias("b"),
+    pairs = dict(enumerate(combinations(sorted(numbers.columns), 2)))
+    linear, ranked = _linear_correlation(numbers, pairs), _rank_correlation(numbers, pairs)
+    return linear.join(ranked, "pair", "left").drop("pair")
+
+
+def _linear_correlation(numbers: DataFrame, pairs: Mapping[int, tuple[str, str]]) -> DataFrame:
+    """Each pair's names, complete rows and Pearson coefficient, from one aggregation."""
+    summaries = []
+    for pair, (name_a, name_b) in pairs.items():
+        complete = F.col(name_a).isNotNull() & F.col(name_b).isNotNull()
+        a, b = F.when(complete, F.col(name_a)), F.when(complete, F.col(name_b))
+        varies = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        pearson = _coefficient(F.covar_pop(a, b), F.var_pop(a), F.var_pop(b))
+        summaries.append(
+            F.struct(
+                F.lit(pair).alias("pair"),
+                F.lit(name_a).alias("column_a"),
+                F.lit(name_b).alias("column_b"),
+                F.count_if(complete).alias("pair_count"),
+                F.when(varies, pearson).alias("pearson"),
+            )
         )
-        for pair, (a, b) in pairs
-    )
-    points = numbers.select(F.inline(F.array(*as_points))).dropna()
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = _coefficient(F.covar_pop("a", "b"), F.var_pop("a"), F.var_pop("b"))
-    linear = points.groupBy("pair").agg(
-        F.count("*").alias("pair_count"), F.when(varies, pearson).alias("pearson")
-    )
-    names = lookup_table(
-        numbers.sparkSession,
-        [(pair, a, b) for pair, (a, b) in pairs],
-        "pair int, column_a string, column_b string",
-    )
-    joined = names.join(linear, "pair", "left").join(_rank_correlation(points), "pair", "left")
-    return joined.fillna(0, "pair_count").drop("pair")
+    doubles = numbers.select(*(F.col(name).cast("double") for name in numbers.columns))
+    return doubles.agg(F.array(*summaries).alias("pairs")).select(F.inline("pairs"))
 
 
-def _rank_correlation(points: DataFrame) -> DataFrame:
-    """Spearman's coefficient per pair. Equal points are weighted, and ranks centred on zero."""
+def _rank_correlation(numbers: DataFrame, pairs: Mapping[int, tuple[str, str]]) -> DataFrame:
+    """Each pair's Spearman coefficient. Equal points are weighted, and ranks centred on zero."""
+    as_points = (
+        F.struct(F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for pair, (a, b) in pairs.items()
+    )
+    points = numbers.select(F.inline(F.array(*as_points))).dropna()
     weighted = materialize(points.groupBy("pair", "a", "b").agg(F.count("*").alias("weight")))
     sides = weighted.unpivot(["pair", "weight"], ["a", "b"], "side", "value")
     counts = sides.groupBy("pair", "side", "value").agg(F.sum("weight").alias("row_count"))

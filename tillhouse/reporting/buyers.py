@@ -15,16 +15,15 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.operators.summaries import total_within
 from tillhouse.profiling.sketches import DISTINCT_PRECISION
-from tillhouse.reporting.measures import measures, sales_with
+from tillhouse.reporting.measures import measures, sales_per_buyer, sales_with
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
 
 def concentration(star: Star) -> DataFrame:
     """All buyers by descending revenue, with the running share of revenue and of buyers."""
-    buyers = sales_with(star).groupBy("customer_id").agg(*measures("revenue"))
     ranked = rank_rows(
-        buyers,
+        sales_per_buyer(star),
         [F.desc("revenue"), "customer_id"],
         rank="revenue_rank",
         size="buyers",

@@ -10,7 +10,7 @@ from tillhouse.functions.labels import AT_RISK, WINBACK_SEGMENTS
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.operators.summaries import share_within
-from tillhouse.reporting.measures import measures, sales_with
+from tillhouse.reporting.measures import measures, sales_per_buyer
 from tillhouse.warehouse.customers import current_versions
 from tillhouse.warehouse.star import Star
 
@@ -26,8 +26,7 @@ def customer_accounts(star: Star) -> DataFrame:
         F.max(F.col("segment") == AT_RISK).alias("ever_at_risk"),
         *(F.max_by(name, current_key).alias(name) for name in ("segment", "city", "recency")),
     )
-    sales = sales_with(star).groupBy("customer_id").agg(*measures("revenue", "orders"))
-    return customers.join(sales, "customer_id", "left")
+    return customers.join(sales_per_buyer(star), "customer_id", "left")
 
 
 def segment_shares(star: Star) -> DataFrame:

@@ -9,7 +9,7 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.labels import UNKNOWN
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.summaries import drill_down, share_within, total_within
-from tillhouse.reporting.measures import measures, sales_with, selected
+from tillhouse.reporting.measures import measures, sales_per_buyer, sales_with, selected
 from tillhouse.reporting.security import SCOPE_ATTRIBUTES, Grant
 from tillhouse.warehouse.star import Star
 
@@ -36,7 +36,7 @@ def kpi_cube(star: Star, attributes: Sequence[str] = CROSS_FILTERS) -> DataFrame
 
     ``grouping_level`` has a bit for each attribute that is summed over, the first one highest.
     """
-    cube = sales_with(star, *attributes).cube(*attributes)
+    cube = sales_per_buyer(star, *attributes).cube(*attributes)
     cells = cube.agg(F.grouping_id().cast("int").alias("grouping_level"), *measures())
     return cells.select("grouping_level", *cells.drop("grouping_level").columns).withColumnsRenamed(
         {"revenue": "total_revenue", "orders": "total_orders"}
@@ -96,7 +96,7 @@ def revenue_by_location(star: Star) -> DataFrame:
 def revenue_by_management(star: Star) -> DataFrame:
     """Revenue, orders and buyers from manager down to branch and city, then product."""
     place = ["manager", "branch", "city"]
-    sales = sales_with(star, *place, "product_name").fillna(UNKNOWN, place)
+    sales = sales_per_buyer(star, *place, "product_name").fillna(UNKNOWN, place)
     levels = [["manager"], ["branch", "city"], ["product_name"]]
     return drill_down(sales, levels, *measures("revenue", "orders", "buyers"))
 

@@ -4,7 +4,7 @@ A sale is a completed fact whose product and customer version exist. Its buyer i
 that version, and its revenue is quantity times price, unrounded.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ BRANCH_ATTRIBUTES = LOCATION_COLUMNS
 BUYER_ATTRIBUTES = ("loaded_tier", "segment", "current_tier")
 
 
-def completed_facts(star: Star) -> DataFrame:
+def _completed_facts(star: Star) -> DataFrame:
     """The completed facts of known products, with their ``product_name``."""
     completed = star.facts.where(F.col("transaction_status") == COMPLETED)
     products = star.products.select(*PRODUCT_ATTRIBUTES)
@@ -45,7 +45,7 @@ def sales_with(star: Star, *attributes: str) -> DataFrame:
     if unknown := set(attributes) - known:
         raise ValueError(f"unknown attributes {sorted(unknown)}; choose from {sorted(known)}")
 
-    facts = completed_facts(star)
+    facts = _completed_facts(star)
     if of_branch := [name for name in attributes if name in BRANCH_ATTRIBUTES]:
         branches = star.branches.select("branch_id", *of_branch)
         facts = lookup_join(facts, branches, "branch_id", spread_by="transaction_id")
@@ -70,6 +70,12 @@ def sales_with(star: Star, *attributes: str) -> DataFrame:
     return joined.select("customer_id", *attributes, "revenue", "orders")
 
 
+def sales_per_buyer(star: Star, *attributes: str) -> DataFrame:
+    """Like ``sales_with``, but exactly one row per buyer and combination of attributes."""
+    grain = ["customer_id", *attributes]
+    return sales_with(star, *attributes).groupBy(*grain).agg(*measures("revenue", "orders"))
+
+
 def measures(*names: str) -> list[Column]:
     """Aggregates over ``sales_with`` rows, by name; all of them if none is named."""
     revenue, orders = total("revenue"), total("orders", "long")

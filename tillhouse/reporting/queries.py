@@ -16,7 +16,7 @@ from tillhouse.reporting import (
 )
 from tillhouse.sources.store import output_store
 from tillhouse.sources.tables import read_table
-from tillhouse.warehouse.mart import sales_table
+from tillhouse.warehouse.mart import sold_facts
 from tillhouse.warehouse.star import Star
 
 
@@ -28,7 +28,7 @@ def validate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by month and product where the mart's KPIs depart from those of the core facts."""
     core = Star.from_folder(spark, data_dir)
-    return controls.reconcile_mart(core.facts, sales_table(core))
+    return controls.reconcile_mart(core.facts, sold_facts(core))
 
 
 def executive_dashboard(
@@ -52,10 +52,14 @@ def sliced_kpis(
     data_dir: str,
     by: Sequence[str] = ("year", "region", "product_name"),
     segments: Sequence[str] = (),
+    user_name: str | None = None,
 ) -> DataFrame:
-    """Compute every sales measure by any attributes, for all buyers or those of some segments."""
+    """Compute every sales measure by any attributes, optionally for some segments or one user."""
     filters = {"segment": segments} if segments else {}
-    return executive.slice_sales(Star.from_folder(spark, data_dir), by, filters)
+    grants = None
+    if user_name is not None:
+        grants = security.grants_of(read_table(spark, data_dir, "access_grants"), user_name)
+    return executive.slice_sales(Star.from_folder(spark, data_dir), by, filters, grants)
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

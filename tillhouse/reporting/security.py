@@ -51,6 +51,12 @@ class Grant:
         return F.lit(self.role == DIRECTOR)
 
 
+def grants_of(grants: DataFrame, user_name: str) -> list[Grant]:
+    """One user's distinct grants; none for an unknown user."""
+    own = grants.where(F.col("user_name") == user_name).select("role_name", "city", "branch")
+    return [Grant(*row) for row in own.distinct().collect()]
+
+
 def _with_viewers(rows: DataFrame, grants: DataFrame) -> DataFrame:
     """Repeat each of some distinct rows once for every ``user_name`` who may see it.
 
