@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillhouse import plain_sql
 from tillhouse.schemas import INPUT_TABLES
@@ -35,9 +34,8 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    """Assert equal column names, types and rows. Only floating-point values may differ slightly."""
-    actual = result.toArrow()
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Assert equal column names, types and rows; floating-point values may differ slightly."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import cohorts, products, rfm, trends
 from tillhouse.cleaning.analysis import clean_feed
 from tillhouse.profiling.outliers import box_statistics
-from tillhouse.sources.store import output_store
+from tillhouse.sources.store import job_output
 from tillhouse.sources.tables import read_table
 
 
@@ -22,8 +22,9 @@ def rfm_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score and segment every customer, and replace the CSV export of customers."""
-    customers = rfm.segment_customers(_cleaned(spark, data_dir))
-    return output_store(spark, output_dir).publish("customers", customers, as_csv=True)
+    with job_output(spark, output_dir) as store:
+        customers = rfm.segment_customers(_cleaned(spark, data_dir))
+        return store.publish("customers", customers, as_csv=True)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,23 +44,21 @@ def rfm_history_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one segmentation per past year end, to give the customer dimension a history."""
-    snapshots = rfm.yearly_snapshots(_cleaned(spark, data_dir))
-    return output_store(spark, output_dir).publish(
-        "rfm_snapshots",
-        snapshots.drop("r_score", "f_score", "m_score"),
-        partition_by=["snapshot_year"],
-    )
+    with job_output(spark, output_dir) as store:
+        scored = rfm.yearly_snapshots(_cleaned(spark, data_dir))
+        snapshots = scored.drop("r_score", "f_score", "m_score")
+        return store.publish("rfm_snapshots", snapshots, partition_by=["snapshot_year"])
 
 
 def cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure how much of each monthly cohort comes back, and also write it as a matrix."""
-    store = output_store(spark, output_dir)
-    cells = store.write("retention", cohorts.retention(_cleaned(spark, data_dir)))
-    matrix = store.write("retention_matrix", cohorts.retention_matrix(store.read_files(cells)))
-    store.commit({"retention": cells, "retention_matrix": matrix})
-    return store.read("retention")
+    with job_output(spark, output_dir) as store:
+        cells = store.write("retention", cohorts.retention(_cleaned(spark, data_dir)))
+        matrix = store.write("retention_matrix", cohorts.retention_matrix(store.read_files(cells)))
+        store.commit({"retention": cells, "retention_matrix": matrix})
+        return store.read("retention")
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str, points: int = 7) -> DataFrame:

@@ -95,7 +95,10 @@ def score_customers_approximately(metrics: DataFrame, accuracy: int = 10_000) ->
     """
     metrics = materialize(metrics)
     values = {name: F.col(name).cast("double") for name in METRICS}
-    estimates = (F.percentile_approx(v, [1 / 3, 2 / 3], accuracy).alias(m) for m, v in values.items())
+    estimates = (
+        F.percentile_approx(value, [1 / 3, 2 / 3], accuracy).alias(name)
+        for name, value in values.items()
+    )
     with_edges = metrics.withColumn("edges", metrics.agg(F.struct(*estimates)).scalar())
     tertiles = {
         name: band(value, [F.col("edges")[name][0], F.col("edges")[name][1]], TERTILES)

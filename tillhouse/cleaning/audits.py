@@ -19,8 +19,8 @@ def label_spellings(raw: DataFrame) -> DataFrame:
     ranked = rank_rows(
         counts, [F.desc("row_count"), "raw_value"], by=["field"], rank="frequency_rank"
     )
-    spelling = null_if_missing("raw_value")
-    label = first_match((F.col("field") == name, rule(spelling)) for name, rule in LABEL_RULES.items())
+    field, spelling = F.col("field"), null_if_missing("raw_value")
+    label = first_match((field == name, rule(spelling)) for name, rule in LABEL_RULES.items())
     return ranked.select("field", "raw_value", label.alias("label"), "row_count", "frequency_rank")
 
 

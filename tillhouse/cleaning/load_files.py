@@ -59,7 +59,7 @@ def apply_load_file_rules(raw: DataFrame) -> DataFrame:
 def promote_first_customer(load_rows: DataFrame, tier: str = "High") -> DataFrame:
     """The delta rows, with the initial file's first customer moved to ``tier``.
 
-    ``former_tier`` keeps the tier before the correction and ``overridden`` marks the corrected rows.
+    ``former_tier`` keeps the tier from before, and ``overridden`` marks the corrected rows.
     """
     candidates = load_rows.where((F.col("load_file") == INITIAL) & F.col("customer_id").isNotNull())
     target = candidates.agg(F.min_by("customer_id", "position")).scalar()

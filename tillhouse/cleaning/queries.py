@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cleaning import analysis, audits, csv_exports, enrichment, feed, load_files
 from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.operators.columns import append_labelled
-from tillhouse.operators.ranking import sample_rows
+from tillhouse.operators.ranking import distinct_rows, sample_rows
 from tillhouse.schemas import LOCATION_COLUMNS, STAGE_TRANSACTIONS
-from tillhouse.sources.scratch import session_folder
-from tillhouse.sources.store import output_store
+from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.store import job_output
 from tillhouse.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -21,18 +21,25 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Read CSV exports with differing headers into one raw table, and quarantine bad lines.
 
-    The exports are first restored as files from their archived lines.
+    Without ``exports_dir``, the archived lines in the data folder are restored as files first.
     """
-    folder = f"{session_folder(spark, 'delivery')}/exports"
-    csv_exports.restore_exports(read_table(spark, data_dir, "export_lines"), folder)
-    exports = csv_exports.read_exports(spark, folder, line_end="\n")
-    store = output_store(spark, output_dir)
-    store.commit(store.write_all({"raw_exports": exports.rows, "rejected_lines": exports.rejected}))
-    return store.read("raw_exports")
+    with job_output(spark, output_dir) as store:
+        if exports_dir:
+            exports = csv_exports.read_exports(spark, exports_dir)
+        else:
+            restored = scratch_path(spark)
+            csv_exports.restore_exports(read_table(spark, data_dir, "export_lines"), restored)
+            exports = csv_exports.read_exports(spark, restored, line_end="\n")
+        tables = {"raw_exports": exports.rows, "rejected_lines": exports.rejected}
+        store.commit(store.write_all(tables))
+        return store.read("raw_exports")
 
 
 def append_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +48,8 @@ def append_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = No
     feeds = {name: read_table(spark, data_dir, name) for name in names}
     combined = append_labelled(feeds, "source_table")
     ordered = combined.select("source_table", *STAGE_TRANSACTIONS.names)
-    return output_store(spark, output_dir).publish("all_transactions", ordered)
+    with job_output(spark, output_dir) as store:
+        return store.publish("all_transactions", ordered)
 
 
 def sample_transactions(
@@ -72,6 +80,11 @@ def refund_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.drop("payment_method", "transaction_status", "is_refund", "price_category")
 
 
+def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the feed and drop only its exact repeats, so conflicting versions of an id all stay."""
+    return distinct_rows(feed.type_feed(_raw(spark, data_dir)))
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List ids that came more than once, telling exact repeats from conflicting versions."""
     return audits.repeated_ids(_raw(spark, data_dir))
@@ -85,10 +98,10 @@ def clean_transactions(
     The feed is read with its own schema, so that a missing column stops the job.
     """
     raw = spark.read.parquet(table_path(data_dir, "raw_transactions"))
-    firsts = analysis.first_deliveries(raw)
-    log.info("Dropped %d duplicate rows", raw.count() - firsts.count())
-    store = output_store(spark, output_dir)
-    return store.publish("clean_transactions", analysis.finish_cleaning(firsts))
+    with job_output(spark, output_dir) as store:
+        firsts = analysis.first_deliveries(raw)
+        log.info("Dropped %d duplicate rows", raw.count() - firsts.count())
+        return store.publish("clean_transactions", analysis.finish_cleaning(firsts))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

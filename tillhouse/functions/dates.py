@@ -93,6 +93,12 @@ def month_number(moment: ColumnOrName) -> Column:
     return F.year(day_of(moment)) * 12 + F.month(day_of(moment))
 
 
+def days_from(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """An array of all days from ``first`` to ``last``."""
+    steps = F.sequence(F.lit(0), F.datediff(last, first))
+    return F.transform(steps, lambda step: F.date_add(first, step))
+
+
 def months_from(first: ColumnOrName, last: ColumnOrName) -> Column:
     """An array of the first days of all months from that of ``first`` to that of ``last``."""
     steps = F.sequence(F.lit(0), month_number(last) - month_number(first))

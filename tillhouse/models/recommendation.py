@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.bands import OVERDUE_DAYS
 from tillhouse.functions.dates import day_of
 from tillhouse.models.backtest import cutoff_day
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.summaries import share_within, total_within
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.mart import sold_facts
@@ -68,13 +68,15 @@ def _chance(purchases: Column, blend: float, popularity: str = "popularity") ->
 
 
 def _tastes(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Purchases per buyer and product, and product popularity, in which all buyers weigh the same."""
+    """Purchases per buyer and product, and product popularity, in which each buyer has one vote."""
     counts = sales.groupBy("customer_id", "product_name").agg(F.count("*").alias("purchases"))
-    tastes = materialize(counts.withColumn("all_purchases", total_within("purchases", "customer_id")))
+    all_purchases = total_within("purchases", "customer_id")
+    tastes = materialize(counts.withColumn("all_purchases", all_purchases))
     votes = tastes.groupBy("product_name").agg(
         F.sum(F.col("purchases") / F.col("all_purchases")).alias("votes")
     )
-    return tastes, materialize(votes.select("product_name", share_within("votes").alias("popularity")))
+    popularity = votes.select("product_name", share_within("votes").alias("popularity"))
+    return tastes, measured(popularity)
 
 
 def _next_products(sales: DataFrame, cutoff: date) -> DataFrame:

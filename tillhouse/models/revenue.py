@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import days_from
 from tillhouse.functions.numbers import ratio
 from tillhouse.models.backtest import YEAR_DAYS, cutoff_day
 from tillhouse.operators.summaries import total_within
@@ -35,11 +36,9 @@ def forecast_revenue(
     cutoff = cutoff_day(sold, horizon_days if backtest else 0)
     is_past = F.col("day") <= cutoff
 
-    first_days = sold.where(is_past).groupBy("product_name").agg(F.min("day").alias("first_day"))
-    length = F.datediff(F.lit(cutoff + timedelta(days=horizon_days)), "first_day")
-    calendar = first_days.withColumn("offset", F.explode(F.sequence(F.lit(0), length))).select(
-        "product_name", F.date_add("first_day", "offset").alias("day")
-    )
+    all_days = days_from(F.min("day"), F.lit(cutoff + timedelta(days=horizon_days)))
+    products = sold.where(is_past).groupBy("product_name").agg(all_days.alias("all_days"))
+    calendar = products.select("product_name", F.explode("all_days").alias("day"))
     days = _with_shape(materialize(calendar.join(sold, grain, "left").fillna(0)), cutoff)
 
     def recent(column: str, window_days: int) -> Column:

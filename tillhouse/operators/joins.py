@@ -60,17 +60,20 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), matches, how).drop(*lookup_keys)
 
-    if hot_keys := _hot_keys(rows, keys):
+    key_hash = F.xxhash64(*keys)
+    if hot_keys := _hot_keys(rows, key_hash):
+        # Equal values hash alike only if they have the same type.
+        alike = (F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in keys)
         splits = lookup_table(rows.sparkSession, hot_keys, "_key_hash long, _splits long")
         salt = F.pmod(F.xxhash64(*([spread_by] if spread_by else rows.columns)), "_splits")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
-        rows = _salted(rows, keys, splits, salt.alias("_salt"))
-        lookup = _salted(lookup, lookup_keys, splits, every_salt.alias("_lookup_salt"))
+        rows = _salted(rows, key_hash, splits, salt.alias("_salt"))
+        lookup = _salted(lookup, F.xxhash64(*alike), splits, every_salt.alias("_lookup_salt"))
         matches.append(F.col("_salt") == F.col("_lookup_salt"))
     return rows.join(lookup, matches, how).drop(*lookup_keys, "_salt", "_lookup_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hash of each hot key with the number of tasks that should share it.
 
     Each holds over 1/``pieces`` of the rows, so there are fewer than ``pieces`` of them, a small
@@ -78,14 +81,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = partitions / _PARTITION_SHARE_PER_KEY
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
     needed = F.col("count") * pieces / counts.agg(F.sum("count")).scalar()
     hot = counts.select("key_hash", needed.alias("pieces")).where(F.col("pieces") > 1)
     return [(key.key_hash, math.ceil(key.pieces)) for key in hot.collect()]
 
 
-def _salted(df: DataFrame, keys: Sequence[str], splits: DataFrame, salt: Column) -> DataFrame:
-    marked = df.join(F.broadcast(splits), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+def _salted(df: DataFrame, key_hash: Column, splits: DataFrame, salt: Column) -> DataFrame:
+    marked = df.join(F.broadcast(splits), key_hash == F.col("_key_hash"), "left")
     return marked.fillna({"_splits": 1}).select(*df.columns, salt)
 
 

@@ -34,5 +34,6 @@ def statement(name: str) -> str:
         current = unvisited.pop()
         needs[current] = _uses(current)
         unvisited += needs[current]
-    steps = (f"{step} AS (\n{_statements()[step]})" for step in TopologicalSorter(needs).static_order())
+    order = TopologicalSorter(needs).static_order()
+    steps = (f"{step} AS (\n{_statements()[step]})" for step in order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -12,8 +12,7 @@ from tillhouse.cleaning.csv_exports import read_csv_by_name
 from tillhouse.cleaning.enrichment import enrich_by_product
 from tillhouse.operators.columns import conform
 from tillhouse.schemas import FEED_COLUMNS, RAW_TRANSACTIONS
-from tillhouse.session import run_together
-from tillhouse.sources.catalog import expose_in_catalog
+from tillhouse.sources.catalog import expose_in_catalog, write_database_table
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store
 
@@ -27,13 +26,14 @@ def run_customer_analytics(
     product_branches: DataFrame,
     directory: DataFrame,
     output: Store,
-    catalog_table: str = ENRICHED,
+    table: str = ENRICHED,
+    jdbc_url: str | None = None,
 ) -> int:
     """Clean and enrich the feed, replace the three outputs together, and return the rows loaded.
 
-    ``enriched_transactions`` holds all cleaned rows and is exposed as ``catalog_table``.
-    ``transactions`` is a CSV export of those with a date and an amount, and ``customers`` one of
-    their customers' scores.
+    ``enriched_transactions`` holds all cleaned rows. It also replaces ``table`` in Spark's catalog,
+    or in the database at ``jdbc_url``. ``transactions`` is a CSV export of the rows with a date and
+    an amount, and ``customers`` one of their customers' scores.
     """
     spark = output.spark
     places = directory.drop("region", "department")
@@ -45,16 +45,18 @@ def run_customer_analytics(
             .transform(with_cohorts)
             .transform(enrich_by_product, product_branches, places, spread_by="src_seq")
         )
-        table = output.write(ENRICHED, enriched)
-        stored = output.read_files(table)
-        export = partial(output.write, as_csv=True)
+        files = output.write(ENRICHED, enriched)
+        stored = output.read_files(files)
         exports = {
-            "transactions": lambda: export("transactions", scorable(stored)),
-            "customers": lambda: export("customers", segment_customers(stored)),
+            "transactions": scorable(stored),
+            "customers": partial(segment_customers, stored),
         }
-        output.commit({ENRICHED: table, **run_together(spark, exports)})
-
-    expose_in_catalog(output, ENRICHED, catalog_table)
-    loaded = spark.table(catalog_table).count()
-    log.info("Loaded %d rows into %s", loaded, catalog_table)
+        output.commit({ENRICHED: files, **output.write_all(exports, as_csv=True)})
+
+    if jdbc_url:
+        write_database_table(stored, jdbc_url, table)
+    else:
+        expose_in_catalog(output, ENRICHED, table)
+    loaded = stored.count()
+    log.info("Loaded %d rows into %s", loaded, table)
     return loaded

@@ -22,7 +22,6 @@ from tillhouse.functions.dates import moment_literal
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.schemas import FEED_COLUMNS, SCORE_FILE_COLUMNS
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.layers import Warehouse
@@ -68,12 +67,10 @@ def run_all_stages(
     The initial load is stamped ``loaded_at``, by default now, and the delta a second later.
     """
     spark = output.spark
-    exports = {
-        "loads": partial(write_load_files, raw, directory, output),
-        "customers": partial(write_customer_file, raw, output),
-    }
-    written = run_together(spark, exports)
-    output.commit(written["loads"] | written["customers"])
+    exports = output.gather(
+        partial(write_load_files, raw, directory, output), partial(write_customer_file, raw, output)
+    )
+    output.commit(exports)
 
     start = loaded_at or datetime.now().replace(microsecond=0)
     times = {INITIAL: start, DELTA: start + timedelta(seconds=1)}

@@ -9,8 +9,8 @@ from tillhouse.plans.feed_to_mart import LOAD_FILES, run_all_stages, write_load_
 from tillhouse.plans.rule_comparison import compare_rules
 from tillhouse.reporting.executive import slice_sales
 from tillhouse.sources.csv_files import write_csv
-from tillhouse.sources.scratch import session_folder
-from tillhouse.sources.store import output_store
+from tillhouse.sources.scratch import scratch_path, session_folder
+from tillhouse.sources.store import job_output
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import loading
 from tillhouse.warehouse.facts import describe_facts
@@ -42,19 +42,20 @@ def customer_analytics_export(
     data_dir: str,
     output_dir: str | None = None,
     feed_csv: str | None = None,
-    catalog_table: str = ENRICHED,
+    table: str = ENRICHED,
+    jdbc_url: str | None = None,
 ) -> DataFrame:
     """Run the first stage on a CSV feed, and return its transaction export as read back.
 
     Without ``feed_csv``, the raw table of the data folder is delivered as CSV first.
     """
-    if feed_csv is None:
-        feed_csv = f"{session_folder(spark, 'delivery')}/feed"
-        write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv)
-    output = output_store(spark, output_dir)
     lookups = _tables(spark, data_dir, "product_branches", "branch_directory")
-    run_customer_analytics(feed_csv, *lookups, output, catalog_table)
-    return output.read("transactions").select(
+    with job_output(spark, output_dir) as store:
+        if feed_csv is None:
+            feed_csv = scratch_path(spark)
+            write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv)
+        run_customer_analytics(feed_csv, *lookups, store, table, jdbc_url)
+    return store.read("transactions").select(
         "src_seq",
         "transaction_id",
         "transaction_date",
@@ -81,10 +82,10 @@ def build_load_files(
     fraction: float = INITIAL_FRACTION,
 ) -> DataFrame:
     """Split the dated feed by time into an initial and a delta CSV file, and return both."""
-    output = output_store(spark, output_dir)
     inputs = _tables(spark, data_dir, "raw_transactions", "branch_directory")
-    output.commit(write_load_files(*inputs, output, fraction))
-    return append_rows(*map(output.read, LOAD_FILES.values()))
+    with job_output(spark, output_dir) as store:
+        store.commit(write_load_files(*inputs, store, fraction))
+        return append_rows(*map(store.read, LOAD_FILES.values()))
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +175,9 @@ def raw_feed_to_segment_revenue(
 ) -> DataFrame:
     """Run all stages, from the dirty feed through a new warehouse to revenue per segment."""
     inputs = _tables(spark, data_dir, "raw_transactions", "branch_directory")
-    warehouse = run_all_stages(*inputs, output_store(spark, output_dir))
+    with job_output(spark, output_dir) as store:
+        warehouse = run_all_stages(*inputs, store)
     segments = slice_sales(warehouse.mart(), by=["segment", "current_tier"])
-    return segments.selectExpr("segment", "current_tier AS value_tier", "buyers", "orders", "revenue")
+    return segments.selectExpr(
+        "segment", "current_tier AS value_tier", "buyers", "orders", "revenue"
+    )

@@ -1,8 +1,9 @@
 -- uses: new_facts, scd2_dim_customer
 WITH facts AS (
-    SELECT transaction_id, NULL::TIMESTAMP AS loaded_at, transaction_date, customer_sk,
+    SELECT transaction_id, NULL::TIMESTAMP AS loaded_at, transaction_date, stored.customer_sk,
         product_name, b.branch, manager, quantity, price, payment_method, transaction_status
     FROM fact_transactions
+    LEFT JOIN dim_customer stored USING (customer_sk)
     LEFT JOIN dim_product USING (product_id)
     LEFT JOIN dim_branch b USING (branch_id)
     UNION ALL

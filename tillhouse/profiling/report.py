@@ -4,7 +4,7 @@ Each row is one finding: its ``section``, the ``column_name`` it is about (null
 table), an ``item`` within that column such as a value or a bin, a ``metric`` and its ``value``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tillhouse.profiling import numeric, text
 from tillhouse.schemas import TEXT, schema_of, text_columns
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import lookup_table
 
 REPORT = schema_of(section=TEXT, column_name=TEXT, item=TEXT, metric=TEXT, value=DoubleType())
 
@@ -59,17 +60,18 @@ def exploratory_report(df: DataFrame, key: str = "src_seq") -> DataFrame:
     def of_type(kind: str) -> list[str]:
         return [name for name in columns if inferred.get(name) == kind]
 
+    def stored(*sections: DataFrame) -> DataFrame:
+        return materialize(append_rows(lookup_table(df.sparkSession, [], REPORT), *sections))
+
     chapters = {
-        "table": lambda: [_overview(df, key), _samples(df, key), _missing_together(df, columns)],
-        "text": lambda: [
-            _findings("types", types, item="inferred_type"),
-            *_text_sections(counts, columns),
-            _timeline(counts, of_type("date")),
-        ],
-        "numbers": lambda: _number_sections(df, of_type("number")),
-        "categories": lambda: _category_sections(df, of_type("category")),
+        "table": lambda: stored(_overview(df, key), _samples(df, key), _missing(df, columns)),
+        "text": lambda: stored(*_text_sections(counts, columns)),
+        "dates": lambda: stored(_timeline(counts, of_type("date"))),
+        "numbers": lambda: stored(*_number_sections(df, of_type("number"))),
+        "categories": lambda: stored(*_category_sections(df, of_type("category"))),
     }
-    findings = _compute(df, chapters)
+    computed = run_together(df.sparkSession, chapters).values()
+    findings = append_rows(_findings("types", types, item="inferred_type"), *computed)
     return findings.unionByName(_warnings(findings))
 
 
@@ -105,16 +107,6 @@ def infer_types(counts: DataFrame) -> DataFrame:
     ).drop("dates", "numbers", "values")
 
 
-def _compute(df: DataFrame, chapters: Mapping) -> DataFrame:
-    """Build and store the chapters side by side, and return all their findings."""
-
-    def stored(build):
-        return lambda: [materialize(append_rows(*sections))] if (sections := build()) else []
-
-    results = run_together(df.sparkSession, {name: stored(b) for name, b in chapters.items()})
-    return append_rows(*(part for parts in results.values() for part in parts))
-
-
 def _findings(
     section: str, summary: DataFrame, column: str = "column_name", item: str = "item"
 ) -> DataFrame:
@@ -141,10 +133,11 @@ def _samples(df: DataFrame, key: str) -> DataFrame:
         "random_rows": sample_rows(df, SAMPLE_ROWS, key),
     }
     as_json = F.to_json(F.struct(*df.columns)).alias("item")
-    return append_rows(*(_findings(name, rows.select(as_json, key)) for name, rows in picks.items()))
+    sections = (_findings(name, rows.select(as_json, key)) for name, rows in picks.items())
+    return append_rows(*sections)
 
 
-def _missing_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = df.select(*(null_if_missing(F.trim(name)).alias(name) for name in columns))
     return _findings("missing", text.missing_patterns(cells, columns), item="missing_fields")
 

@@ -73,7 +73,7 @@ def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def category_associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cramér's V, from 0 to 1, of each pair of two or more columns that have few distinct values."""
+    """Cramér's V, from 0 to 1, of each pair of two or more columns with few distinct values."""
     pairs = (
         F.struct(
             F.lit(a).alias("column_a"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import OVERDUE_DAYS
-from tillhouse.functions.dates import month_label, months_from
+from tillhouse.functions.dates import days_from, month_label, months_from
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.operators.summaries import total_within
@@ -135,20 +135,16 @@ def rolling_activity(star: Star, windows: Sequence[int] = (30, 90)) -> DataFrame
     days = materialize(
         sales_with(star, "day").groupBy("day").agg(*measures("orders", "revenue"), buyers)
     )
-    window_days = F.explode(F.lit(list(windows)))
+    lengths = F.explode(F.lit(list(windows)))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers")
     active = (
         days.repartition(days.sparkSession.sparkContext.defaultParallelism, "day")
-        .withColumn("window_days", window_days)
+        .withColumn("window_days", lengths)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"), "window_days")
         .agg(*measures("orders", "revenue"), estimate)
     )
-    span = days.agg(F.min("day").alias("first"), F.datediff(F.max("day"), F.min("day")).alias("days"))
-    calendar = (
-        span.withColumn("offset", F.explode(F.sequence(F.lit(0), "days")))
-        .select(F.date_add("first", "offset").alias("day"))
-        .withColumn("window_days", window_days)
-    )
+    span = days.agg(days_from(F.min("day"), F.max("day")).alias("all_days"))
+    calendar = span.select(F.explode("all_days").alias("day")).withColumn("window_days", lengths)
     complete = calendar.join(active, ["day", "window_days"], "left").fillna(0)
     return complete.withColumn("approx_arpu", ratio("revenue", "approx_buyers"))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.bands import AGE_EDGES, OVERDUE_DAYS, age_group, inactivity_severity
 from tillhouse.functions.labels import AT_RISK, WINBACK_SEGMENTS
 from tillhouse.functions.numbers import ratio, total
+from tillhouse.operators.columns import append_rows
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.operators.summaries import share_within
 from tillhouse.reporting.measures import measures, sales_per_buyer
+from tillhouse.sources.tables import lookup_table
 from tillhouse.warehouse.customers import current_versions
 from tillhouse.warehouse.star import Star
 
@@ -53,20 +55,21 @@ def churn_risk_by_city(star: Star, overdue_days: int = OVERDUE_DAYS) -> DataFram
     """Per city and in total: buyers At Risk, overdue customers, and the revenue tied to those."""
     overdue = F.col("recency") > overdue_days
     at_risk_buyer = (F.col("segment") == AT_RISK) & F.col("orders").isNotNull()
-    cities = (
-        customer_accounts(star)
-        .where("is_current")
-        .rollup("city")
+    current = customer_accounts(star).where("is_current")
+    counted_twice = current.withColumn("is_total", F.explode(F.lit([False, True])))
+    even_if_empty = lookup_table(current.sparkSession, [(True,)], "is_total boolean")
+    city = F.when(~F.col("is_total"), F.col("city")).alias("city")
+    return (
+        append_rows(counted_twice, even_if_empty)
+        .groupBy("is_total", city)
         .agg(
-            (F.grouping("city") == 1).alias("is_total"),
-            F.count("*").alias("customers"),
+            F.count("customer_id").alias("customers"),
             F.count_if(at_risk_buyer).alias("at_risk_customers"),
             F.count_if(overdue).alias("overdue_customers"),
             F.avg(F.when(overdue, F.col("recency"))).alias("avg_days_inactive"),
             total(F.when(overdue, F.col("revenue"))).alias("at_risk_revenue"),
         )
     )
-    return cities.select("is_total", *cities.drop("is_total").columns)
 
 
 def inactivity_funnel(customers: DataFrame, edges: Sequence[int] = AGE_EDGES) -> DataFrame:

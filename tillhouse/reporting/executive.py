@@ -22,7 +22,7 @@ def slice_sales(
     filters: Mapping[str, Collection] | None = None,
     grants: Sequence[Grant] | None = None,
 ) -> DataFrame:
-    """Every measure by any attributes, under a slicer selection and, if given, one user's grants."""
+    """Every measure by any attributes, under a slicer selection and, if given, a user's grants."""
     filters = filters or {}
     needed = dict.fromkeys([*by, *filters, *(SCOPE_ATTRIBUTES if grants is not None else ())])
     sales = sales_with(star, *needed).where(selected(filters))

@@ -1,4 +1,4 @@
-"""Orders that did not complete. These reports need the core facts, since the mart has only sales."""
+"""Orders that did not complete. These reports need the core facts; the mart has only sales."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from tillhouse.reporting import (
     orders,
     security,
 )
-from tillhouse.sources.store import output_store
+from tillhouse.sources.store import job_output
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.mart import sold_facts
 from tillhouse.warehouse.star import Star
@@ -36,7 +36,8 @@ def executive_dashboard(
 ) -> DataFrame:
     """Refresh the director's KPI table for every cross-filter of product, segment and region."""
     cube = executive.kpi_cube(Star.from_folder(spark, data_dir))
-    return output_store(spark, output_dir).publish("executive_kpis", cube)
+    with job_output(spark, output_dir) as store:
+        return store.publish("executive_kpis", cube)
 
 
 def operations_dashboard(
@@ -44,7 +45,8 @@ def operations_dashboard(
 ) -> DataFrame:
     """Refresh the operations KPI table of at-risk and overdue customers, per city and overall."""
     cities = customer_base.churn_risk_by_city(Star.from_folder(spark, data_dir))
-    return output_store(spark, output_dir).publish("operations_kpis", cities)
+    with job_output(spark, output_dir) as store:
+        return store.publish("operations_kpis", cities)
 
 
 def sliced_kpis(

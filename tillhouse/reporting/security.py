@@ -67,7 +67,9 @@ def _with_viewers(rows: DataFrame, grants: DataFrame) -> DataFrame:
     is_placed = F.coalesce("city", "branch").isNotNull()
     held = grants.where(is_director | (F.col("role_name") == OPERATIONS_MANAGER) & is_placed)
     scopes = held.select(
-        "user_name", *(F.when(~is_director, F.col(n)).alias(f"scope_{n}") for n in ("city", "branch"))
+        "user_name",
+        F.when(~is_director, F.col("city")).alias("scope_city"),
+        F.when(~is_director, F.col("branch")).alias("scope_branch"),
     )
 
     def scope(by_city: bool, by_branch: bool) -> Column:
@@ -86,7 +88,8 @@ def kpis_per_user(star: Star, grants: DataFrame) -> DataFrame:
     """Revenue, orders, buyers and order value of the sales that each user may see; 0 if none."""
     nowhere = lookup_table(grants.sparkSession, [(None, None)], "city string, branch string")
     places = star.branches.select("city", "branch").union(nowhere)
-    viewers = _with_viewers(places.withColumn("is_winback", F.explode(F.lit([True, False]))), grants)
+    audiences = places.withColumn("is_winback", F.explode(F.lit([True, False])))
+    viewers = _with_viewers(audiences, grants)
     per_buyer = (
         sales_with(star, *SCOPE_ATTRIBUTES)
         .withColumn("is_winback", _is_winback())
@@ -114,6 +117,6 @@ def call_queues(
     shown = ["customer_id", "segment", "city", "branch", "recency", "monetary"]
     overdue = current_versions(customers).where(F.col("recency") > overdue_days)
     candidates = overdue.select(*shown, _is_winback().alias("is_winback"))
-    leaders = top_k(candidates, _AUDIENCE, by_spend, length)
-    queues = top_k(_with_viewers(leaders, grants), ["user_name"], by_spend, length, "queue_position")
+    leaders = _with_viewers(top_k(candidates, _AUDIENCE, by_spend, length), grants)
+    queues = top_k(leaders, ["user_name"], by_spend, length, "queue_position")
     return queues.select("user_name", "queue_position", *shown)

@@ -8,7 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 # No result depends on these settings; they only save time.
 SESSION_SETTINGS = {
@@ -27,8 +28,10 @@ def start_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent actions concurrently and return their results under the same names.
+def run_together(
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
+    """Run independent actions concurrently and return their results under the same keys.
 
     Small tables are then written while large ones keep the cluster busy. The first failure is
     raised once every action has ended.

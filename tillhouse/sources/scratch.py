@@ -60,9 +60,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.hadoop_path, True)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused shared path that lasts until the scope ends, or else the application."""
+    return f"{_scope_path.get() or session_folder(spark, 'step')}/{uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it, and return the stored rows."""
-    spark = df.sparkSession
-    path = f"{_scope_path.get() or session_folder(spark, 'step')}/{uuid4().hex}"
+    path = scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,8 @@ ever changed or removed. One job writes to a store at a time.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Folder
-from tillhouse.sources.scratch import session_folder
+from tillhouse.sources.scratch import scratch_scope, session_folder
 from tillhouse.sources.tables import lookup_table
 
 
@@ -99,10 +100,24 @@ class Store:
             df.write.partitionBy(*partition_by).parquet(path)
         return files
 
-    def write_all(self, tables: Mapping[str, DataFrame], **layout: object) -> dict[str, TableFiles]:
-        """Write rows for several tables at the same time. ``layout`` is passed to ``write``."""
-        writes = {name: partial(self.write, name, df, **layout) for name, df in tables.items()}
-        return run_together(self.spark, writes)
+    def write_all(
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], **layout: object
+    ) -> dict[str, TableFiles]:
+        """Write rows for several tables at the same time. ``layout`` is passed to ``write``.
+
+        Rows that take Spark jobs to build can be given as functions, so those jobs overlap too.
+        """
+
+        def write(name: str) -> TableFiles:
+            rows = tables[name]
+            return self.write(name, rows() if callable(rows) else rows, **layout)
+
+        return run_together(self.spark, {name: partial(write, name) for name in tables})
+
+    def gather(self, *steps: Callable[[], Mapping[str, TableFiles]]) -> dict[str, TableFiles]:
+        """Run steps that each write some tables at the same time, and return all their tables."""
+        results = run_together(self.spark, dict(enumerate(steps)))
+        return {name: files for written in results.values() for name, files in written.items()}
 
     def appended(self, name: str, files: TableFiles) -> TableFiles:
         """The committed table, if there is one, with newly written files added."""
@@ -142,7 +157,23 @@ class Store:
         self.commit({name: self.write(name, df, **layout)})
         return self.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and abandoned writes, for a retention job to expire."""
+        tables = self.tables.values()
+        in_use = {(files.directory, f.partition("/")[0]) for files in tables for f in files.folders}
+        return [
+            f"{self.root}/{directory}/{folder}"
+            for directory in sorted({files.directory for files in tables})
+            for folder in Folder(self.spark, f"{self.root}/{directory}").names()
+            if (directory, folder) not in in_use
+        ]
+
+
+@contextmanager
+def job_output(spark: SparkSession, output_dir: str | None) -> Iterator[Store]:
+    """The store for a job's results. The job's scratch space is freed when the block ends.
 
-def output_store(spark: SparkSession, output_dir: str | None) -> Store:
-    """The store at ``output_dir``; without one, a new store that lasts as long as the session."""
-    return Store(spark, output_dir or session_folder(spark, "output"))
+    Without ``output_dir`` it is a new store that lasts as long as the Spark application.
+    """
+    with scratch_scope(spark):
+        yield Store(spark, output_dir or session_folder(spark, "output"))

@@ -12,7 +12,6 @@ from pyspark.sql.types import DateType
 from tillhouse.functions.bands import OVERDUE_DAYS
 from tillhouse.reporting.buyers import purchase_days
 from tillhouse.schemas import FACT_TRANSACTIONS, TEXT, schema_of
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
@@ -68,11 +67,9 @@ def inactivity_alerts(dimensions: Star, overdue_days: int = OVERDUE_DAYS) -> Str
             .withColumn("overdue_day", F.date_add("day", overdue_days + 1))
             .withColumnRenamed("day", "last_purchase_day")
         )
-        steps = {
-            "alerts": partial(ALERTS.add, store, alerts),
-            "last": partial(LAST_PURCHASES.add, store, LAST_PURCHASES.merge(days)),
-        }
-        written = run_together(store.spark, steps)
-        return written["alerts"] | written["last"]
+        return store.gather(
+            partial(ALERTS.add, store, alerts),
+            partial(LAST_PURCHASES.add, store, LAST_PURCHASES.merge(days)),
+        )
 
     return StreamJob(FACT_TRANSACTIONS, update)

@@ -9,7 +9,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tillhouse import schemas
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import INT, LONG, MOMENT, TEXT
-from tillhouse.session import run_together
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
 from tillhouse.warehouse.customers import opening_scores
@@ -56,7 +55,7 @@ TIER_HISTORY = LiveTable(
 def fact_ingest() -> StreamJob:
     """Clean each load, add its unseen ids to ``INGESTED_FACTS`` and its defects to ``QUARANTINE``.
 
-    Ids are checked against the stored facts, not a watermark, so no replay is too late to be caught.
+    Ids are checked against the stored facts, not a watermark, so even a very late replay is caught.
     """
 
     def add_facts(store: Store, loads: DataFrame) -> dict[str, TableFiles]:
@@ -65,12 +64,9 @@ def fact_ingest() -> StreamJob:
 
     def update(store: Store, loads: DataFrame) -> dict[str, TableFiles]:
         unusable = with_defect(loads).dropna(subset="defect")
-        steps = {
-            "facts": partial(add_facts, store, loads),
-            "quarantine": partial(QUARANTINE.add, store, unusable),
-        }
-        written = run_together(store.spark, steps)
-        return written["facts"] | written["quarantine"]
+        return store.gather(
+            partial(add_facts, store, loads), partial(QUARANTINE.add, store, unusable)
+        )
 
     return StreamJob(schemas.STAGE_TRANSACTIONS, update)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.store import output_store
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming import alerts, loads, totals
 from tillhouse.streaming.replay import in_any_order, in_date_order, replay
@@ -15,8 +14,7 @@ def stream_fact_ingest(
 ) -> DataFrame:
     """Ingest loads as they land: clean each, quarantine unusable rows, store every id once."""
     staged = read_table(spark, data_dir, "stage_transactions")
-    store = output_store(spark, output_dir)
-    store = replay(loads.fact_ingest(), staged, delivery_label(), store, loads_per_run)
+    store = replay(loads.fact_ingest(), staged, delivery_label(), output_dir, loads_per_run)
     return loads.INGESTED_FACTS.read(store)
 
 
@@ -25,8 +23,7 @@ def stream_customer_versions(
 ) -> DataFrame:
     """Keep the customers' tier history up to date as score loads land."""
     staged = read_table(spark, data_dir, "stage_rfm")
-    store = output_store(spark, output_dir)
-    store = replay(loads.tier_history(), staged, delivery_label(), store, loads_per_run)
+    store = replay(loads.tier_history(), staged, delivery_label(), output_dir, loads_per_run)
     return loads.TIER_HISTORY.read(store)
 
 
@@ -36,7 +33,7 @@ def stream_daily_revenue(
     """Keep a daily board of revenue and order statuses per branch, corrected by late facts."""
     core = Star.from_folder(spark, data_dir)
     job, delivery = totals.revenue_board(core.branches), in_any_order("transaction_id", deliveries)
-    store = replay(job, core.facts, delivery, output_store(spark, output_dir))
+    store = replay(job, core.facts, delivery, output_dir)
     return totals.REVENUE_BOARD.read(store)
 
 
@@ -47,7 +44,7 @@ def stream_rfm_metrics(
     core = Star.from_folder(spark, data_dir)
     job = totals.customer_totals(core.customers)
     delivery = in_any_order("transaction_id", deliveries)
-    store = replay(job, core.facts, delivery, output_store(spark, output_dir))
+    store = replay(job, core.facts, delivery, output_dir)
     return totals.live_rfm_metrics(store)
 
 
@@ -58,4 +55,4 @@ def stream_inactivity_alerts(
     core = Star.from_folder(spark, data_dir)
     job = alerts.inactivity_alerts(core)
     delivery = in_date_order(core.facts, "transaction_date", deliveries)
-    return alerts.ALERTS.read(replay(job, core.facts, delivery, output_store(spark, output_dir)))
+    return alerts.ALERTS.read(replay(job, core.facts, delivery, output_dir))

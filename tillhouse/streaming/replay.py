@@ -28,17 +28,19 @@ def in_date_order(table: DataFrame, moment: str, deliveries: int) -> Column:
 
 
 def replay(
-    job: StreamJob, table: DataFrame, delivery: Column, store: Store, per_run: int = 1
+    job: StreamJob, table: DataFrame, delivery: Column, root: str | None = None, per_run: int = 1
 ) -> Store:
     """Feed all of ``table`` to a job that has not run yet, and return its store afterwards.
 
     Deliveries land in the order of their names, ``per_run`` at a time. The stream is stopped in
-    between and resumed from its checkpoint, as a scheduled job would be.
+    between and resumed from its checkpoint, as a scheduled job would be. Live deliveries can follow
+    in the store's ``landing`` subfolder. Without ``root``, the store ends with the application.
     """
+    spark = table.sparkSession
+    store = Store(spark, root or session_folder(spark, "stream"))
     if store.version:
         raise ValueError(f"{store.root} already holds tables; a replay would count rows twice")
-    spark = table.sparkSession
-    landing = Folder(spark, session_folder(spark, "landing"))
+    landing = Folder(spark, f"{store.root}/landing")
     held_back = f"{landing.path}/{_HELD_BACK}"
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held_back)
     names = Folder(spark, held_back).names()

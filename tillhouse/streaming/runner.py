@@ -1,8 +1,8 @@
 """Running a job over a landing folder so that every delivery counts exactly once.
 
-A delivery is a subfolder of Parquet files that is moved into the landing folder whole. A job's state
-lives in the tables of a store. Each micro-batch commits its changes together with its number, so a
-batch that Spark repeats after a crash is recognized and skipped.
+A delivery is a subfolder of Parquet files that is moved into the landing folder whole. A job's
+state lives in the tables of a store. Each micro-batch commits its changes together with its number,
+so a batch that Spark repeats after a crash is recognized and skipped.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,7 +24,7 @@ class LiveTable:
     """A stored table to which each batch appends only its changes.
 
     ``merge`` folds the changes of a key into one row, and must give the same result when applied in
-    stages. Readers apply it, and now and then a batch stores the folded table in place of the parts.
+    stages. Readers apply it, and now and then a batch stores the folded table in their place.
     """
 
     name: str

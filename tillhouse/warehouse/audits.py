@@ -130,7 +130,7 @@ def ignored_corrections(prepared: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def facts_before_their_customer(prepared: DataFrame, scores: DataFrame, core: Star) -> DataFrame:
-    """New facts that will have no customer, the sales revenue missed, and when the customer came."""
+    """New facts that will have no customer, the revenue missed, and when the customer came."""
     sightings = append_rows(
         core.customers.where("is_current").select("customer_id", "is_current"),
         scores.select("customer_id", "loaded_at"),

@@ -85,10 +85,11 @@ def repair_history(customers: DataFrame, facts: DataFrame) -> Repair:
     runs = (
         entries.groupBy("customer_id", F.col("survivor_sk").alias("customer_sk"))
         .agg(F.min("valid_from").alias("valid_from"), F.sum("entries").alias("merged_versions"))
-        .select("customer_sk", "merged_versions", F.lead("valid_from").over(in_time).alias("valid_to"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
+        .select("customer_sk", "merged_versions", "valid_to")
         .withColumn("is_current", F.col("valid_to").isNull())
     )
-    repaired = customers.drop("valid_to", "is_current").join(runs, "customer_sk")
+    repaired = customers.drop("valid_to", "is_current", "merged_versions").join(runs, "customer_sk")
 
     versions = customers.select("customer_sk", "customer_id", "valid_from")
     moves = (

@@ -1,41 +1,36 @@
 """A warehouse on disk: its stage, core and mart tables, and the log of its loads."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse import schemas
 from tillhouse.sources.store import Store, TableFiles
+from tillhouse.warehouse.load_log import LOAD_CHANGES, totals_after_each_load
 from tillhouse.warehouse.star import Star
 
-# What each load added to the warehouse. Adopted tables are logged without a time.
-LOAD_CHANGES = schemas.schema_of(
-    loaded_at=schemas.MOMENT,
-    products=schemas.LONG,
-    branches=schemas.LONG,
-    customer_versions=schemas.LONG,
-    current_versions=schemas.LONG,
-    facts=schemas.LONG,
-    mart_sales=schemas.LONG,
-    mart_revenue=schemas.REVENUE,
-)
+STAGED_TRANSACTIONS = "stage/stage_transactions"
+STAGED_SCORES = "stage/stage_rfm"
+FACTS = "core/fact_transactions"
+CHANGES = "core/load_changes"
+SALES = "mart/fact_sales"
+DATES = "mart/dim_date"
 
 _LOADED_AT = StructField("loaded_at", schemas.MOMENT)
 
 LAYERS = {
-    "stage/stage_transactions": schemas.STAGE_TRANSACTIONS,
-    "stage/stage_rfm": schemas.STAGE_RFM,
+    STAGED_TRANSACTIONS: schemas.STAGE_TRANSACTIONS,
+    STAGED_SCORES: schemas.STAGE_RFM,
     "core/dim_product": schemas.DIM_PRODUCT,
     "core/dim_branch": schemas.DIM_BRANCH,
     "core/dim_customer": schemas.DIM_CUSTOMER,
-    "core/fact_transactions": StructType([*schemas.FACT_TRANSACTIONS, _LOADED_AT]),
-    "core/load_changes": LOAD_CHANGES,
+    FACTS: StructType([*schemas.FACT_TRANSACTIONS, _LOADED_AT]),
+    CHANGES: LOAD_CHANGES,
     "mart/dim_product": schemas.DIM_PRODUCT,
     "mart/dim_branch": schemas.DIM_BRANCH,
     "mart/branch": schemas.DIM_BRANCH,
     "mart/dim_customer": schemas.DIM_CUSTOMER,
-    "mart/dim_date": schemas.DIM_DATE,
-    "mart/fact_sales": StructType([*schemas.FACT_SALES, _LOADED_AT]),
+    DATES: schemas.DIM_DATE,
+    SALES: StructType([*schemas.FACT_SALES, _LOADED_AT]),
 }
 
 
@@ -58,11 +53,11 @@ class Warehouse(Store):
 
     def core(self) -> Star:
         """The facts of every status with their dimensions."""
-        return self._star("core", "core/fact_transactions")
+        return self._star("core", FACTS)
 
     def mart(self) -> Star:
         """The published sales with their dimensions."""
-        return self._star("mart", "mart/fact_sales")
+        return self._star("mart", SALES)
 
     def _star(self, layer: str, facts: str) -> Star:
         tables = dict(self.tables)
@@ -70,13 +65,5 @@ class Warehouse(Store):
         return dimensions.with_facts(self.read(facts))
 
     def load_log(self) -> DataFrame:
-        """One row per completed load: the size of the warehouse just after it, and its new facts."""
-        so_far = Window.orderBy("loaded_at")
-        figures = [field for field in LOAD_CHANGES if field.name != "loaded_at"]
-        changes = self.read("core/load_changes").withColumn("facts_added", F.col("facts"))
-        totals = changes.withColumns(
-            {field.name: F.sum(field.name).over(so_far).cast(field.dataType) for field in figures}
-        )
-        return totals.dropna(subset="loaded_at").select(
-            *LOAD_CHANGES.names[:-2], "facts_added", "mart_sales", "mart_revenue"
-        )
+        """One row per completed load, with the size of the warehouse just after it."""
+        return totals_after_each_load(self.read(CHANGES))

@@ -9,6 +9,7 @@ in one commit. A job that stops in between is picked up from the pending tables.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment_literal
-from tillhouse.functions.numbers import line_amount, total
 from tillhouse.operators.columns import append_rows, conform
 from tillhouse.operators.constraints import (
     ConstraintError,
@@ -29,11 +29,20 @@ from tillhouse.operators.constraints import (
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
-from tillhouse.sources.tables import lookup_table
 from tillhouse.warehouse.customers import TRACKED, merge_versions
 from tillhouse.warehouse.dimensions import insert_branches, upsert_products
 from tillhouse.warehouse.facts import new_transactions, resolve_keys, write_by_date
-from tillhouse.warehouse.layers import LAYERS, LOAD_CHANGES, Warehouse
+from tillhouse.warehouse.layers import (
+    CHANGES,
+    DATES,
+    FACTS,
+    LAYERS,
+    SALES,
+    STAGED_SCORES,
+    STAGED_TRANSACTIONS,
+    Warehouse,
+)
+from tillhouse.warehouse.load_log import count_changes
 from tillhouse.warehouse.mart import date_dimension, sales_table, with_second_branch_table
 from tillhouse.warehouse.preparation import prepare_loads, type_scores
 from tillhouse.warehouse.star import Star
@@ -52,10 +61,9 @@ REQUIRED_COLUMNS = {
     "fact_transactions": ["transaction_date", "product_id", "quantity", "price"],
 }
 
-FACTS = "core/fact_transactions"
-SALES = "mart/fact_sales"
-DATES = "mart/dim_date"
-CHANGES = "core/load_changes"
+# The cleaned rows of the pending loads, and the prefix under which their tables wait.
+_PREPARED = "stage/prepared_facts"
+_PENDING = "pending/"
 
 
 def apply_waiting_loads(
@@ -97,26 +105,38 @@ def begin_loads(
     """Stage and clean the waiting loads and merge their dimensions, all unseen by readers."""
     if warehouse.notes["pending_loads"]:
         raise RuntimeError("an earlier pass must be finished first")
-    completed = staged_loads(warehouse.read(CHANGES))
-    waiting = sorted(set(staged_loads(transactions, scores)) - set(completed))
+    waiting = _waiting_loads(warehouse, transactions, scores)
     if not waiting:
         return
-    if completed and waiting[0] < completed[-1]:
-        raise ValueError(f"load {waiting[0]} is older than the completed load {completed[-1]}")
-
-    delivered = {"stage/stage_transactions": transactions, "stage/stage_rfm": scores}
+    delivered = {STAGED_TRANSACTIONS: transactions, STAGED_SCORES: scores}
     written = warehouse.write_all(
         {name: conform(only_loads(df, waiting), LAYERS[name]) for name, df in delivered.items()}
     )
-    transactions, scores = (warehouse.read_files(written[name]) for name in delivered)
-    core = warehouse.core()
-    reserved = dict.fromkeys(DIMENSION_KEYS.values(), 0) | warehouse.notes["reserved_keys"]
-
     with scratch_scope(warehouse.spark):
-        scores = type_scores(scores, strict)
-        written["prepared"] = warehouse.write("stage/prepared", prepare_loads(transactions, strict))
-        prepared = warehouse.read_files(written["prepared"])
-        merges = {
+        typed_scores = type_scores(warehouse.read_files(written[STAGED_SCORES]), strict)
+        prepared = prepare_loads(warehouse.read_files(written[STAGED_TRANSACTIONS]), strict)
+        written[_PREPARED] = warehouse.write(_PREPARED, prepared)
+        prepared = warehouse.read_files(written[_PREPARED])
+        written |= _write_dimensions(warehouse, prepared, typed_scores, tracked)
+
+    pending = {_PENDING + name: files for name, files in written.items()}
+    warehouse.commit(pending, pending_loads=[load.isoformat() for load in waiting])
+
+
+def _waiting_loads(warehouse: Warehouse, *staged: DataFrame) -> list[datetime]:
+    completed = staged_loads(warehouse.read(CHANGES))
+    waiting = sorted(set(staged_loads(*staged)) - set(completed))
+    if waiting and completed and waiting[0] < completed[-1]:
+        raise ValueError(f"load {waiting[0]} is older than the completed load {completed[-1]}")
+    return waiting
+
+
+def _write_dimensions(
+    warehouse: Warehouse, prepared: DataFrame, scores: DataFrame, tracked: Sequence[str]
+) -> dict[str, TableFiles]:
+    core, reserved = warehouse.core(), Counter(warehouse.notes["reserved_keys"])
+    return warehouse.write_all(
+        {
             "core/dim_product": partial(
                 upsert_products, core.products, prepared, reserved["product_id"]
             ),
@@ -127,14 +147,7 @@ def begin_loads(
                 merge_versions, core.customers, scores, prepared, reserved["customer_sk"], tracked
             ),
         }
-
-        def write_merged(name: str) -> TableFiles:
-            return warehouse.write(name, merges[name]())
-
-        written |= run_together(warehouse.spark, {n: partial(write_merged, n) for n in merges})
-
-    pending = {f"pending/{name}": files for name, files in written.items()}
-    warehouse.commit(pending, pending_loads=[load.isoformat() for load in waiting])
+    )
 
 
 def finish_loads(warehouse: Warehouse) -> list[datetime]:
@@ -145,11 +158,11 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
     loads = [datetime.fromisoformat(load) for load in warehouse.notes["pending_loads"]]
     if not loads:
         return []
-    dimensions = {name: warehouse.tables[f"pending/core/{name}"] for name in DIMENSION_KEYS}
+    dimensions = {name: warehouse.tables[f"{_PENDING}core/{name}"] for name in DIMENSION_KEYS}
     merged = Star(lambda name: warehouse.read_files(dimensions[name]))
 
     with scratch_scope(warehouse.spark):
-        unseen = new_transactions(warehouse.read("pending/prepared"), warehouse.read(FACTS))
+        unseen = new_transactions(warehouse.read(_PENDING + _PREPARED), warehouse.read(FACTS))
         facts = write_by_date(warehouse, FACTS, resolve_keys(materialize(unseen), merged))
         added = merged.with_facts(warehouse.read_files(facts))
         steps = {
@@ -157,17 +170,15 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
             "derive": partial(_derive_tables, warehouse, added, loads),
         }
         try:
-            derived = run_together(warehouse.spark, steps)["derive"]
+            tables = run_together(warehouse.spark, steps)["derive"]
         except ConstraintError:
             warehouse.commit({}, pending_loads=[])
             raise
 
-    stage = {
-        name: warehouse.appended(name, warehouse.tables[f"pending/{name}"])
-        for name in ("stage/stage_transactions", "stage/stage_rfm")
-    }
-    core = {FACTS: warehouse.appended(FACTS, facts), **_in_core_and_mart(dimensions)}
-    warehouse.commit({**stage, **core, **derived}, pending_loads=[])
+    tables |= {FACTS: warehouse.appended(FACTS, facts), **_in_core_and_mart(dimensions)}
+    for name in (STAGED_TRANSACTIONS, STAGED_SCORES):
+        tables[name] = warehouse.appended(name, warehouse.tables[_PENDING + name])
+    warehouse.commit(tables, pending_loads=[])
     log.info("Completed loads: %s", ", ".join(map(str, loads)))
     return loads
 
@@ -179,30 +190,23 @@ def adopt(warehouse: Warehouse, stored: Star) -> None:
     """
     if not warehouse.is_empty():
         raise ValueError(f"{warehouse.root} is not empty")
-    no_load = moment_literal(None)
-    dimensions = {
-        "dim_product": stored.products,
-        "dim_branch": stored.branches,
-        "dim_customer": stored.customers,
+    no_load = dict.fromkeys(["inserted_at", "closed_at"], moment_literal(None))
+    facts = conform(stored.facts.drop("loaded_at"), LAYERS[FACTS])
+    added = Star(lambda name: stored.table(name).withColumns(no_load)).with_facts(facts)
+    highest_keys = [F.greatest(F.max(key), F.lit(0)).alias(key) for key in DIMENSION_KEYS.values()]
+
+    steps = {
+        "facts": partial(write_by_date, warehouse, FACTS, facts),
+        "derived": partial(_derive_tables, warehouse, added, [None]),
+        "keys": facts.agg(*highest_keys).first,
     }
-    unmarked = {"inserted_at": no_load, "closed_at": no_load}
-    added = Star.of(
-        fact_transactions=conform(stored.facts, LAYERS[FACTS]).withColumn("loaded_at", no_load),
-        **{name: df.withColumns(unmarked) for name, df in dimensions.items()},
-    )
-    keys = DIMENSION_KEYS.values()
-    highest_keys = stored.facts.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in keys))
-    done = run_together(
-        warehouse.spark,
-        {
-            **{name: partial(warehouse.write, f"core/{name}", df) for name, df in dimensions.items()},
-            "facts": partial(write_by_date, warehouse, FACTS, added.facts),
-            "derived": partial(_derive_tables, warehouse, added, [None]),
-            "keys": highest_keys.first,
-        },
-    )
-    core = {FACTS: done["facts"], **_in_core_and_mart({name: done[name] for name in dimensions})}
-    warehouse.commit({**core, **done["derived"]}, reserved_keys=done["keys"].asDict())
+    for name in DIMENSION_KEYS:
+        steps[name] = partial(warehouse.write, f"core/{name}", stored.table(name))
+    done = run_together(warehouse.spark, steps)
+
+    dimensions = _in_core_and_mart({name: done[name] for name in DIMENSION_KEYS})
+    tables = {FACTS: done["facts"], **dimensions, **done["derived"]}
+    warehouse.commit(tables, reserved_keys=done["keys"].asDict())
 
 
 def _in_core_and_mart(dimensions: Mapping[str, TableFiles]) -> dict[str, TableFiles]:
@@ -216,20 +220,13 @@ def _in_core_and_mart(dimensions: Mapping[str, TableFiles]) -> dict[str, TableFi
 
 
 def _check(added: Star) -> None:
-    tables = {
-        "dim_product": added.products,
-        "dim_branch": added.branches,
-        "dim_customer": added.customers,
-        "fact_transactions": added.facts,
-    }
-    keys = {**DIMENSION_KEYS, "fact_transactions": "transaction_id"}
-    checks = {
-        name: [repeated_keys(df, keys[name]), missing_values(df, REQUIRED_COLUMNS[name])]
-        for name, df in tables.items()
-    }
-    checks["fact_transactions"] += [
-        orphan_keys(added.facts, tables[name], key) for name, key in DIMENSION_KEYS.items()
-    ]
+    """Check keys and required columns of the merged dimensions and the new facts."""
+    checks = {}
+    for name, key in {**DIMENSION_KEYS, "fact_transactions": "transaction_id"}.items():
+        table = added.table(name)
+        checks[name] = [repeated_keys(table, key), missing_values(table, REQUIRED_COLUMNS[name])]
+    for name, key in DIMENSION_KEYS.items():
+        checks["fact_transactions"].append(orphan_keys(added.facts, added.table(name), key))
     enforce(checks)
 
 
@@ -249,33 +246,9 @@ def _derive_tables(
             DATES: lambda: warehouse.write(DATES, dates),
         },
     )
-    changes = _count_changes(added, warehouse.read_files(mart[SALES]), loads)
+    changes = count_changes(added, warehouse.read_files(mart[SALES]), loads)
     return {
         DATES: mart[DATES],
         SALES: warehouse.appended(SALES, mart[SALES]),
         CHANGES: warehouse.appended(CHANGES, warehouse.write(CHANGES, changes)),
     }
-
-
-def _count_changes(added: Star, sales: DataFrame, loads: Sequence[datetime | None]) -> DataFrame:
-    """One row of ``LOAD_CHANGES`` for each of ``loads``, also if it changed nothing."""
-    events = append_rows(
-        added.products.selectExpr("inserted_at AS loaded_at", "1 AS products"),
-        added.branches.selectExpr("inserted_at AS loaded_at", "1 AS branches"),
-        added.customers.selectExpr(
-            "inserted_at AS loaded_at",
-            "1 AS customer_versions",
-            "int(is_current OR closed_at IS NOT NULL) AS current_versions",
-        ),
-        added.customers.dropna(subset="closed_at").selectExpr(
-            "closed_at AS loaded_at", "-1 AS current_versions"
-        ),
-        added.facts.selectExpr("loaded_at", "1 AS facts"),
-        sales.select("loaded_at", F.lit(1).alias("mart_sales"), line_amount().alias("mart_revenue")),
-        lookup_table(
-            sales.sparkSession, [(load, True) for load in loads], "loaded_at timestamp_ntz, due boolean"
-        ),
-    )
-    figures = [total(field.name, field.dataType).alias(field.name) for field in LOAD_CHANGES[1:]]
-    per_load = events.groupBy("loaded_at").agg(*figures, F.max("due").alias("due"))
-    return per_load.where("due").drop("due")

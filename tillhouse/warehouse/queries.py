@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import append_labelled
 from tillhouse.schemas import DIM_CUSTOMER
-from tillhouse.session import run_together
-from tillhouse.sources.scratch import session_folder
-from tillhouse.sources.store import output_store
+from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.store import TableFiles, job_output
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import audits, customers, dimensions, history, mart, staging, validation
 from tillhouse.warehouse.preparation import prepare_loads, type_scores
@@ -24,15 +23,16 @@ def stage_load_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Deliver each waiting load as CSV, stage the files unaltered, and account for every row."""
-    landing, store = session_folder(spark, "delivery"), output_store(spark, output_dir)
+    with job_output(spark, output_dir) as store:
 
-    def deliver_and_stage(table: str) -> dict:
-        staging.write_deliveries(read_table(spark, data_dir, table), f"{landing}/{table}")
-        return staging.stage_deliveries(store, table, f"{landing}/{table}")
+        def deliver_and_stage(table: str) -> dict[str, TableFiles]:
+            landing = scratch_path(spark)
+            staging.write_deliveries(read_table(spark, data_dir, table), landing)
+            return staging.stage_deliveries(store, table, landing)
 
-    staged = run_together(spark, {t: partial(deliver_and_stage, t) for t in staging.STAGE_LIMITS})
-    store.commit({name: files for tables in staged.values() for name, files in tables.items()})
-    return staging.staging_report(store)
+        steps = (partial(deliver_and_stage, table) for table in staging.STAGE_LIMITS)
+        store.commit(store.gather(*steps))
+        return staging.staging_report(store)
 
 
 def check_load_constraints(
@@ -44,17 +44,18 @@ def check_load_constraints(
         table: validation.find_violations(read_table(spark, data_dir, table), key)
         for table, key in keys.items()
     }
-    store = output_store(spark, output_dir)
-    return store.publish("load_violations", append_labelled(violations, "source_table"))
+    with job_output(spark, output_dir) as store:
+        return store.publish("load_violations", append_labelled(violations, "source_table"))
 
 
 def prepare_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Clean each staged load by the warehouse's rules and store it for the merges."""
-    prepared = _prepared(spark, data_dir, strict)
-    key_first = dict.fromkeys(["loaded_at", "transaction_id", *prepared.columns])
-    return output_store(spark, output_dir).publish("prepared_facts", prepared.select(*key_first))
+    with job_output(spark, output_dir) as store:
+        prepared = _prepared(spark, data_dir, strict)
+        key_first = dict.fromkeys(["loaded_at", "transaction_id", *prepared.columns])
+        return store.publish("prepared_facts", prepared.select(*key_first))
 
 
 def type_rfm_snapshots(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -67,8 +68,9 @@ def upsert_dim_product(
 ) -> DataFrame:
     """Write the product dimension with the loads' new products and latest mean prices."""
     products = read_table(spark, data_dir, "dim_product")
-    merged = dimensions.upsert_products(products, _prepared(spark, data_dir))
-    return output_store(spark, output_dir).publish("dim_product", merged.drop("inserted_at"))
+    with job_output(spark, output_dir) as store:
+        merged = dimensions.upsert_products(products, _prepared(spark, data_dir))
+        return store.publish("dim_product", merged.drop("inserted_at"))
 
 
 def insert_dim_branch(
@@ -76,21 +78,20 @@ def insert_dim_branch(
 ) -> DataFrame:
     """Write the branch dimension with the loads' unseen places added."""
     branches = read_table(spark, data_dir, "dim_branch")
-    merged = dimensions.insert_branches(branches, _prepared(spark, data_dir))
-    return output_store(spark, output_dir).publish("dim_branch", merged)
+    with job_output(spark, output_dir) as store:
+        merged = dimensions.insert_branches(branches, _prepared(spark, data_dir))
+        return store.publish("dim_branch", merged)
 
 
 def scd2_dim_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the customer dimension with a version closed and opened for each change of tier."""
-    merged = customers.merge_versions(
-        read_table(spark, data_dir, "dim_customer"),
-        type_rfm_snapshots(spark, data_dir),
-        _prepared(spark, data_dir),
-    )
-    store = output_store(spark, output_dir)
-    return store.publish("dim_customer", merged.select(*DIM_CUSTOMER.names))
+    stored = read_table(spark, data_dir, "dim_customer")
+    scores = type_rfm_snapshots(spark, data_dir)
+    with job_output(spark, output_dir) as store:
+        merged = customers.merge_versions(stored, scores, _prepared(spark, data_dir))
+        return store.publish("dim_customer", merged.select(*DIM_CUSTOMER.names))
 
 
 def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,9 @@ def publish_sales_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the reporting star from the core tables, and return its sales."""
-    store = output_store(spark, output_dir)
-    mart.publish_mart(store, Star.from_folder(spark, data_dir))
-    return store.read("mart/fact_sales")
+    with job_output(spark, output_dir) as store:
+        mart.publish_mart(store, Star.from_folder(spark, data_dir))
+        return store.read("mart/fact_sales")
 
 
 def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +146,11 @@ def repair_customer_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a repaired customer dimension with repointed facts, and list the surviving versions."""
-    core, store = Star.from_folder(spark, data_dir), output_store(spark, output_dir)
-    repair = history.repair_history(core.customers, core.facts)
-    store.commit(
-        store.write_all({"dim_customer": repair.customers, "fact_transactions": repair.facts})
-    )
+    core = Star.from_folder(spark, data_dir)
+    with job_output(spark, output_dir) as store:
+        repair = history.repair_history(core.customers, core.facts)
+        tables = {"dim_customer": repair.customers, "fact_transactions": repair.facts}
+        store.commit(store.write_all(tables))
     usage = store.read("fact_transactions").groupBy("customer_sk").count()
     survivors = store.read("dim_customer").join(usage, "customer_sk", "left")
     return survivors.select(

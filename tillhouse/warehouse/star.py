@@ -1,7 +1,7 @@
 """A fact table with its three dimensions."""
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ class Star:
     """Facts, customers, products and branches, each opened by ``read`` when first needed."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self.table = cache(read)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
@@ -26,20 +26,20 @@ class Star:
 
     def with_facts(self, facts: DataFrame) -> "Star":
         """The same dimensions around other facts."""
-        return Star(lambda name: facts if name == "fact_transactions" else self._read(name))
+        return Star(lambda name: facts if name == "fact_transactions" else self.table(name))
 
-    @cached_property
+    @property
     def facts(self) -> DataFrame:
-        return self._read("fact_transactions")
+        return self.table("fact_transactions")
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
-        return self._read("dim_customer")
+        return self.table("dim_customer")
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
-        return self._read("dim_product")
+        return self.table("dim_product")
 
-    @cached_property
+    @property
     def branches(self) -> DataFrame:
-        return self._read("dim_branch")
+        return self.table("dim_branch")
