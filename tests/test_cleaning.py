@@ -11,7 +11,7 @@ from tests.builders import feed, rows, staged
 from tests.comparison import assert_same_table, run_sql
 from tillhouse.cleaning import analysis, csv_exports, enrichment, load_files, queries
 from tillhouse.operators.ranking import sample_rows
-from tillhouse.schemas import LOCATION_COLUMNS
+from tillhouse.schemas import LOCATION_COLUMNS, LONG, TEXT, schema_of
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.preparation import prepare_loads
@@ -58,8 +58,11 @@ def test_a_csv_without_sequence_numbers_is_numbered_in_file_order(spark, tmp_pat
     session.conf.set("spark.sql.files.maxPartitionBytes", "300")
     for name, numbers in {"2.csv": range(301, 501), "1.csv": range(1, 301)}.items():
         (tmp_path / name).write_text("\n".join(["Line No", *map(str, numbers)]))
-    read = csv_exports.read_csv_by_name(session, str(tmp_path), ["line_no"], multiline=False)
-    assert rows(read, "src_seq", "line_no") == [(n, str(n)) for n in range(1, 501)]
+    schema = schema_of(src_seq=LONG, line_no=TEXT)
+    read = csv_exports.read_csv_by_name(session, str(tmp_path), schema, multiline=False)
+    assert rows(read) == [(n, str(n)) for n in range(1, 501)]
+    with pytest.raises(ValueError, match="missing columns: price"):
+        csv_exports.read_csv_by_name(session, str(tmp_path), schema_of(price=TEXT))
 
 
 def test_the_three_sets_of_rules_disagree_as_documented(spark):

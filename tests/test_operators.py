@@ -1,6 +1,7 @@
 """The general operators against brute force, and their behaviour under a hot key."""
 
 import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate
@@ -10,9 +11,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import plan_of, rows
 from tillhouse.functions.text import capitalize
-from tillhouse.operators import columns, constraints, imputation, joins, quantiles, ranking
+from tillhouse.operators import (
+    columns,
+    constraints,
+    imputation,
+    intervals,
+    joins,
+    quantiles,
+    ranking,
+)
 from tillhouse.operators.summaries import drill_down, percent_change, share_of_parent, trailing_mean
 from tillhouse.schemas import LONG, TEXT, schema_of
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import lookup_table
 
 
@@ -139,6 +149,33 @@ def test_the_overall_median_counts_the_values_filled_before_it(spark):
     assert rows(filled) == [(None, 17.5), ("a", 10), ("a", 15), ("a", 20), ("b", 100)]
 
 
+def test_moments_find_their_highest_interval_in_long_overlapping_histories(spark_at_scale):
+    generator = random.Random(7)
+
+    def moment():
+        return datetime(2022, 9, 1) + timedelta(minutes=30 * generator.randrange(2000))
+
+    def interval(priority):
+        since = moment()
+        until = since + timedelta(minutes=30 * generator.choice([-1, 0, 1, 3, 9, 40, 300]))
+        return generator.choice("aaaaaaaab"), priority, since, until if priority % 97 else None
+
+    spans = [interval(priority) for priority in range(300)]
+    points = [(n, generator.choice("aabc"), moment()) for n in range(1500)]
+    span_schema = "key string, priority int, since timestamp_ntz, until timestamp_ntz"
+    periods = intervals.disjoint_periods(
+        lookup_table(spark_at_scale, spans, span_schema), "key", "priority"
+    )
+    events = lookup_table(spark_at_scale, points, "n int, key string, at timestamp_ntz")
+
+    def highest(key, at):
+        holding = (p for k, p, a, b in spans if k == key and a <= at < (b or datetime.max))
+        return max(holding, default=None)
+
+    joined = intervals.join_periods(events, materialize(periods), "key", "at")
+    assert rows(joined, "n", "priority") == [(n, highest(key, at)) for n, key, at in points]
+
+
 def test_headers_are_normalized_and_the_first_of_equal_names_stays(spark):
     df = spark.range(1).select(*map(F.lit, "abc")).toDF("\ufeff Unit Price", "a.b", "unit price ")
     assert columns.normalize_headers(df).first().asDict() == {"unit_price": "a", "a.b": "b"}

@@ -1,5 +1,6 @@
 """Measures, row-level security and rolling activity."""
 
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -10,6 +11,8 @@ from tests.comparison import run_sql
 from tillhouse.reporting import controls, customer_base, executive, queries
 from tillhouse.reporting.measures import sales_with
 from tillhouse.reporting.security import Grant
+from tillhouse.warehouse.layers import Warehouse
+from tillhouse.warehouse.loading import adopt
 from tillhouse.warehouse.star import Star
 
 
@@ -64,6 +67,15 @@ def test_sales_read_only_what_they_need(spark, small_dir):
     assert not [name for name in ("payment_method", "transaction_id", "branch_id") if name in plan]
 
 
+def test_a_slice_of_one_year_reads_only_that_years_facts(spark, tmp_path):
+    warehouse = Warehouse.create(spark, tmp_path)
+    two_years = facts(spark, {}, {"transaction_date": datetime(2021, 1, 1)})
+    adopt(warehouse, star(two_years, versions(spark, {})))
+    one_year = executive.slice_sales(warehouse.mart(), filters={"year": [2021]})
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2021", plan_of(one_year))
+    assert rows(one_year, "orders") == [(1,)]
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_rolling_activity_matches_brute_force(request, spark, folder):
     data_dir, by_day = request.getfixturevalue(folder), defaultdict(list)

@@ -88,7 +88,7 @@ def score_customers(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _with_scores(wide, {m: F.col("tertiles")[m] for m in METRICS}).drop("tertiles")
 
 
-def score_customers_approximately(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def score_customers_approximately(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Like ``score_customers`` without sorting: by estimated edges, so equal values score equally.
 
     An edge's rank is off by at most the number of customers divided by ``accuracy``.

@@ -4,17 +4,17 @@ An export is one headed CSV file. A large export may instead be a folder ``file_
 headed pieces, which are read in the order of their paths. Each line is one record.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.conditions import first_match
 from tillhouse.functions.csv_lines import header_names, split_fields
 from tillhouse.functions.numbers import whole_quotient
 from tillhouse.functions.text import null_if_missing
-from tillhouse.operators.columns import normalize_headers, require_columns
+from tillhouse.operators.columns import conform, normalize_headers, require_columns
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import keep_first, rank_rows
 from tillhouse.schemas import FEED_COLUMNS
@@ -124,14 +124,16 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_piece: int = LINES_
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str | list[str], required: Iterable[str], multiline: bool = True
+    spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files that share one header, in any case, spacing and column order, as text.
+    """Read CSV files that share one header into a declared schema, matching columns by name.
 
-    Rows keep the ``src_seq`` that the files give them, or else are numbered in file order.
+    The header may have any case, spacing and order. Files without a ``src_seq`` column are
+    numbered in file order; any other missing column raises ``ValueError``.
     """
     files = read_csv(spark, path, multiline=multiline, enforceSchema=False)
-    scan = require_columns(normalize_headers(_with_file_order(files)), required)
-    if "src_seq" in scan.columns:
-        return scan.withColumn("src_seq", F.col("src_seq").cast("long")).drop(*_FILE_ORDER)
-    return rank_rows(scan, _FILE_ORDER, rank="src_seq").drop(*_FILE_ORDER)
+    scan = normalize_headers(_with_file_order(files))
+    require_columns(scan, (name for name in schema.names if name != "src_seq"))
+    if "src_seq" not in scan.columns:
+        scan = rank_rows(scan, _FILE_ORDER, rank="src_seq")
+    return conform(scan, schema)

@@ -19,12 +19,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Give a summary of a large table its true size, so that a join can broadcast it if it fits.
+def measured(lookup: DataFrame) -> DataFrame:
+    """Give a derived lookup its true size, so that a join can broadcast it if it fits.
 
-    Spark estimates an aggregate to be about as large as its input, until it has been stored.
+    Until it is stored, Spark takes an aggregate or a join to be at least as large as its input.
     """
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
 
 
 def lookup_join(

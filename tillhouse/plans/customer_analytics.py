@@ -1,4 +1,4 @@
-"""The first stage: from the raw CSV feed to enriched transactions and scored customers."""
+"""The first stage: from the raw feed to enriched transactions and scored customers."""
 
 import logging
 from functools import partial
@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.cohorts import with_cohorts
 from tillhouse.analytics.rfm import segment_customers
 from tillhouse.cleaning.analysis import clean_feed, scorable, with_discount_and_margin
-from tillhouse.cleaning.csv_exports import read_csv_by_name
 from tillhouse.cleaning.enrichment import enrich_by_product
-from tillhouse.operators.columns import conform
-from tillhouse.schemas import FEED_COLUMNS, RAW_TRANSACTIONS
 from tillhouse.sources.catalog import expose_in_catalog, write_database_table
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store
@@ -22,7 +19,7 @@ ENRICHED = "enriched_transactions"
 
 
 def run_customer_analytics(
-    feed_csv: str,
+    raw: DataFrame,
     product_branches: DataFrame,
     directory: DataFrame,
     output: Store,
@@ -35,12 +32,10 @@ def run_customer_analytics(
     or in the database at ``jdbc_url``. ``transactions`` is a CSV export of the rows with a date and
     an amount, and ``customers`` one of their customers' scores.
     """
-    spark = output.spark
     places = directory.drop("region", "department")
-    with scratch_scope(spark):
+    with scratch_scope(output.spark):
         enriched = (
-            conform(read_csv_by_name(spark, feed_csv, FEED_COLUMNS), RAW_TRANSACTIONS)
-            .transform(clean_feed)
+            clean_feed(raw)
             .transform(with_discount_and_margin)
             .transform(with_cohorts)
             .transform(enrich_by_product, product_branches, places, spread_by="src_seq")

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.analytics.rfm import segment_customers, spend_tier
 from tillhouse.cleaning.analysis import clean_feed
@@ -21,7 +22,7 @@ from tillhouse.cleaning.load_files import (
 from tillhouse.functions.dates import moment_literal
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.ranking import rank_rows
-from tillhouse.schemas import FEED_COLUMNS, SCORE_FILE_COLUMNS
+from tillhouse.schemas import STAGE_RFM, STAGE_TRANSACTIONS, delivery_schema
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.layers import Warehouse
@@ -75,15 +76,12 @@ def run_all_stages(
     start = loaded_at or datetime.now().replace(microsecond=0)
     times = {INITIAL: start, DELTA: start + timedelta(seconds=1)}
 
-    def read(name: str, required: tuple[str, ...]) -> DataFrame:
-        return read_csv_by_name(spark, output.paths(output.tables[name]), required)
-
-    def stamped(rows: DataFrame, kind: str) -> DataFrame:
+    def staged(name: str, stage: StructType, kind: str) -> DataFrame:
+        rows = read_csv_by_name(spark, output.paths(output.tables[name]), delivery_schema(stage))
         return rows.withColumn("loaded_at", moment_literal(times[kind]))
 
-    customers = read(CUSTOMER_FILE, SCORE_FILE_COLUMNS)
-    transactions = (stamped(read(name, FEED_COLUMNS), kind) for kind, name in LOAD_FILES.items())
-    scores = (stamped(customers, kind) for kind in LOAD_FILES)
+    transactions = (staged(name, STAGE_TRANSACTIONS, kind) for kind, name in LOAD_FILES.items())
+    scores = (staged(CUSTOMER_FILE, STAGE_RFM, kind) for kind in LOAD_FILES)
     warehouse = Warehouse.create(spark, f"{output.root}/warehouse", reset=True)
     apply_waiting_loads(warehouse, append_rows(*transactions), append_rows(*scores))
     return warehouse

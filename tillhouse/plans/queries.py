@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cleaning.csv_exports import read_csv_by_name
 from tillhouse.cleaning.load_files import INITIAL_FRACTION
 from tillhouse.operators.columns import append_rows
 from tillhouse.plans.customer_analytics import ENRICHED, run_customer_analytics
 from tillhouse.plans.feed_to_mart import LOAD_FILES, run_all_stages, write_load_files
 from tillhouse.plans.rule_comparison import compare_rules
 from tillhouse.reporting.executive import slice_sales
+from tillhouse.schemas import RAW_TRANSACTIONS
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.scratch import scratch_path, session_folder
 from tillhouse.sources.store import job_output
@@ -42,19 +44,22 @@ def customer_analytics_export(
     data_dir: str,
     output_dir: str | None = None,
     feed_csv: str | None = None,
+    multiline: bool = True,
     table: str = ENRICHED,
     jdbc_url: str | None = None,
 ) -> DataFrame:
     """Run the first stage on a CSV feed, and return its transaction export as read back.
 
-    Without ``feed_csv``, the raw table of the data folder is delivered as CSV first.
+    Without ``feed_csv``, the raw table of the data folder is delivered as CSV first. Turn off
+    ``multiline`` if no value holds a line break, so that a huge file can be read in parallel.
     """
     lookups = _tables(spark, data_dir, "product_branches", "branch_directory")
     with job_output(spark, output_dir) as store:
         if feed_csv is None:
             feed_csv = scratch_path(spark)
             write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv)
-        run_customer_analytics(feed_csv, *lookups, store, table, jdbc_url)
+        raw = read_csv_by_name(spark, feed_csv, RAW_TRANSACTIONS, multiline)
+        run_customer_analytics(raw, *lookups, store, table, jdbc_url)
     return store.read("transactions").select(
         "src_seq",
         "transaction_id",

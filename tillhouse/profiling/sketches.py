@@ -18,6 +18,8 @@ DISTINCT_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 # Sketches of input partitions are merged in this many groups before they are merged into one.
 _MERGE_GROUPS = 256
+# Quantile sketches cannot be merged in steps, so at most this many are built for one column.
+MAX_QUANTILE_SKETCHES = 8192
 
 
 def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,7 +42,8 @@ def sketch_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 *(quartile.alias(label) for label, quartile in zip(QUARTILES, quartiles)),
             )
         )
-    return df.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    profile = df.coalesce(MAX_QUANTILE_SKETCHES).agg(F.array(*summaries).alias("columns"))
+    return profile.select(F.inline("columns"))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -129,7 +129,8 @@ def monthly_flows(star: Star) -> DataFrame:
 def rolling_activity(star: Star, windows: Sequence[int] = (30, 90)) -> DataFrame:
     """For every day and trailing window of days: exact orders and revenue, and estimated buyers.
 
-    Each day's buyers are sketched once, and a window merges the sketches of its days.
+    Each day's buyers are sketched once, and a window merges the sketches of its days. Neighbouring
+    days share a task, so most of that merging needs no shuffle.
     """
     buyers = F.hll_sketch_agg(F.xxhash64("customer_id"), DISTINCT_PRECISION).alias("buyers")
     days = materialize(
@@ -138,7 +139,7 @@ def rolling_activity(star: Star, windows: Sequence[int] = (30, 90)) -> DataFrame
     lengths = F.explode(F.lit(list(windows)))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers")
     active = (
-        days.repartition(days.sparkSession.sparkContext.defaultParallelism, "day")
+        days.repartitionByRange(days.sparkSession.sparkContext.defaultParallelism, "day")
         .withColumn("window_days", lengths)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"), "window_days")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import day_of, month_label, month_start, months_from
 from tillhouse.functions.numbers import total
+from tillhouse.operators.intervals import join_periods
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.summaries import share_within
 from tillhouse.sources.scratch import materialize
@@ -40,12 +41,9 @@ def tier_at_purchase(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .join(versions.drop("customer_id"), "customer_sk")
         .withColumnsRenamed({"customer_sk": "dated_sk", "value_tier": "dated_tier"})
     )
-    moment, until = F.col("transaction_date"), F.col("until")
-    within = (F.col("since") <= moment) & (until.isNull() | (moment < until))
-    spread = {"spread_by": "transaction_id"}
     purchases = facts.select("transaction_id", "transaction_date", "customer_sk")
-    loaded = lookup_join(purchases, versions, "customer_sk", "inner", **spread)
-    dated = lookup_join(loaded, periods, "customer_id", condition=within, **spread)
+    loaded = lookup_join(purchases, versions, "customer_sk", "inner", spread_by="transaction_id")
+    dated = join_periods(loaded, periods, "customer_id", "transaction_date", "transaction_id")
     tier_differs = F.when(F.col("dated_sk").isNotNull(), differs("value_tier", "dated_tier"))
     return dated.select(
         "transaction_id",

@@ -49,7 +49,9 @@ def sales_with(star: Star, *attributes: str) -> DataFrame:
     if of_branch := [name for name in attributes if name in BRANCH_ATTRIBUTES]:
         branches = star.branches.select("branch_id", *of_branch)
         facts = lookup_join(facts, branches, "branch_id", spread_by="transaction_id")
-    periods = {name: PERIODS[name]("transaction_date") for name in attributes if name in PERIODS}
+    # A period that the facts are partitioned by is used as it is, so that filters on it prune.
+    derived = [name for name in attributes if name in PERIODS and name not in facts.columns]
+    periods = {name: PERIODS[name]("transaction_date") for name in derived}
     sales = facts.withColumns({**periods, "revenue": line_amount(), "orders": F.lit(1)})
 
     buyers = star.customers.select("customer_sk", "customer_id", "value_tier")

@@ -76,6 +76,11 @@ def text_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, StringType)]
 
 
+def delivery_schema(stage: StructType) -> StructType:
+    """A stage table's columns as its files have them: the load's time is not in the files."""
+    return StructType([field for field in stage if field.name != "loaded_at"])
+
+
 def _text(names: Iterable[str]) -> dict[str, DataType]:
     return dict.fromkeys(names, TEXT)
 

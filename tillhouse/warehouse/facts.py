@@ -53,8 +53,7 @@ def describe_facts(star: Star) -> DataFrame:
     return described
 
 
-def write_by_date(store: Store, name: str, facts: DataFrame) -> TableFiles:
-    """Write facts in one folder per year and sorted by date, so that date filters skip the rest."""
-    by_year = facts.withColumn("transaction_year", F.year("transaction_date"))
-    in_order = by_year.sortWithinPartitions("transaction_year", "transaction_date")
-    return store.write(name, in_order, partition_by=["transaction_year"]).showing(facts.schema)
+def write_by_year(store: Store, name: str, facts: DataFrame) -> TableFiles:
+    """Write facts partitioned by an added ``year``, so a report on some years skips the rest."""
+    by_year = facts.withColumn("year", F.year("transaction_date"))
+    return store.write(name, by_year, partition_by=["year"])

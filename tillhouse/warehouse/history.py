@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import differs
-from tillhouse.operators.columns import append_rows
+from tillhouse.operators.intervals import disjoint_periods
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.schemas import DIM_CUSTOMER
 from tillhouse.sources.scratch import materialize
@@ -36,27 +36,8 @@ def validity_timeline(customers: DataFrame) -> DataFrame:
     A period runs from ``since`` up to but excluding ``until``, which is null if it is open. Where
     versions overlap the highest key governs, and gaps get no row.
     """
-    spans = (
-        customers.where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
-        .groupBy("customer_id", "valid_from", "valid_to")
-        .agg(F.max("customer_sk").alias("customer_sk"))
-    )
-    in_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("since"))
-    edges = spans.select(
-        "customer_id", "customer_sk", F.explode(F.array("valid_from", "valid_to")).alias("since")
-    ).withColumn("period", F.dense_rank().over(in_time))
-    claims = (
-        edges.groupBy("customer_id", "customer_sk")
-        .agg(F.sequence(F.min("period"), F.max("period") - 1).alias("periods"))
-        .select("customer_id", F.explode("periods").alias("period"), "customer_sk")
-    )
-    periods = (
-        append_rows(claims, edges.drop("customer_sk"))
-        .groupBy("customer_id", "period")
-        .agg(F.max("customer_sk").alias("customer_sk"), F.max("since").alias("since"))
-        .withColumn("until", F.lead("since").over(in_time))
-    )
-    return periods.dropna(subset="customer_sk").drop("period")
+    spans = customers.withColumnsRenamed({"valid_from": "since", "valid_to": "until"})
+    return disjoint_periods(spans, "customer_id", "customer_sk")
 
 
 @dataclass(frozen=True)

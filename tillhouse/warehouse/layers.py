@@ -1,7 +1,7 @@
 """A warehouse on disk: its stage, core and mart tables, and the log of its loads."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.sources.store import Store, TableFiles
@@ -15,7 +15,8 @@ CHANGES = "core/load_changes"
 SALES = "mart/fact_sales"
 DATES = "mart/dim_date"
 
-_LOADED_AT = StructField("loaded_at", schemas.MOMENT)
+# Stored facts also say which load brought them, and are partitioned by year.
+_FACT_EXTRAS = schemas.schema_of(loaded_at=schemas.MOMENT, year=schemas.INT)
 
 LAYERS = {
     STAGED_TRANSACTIONS: schemas.STAGE_TRANSACTIONS,
@@ -23,14 +24,14 @@ LAYERS = {
     "core/dim_product": schemas.DIM_PRODUCT,
     "core/dim_branch": schemas.DIM_BRANCH,
     "core/dim_customer": schemas.DIM_CUSTOMER,
-    FACTS: StructType([*schemas.FACT_TRANSACTIONS, _LOADED_AT]),
+    FACTS: StructType([*schemas.FACT_TRANSACTIONS, *_FACT_EXTRAS]),
     CHANGES: LOAD_CHANGES,
     "mart/dim_product": schemas.DIM_PRODUCT,
     "mart/dim_branch": schemas.DIM_BRANCH,
     "mart/branch": schemas.DIM_BRANCH,
     "mart/dim_customer": schemas.DIM_CUSTOMER,
     DATES: schemas.DIM_DATE,
-    SALES: StructType([*schemas.FACT_SALES, _LOADED_AT]),
+    SALES: StructType([*schemas.FACT_SALES, *_FACT_EXTRAS]),
 }
 
 
@@ -41,15 +42,16 @@ class Warehouse(Store):
     def create(cls, spark: SparkSession, root: str, reset: bool = False) -> "Warehouse":
         """Open the warehouse at ``root``, with empty tables if it is new or ``reset`` is set."""
         warehouse = cls(spark, root)
-        if reset or not warehouse.tables.keys() >= LAYERS.keys():
-            kept = {} if reset else warehouse.tables
+        if reset or not warehouse.version:
             empty = {name: TableFiles(name, schema) for name, schema in LAYERS.items()}
-            warehouse.commit({**empty, **kept}, pending_loads=[], reserved_keys={})
+            warehouse.commit(empty, pending_loads=[], reserved_keys={})
+        if CHANGES not in warehouse.tables:
+            raise ValueError(f"{warehouse.root} holds other tables than a warehouse's")
         return warehouse
 
     def is_empty(self) -> bool:
         """Whether nothing has been adopted or loaded yet."""
-        return not self.tables["core/load_changes"].folders and not self.notes["pending_loads"]
+        return not self.tables[CHANGES].folders and not self.notes["pending_loads"]
 
     def core(self) -> Star:
         """The facts of every status with their dimensions."""

@@ -31,7 +31,7 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
 from tillhouse.warehouse.customers import TRACKED, merge_versions
 from tillhouse.warehouse.dimensions import insert_branches, upsert_products
-from tillhouse.warehouse.facts import new_transactions, resolve_keys, write_by_date
+from tillhouse.warehouse.facts import new_transactions, resolve_keys, write_by_year
 from tillhouse.warehouse.layers import (
     CHANGES,
     DATES,
@@ -163,7 +163,7 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
 
     with scratch_scope(warehouse.spark):
         unseen = new_transactions(warehouse.read(_PENDING + _PREPARED), warehouse.read(FACTS))
-        facts = write_by_date(warehouse, FACTS, resolve_keys(materialize(unseen), merged))
+        facts = write_by_year(warehouse, FACTS, resolve_keys(materialize(unseen), merged))
         added = merged.with_facts(warehouse.read_files(facts))
         steps = {
             "check": partial(_check, added),
@@ -196,7 +196,7 @@ def adopt(warehouse: Warehouse, stored: Star) -> None:
     highest_keys = [F.greatest(F.max(key), F.lit(0)).alias(key) for key in DIMENSION_KEYS.values()]
 
     steps = {
-        "facts": partial(write_by_date, warehouse, FACTS, facts),
+        "facts": partial(write_by_year, warehouse, FACTS, facts),
         "derived": partial(_derive_tables, warehouse, added, [None]),
         "keys": facts.agg(*highest_keys).first,
     }
@@ -242,7 +242,7 @@ def _derive_tables(
     mart = run_together(
         warehouse.spark,
         {
-            SALES: lambda: write_by_date(warehouse, SALES, sales_table(added, "loaded_at")),
+            SALES: lambda: write_by_year(warehouse, SALES, sales_table(added, "loaded_at")),
             DATES: lambda: warehouse.write(DATES, dates),
         },
     )

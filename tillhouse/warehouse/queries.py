@@ -113,7 +113,7 @@ def publish_sales_mart(
     """Replace the reporting star from the core tables, and return its sales."""
     with job_output(spark, output_dir) as store:
         mart.publish_mart(store, Star.from_folder(spark, data_dir))
-        return store.read("mart/fact_sales")
+        return store.read("mart/fact_sales").drop("year")
 
 
 def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,19 @@ without ``loaded_at``.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.numbers import total
 from tillhouse.operators.columns import append_labelled, append_rows
 from tillhouse.operators.constraints import broken_rules, length_rules
-from tillhouse.schemas import INPUT_TABLES, MOMENT, STAGE_TRANSACTIONS, TEXT, text_columns
+from tillhouse.schemas import (
+    INPUT_TABLES,
+    MOMENT,
+    STAGE_TRANSACTIONS,
+    TEXT,
+    delivery_schema,
+    text_columns,
+)
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import Store, TableFiles
@@ -49,9 +55,8 @@ def stage_deliveries(store: Store, table: str, landing: str) -> dict[str, TableF
     ``<table>_rejected`` with their ``violations``.
     """
     schema, deliveries = INPUT_TABLES[table], Folder(store.spark, landing).names()
-    in_files = [field for field in schema if field.name != "loaded_at"]
     rows = (
-        read_csv(store.spark, landing, StructType([*in_files, StructField("delivery", TEXT)]))
+        read_csv(store.spark, landing, delivery_schema(schema).add("delivery", TEXT))
         .withColumn("loaded_at", F.translate("delivery", "T_", " :").cast(MOMENT))
         .select(*schema.names, "delivery")
     )
