@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import feed, rows
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tillhouse.analytics import queries, rfm
 from tillhouse.cleaning.analysis import clean_feed
+from tillhouse.cleaning.queries import clean_transactions
 from tillhouse.sources.store import Store
 from tillhouse.sources.tables import lookup_table
 
@@ -46,6 +47,12 @@ def test_approximate_scores_cut_near_the_tertiles(request, spark, folder):
             assert first - slack <= cut * len(scored) / 3 <= last + slack
 
 
+def test_analyses_can_start_from_the_stored_cleaned_table(spark, odd_dir, tmp_path):
+    clean_transactions(spark, odd_dir, tmp_path)
+    monthly = queries.monthly_metrics(spark, "no raw feed here", cleaned_dir=tmp_path)
+    assert_same_table(monthly.toArrow(), run_sql(odd_dir, "monthly_metrics"))
+
+
 def test_the_retention_matrix_has_a_column_per_index_that_occurs(spark, tmp_path):
     purchases = [("C1", "2023-12-05"), ("C2", "2023-12-31"), ("c1", "2024-02-01")]
     purchases += [("C1", "2024-02-09"), ("C3", "2024-02-02")]

@@ -75,7 +75,7 @@ def test_null_keys_match_only_on_request(request, session_name):
 
 
 def test_a_small_batch_is_checked_without_shuffling_the_stored_keys(spark):
-    unseen = joins.unseen_rows(spark.range(-2, 3), spark.range(10**7), "id")
+    unseen = joins.join_stored(spark.range(-2, 3), spark.range(10**7), "id", "anti")
     assert "hashpartitioning" not in plan_of(unseen)
     assert rows(unseen) == [(-2,), (-1,)]
 

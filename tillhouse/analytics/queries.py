@@ -1,84 +1,105 @@
-"""Analyses over a folder of input tables. Each starts from the raw feed and cleans it first."""
+"""Analyses over a folder of input tables.
+
+Each cleans the raw feed first, unless ``cleaned_dir`` names the output of ``clean_transactions``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import cohorts, products, rfm, trends
-from tillhouse.cleaning.analysis import clean_feed
+from tillhouse.cleaning.analysis import cleaned_feed
 from tillhouse.profiling.outliers import box_statistics
 from tillhouse.sources.store import job_output
 from tillhouse.sources.tables import read_table
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_feed(read_table(spark, data_dir, "raw_transactions"))
-
-
 def _branch_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("product_branches", "branch_directory")]
 
 
 def rfm_segmentation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Score and segment every customer, and replace the CSV export of customers."""
     with job_output(spark, output_dir) as store:
-        customers = rfm.segment_customers(_cleaned(spark, data_dir))
+        customers = rfm.segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
         return store.publish("customers", customers, as_csv=True)
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Score customers by estimated tertile edges, which needs no sort of the customer base."""
-    metrics = rfm.rfm_metrics(_cleaned(spark, data_dir))
+    metrics = rfm.rfm_metrics(cleaned_feed(spark, data_dir, cleaned_dir))
     return rfm.score_customers_approximately(metrics).drop("rfm_score")
 
 
 def top_customers_per_segment(
-    spark: SparkSession, data_dir: str, per_segment: int = 5
+    spark: SparkSession, data_dir: str, per_segment: int = 5, cleaned_dir: str | None = None
 ) -> DataFrame:
     """List the highest-spending customers of each segment."""
-    return rfm.top_spenders(rfm.segment_customers(_cleaned(spark, data_dir)), per_segment)
+    customers = rfm.segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
+    return rfm.top_spenders(customers, per_segment)
 
 
 def rfm_history_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Write one segmentation per past year end, to give the customer dimension a history."""
     with job_output(spark, output_dir) as store:
-        scored = rfm.yearly_snapshots(_cleaned(spark, data_dir))
+        scored = rfm.yearly_snapshots(cleaned_feed(spark, data_dir, cleaned_dir))
         snapshots = scored.drop("r_score", "f_score", "m_score")
         return store.publish("rfm_snapshots", snapshots, partition_by=["snapshot_year"])
 
 
 def cohort_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Measure how much of each monthly cohort comes back, and also write it as a matrix."""
     with job_output(spark, output_dir) as store:
-        cells = store.write("retention", cohorts.retention(_cleaned(spark, data_dir)))
+        cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
+        cells = store.write("retention", cohorts.retention(cleaned))
         matrix = store.write("retention_matrix", cohorts.retention_matrix(store.read_files(cells)))
         store.commit({"retention": cells, "retention_matrix": matrix})
         return store.read("retention")
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str, points: int = 7) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, data_dir: str, points: int = 7, cleaned_dir: str | None = None
+) -> DataFrame:
     """Sum revenue per day and smooth it with a trailing mean."""
-    return trends.daily_trend(_cleaned(spark, data_dir), points)
+    return trends.daily_trend(cleaned_feed(spark, data_dir, cleaned_dir), points)
 
 
-def monthly_metrics(spark: SparkSession, data_dir: str, incomplete_year: int = 2025) -> DataFrame:
+def monthly_metrics(
+    spark: SparkSession, data_dir: str, incomplete_year: int = 2025, cleaned_dir: str | None = None
+) -> DataFrame:
     """Track monthly revenue per transaction and per customer, without the incomplete year."""
-    return trends.monthly_trend(_cleaned(spark, data_dir), [incomplete_year])
+    return trends.monthly_trend(cleaned_feed(spark, data_dir, cleaned_dir), [incomplete_year])
 
 
-def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_seasonality(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Show which weekdays and months are busiest, to plan staffing and promotions."""
-    return trends.seasonality(_cleaned(spark, data_dir))
+    return trends.seasonality(cleaned_feed(spark, data_dir, cleaned_dir))
 
 
-def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_box_stats(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Give the box plot of each product's transaction amounts."""
-    return box_statistics(_cleaned(spark, data_dir), "total_amount", "product_name").select(
+    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
+    return box_statistics(cleaned, "total_amount", "product_name").select(
         "product_name",
         "row_count",
         F.col("q1").cast("double"),
@@ -90,22 +111,27 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_metrics_long(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Total each product's revenue in millions and units in thousands, one row per metric."""
-    return products.product_metrics(_cleaned(spark, data_dir))
+    return products.product_metrics(cleaned_feed(spark, data_dir, cleaned_dir))
 
 
-def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_band_mix(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Show each product's mix of Premium, High and Standard prices."""
-    return products.price_mix(_cleaned(spark, data_dir))
+    return products.price_mix(cleaned_feed(spark, data_dir, cleaned_dir))
 
 
-def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_revenue(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Place cleaned revenue on the map through the branch that answers for each product."""
-    return products.revenue_by_place(_cleaned(spark, data_dir), *_branch_lookups(spark, data_dir))
+    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
+    return products.revenue_by_place(cleaned, *_branch_lookups(spark, data_dir))
 
 
-def manager_status_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_status_hierarchy(
+    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
+) -> DataFrame:
     """Break cleaned revenue down by manager, branch, product and status, with subtotals."""
-    lookups = _branch_lookups(spark, data_dir)
-    return products.revenue_by_responsibility(_cleaned(spark, data_dir), *lookups)
+    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
+    return products.revenue_by_responsibility(cleaned, *_branch_lookups(spark, data_dir))

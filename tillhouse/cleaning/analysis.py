@@ -5,7 +5,7 @@ These rules keep as much as they can: undated rows stay, and refunds stay with a
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.feed import type_feed
@@ -21,6 +21,10 @@ from tillhouse.operators.quantiles import with_quantile_tier
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import AMOUNT, RAW_TRANSACTIONS
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Store
+from tillhouse.sources.tables import read_table
+
+CLEANED_TABLE = "clean_transactions"
 
 LABEL_RULES = {
     "product_name": product_label,
@@ -76,6 +80,13 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return finish_cleaning(first_deliveries(raw))
 
 
+def cleaned_feed(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+    """The cleaned table stored at ``cleaned_dir``, or else the data folder's feed, cleaned."""
+    if cleaned_dir:
+        return Store(spark, cleaned_dir).read(CLEANED_TABLE)
+    return clean_feed(read_table(spark, data_dir, "raw_transactions"))
+
+
 def dated(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows that can be placed in time."""
     return cleaned.where(F.col("transaction_date").isNotNull())

@@ -8,6 +8,7 @@ from tillhouse.cleaning.feed import type_feed
 from tillhouse.functions.conditions import first_match, names_where
 from tillhouse.functions.text import null_if_missing
 from tillhouse.operators.columns import append_rows
+from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import distinct_rows, rank_rows
 from tillhouse.schemas import FEED_COLUMNS
 
@@ -27,9 +28,12 @@ def label_spellings(raw: DataFrame) -> DataFrame:
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """The ids delivered more than once: how often, in how many versions, and where they differ."""
     fields = [name for name in FEED_COLUMNS if name != "transaction_id"]
+    identified = raw.withColumn("transaction_id", null_if_missing(F.trim("transaction_id")))
+    # Most ids come once, so they are ruled out before any full rows are compared.
+    repeated = identified.groupBy("transaction_id").count().where(F.col("count") > 1)
     versions = (
-        raw.withColumn("transaction_id", null_if_missing(F.trim("transaction_id")))
-        .dropna(subset="transaction_id")
+        identified.dropna(subset="transaction_id")
+        .transform(lookup_join, measured(repeated), "transaction_id", "semi", spread_by="src_seq")
         .groupBy("transaction_id", *fields)
         .agg(
             F.count("*").alias("copies"),
@@ -41,14 +45,13 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in fields
     }
-    ids = versions.groupBy("transaction_id").agg(
+    return versions.groupBy("transaction_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         F.min("first_seq").alias("first_src_seq"),
         F.max("last_seq").alias("last_src_seq"),
         names_where(varies).alias("differing_fields"),
     )
-    return ids.where(F.col("row_count") > 1)
 
 
 def account_for_cleaning(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ headed pieces, which are read in the order of their paths. Each line is one reco
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,13 @@ from tillhouse.functions.numbers import whole_quotient
 from tillhouse.functions.text import null_if_missing
 from tillhouse.operators.columns import conform, normalize_headers, require_columns
 from tillhouse.operators.joins import lookup_join, measured
-from tillhouse.operators.ranking import keep_first, rank_rows
+from tillhouse.operators.ranking import RANGE, SLOT, keep_first, rank_across_ranges
 from tillhouse.schemas import FEED_COLUMNS
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.scratch import materialize
 
 LINES_PER_PIECE = 2_000_000
 
-_FILE_ORDER = ("_path", "_block", "_record")
-
 
 @dataclass(frozen=True)
 class Exports:
@@ -35,10 +33,9 @@ class Exports:
 
 
 def _with_file_order(scan: DataFrame) -> DataFrame:
-    """Add columns that sort the rows of a file scan in file order, however the files were split."""
-    place = ["_metadata.file_path", "_metadata.file_block_start"]
-    order = [*map(F.col, place), F.monotonically_increasing_id()]
-    return scan.select("*", *(column.alias(name) for name, column in zip(_FILE_ORDER, order)))
+    """Add each row's file split as its ``RANGE``, and its place in that split as its ``SLOT``."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return scan.select("*", split.alias(RANGE), F.monotonically_increasing_id().alias(SLOT))
 
 
 def _unescape(text: Column) -> Column:
@@ -58,43 +55,46 @@ def read_exports(spark: SparkSession, folder: str, line_end: str | None = None)
     lines. Empty lines are skipped. By default any of CR, LF and CRLF ends a line.
     """
     scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    lines = materialize(_with_file_order(scan).withColumnRenamed("value", "line_text"))
-
-    first_lines = keep_first(lines.where(F.col("_block") == 0), ["_path"], ["_record"])
-    headers = first_lines.withColumn("names", header_names(F.col("line_text"))).select(
-        "_path",
-        _export_name(F.col("_path")).alias("file_name"),
-        F.col("_record").alias("header_record"),
-        F.array_size("names").alias("header_width"),
-        F.array(*(F.array_position("names", name) - 1 for name in FEED_COLUMNS))
-        .cast("array<int>")
-        .alias("positions"),
-    )
-
-    reason = first_match(
-        [
-            (F.col("header_width").isNull(), "malformed_header"),
-            (F.col("fields").isNull(), "bad_quoting"),
-            (F.array_size("fields") != F.col("header_width"), "wrong_field_count"),
-        ]
-    )
-    judged = (
-        lookup_join(lines, measured(headers), "_path", "inner", spread_by="_record")
-        .where((F.col("_record") != F.col("header_record")) & (F.col("line_text") != ""))
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn("reason", reason)
-    )
-    values = [
+    lines = _with_file_order(scan).select(F.col("value").alias("line"), RANGE, SLOT, f"{RANGE}.*")
+    in_split = Window.partitionBy(RANGE).orderBy(SLOT)
+    is_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
+    reasons = [
+        (F.col("header_width").isNull(), "malformed_header"),
+        (F.col("fields").isNull(), "bad_quoting"),
+        (F.array_size("fields") != F.col("header_width"), "wrong_field_count"),
+    ]
+    accepted = F.col("reason").isNull()
+    values = (
         null_if_missing(F.get("fields", F.col("positions")[index])).alias(name)
         for index, name in enumerate(FEED_COLUMNS)
-    ]
-    accepted = judged.where(F.col("reason").isNull()).select("file_name", *_FILE_ORDER, *values)
-    numbered = rank_rows(accepted, _FILE_ORDER, by=["file_name"], rank="row_no")
+    )
+    judged = materialize(
+        lookup_join(lines, measured(_headers(lines)), "file_path", "inner", spread_by=RANGE)
+        .withColumn("is_header", is_header)
+        .where(~F.col("is_header") & (F.col("line") != ""))
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("reason", first_match(reasons))
+        .withColumn(SLOT, F.count_if(accepted).over(in_split))
+        .withColumn("line_text", F.when(~accepted, F.col("line")))
+        .select("file_name", RANGE, SLOT, "reason", "line_text", *values)
+    )
+    numbered = rank_across_ranges(judged.where(accepted), by=["file_name"], rank="row_no")
     return Exports(
         rows=numbered.select("file_name", "row_no", *FEED_COLUMNS),
-        rejected=judged.where(F.col("reason").isNotNull()).select(
-            "file_name", "reason", "line_text"
-        ),
+        rejected=judged.where(~accepted).select("file_name", "reason", "line_text"),
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file: its export's name, its number of fields, and where each feed column is, or -1."""
+    files = lines.where(F.col("file_block_start") == 0).groupBy("file_path")
+    named = files.agg(header_names(F.min_by("line", SLOT)).alias("names"))
+    positions = F.array(*(F.array_position("names", name) - 1 for name in FEED_COLUMNS))
+    return named.select(
+        "file_path",
+        _export_name(F.col("file_path")).alias("file_name"),
+        F.array_size("names").alias("header_width"),
+        positions.cast("array<int>").alias("positions"),
     )
 
 
@@ -135,5 +135,5 @@ def read_csv_by_name(
     scan = normalize_headers(_with_file_order(files))
     require_columns(scan, (name for name in schema.names if name != "src_seq"))
     if "src_seq" not in scan.columns:
-        scan = rank_rows(scan, _FILE_ORDER, rank="src_seq")
+        scan = rank_across_ranges(materialize(scan), rank="src_seq")
     return conform(scan, schema)

@@ -101,7 +101,7 @@ def clean_transactions(
     with job_output(spark, output_dir) as store:
         firsts = analysis.first_deliveries(raw)
         log.info("Dropped %d duplicate rows", raw.count() - firsts.count())
-        return store.publish("clean_transactions", analysis.finish_cleaning(firsts))
+        return store.publish(analysis.CLEANED_TABLE, analysis.finish_cleaning(firsts))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.rfm import segment_customers
-from tillhouse.cleaning.analysis import clean_feed
+from tillhouse.cleaning.analysis import cleaned_feed
 from tillhouse.models.churn import predict_churn
 from tillhouse.models.clusters import AXES, cluster_customers
 from tillhouse.models.projection import project_segments
@@ -15,9 +15,11 @@ from tillhouse.warehouse.preparation import type_scores
 from tillhouse.warehouse.star import Star
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def rfm_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, cleaned_dir: str | None = None
+) -> DataFrame:
     """Learn customer groups from the RFM metrics, beside the rule-based segments."""
-    customers = segment_customers(clean_feed(read_table(spark, data_dir, "raw_transactions")))
+    customers = segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
     clustered = cluster_customers(customers, clusters)
     return clustered.select("customer_id", "segment", *AXES, "cluster", "distance")
 

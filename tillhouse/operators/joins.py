@@ -92,13 +92,12 @@ def _salted(df: DataFrame, key_hash: Column, splits: DataFrame, salt: Column) ->
     return marked.fillna({"_splits": 1}).select(*df.columns, salt)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``. Keys are unique on both sides.
+def join_stored(batch: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
+    """Left- or anti-join a batch to a much larger table in which ``key`` is unique.
 
-    A small batch is checked in one scan of the stored keys, without shuffling them.
+    If the batch is small enough to broadcast, the large table is only scanned, never shuffled: its
+    matching rows are no more than the batch's, so they can be broadcast in turn.
     """
-    offered = batch.select(key)
-    if not fits_broadcast(offered):
-        return batch.join(stored.select(key), key, "anti")
-    seen = stored.select(key).join(F.broadcast(offered), key, "semi")
-    return batch.join(F.broadcast(seen), key, "anti")
+    if fits_broadcast(batch.select(key) if how == "anti" else batch):
+        stored = F.broadcast(stored.join(F.broadcast(batch.select(key)), key, "semi"))
+    return batch.join(stored, key, how)

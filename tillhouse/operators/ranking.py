@@ -11,6 +11,9 @@ from tillhouse.functions.numbers import whole_quotient
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.sources.scratch import materialize
 
+RANGE = "_range"
+SLOT = "_slot"
+
 
 def top_k(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str = "rank"
@@ -66,41 +69,56 @@ def rank_rows(
     only one summary row per range is brought together to tell each range where it starts. The
     sorted rows are stored first, since Spark samples range boundaries anew on each evaluation.
     """
-    running = running or {}
-    in_ranges = materialize(
+    in_ranges = (
         df.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
+        .withColumns({RANGE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()})
     )
-    ranges = in_ranges.groupBy(*by, "_range").agg(
+    return rank_across_ranges(materialize(in_ranges), by=by, rank=rank, size=size, running=running)
+
+
+def rank_across_ranges(
+    in_ranges: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    rank: str = "rank",
+    size: str | None = None,
+    running: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like ``rank_rows``, for stored rows that are already in order within ranges.
+
+    The column ``RANGE`` sorts the ranges, and ``SLOT`` counts up by one within a group's range.
+    """
+    running = running or {}
+    ranges = in_ranges.groupBy(*by, RANGE).agg(
         F.count("*").alias("_rows"),
-        F.min("_slot").alias("_first_slot"),
+        F.min(SLOT).alias("_first_slot"),
         *(F.sum(source).alias(name) for name, source in running.items()),
     )
 
     group = Window.partitionBy(*by)
 
     def before_range(column: str) -> Column:
-        earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
     starts = ranges.select(
         *by,
-        "_range",
+        RANGE,
         (before_range("_rows") - F.col("_first_slot") + 1).alias(rank),
         *(before_range(name).alias(name) for name in running),
         *([F.sum("_rows").over(group).alias(size)] if size else []),
     )
     ranked = lookup_join(
-        in_ranges, measured(starts), [*by, "_range"], "inner", null_safe=True, spread_by="_slot"
+        in_ranges, measured(starts), [*by, RANGE], "inner", null_safe=True, spread_by=SLOT
     )
 
-    so_far = Window.partitionBy(*by, "_range").orderBy("_slot")
+    so_far = Window.partitionBy(*by, RANGE).orderBy(SLOT)
     within_range = {name: F.sum(source).over(so_far) for name, source in running.items()}
-    within_range[rank] = F.col("_slot")
+    within_range[rank] = F.col(SLOT)
     return ranked.withColumns(
         {name: F.col(name) + part for name, part in within_range.items()}
-    ).drop("_range", "_slot")
+    ).drop(RANGE, SLOT)
 
 
 def rank_bucket(rank: ColumnOrName, size: ColumnOrName, buckets: int) -> Column:

@@ -8,7 +8,7 @@ from tillhouse.functions.labels import COMPLETED
 from tillhouse.functions.numbers import line_amount, total
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.constraints import orphan_keys
-from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.joins import join_stored, lookup_join, measured
 from tillhouse.operators.summaries import share_within
 from tillhouse.schemas import AMOUNT, PLACE_COLUMNS, REVENUE
 from tillhouse.sources.scratch import materialize
@@ -77,7 +77,7 @@ def _history_defects(customers: DataFrame) -> DataFrame:
 def account_for_rows(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per load, how many staged rows have a defect, are repeats or replays, or get inserted."""
     usable_id = F.when(F.col("defect").isNull(), F.trim("transaction_id")).alias("transaction_id")
-    offers = with_defect(staged).groupBy("loaded_at", "defect", usable_id).count()
+    offers = materialize(with_defect(staged).groupBy("loaded_at", "defect", usable_id).count())
     stored = facts.select("transaction_id", F.lit(True).alias("is_stored"))
     first_load = F.min("loaded_at").over(Window.partitionBy("transaction_id"))
     of_first_row = first_match(
@@ -93,7 +93,7 @@ def account_for_rows(staged: DataFrame, facts: DataFrame) -> DataFrame:
         tally(F.lit("repeat_in_load"), F.col("count") - 1),
     )
     outcomes = (
-        offers.join(stored, "transaction_id", "left")
+        join_stored(offers, stored, "transaction_id", "left")
         .withColumn("of_first_row", of_first_row)
         .select("loaded_at", F.inline(tallies))
         .groupBy("loaded_at", "outcome")
@@ -107,10 +107,9 @@ def ignored_corrections(prepared: DataFrame, facts: DataFrame) -> DataFrame:
     """Replayed rows that differ from the fact that is kept, and how."""
     values = F.struct(*COMPARED_ON_REPLAY)
     by_load = Window.partitionBy("transaction_id").orderBy("loaded_at")
-    offers = prepared.select("loaded_at", "transaction_id", values.alias("offered")).join(
-        facts.select("transaction_id", values.alias("stored")), "transaction_id", "left"
-    )
-    compared = offers.withColumns(
+    offers = prepared.select("loaded_at", "transaction_id", values.alias("offered"))
+    stored = facts.select("transaction_id", values.alias("stored"))
+    compared = join_stored(measured(offers), stored, "transaction_id", "left").withColumns(
         {
             "kept": F.coalesce("stored", F.first("offered").over(by_load)),
             "kept_loaded_at": F.when(F.col("stored").isNull(), F.first("loaded_at").over(by_load)),

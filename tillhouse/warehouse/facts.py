@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, measured, unseen_rows
+from tillhouse.operators.joins import join_stored, lookup_join, measured
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import FACT_TRANSACTIONS, LOCATION_COLUMNS, PLACE_COLUMNS
 from tillhouse.sources.store import Store, TableFiles
@@ -12,7 +12,7 @@ from tillhouse.warehouse.star import Star
 
 def new_transactions(prepared: DataFrame, facts: DataFrame) -> DataFrame:
     """For each id that ``facts`` lacks, its prepared row from the earliest load."""
-    unseen = unseen_rows(prepared, facts, "transaction_id")
+    unseen = join_stored(prepared, facts.select("transaction_id"), "transaction_id", "anti")
     return keep_first(unseen, ["transaction_id"], ["loaded_at"])
 
 
