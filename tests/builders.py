@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.warehouse.star import Star
 
 LOAD_1, LOAD_2, LOAD_3 = (datetime(2025, month, 1, 2) for month in (1, 2, 3))

@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tillhouse import plain_sql
 from tillhouse.schemas import INPUT_TABLES
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.inputs import table_path
 
 
 def run_sql(data_dir: str, name: str) -> pa.Table:

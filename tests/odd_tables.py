@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.schemas import FEED_COLUMNS, INPUT_TABLES, LOCATION_COLUMNS, WHOLE_NUMBER_SCORES
-from tillhouse.sources.tables import table_path
+from tillhouse.sources.inputs import table_path
 
 BLANKS = [None, "", " ", "nan", "NaN", "NAN", "None", "<NA>", " nan", "\t"]
 ODD_DATES = [

@@ -11,8 +11,8 @@ from tests.comparison import assert_same_table, run_sql
 from tillhouse.analytics import queries, rfm
 from tillhouse.cleaning.analysis import clean_feed
 from tillhouse.cleaning.queries import clean_transactions
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import lookup_table
 
 
 def test_all_score_combinations_have_a_segment(spark):
@@ -49,7 +49,7 @@ def test_approximate_scores_cut_near_the_tertiles(request, spark, folder):
 
 def test_analyses_can_start_from_the_stored_cleaned_table(spark, odd_dir, tmp_path):
     clean_transactions(spark, odd_dir, tmp_path)
-    monthly = queries.monthly_metrics(spark, "no raw feed here", cleaned_dir=tmp_path)
+    monthly = queries.monthly_metrics(spark, tmp_path)
     assert_same_table(monthly.toArrow(), run_sql(odd_dir, "monthly_metrics"))
 
 

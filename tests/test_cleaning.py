@@ -12,8 +12,8 @@ from tests.comparison import assert_same_table, run_sql
 from tillhouse.cleaning import analysis, csv_exports, enrichment, load_files, queries
 from tillhouse.operators.ranking import sample_rows
 from tillhouse.schemas import LOCATION_COLUMNS, LONG, TEXT, schema_of
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.preparation import prepare_loads
 
 
@@ -39,6 +39,8 @@ def test_exports_are_read_by_their_own_headers_and_bad_lines_set_aside(spark, tm
         ("b+ é.csv", "bad_quoting", 'c3,"2'),
         ("c.csv", "malformed_header", "c5"),
     ]
+    as_feed = queries.type_transactions(spark, tmp_path / "out")
+    assert rows(as_feed, "src_seq", "customer_id") == [(1, " c1 "), (2, "c2"), (3, "c4")]
 
 
 def test_line_order_survives_pieces_and_file_splits(spark, odd_dir, tmp_path):
@@ -46,7 +48,10 @@ def test_line_order_survives_pieces_and_file_splits(spark, odd_dir, tmp_path):
     csv_exports.restore_exports(read_table(session, odd_dir, "export_lines"), folder, 50)
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     exports = csv_exports.read_exports(session, folder)
-    assert_same_table(exports.rows.toArrow(), run_sql(odd_dir, "ingest_csv_exports"))
+    expected = run_sql(odd_dir, "ingest_csv_exports")
+    assert_same_table(exports.rows.drop("src_seq").toArrow(), expected)
+    in_file_order = rows(exports.rows, "file_name", "row_no", "src_seq")
+    assert [number for _, _, number in in_file_order] == list(range(1, expected.num_rows + 1))
 
     lines = read_table(spark, odd_dir, "export_lines").collect()
     skipped = sum(line.line_text == "" for line in lines) + len({line.file_name for line in lines})
@@ -106,9 +111,10 @@ def test_a_feed_without_any_price_keeps_its_rows(spark):
     assert rows(cleaned, "price", "total_amount", "value_tier") == [(None, None, None)]
 
 
-def test_cleaning_stops_on_a_missing_column(spark):
+def test_cleaning_stops_on_a_missing_column(spark, tmp_path):
+    feed(spark, {}).drop("price").write.parquet(str(tmp_path / "raw_transactions.parquet"))
     with pytest.raises(ValueError, match="missing columns: price"):
-        analysis.clean_feed(feed(spark, {}).drop("price"))
+        queries.clean_transactions(spark, tmp_path)
 
 
 def test_cleaning_reports_its_duplicates(spark, tmp_path, caplog):
@@ -137,9 +143,11 @@ def test_refreshing_locations_twice_changes_nothing(spark, odd_dir):
     assert twice.where("changed").isEmpty()
 
 
-def test_discounts_follow_their_chances_and_margins_are_exact(spark, medium_dir):
-    modelled = queries.discount_margin(spark, medium_dir).collect()
-    cleaned = {row["src_seq"]: row for row in run_sql(medium_dir, "clean_transactions").to_pylist()}
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_discounts_follow_their_chances_and_margins_are_exact(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    modelled = queries.discount_margin(spark, data_dir).collect()
+    cleaned = {row["src_seq"]: row for row in run_sql(data_dir, "clean_transactions").to_pylist()}
     assert sorted(row.src_seq for row in modelled) == sorted(cleaned)
     for number, amount, discount, margin in modelled:
         assert amount == cleaned[number]["total_amount"]
@@ -168,4 +176,8 @@ def test_the_sample_is_exact_in_size_and_evenly_spread(spark, small_dir):
     assert len(sample) == 1000 and sample <= set(raw)
     tenths = Counter(10 * index // len(raw) for index, row in enumerate(raw) if row in sample)
     assert all(50 <= tenths[tenth] <= 150 for tenth in range(10))
-    assert rows(queries.sample_transactions(spark, small_dir, size=len(raw) + 1)) == raw
+
+
+def test_a_feed_smaller_than_the_sample_is_returned_whole(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "raw_transactions")
+    assert rows(queries.sample_transactions(spark, odd_dir)) == rows(raw)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import evaluate
 from tillhouse.functions import bands, csv_lines, dates, labels, numbers, text
 from tillhouse.schemas import PRICE, QUANTITY
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 
 
 def check(spark, expression, expected, kind="string"):

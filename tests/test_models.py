@@ -19,7 +19,7 @@ from tillhouse.models.recommendation import recommend_products
 from tillhouse.models.revenue import forecast_revenue
 from tillhouse.models.spend import predict_spend
 from tillhouse.operators.columns import override_where
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.warehouse.star import Star
 
 # Each model with its held-out days, the key of its rows and its prediction.

@@ -22,8 +22,8 @@ from tillhouse.operators import (
 )
 from tillhouse.operators.summaries import drill_down, percent_change, share_of_parent, trailing_mean
 from tillhouse.schemas import LONG, TEXT, schema_of
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import lookup_table
 
 
 def skewed(session, size=30_000):

@@ -2,15 +2,19 @@
 
 import logging
 from collections import Counter
+from pathlib import Path
 
-from tests.builders import rows
+import pytest
+
+from tests.builders import rows, scores, staged
 from tests.comparison import assert_same_table, run_sql
 from tillhouse import cli
 from tillhouse.jobs import all_jobs
 from tillhouse.plans import queries
 from tillhouse.schemas import LOCATION_COLUMNS
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import read_table
+from tillhouse.warehouse.staging import write_deliveries
 
 
 def test_load_files_hold_the_dated_feed_with_evenly_drawn_branches(spark, odd_dir, caplog):
@@ -41,10 +45,27 @@ def test_a_second_analytics_run_leaves_the_same_outputs(spark, odd_dir, tmp_path
     assert {*cleaned.column_names, "discount", "margin"} <= set(store.read("transactions").columns)
 
 
+def test_each_job_can_read_what_the_one_before_it_stored(spark, tmp_path):
+    def run(*arguments):
+        cli.main([*map(str, arguments), "--show", "0"])
+
+    landing, stage, warehouse, kpis = (tmp_path / name for name in ("in", "stage", "dwh", "kpis"))
+    write_deliveries(staged(spark, {}, {"price": "$5"}), f"{landing}/stage_transactions")
+    write_deliveries(scores(spark, {"segment": "At Risk"}), f"{landing}/stage_rfm")
+    run("stage_load_files", stage, "--landing-dir", landing, "--output-dir", stage)
+    with pytest.raises(ValueError, match="needs its own folder"):
+        run("warehouse_initial_load", stage, "--output-dir", stage)
+    run("warehouse_initial_load", stage, "--output-dir", warehouse)
+    run("validate_kpis", warehouse, "--output-dir", kpis)
+    assert rows(Store(spark, kpis).read("validate_kpis")) == [(15, 7.5, 1, 1)]
+
+
 def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     assert "90 days" in parser.format_help()
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name in all_jobs():
+        assert f"`{name}`" in readme
         assert parser.parse_args([name, "tables"]).job == name
 
 

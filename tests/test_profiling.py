@@ -10,7 +10,8 @@ from tests.builders import feed, rows
 from tests.comparison import run_sql
 from tillhouse.profiling import numeric, queries, report, text
 from tillhouse.schemas import FEED_COLUMNS
-from tillhouse.sources.tables import lookup_table, read_table
+from tillhouse.sources.inputs import read_table
+from tillhouse.sources.lookups import lookup_table
 
 
 def test_the_schema_summary_counts_typed_values(spark, odd_dir):

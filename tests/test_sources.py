@@ -13,8 +13,8 @@ from tests.builders import rows
 from tillhouse.session import run_together
 from tillhouse.sources import catalog, scratch
 from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import lookup_table
 
 
 def test_tables_change_together_and_only_on_commit(spark, tmp_path):

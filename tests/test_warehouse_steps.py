@@ -8,8 +8,8 @@ from tests.builders import LOAD_2, facts, rows, scores, staged, star, versions
 from tests.comparison import run_sql
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.schemas import CUSTOMER_PLACE_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, SCORE_TYPES
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import Store
-from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import customers, dimensions, history, mart, queries, staging
 from tillhouse.warehouse.loading import only_loads, staged_loads
 from tillhouse.warehouse.preparation import prepare_loads, type_scores

@@ -1,6 +1,6 @@
 """Analyses over a folder of input tables.
 
-Each cleans the raw feed first, unless ``cleaned_dir`` names the output of ``clean_transactions``.
+Each cleans the raw feed first, unless ``clean_transactions`` has stored its table in that folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import cohorts, products, rfm, trends
 from tillhouse.cleaning.analysis import cleaned_feed
 from tillhouse.profiling.outliers import box_statistics
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import job_output
-from tillhouse.sources.tables import read_table
 
 
 def _branch_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -18,87 +18,66 @@ def _branch_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def rfm_segmentation(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cleaned_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score and segment every customer, and replace the CSV export of customers."""
     with job_output(spark, output_dir) as store:
-        customers = rfm.segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
+        customers = rfm.segment_customers(cleaned_feed(spark, data_dir))
         return store.publish("customers", customers, as_csv=True)
 
 
-def approx_rfm_scores(
-    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
-) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers by estimated tertile edges, which needs no sort of the customer base."""
-    metrics = rfm.rfm_metrics(cleaned_feed(spark, data_dir, cleaned_dir))
+    metrics = rfm.rfm_metrics(cleaned_feed(spark, data_dir))
     return rfm.score_customers_approximately(metrics).drop("rfm_score")
 
 
 def top_customers_per_segment(
-    spark: SparkSession, data_dir: str, per_segment: int = 5, cleaned_dir: str | None = None
+    spark: SparkSession, data_dir: str, per_segment: int = 5
 ) -> DataFrame:
     """List the highest-spending customers of each segment."""
-    customers = rfm.segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
-    return rfm.top_spenders(customers, per_segment)
+    return rfm.top_spenders(rfm.segment_customers(cleaned_feed(spark, data_dir)), per_segment)
 
 
 def rfm_history_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cleaned_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one segmentation per past year end, to give the customer dimension a history."""
     with job_output(spark, output_dir) as store:
-        scored = rfm.yearly_snapshots(cleaned_feed(spark, data_dir, cleaned_dir))
+        scored = rfm.yearly_snapshots(cleaned_feed(spark, data_dir))
         snapshots = scored.drop("r_score", "f_score", "m_score")
         return store.publish("rfm_snapshots", snapshots, partition_by=["snapshot_year"])
 
 
 def cohort_retention(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    cleaned_dir: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Measure how much of each monthly cohort comes back, and also write it as a matrix."""
     with job_output(spark, output_dir) as store:
-        cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
-        cells = store.write("retention", cohorts.retention(cleaned))
+        cells = store.write("retention", cohorts.retention(cleaned_feed(spark, data_dir)))
         matrix = store.write("retention_matrix", cohorts.retention_matrix(store.read_files(cells)))
         store.commit({"retention": cells, "retention_matrix": matrix})
         return store.read("retention")
 
 
-def daily_revenue_trend(
-    spark: SparkSession, data_dir: str, points: int = 7, cleaned_dir: str | None = None
-) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, data_dir: str, points: int = 7) -> DataFrame:
     """Sum revenue per day and smooth it with a trailing mean."""
-    return trends.daily_trend(cleaned_feed(spark, data_dir, cleaned_dir), points)
+    return trends.daily_trend(cleaned_feed(spark, data_dir), points)
 
 
-def monthly_metrics(
-    spark: SparkSession, data_dir: str, incomplete_year: int = 2025, cleaned_dir: str | None = None
-) -> DataFrame:
+def monthly_metrics(spark: SparkSession, data_dir: str, incomplete_year: int = 2025) -> DataFrame:
     """Track monthly revenue per transaction and per customer, without the incomplete year."""
-    return trends.monthly_trend(cleaned_feed(spark, data_dir, cleaned_dir), [incomplete_year])
+    return trends.monthly_trend(cleaned_feed(spark, data_dir), [incomplete_year])
 
 
-def weekday_seasonality(
-    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
-) -> DataFrame:
+def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which weekdays and months are busiest, to plan staffing and promotions."""
-    return trends.seasonality(cleaned_feed(spark, data_dir, cleaned_dir))
+    return trends.seasonality(cleaned_feed(spark, data_dir))
 
 
-def amount_box_stats(
-    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
-) -> DataFrame:
+def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of each product's transaction amounts."""
-    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
+    cleaned = cleaned_feed(spark, data_dir)
     return box_statistics(cleaned, "total_amount", "product_name").select(
         "product_name",
         "row_count",
@@ -111,27 +90,23 @@ def amount_box_stats(
     )
 
 
-def product_metrics_long(
-    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
-) -> DataFrame:
+def product_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each product's revenue in millions and units in thousands, one row per metric."""
-    return products.product_metrics(cleaned_feed(spark, data_dir, cleaned_dir))
+    return products.product_metrics(cleaned_feed(spark, data_dir))
 
 
-def price_band_mix(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's mix of Premium, High and Standard prices."""
-    return products.price_mix(cleaned_feed(spark, data_dir, cleaned_dir))
+    return products.price_mix(cleaned_feed(spark, data_dir))
 
 
-def geo_revenue(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place cleaned revenue on the map through the branch that answers for each product."""
-    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
-    return products.revenue_by_place(cleaned, *_branch_lookups(spark, data_dir))
+    lookups = _branch_lookups(spark, data_dir)
+    return products.revenue_by_place(cleaned_feed(spark, data_dir), *lookups)
 
 
-def manager_status_hierarchy(
-    spark: SparkSession, data_dir: str, cleaned_dir: str | None = None
-) -> DataFrame:
+def manager_status_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break cleaned revenue down by manager, branch, product and status, with subtotals."""
-    cleaned = cleaned_feed(spark, data_dir, cleaned_dir)
-    return products.revenue_by_responsibility(cleaned, *_branch_lookups(spark, data_dir))
+    lookups = _branch_lookups(spark, data_dir)
+    return products.revenue_by_responsibility(cleaned_feed(spark, data_dir), *lookups)

@@ -17,8 +17,8 @@ from tillhouse.functions.labels import AT_RISK, CHAMPIONS, NEWBIES, SLEEPING
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import rank_bucket, rank_rows, top_k
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import lookup_table
 
 METRICS = ("recency", "frequency", "monetary")
 TERTILES = (1, 2, 3)

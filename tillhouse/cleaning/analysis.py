@@ -20,9 +20,8 @@ from tillhouse.operators.imputation import fill_with_group_median, fill_with_med
 from tillhouse.operators.quantiles import with_quantile_tier
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import AMOUNT, RAW_TRANSACTIONS
+from tillhouse.sources.inputs import read_table, stored_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Store
-from tillhouse.sources.tables import read_table
 
 CLEANED_TABLE = "clean_transactions"
 
@@ -80,11 +79,11 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     return finish_cleaning(first_deliveries(raw))
 
 
-def cleaned_feed(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
-    """The cleaned table stored at ``cleaned_dir``, or else the data folder's feed, cleaned."""
-    if cleaned_dir:
-        return Store(spark, cleaned_dir).read(CLEANED_TABLE)
-    return clean_feed(read_table(spark, data_dir, "raw_transactions"))
+def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table that is stored in a data folder, or else the folder's feed, cleaned now."""
+    if (stored := stored_table(spark, data_dir, CLEANED_TABLE)) is not None:
+        return stored
+    return clean_feed(read_table(spark, data_dir, "raw_transactions", check=True))
 
 
 def dated(cleaned: DataFrame) -> DataFrame:

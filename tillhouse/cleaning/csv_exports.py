@@ -51,8 +51,9 @@ def _export_name(url: Column) -> Column:
 def read_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> Exports:
     """Read every export under ``folder`` into the feed's text columns, matched by header name.
 
-    Unknown columns are ignored and absent ones are null. ``row_no`` numbers an export's accepted
-    lines. Empty lines are skipped. By default any of CR, LF and CRLF ends a line.
+    Unknown columns are ignored and absent ones are null. ``row_no`` numbers the accepted lines of
+    one export and ``src_seq`` those of all. Empty lines are skipped. By default any of CR, LF and
+    CRLF ends a line.
     """
     scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     lines = _with_file_order(scan).select(F.col("value").alias("line"), RANGE, SLOT, f"{RANGE}.*")
@@ -78,9 +79,10 @@ def read_exports(spark: SparkSession, folder: str, line_end: str | None = None)
         .withColumn("line_text", F.when(~accepted, F.col("line")))
         .select("file_name", RANGE, SLOT, "reason", "line_text", *values)
     )
-    numbered = rank_across_ranges(judged.where(accepted), by=["file_name"], rank="row_no")
+    rows = judged.where(accepted)
+    numbered = rank_across_ranges(rows, by=["file_name"], rank="row_no", overall="src_seq")
     return Exports(
-        rows=numbered.select("file_name", "row_no", *FEED_COLUMNS),
+        rows=numbered.select("src_seq", "file_name", "row_no", *FEED_COLUMNS),
         rejected=judged.where(~accepted).select("file_name", "reason", "line_text"),
     )
 

@@ -9,9 +9,9 @@ from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.operators.columns import append_labelled
 from tillhouse.operators.ranking import distinct_rows, sample_rows
 from tillhouse.schemas import LOCATION_COLUMNS, STAGE_TRANSACTIONS
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.store import job_output
-from tillhouse.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,9 @@ def ingest_csv_exports(
             restored = scratch_path(spark)
             csv_exports.restore_exports(read_table(spark, data_dir, "export_lines"), restored)
             exports = csv_exports.read_exports(spark, restored, line_end="\n")
-        tables = {"raw_exports": exports.rows, "rejected_lines": exports.rejected}
+        tables = {"raw_transactions": exports.rows, "rejected_lines": exports.rejected}
         store.commit(store.write_all(tables))
-        return store.read("raw_exports")
+        return store.read("raw_transactions").drop("src_seq")
 
 
 def append_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,11 +93,8 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Clean the feed and store the table that later reports read.
-
-    The feed is read with its own schema, so that a missing column stops the job.
-    """
-    raw = spark.read.parquet(table_path(data_dir, "raw_transactions"))
+    """Check and clean the feed, and store the table that later analyses read."""
+    raw = read_table(spark, data_dir, "raw_transactions", check=True)
     with job_output(spark, output_dir) as store:
         firsts = analysis.first_deliveries(raw)
         log.info("Dropped %d duplicate rows", raw.count() - firsts.count())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import SEGMENTS
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 
 
 def segment_transitions(scores: DataFrame) -> DataFrame:

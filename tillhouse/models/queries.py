@@ -10,16 +10,14 @@ from tillhouse.models.projection import project_segments
 from tillhouse.models.recommendation import recommend_products
 from tillhouse.models.revenue import forecast_revenue
 from tillhouse.models.spend import predict_spend
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.inputs import read_table
 from tillhouse.warehouse.preparation import type_scores
 from tillhouse.warehouse.star import Star
 
 
-def rfm_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 4, cleaned_dir: str | None = None
-) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Learn customer groups from the RFM metrics, beside the rule-based segments."""
-    customers = segment_customers(cleaned_feed(spark, data_dir, cleaned_dir))
+    customers = segment_customers(cleaned_feed(spark, data_dir))
     clustered = cluster_customers(customers, clusters)
     return clustered.select("customer_id", "segment", *AXES, "cluster", "distance")
 

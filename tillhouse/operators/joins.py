@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import lookup_table
 
 # A key is split once it would fill more than this fraction of an average shuffle partition.
 _PARTITION_SHARE_PER_KEY = 0.25
@@ -95,9 +95,10 @@ def _salted(df: DataFrame, key_hash: Column, splits: DataFrame, salt: Column) ->
 def join_stored(batch: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
     """Left- or anti-join a batch to a much larger table in which ``key`` is unique.
 
-    If the batch is small enough to broadcast, the large table is only scanned, never shuffled: its
-    matching rows are no more than the batch's, so they can be broadcast in turn.
+    If the batch's keys can be broadcast, the large table is only scanned, never shuffled: it has at
+    most one matching row for each of those keys, so its matches can be broadcast in turn.
     """
-    if fits_broadcast(batch.select(key) if how == "anti" else batch):
-        stored = F.broadcast(stored.join(F.broadcast(batch.select(key)), key, "semi"))
+    offered = batch.select(key)
+    if fits_broadcast(offered):
+        stored = F.broadcast(stored.join(F.broadcast(offered), key, "semi"))
     return batch.join(stored, key, how)

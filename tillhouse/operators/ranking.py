@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import ColumnOrName, as_column
@@ -84,10 +84,12 @@ def rank_across_ranges(
     rank: str = "rank",
     size: str | None = None,
     running: Mapping[str, str] | None = None,
+    overall: str | None = None,
 ) -> DataFrame:
     """Like ``rank_rows``, for stored rows that are already in order within ranges.
 
     The column ``RANGE`` sorts the ranges, and ``SLOT`` counts up by one within a group's range.
+    ``overall`` names a second rank that runs on through all groups.
     """
     running = running or {}
     ranges = in_ranges.groupBy(*by, RANGE).agg(
@@ -98,15 +100,17 @@ def rank_across_ranges(
 
     group = Window.partitionBy(*by)
 
-    def before_range(column: str) -> Column:
-        earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    def earlier(column: str, scope: WindowSpec = group.orderBy(RANGE)) -> Column:
+        return F.sum(column).over(scope) - F.col(column)
 
+    rows_before = {rank: earlier("_rows")}
+    if overall:
+        rows_before[overall] = earlier("_rows", Window.orderBy(*by, RANGE))
     starts = ranges.select(
         *by,
         RANGE,
-        (before_range("_rows") - F.col("_first_slot") + 1).alias(rank),
-        *(before_range(name).alias(name) for name in running),
+        *((rows - F.col("_first_slot") + 1).alias(name) for name, rows in rows_before.items()),
+        *(earlier(name).alias(name) for name in running),
         *([F.sum("_rows").over(group).alias(size)] if size else []),
     )
     ranked = lookup_join(
@@ -114,11 +118,9 @@ def rank_across_ranges(
     )
 
     so_far = Window.partitionBy(*by, RANGE).orderBy(SLOT)
-    within_range = {name: F.sum(source).over(so_far) for name, source in running.items()}
-    within_range[rank] = F.col(SLOT)
-    return ranked.withColumns(
-        {name: F.col(name) + part for name, part in within_range.items()}
-    ).drop(RANGE, SLOT)
+    ranks = {name: F.col(name) + F.col(SLOT) for name in rows_before}
+    sums = {name: F.col(name) + F.sum(source).over(so_far) for name, source in running.items()}
+    return ranked.withColumns(ranks | sums).drop(RANGE, SLOT)
 
 
 def rank_bucket(rank: ColumnOrName, size: ColumnOrName, buckets: int) -> Column:

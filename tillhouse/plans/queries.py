@@ -11,9 +11,10 @@ from tillhouse.plans.rule_comparison import compare_rules
 from tillhouse.reporting.executive import slice_sales
 from tillhouse.schemas import RAW_TRANSACTIONS
 from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.files import Folder
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import scratch_path, session_folder
 from tillhouse.sources.store import job_output
-from tillhouse.sources.tables import read_table
 from tillhouse.warehouse import loading
 from tillhouse.warehouse.facts import describe_facts
 from tillhouse.warehouse.layers import Warehouse
@@ -28,12 +29,17 @@ def _staged(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return _tables(spark, data_dir, "stage_transactions", "stage_rfm")
 
 
-def _warehouse(spark: SparkSession, output_dir: str | None, reset: bool = False) -> Warehouse:
-    return Warehouse.create(spark, output_dir or session_folder(spark, "warehouse"), reset)
+def _warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, reset: bool = False
+) -> Warehouse:
+    root = output_dir or session_folder(spark, "warehouse")
+    if Folder(spark, root).path == Folder(spark, data_dir).path:
+        raise ValueError("a warehouse needs its own folder, or its tables would hide its inputs")
+    return Warehouse.create(spark, root, reset)
 
 
 def _adopted_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
-    warehouse = _warehouse(spark, output_dir)
+    warehouse = _warehouse(spark, data_dir, output_dir)
     if warehouse.is_empty():
         loading.adopt(warehouse, Star.from_folder(spark, data_dir))
     return warehouse
@@ -104,7 +110,7 @@ def warehouse_initial_load(
     """Create a warehouse, run the first load, and return the mart's sales with their dimensions."""
     transactions, scores = _staged(spark, data_dir)
     first = loading.staged_loads(transactions)[:1]
-    warehouse = _warehouse(spark, output_dir, reset)
+    warehouse = _warehouse(spark, data_dir, output_dir, reset)
     loading.apply_waiting_loads(
         warehouse, loading.only_loads(transactions, first), loading.only_loads(scores, first)
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio, whole_quotient
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import QUARTILES, count_values, exact_quantiles, locate_values
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import lookup_table
 
 HISTOGRAM_BINS = 50
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning.feed import feed_numbers, type_feed
 from tillhouse.profiling import numeric, outliers, report, sketches, text
 from tillhouse.schemas import FEED_COLUMNS, PRICE
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from tillhouse.operators.ranking import distinct_rows, head, sample_rows, top_k
 from tillhouse.profiling import numeric, text
 from tillhouse.schemas import TEXT, schema_of, text_columns
 from tillhouse.session import run_together
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import lookup_table
 
 REPORT = schema_of(section=TEXT, column_name=TEXT, item=TEXT, metric=TEXT, value=DoubleType())
 

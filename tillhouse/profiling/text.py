@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conditions import names_where
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.summaries import share_within, total_within
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 
 
 def summarize_schema(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.columns import append_rows
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.operators.summaries import share_within
 from tillhouse.reporting.measures import measures, sales_per_buyer
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.warehouse.customers import current_versions
 from tillhouse.warehouse.star import Star
 

@@ -14,8 +14,8 @@ from tillhouse.reporting import (
     orders,
     security,
 )
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import job_output
-from tillhouse.sources.tables import read_table
 from tillhouse.warehouse.mart import sold_facts
 from tillhouse.warehouse.star import Star
 

@@ -17,7 +17,7 @@ from tillhouse.functions.labels import WINBACK_SEGMENTS
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import top_k
 from tillhouse.reporting.measures import measures, sales_with
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.warehouse.customers import current_versions
 from tillhouse.warehouse.star import Star
 

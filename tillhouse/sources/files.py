@@ -30,6 +30,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last, in sorted order, of the names that match a glob pattern."""
+        entries = self.file_system.globStatus(self._child(pattern))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self._child(name))

@@ -1,4 +1,4 @@
-"""Input tables, and small tables made from Python values."""
+"""Small tables made from Python values."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,18 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import INPUT_TABLES
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-
 
 def lookup_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str

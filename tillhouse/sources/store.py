@@ -7,6 +7,7 @@ ever changed or removed. One job writes to a store at a time.
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -19,8 +20,10 @@ from pyspark.sql.types import StructType
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Folder
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import scratch_scope, session_folder
-from tillhouse.sources.tables import lookup_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,8 @@ class Store:
         self.version = 0
         self.tables: dict[str, TableFiles] = {}
         self.notes: dict[str, object] = {}
-        if names := self._versions.names():
-            newest = json.loads(self._versions.read_text(names[-1]))
+        if name := self._versions.last_name("[0-9]*.json"):
+            newest = json.loads(self._versions.read_text(name))
             self.version, self.notes = newest["version"], newest["notes"]
             self.tables = {
                 name: TableFiles.from_json(entry) for name, entry in newest["tables"].items()
@@ -176,4 +179,9 @@ def job_output(spark: SparkSession, output_dir: str | None) -> Iterator[Store]:
     Without ``output_dir`` it is a new store that lasts as long as the Spark application.
     """
     with scratch_scope(spark):
-        yield Store(spark, output_dir or session_folder(spark, "output"))
+        store = Store(spark, output_dir or session_folder(spark, "output"))
+        before = store.tables
+        yield store
+    for name, files in store.tables.items():
+        if files != before.get(name):
+            log.info("Stored %s in %s", name, ", ".join(store.paths(files)))

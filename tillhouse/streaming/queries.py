@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.inputs import read_table
 from tillhouse.streaming import alerts, loads, totals
 from tillhouse.streaming.replay import in_any_order, in_date_order, replay
 from tillhouse.warehouse.staging import delivery_label

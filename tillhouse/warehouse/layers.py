@@ -15,6 +15,12 @@ CHANGES = "core/load_changes"
 SALES = "mart/fact_sales"
 DATES = "mart/dim_date"
 
+DIMENSION_KEYS = {
+    "dim_product": "product_id",
+    "dim_branch": "branch_id",
+    "dim_customer": "customer_sk",
+}
+
 # Stored facts also say which load brought them, and are partitioned by year.
 _FACT_EXTRAS = schemas.schema_of(loaded_at=schemas.MOMENT, year=schemas.INT)
 
@@ -36,7 +42,11 @@ LAYERS = {
 
 
 class Warehouse(Store):
-    """A store that holds the tables of ``LAYERS``. Readers see only completed loads."""
+    """A store that holds the tables of ``LAYERS``. Readers see only completed loads.
+
+    Its notes are the ``pending_loads`` of an unfinished pass, and the ``reserved_keys`` that new
+    surrogate keys must exceed.
+    """
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, reset: bool = False) -> "Warehouse":
@@ -44,7 +54,8 @@ class Warehouse(Store):
         warehouse = cls(spark, root)
         if reset or not warehouse.version:
             empty = {name: TableFiles(name, schema) for name, schema in LAYERS.items()}
-            warehouse.commit(empty, pending_loads=[], reserved_keys={})
+            no_keys = dict.fromkeys(DIMENSION_KEYS.values(), 0)
+            warehouse.commit(empty, pending_loads=[], reserved_keys=no_keys)
         if CHANGES not in warehouse.tables:
             raise ValueError(f"{warehouse.root} holds other tables than a warehouse's")
         return warehouse

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import line_amount, total
 from tillhouse.operators.columns import append_rows
 from tillhouse.schemas import LONG, MOMENT, REVENUE, schema_of
-from tillhouse.sources.tables import lookup_table
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.warehouse.star import Star
 
 _CORE_COUNTS = ("products", "branches", "customer_versions", "current_versions", "facts")

@@ -9,7 +9,6 @@ in one commit. A job that stops in between is picked up from the pending tables.
 """
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -35,6 +34,7 @@ from tillhouse.warehouse.facts import new_transactions, resolve_keys, write_by_y
 from tillhouse.warehouse.layers import (
     CHANGES,
     DATES,
+    DIMENSION_KEYS,
     FACTS,
     LAYERS,
     SALES,
@@ -49,11 +49,6 @@ from tillhouse.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
-DIMENSION_KEYS = {
-    "dim_product": "product_id",
-    "dim_branch": "branch_id",
-    "dim_customer": "customer_sk",
-}
 REQUIRED_COLUMNS = {
     "dim_product": ["product_name"],
     "dim_branch": ["branch"],
@@ -134,7 +129,7 @@ def _waiting_loads(warehouse: Warehouse, *staged: DataFrame) -> list[datetime]:
 def _write_dimensions(
     warehouse: Warehouse, prepared: DataFrame, scores: DataFrame, tracked: Sequence[str]
 ) -> dict[str, TableFiles]:
-    core, reserved = warehouse.core(), Counter(warehouse.notes["reserved_keys"])
+    core, reserved = warehouse.core(), warehouse.notes["reserved_keys"]
     return warehouse.write_all(
         {
             "core/dim_product": partial(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import append_labelled
 from tillhouse.schemas import DIM_CUSTOMER
+from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.store import TableFiles, job_output
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.store import Store, TableFiles, job_output
 from tillhouse.warehouse import audits, customers, dimensions, history, mart, staging, validation
 from tillhouse.warehouse.preparation import prepare_loads, type_scores
 from tillhouse.warehouse.star import Star
@@ -20,18 +20,25 @@ def _prepared(spark: SparkSession, data_dir: str, strict: bool = False) -> DataF
 
 
 def stage_load_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Deliver each waiting load as CSV, stage the files unaltered, and account for every row."""
-    with job_output(spark, output_dir) as store:
+    """Stage delivered CSV files without altering a value, and account for every row.
 
-        def deliver_and_stage(table: str) -> dict[str, TableFiles]:
-            landing = scratch_path(spark)
+    ``landing_dir`` has a subfolder of deliveries for each stage table. Without it, the waiting
+    loads of the data folder are delivered as CSV first.
+    """
+
+    def stage(store: Store, table: str) -> dict[str, TableFiles]:
+        landing = f"{landing_dir or scratch_path(spark)}/{table}"
+        if not landing_dir:
             staging.write_deliveries(read_table(spark, data_dir, table), landing)
-            return staging.stage_deliveries(store, table, landing)
+        return staging.stage_deliveries(store, table, landing)
 
-        steps = (partial(deliver_and_stage, table) for table in staging.STAGE_LIMITS)
-        store.commit(store.gather(*steps))
+    with job_output(spark, output_dir) as store:
+        store.commit(store.gather(*(partial(stage, store, name) for name in staging.STAGE_LIMITS)))
         return staging.staging_report(store)
 
 

@@ -5,7 +5,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.inputs import read_table
 
 
 class Star:
