@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import facts, rows, star, versions
 from tests.comparison import run_sql
+from tests.shopper_tables import write_shopper_tables
 from tillhouse.analytics.rfm import METRICS
 from tillhouse.functions.labels import SEGMENTS
 from tillhouse.models import queries
@@ -31,6 +32,13 @@ BACKTESTS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["given_tables", "made_up_shoppers"])
+def sales_dir(request, medium_dir, tmp_path_factory):
+    if request.param == "given_tables":
+        return medium_dir
+    return write_shopper_tables(tmp_path_factory.mktemp("shoppers"))
+
+
 def split_sales(data_dir, held_out_days):
     """The sales up to the cutoff and after it, each with its ``age`` in days at the cutoff."""
     sales = run_sql(data_dir, "sales").to_pandas().astype({"amount": float})
@@ -52,9 +60,9 @@ def root_mean_square(errors):
     return np.sqrt((errors**2).mean())
 
 
-def test_churn_is_ranked_and_calibrated(spark, medium_dir):
-    past, future = split_sales(medium_dir, 90)
-    result = by_customer(queries.churn_prediction(spark, medium_dir))
+def test_churn_is_ranked_and_calibrated(spark, sales_dir):
+    past, future = split_sales(sales_dir, 90)
+    result = by_customer(queries.churn_prediction(spark, sales_dir))
     assert result.days_inactive.to_dict() == past.groupby("customer_id").age.min().to_dict()
     assert (result.churned == ~result.index.isin(future.customer_id)).all()
 
@@ -64,9 +72,9 @@ def test_churn_is_ranked_and_calibrated(spark, medium_dir):
     assert ((chance - churned) ** 2).mean() < churned.var(ddof=0)
 
 
-def test_spend_forecast_beats_last_years_spend(spark, medium_dir):
-    past, future = split_sales(medium_dir, 365)
-    result = by_customer(queries.customer_spend_forecast(spark, medium_dir)).astype(float)
+def test_spend_forecast_beats_last_years_spend(spark, sales_dir):
+    past, future = split_sales(sales_dir, 365)
+    result = by_customer(queries.customer_spend_forecast(spark, sales_dir)).astype(float)
     assert set(result.index) == set(past.customer_id)
     for name, sales in {"prior_revenue": past[past.age < 365], "actual_revenue": future}.items():
         spent = sales.groupby("customer_id").amount.sum().reindex(result.index, fill_value=0)
@@ -77,9 +85,9 @@ def test_spend_forecast_beats_last_years_spend(spark, medium_dir):
     assert error <= 0.9 * root_mean_square(logs.prior_revenue - logs.actual_revenue)
 
 
-def test_revenue_forecast_beats_last_weeks_mean(spark, medium_dir):
-    past, future = split_sales(medium_dir, 91)
-    result = queries.revenue_forecast(spark, medium_dir).toPandas()
+def test_revenue_forecast_beats_last_weeks_mean(spark, sales_dir):
+    past, future = split_sales(sales_dir, 91)
+    result = queries.revenue_forecast(spark, sales_dir).toPandas()
     assert Counter(result.product_name) == dict.fromkeys(past.product_name, 91)
     last_week = past[past.age < 7].groupby("product_name").amount.sum() / 7
     assert np.allclose(result.baseline_revenue, result.product_name.map(last_week))
@@ -91,9 +99,9 @@ def test_revenue_forecast_beats_last_weeks_mean(spark, medium_dir):
     assert error < root_mean_square(result.baseline_revenue - result.actual_revenue)
 
 
-def test_recommendations_beat_any_single_product(spark, medium_dir):
-    past, future = split_sales(medium_dir, 90)
-    result = by_customer(queries.next_product_recommendation(spark, medium_dir))
+def test_recommendations_beat_any_single_product(spark, sales_dir):
+    past, future = split_sales(sales_dir, 90)
+    result = by_customer(queries.next_product_recommendation(spark, sales_dir))
     assert list(result.index) == sorted(set(past.customer_id))
     assert result.probability.between(0, 1).all()
 

@@ -131,3 +131,15 @@ def test_the_report_infers_types_and_warns(spark, small_dir):
     assert ("transaction_id", "dominant_value") not in warnings
     assert len(sections["first_rows"]) == len(sections["random_rows"]) == report.SAMPLE_ROWS
     assert all(sections[name] for name in ("histogram", "timeline", "correlations", "associations"))
+
+
+def test_the_report_copes_with_odd_rows(spark, odd_dir):
+    findings = queries.exploratory_profile_report(spark, odd_dir).where("section = 'text'")
+    reported = {row[:2]: row[2] for row in rows(findings, "column_name", "metric", "value")}
+    exact = {
+        (column["column_name"], metric): value
+        for column in run_sql(odd_dir, "profile_raw_columns").to_pylist()
+        for metric, value in column.items()
+        if not isinstance(value, str)
+    }
+    assert reported == pytest.approx(exact)

@@ -3,9 +3,9 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from tests.builders import facts, rows, staged, star, versions
+from tests.builders import LOAD_1, LOAD_2, facts, rows, scores, staged, star, versions
 from tests.comparison import assert_same_table, run_sql
 from tillhouse.sources.store import Store
 from tillhouse.streaming import alerts, loads, queries, runner, totals
@@ -47,6 +47,22 @@ def test_a_crash_neither_loses_nor_doubles_a_delivery(spark, tmp_path, monkeypat
     assert rows(metrics) == [("C1", datetime(2023, 1, 15), 1, 3, 30)]
 
 
+def test_a_running_stream_picks_up_deliveries_as_they_land(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    job = totals.revenue_board(star(facts(spark), versions(spark)).branches)
+    stream = job.start(spark, str(landing), root, every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            facts(spark, {}).write.parquet(str(landing / "_arriving"))
+            (landing / "_arriving").rename(landing / f"delivery{number}")
+            stream.processAllAvailable()
+            board = totals.REVENUE_BOARD.read(Store(spark, root))
+            assert rows(board, "branch", "completed") == [("North", number)]
+    finally:
+        stream.stop()
+
+
 def test_compaction_bounds_the_parts_and_keeps_the_totals(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
     job = totals.customer_totals(versions(spark, {}))
@@ -68,6 +84,15 @@ def test_unusable_rows_are_quarantined_with_their_defect(spark, tmp_path):
     assert quarantined == [(2, "no_id"), (3, "no_customer"), (4, "no_date")]
 
 
+def test_a_score_load_that_would_rewrite_history_is_refused(spark, tmp_path):
+    job = loads.tier_history()
+    job.apply_batch(tmp_path, scores(spark, {}, load=LOAD_2), 0)
+    with pytest.raises(SparkRuntimeException, match="no newer than a version"):
+        job.apply_batch(tmp_path, scores(spark, {"value_tier": "High"}, load=LOAD_1), 1)
+    history = loads.TIER_HISTORY.read(Store(spark, tmp_path))
+    assert rows(history, "value_tier", "is_current") == [("Low", True)]
+
+
 def test_alerts_are_raised_as_time_passes_and_closed_on_return(spark, tmp_path):
     job = alerts.inactivity_alerts(star(facts(spark), versions(spark, {}, {})))
 

@@ -2,13 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillhouse import schemas
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import INT, LONG, MOMENT, TEXT
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
 from tillhouse.warehouse.customers import opening_scores
@@ -75,20 +76,26 @@ def tier_history() -> StreamJob:
     """Close and open versions in ``TIER_HISTORY`` as score loads change customers' tiers."""
 
     def update(store: Store, loads: DataFrame) -> dict[str, TableFiles]:
-        current = TIER_HISTORY.read(store).where("is_current")
+        scores = materialize(type_scores(loads))
+        current = TIER_HISTORY.read(store, scores.select("customer_id")).where("is_current")
         in_batch = F.row_number().over(Window.partitionBy("customer_id").orderBy("loaded_at"))
-        openings = opening_scores(type_scores(loads), current).withColumns(
+        openings = opening_scores(scores, current).withColumns(
             {
                 "is_first": in_batch == 1,
                 "version_no": F.zeroifnull("former.version_no") + in_batch,
                 "is_current": F.col("valid_to").isNull(),
             }
         )
-        closed = F.col("former").withField("valid_to", F.col("valid_from"))
-        changes = F.array(
-            F.struct(*TIER_HISTORY.schema.names),
-            F.when(F.col("is_first"), closed.withField("is_current", F.lit(False))),
-        )
-        return TIER_HISTORY.add(store, openings.select(F.inline(F.array_compact(changes))))
+        opened = F.struct(*TIER_HISTORY.schema.names)
+        closed = F.when(F.col("is_first"), _closed(F.col("former"), at=F.col("valid_from")))
+        changes = openings.select(F.inline(F.array_compact(F.array(opened, closed))))
+        return TIER_HISTORY.add(store, changes)
 
     return StreamJob(schemas.STAGE_RFM, update)
+
+
+def _closed(version: Column, at: Column) -> Column:
+    """A stored version as closed. The batch fails if that would end it before it began."""
+    too_old = F.raise_error("a score load is no newer than a version that it would close")
+    end = F.when(at <= version["valid_from"], too_old).otherwise(at)
+    return version.withField("valid_to", end).withField("is_current", F.lit(False))

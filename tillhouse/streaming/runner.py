@@ -9,10 +9,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.columns import conform
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 
@@ -37,9 +39,16 @@ class LiveTable:
     def _merged(self, changes: DataFrame) -> DataFrame:
         return conform(self.merge(changes), self.schema) if self.merge else changes
 
-    def read(self, store: Store) -> DataFrame:
-        """The table as of the store's version; empty before the first batch."""
-        return self._merged(store.read_files(self._files(store)))
+    def read(self, store: Store, needed: DataFrame | None = None) -> DataFrame:
+        """The table as of the store's version; empty before the first batch.
+
+        If the ``needed`` keys are few enough to broadcast, all others are left out before merging,
+        so that a small batch does not shuffle the whole table.
+        """
+        changes = store.read_files(self._files(store))
+        if needed is not None and fits_broadcast(needed):
+            changes = changes.join(F.broadcast(needed), needed.columns, "semi")
+        return self._merged(changes)
 
     def add(self, store: Store, changes: DataFrame) -> dict[str, TableFiles]:
         """Write a batch's changes and return the table to commit."""

@@ -1,6 +1,7 @@
 """Running totals over a stream of facts.
 
 There is no watermark: totals are stored per key, so a fact corrects them however late it comes.
+Dimensions are static; restart a running job to give it a newer one.
 """
 
 from pyspark.sql import Column, DataFrame
