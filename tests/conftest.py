@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

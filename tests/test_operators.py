@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import plan_of, rows
+from tillhouse.functions.draws import lottery_number
 from tillhouse.functions.text import capitalize
 from tillhouse.operators import (
     columns,
@@ -102,6 +103,12 @@ def test_ranks_and_running_sums_cross_range_boundaries(spark_at_scale):
     assert rows(ranked, "id", "rank", "size", "so_far") == sorted(expected)
 
 
+def test_a_sample_is_the_rows_with_the_lowest_lottery_numbers(spark):
+    ids = spark.range(20_000)
+    winners = [(row_id,) for _, row_id in rows(ids, lottery_number("id"), "id")[:25]]
+    assert rows(ranking.sample_rows(ids, 25, "id")) == sorted(winners)
+
+
 def test_rank_buckets_cut_at_interpolated_quantiles(spark):
     expected = [
         (size, rank, 1 + sum(rank > 1 + Fraction(cut, 3) * (size - 1) for cut in (1, 2)))

@@ -18,10 +18,10 @@ from tillhouse.operators.columns import conform, normalize_headers, require_colu
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import RANGE, SLOT, keep_first, rank_across_ranges
 from tillhouse.schemas import FEED_COLUMNS
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv
 from tillhouse.sources.scratch import materialize
 
-LINES_PER_PIECE = 2_000_000
+_MIN_PIECE_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -100,11 +100,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_exports(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_exports(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines (file_name, line_no, line_text) back out as CSV exports.
 
     Exports are cut into pieces that each repeat the header, so no task writes a large one alone.
     """
+    if lines_per_piece is None:
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(even_share, _MIN_PIECE_LINES), MAX_ROWS_PER_FILE)
     headers = keep_first(lines, ["file_name"], ["line_no"]).select(
         "file_name", F.col("line_no").alias("header_no"), F.col("line_text").alias("header")
     )

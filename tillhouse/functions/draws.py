@@ -21,9 +21,13 @@ def _hash(kind: str, key: ColumnOrName, seed: int) -> Column:
     return F.xxhash64(key, F.lit(f"{kind}:{seed}"))
 
 
+def _fraction(kind: str, key: ColumnOrName, seed: int) -> Column:
+    return F.shiftrightunsigned(_hash(kind, key, seed), 11) / float(2**53)
+
+
 def lottery_number(key: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
-    """A number that puts distinct keys in random order."""
-    return _hash("lottery", key, seed)
+    """A number from 0 up to but excluding 1 that puts distinct keys in random order."""
+    return _fraction("lottery", key, seed)
 
 
 def uniform_index(key: ColumnOrName, choices: int, seed: int = DEFAULT_SEED) -> Column:
@@ -36,5 +40,4 @@ def weighted_choice(
 ) -> Column:
     """One of the keys of ``weights``, with a chance in proportion to its weight."""
     *edges, whole = accumulate(weights.values())
-    point = F.shiftrightunsigned(_hash("weighted", key, seed), 11) / float(2**53) * whole
-    return band(point, edges, list(weights))
+    return band(_fraction("weighted", key, seed) * whole, edges, list(weights))

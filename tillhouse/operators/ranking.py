@@ -47,8 +47,16 @@ def head(df: DataFrame, size: int, order: Sequence[ColumnOrName] = ("src_seq",))
 
 
 def sample_rows(df: DataFrame, size: int, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable uniform sample of exactly ``size`` rows, or all. ``key`` must be unique."""
-    return head(df, size, [lottery_number(key, seed), key])
+    """A repeatable uniform sample of exactly ``size`` rows, or all. ``key`` must be unique.
+
+    The rows with the lowest lottery numbers win. Only those under a bar are brought together,
+    rather than ``size`` from every partition; the bar is raised if too few pass.
+    """
+    number = lottery_number(key, seed)
+    bar = (2 * size + 50) / max(df.count(), 1)
+    while bar < 1 and df.where(number < bar).count() < size:
+        bar *= 2
+    return head(df.where(number < bar), size, [number, key])
 
 
 def rank_rows(

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A file with line breaks in its values cannot be split for reading, so files are kept small.
+MAX_ROWS_PER_FILE = 1_000_000
+
 # Quotes are doubled, so backslashes are ordinary text. Null and empty text are empty fields.
 _DIALECT = {"header": True, "escape": '"'}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new folder of headed CSV files, one per partition. Padding is kept."""
+    """Write a new folder of headed CSV files. Padding is kept."""
     df.write.partitionBy(*partition_by).options(
         **_DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=MAX_ROWS_PER_FILE,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
     ).csv(path)
 
