@@ -1,7 +1,9 @@
 """What the end-to-end jobs leave behind, and the command line."""
 
 import logging
+import re
 from collections import Counter
+from importlib import import_module
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,8 @@ from tillhouse.sources.inputs import read_table
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.staging import write_deliveries
 
+README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
 
 def test_load_files_hold_the_dated_feed_with_evenly_drawn_branches(spark, odd_dir, caplog):
     with caplog.at_level(logging.INFO, "tillhouse"):
@@ -63,12 +67,16 @@ def test_each_job_can_read_what_the_one_before_it_stored(spark, tmp_path):
 def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     assert "90 days" in parser.format_help()
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     for name in all_jobs():
-        assert f"`{name}`" in readme
+        assert f"`{name}`" in README
         assert parser.parse_args([name, "tables"]).job == name
 
 
+def test_the_examples_in_the_readme_import_what_exists():
+    imports = re.findall(r"^from (tillhouse\S*) import (\w+)$", README, re.MULTILINE)
+    assert imports and all(hasattr(import_module(module), name) for module, name in imports)
+
+
 def test_options_are_typed_like_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     shares = parse(["share_of_total", "tables", "--year", "2022", "--segments", "A", "B"])

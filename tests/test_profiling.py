@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import feed, rows
 from tests.comparison import run_sql
-from tillhouse.profiling import numeric, queries, report, text
+from tillhouse.profiling import associations, numeric, queries, report, text
 from tillhouse.schemas import FEED_COLUMNS
 from tillhouse.sources.inputs import read_table
 from tillhouse.sources.lookups import lookup_table
@@ -93,7 +93,7 @@ def test_profiles_of_constant_and_empty_columns(spark):
     ]
     filled_bins = numeric.histograms(numbers).where("row_count > 0")
     assert rows(filled_bins, "column_name", "bin") == [("rising", 0), ("rising", 49), ("same", 0)]
-    assert rows(numeric.correlations(numbers)) == [
+    assert rows(associations.correlations(numbers)) == [
         ("rising", "same", 2, None, None),
         ("rising", "unset", 0, None, None),
         ("same", "unset", 0, None, None),
@@ -107,10 +107,19 @@ def test_an_empty_table_still_has_a_profile_of_each_column(spark):
 
 def test_associations_run_from_independent_to_determined(spark):
     df = spark.range(60).selectExpr("string(id % 2) a", "string(id % 3) b", "string(id % 6) c")
-    strengths = {(a, b): v for a, b, v in text.category_associations(df, df.columns).collect()}
+    strengths = {(a, b): v for a, b, v in rows(associations.category_associations(df, df.columns))}
     assert strengths == pytest.approx({("a", "b"): 0, ("a", "c"): 1, ("b", "c"): 1}, abs=1e-6)
 
 
+def test_a_category_explains_none_some_or_all_of_a_number(spark):
+    numbers = {"none": "id % 3", "some": "id % 4", "whole": "id % 2 * 10", "flat": "7"}
+    columns = (f"{formula} AS {name}" for name, formula in numbers.items())
+    df = spark.range(60).selectExpr("string(id % 2) AS parity", *columns)
+    ratios = associations.correlation_ratios(df, ["parity"], numbers)
+    expected = {"none": 0, "some": 0.2**0.5, "whole": 1, "flat": None}
+    assert dict(rows(ratios, "column_b", "correlation_ratio")) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_report_infers_types_and_warns(spark, small_dir):
     findings = queries.exploratory_profile_report(spark, small_dir).collect()
     sections = defaultdict(list)
@@ -128,9 +137,17 @@ def test_the_report_infers_types_and_warns(spark, small_dir):
 
     warnings = {(finding.column_name, finding.metric) for finding in sections["warnings"]}
     assert {(None, "duplicate_rows"), ("price", "negative_values")} <= warnings
+    assert ("product_name", "explained_by_category") in warnings
     assert ("transaction_id", "dominant_value") not in warnings
     assert len(sections["first_rows"]) == len(sections["random_rows"]) == report.SAMPLE_ROWS
-    assert all(sections[name] for name in ("histogram", "timeline", "correlations", "associations"))
+    assert all(sections[name] for name in ("histogram", "timeline", "correlations"))
+
+    products = read_table(spark, small_dir, "raw_transactions").select("src_seq", "product_name")
+    prices = run_sql(small_dir, "feed_numbers").select(["src_seq", "price"]).to_pandas()
+    both = products.toPandas().merge(prices).dropna().astype({"price": float})
+    explained = both.groupby("product_name").price.transform("mean").std() / both.price.std()
+    strengths = {(found.column_name, found.item): found.value for found in sections["associations"]}
+    assert strengths["product_name", "price"] == pytest.approx(explained)
 
 
 def test_the_report_copes_with_odd_rows(spark, odd_dir):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.cleaning.feed import feed_numbers, type_feed
-from tillhouse.profiling import numeric, outliers, report, sketches, text
-from tillhouse.schemas import FEED_COLUMNS, PRICE
+from tillhouse.profiling import associations, numeric, outliers, report, sketches, text
+from tillhouse.schemas import FEED_COLUMNS, PRICE, QUANTITY
 from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def numeric_histograms(
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure linear and rank correlation between quantities, prices and amounts."""
-    return numeric.correlations(_numbers(spark, data_dir))
+    return associations.correlations(_numbers(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
 
 def exploratory_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the feed's inferred types, statistics, associations, sample rows and warnings."""
-    return report.exploratory_report(_raw(spark, data_dir))
+    ranges = {"quantity": QUANTITY, "price": PRICE}
+    return report.exploratory_report(_raw(spark, data_dir), number_types=ranges)
 
 
 def trim_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

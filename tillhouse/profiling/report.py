@@ -4,7 +4,7 @@ Each row is one finding: its ``section``, the ``column_name`` it is about (null
 table), an ``item`` within that column such as a value or a bin, a ``metric`` and its ``value``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tillhouse.functions.numbers import parse_currency, ratio, total
 from tillhouse.functions.text import null_if_missing
 from tillhouse.operators.columns import append_rows, conform
 from tillhouse.operators.ranking import distinct_rows, head, sample_rows, top_k
-from tillhouse.profiling import numeric, text
+from tillhouse.profiling import associations, numeric, text
 from tillhouse.schemas import TEXT, schema_of, text_columns
 from tillhouse.session import run_together
 from tillhouse.sources.lookups import lookup_table
@@ -37,28 +37,36 @@ WARNINGS = {
     "duplicate_rows": ("duplicate_share", 0),
     "many_missing": ("missing_share", 0.05),
     "unreadable_values": ("unreadable_share", 0),
+    "nearly_unique": ("distinct_share", 0.9),
     "dominant_value": ("top_share", 0.5),
     "zeros": ("zero_count", 0),
     "negative_values": ("negative_count", 0),
     "high_correlation": ("spearman", 0.5),
     "high_association": ("cramers_v", 0.5),
+    "explained_by_category": ("correlation_ratio", 0.5),
 }
 
-_NUMBER = DecimalType(18, 4)
+_ANY_NUMBER = DecimalType(18, 4)
 
 
-def exploratory_report(df: DataFrame, key: str = "src_seq") -> DataFrame:
+def exploratory_report(
+    df: DataFrame, key: str = "src_seq", number_types: Mapping[str, DecimalType] | None = None
+) -> DataFrame:
     """Infer the type of each text column, profile it accordingly, and warn about what looks wrong.
 
-    ``key`` is a unique column that gives the row order.
+    ``key`` is a unique column that gives the row order. ``number_types`` sets the range of number
+    columns, so that oversized junk counts as unreadable instead of swamping the statistics.
     """
     columns = text_columns(df.schema)
     counts = materialize(text.value_counts(df, columns))
-    types = materialize(infer_types(counts))
+    number_types = dict.fromkeys(columns, _ANY_NUMBER) | dict(number_types or {})
+    types = materialize(infer_types(counts, number_types))
     inferred = {row.column_name: row.inferred_type for row in types.collect()}
-
-    def of_type(kind: str) -> list[str]:
-        return [name for name in columns if inferred.get(name) == kind]
+    dates, numbers, categories = (
+        [name for name in columns if inferred.get(name) == kind]
+        for kind in ("date", "number", "category")
+    )
+    typed = df.withColumns({name: parse_currency(name, number_types[name]) for name in numbers})
 
     def stored(*sections: DataFrame) -> DataFrame:
         return materialize(append_rows(lookup_table(df.sparkSession, [], REPORT), *sections))
@@ -66,16 +74,16 @@ def exploratory_report(df: DataFrame, key: str = "src_seq") -> DataFrame:
     chapters = {
         "table": lambda: stored(_overview(df, key), _samples(df, key), _missing(df, columns)),
         "text": lambda: stored(*_text_sections(counts, columns)),
-        "dates": lambda: stored(_timeline(counts, of_type("date"))),
-        "numbers": lambda: stored(*_number_sections(df, of_type("number"))),
-        "categories": lambda: stored(*_category_sections(df, of_type("category"))),
+        "dates": lambda: stored(_timeline(counts, dates)),
+        "numbers": lambda: stored(*_number_sections(typed, numbers)),
+        "categories": lambda: stored(*_category_sections(typed, categories, numbers)),
     }
     computed = run_together(df.sparkSession, chapters).values()
     findings = append_rows(_findings("types", types, item="inferred_type"), *computed)
     return findings.unionByName(_warnings(findings))
 
 
-def infer_types(counts: DataFrame) -> DataFrame:
+def infer_types(counts: DataFrame, number_types: Mapping[str, DecimalType]) -> DataFrame:
     """From ``value_counts``: whether a column is empty, a date, a number, a category or text."""
     value, rows = null_if_missing(F.trim("value")), F.col("row_count")
 
@@ -83,12 +91,16 @@ def infer_types(counts: DataFrame) -> DataFrame:
         return total(F.when(readable.isNotNull(), rows), "long")
 
     present = rows_with(value)
+    number = first_match(
+        (F.col("column_name") == name, parse_currency("value", kind))
+        for name, kind in number_types.items()
+    )
     shares = counts.groupBy("column_name").agg(
         (1 - ratio(present, F.sum(rows))).alias("missing_share"),
         ratio(F.count(value), present).alias("distinct_share"),
         ratio(F.max(F.when(value.isNotNull(), rows)), present).alias("top_share"),
         ratio(rows_with(parse_moment("value")), present).alias("dates"),
-        ratio(rows_with(parse_currency("value", _NUMBER)), present).alias("numbers"),
+        ratio(rows_with(number), present).alias("numbers"),
         F.count(value).alias("values"),
     )
     values, readable = F.col("values"), F.greatest("dates", "numbers")
@@ -159,22 +171,26 @@ def _timeline(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _number_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
     if not columns:
         return []
-    numbers = materialize(df.select(*(parse_currency(n, _NUMBER).alias(n) for n in columns)))
+    numbers = materialize(df.select(*columns))
     sections = [
         _findings("numbers", numeric.profile_numbers(numbers)),
         _findings("histogram", numeric.histograms(numbers), item="bin"),
     ]
     if len(columns) > 1:
-        pairs = numeric.correlations(numbers)
+        pairs = associations.correlations(numbers)
         sections.append(_findings("correlations", pairs, column="column_a", item="column_b"))
     return sections
 
 
-def _category_sections(df: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    if len(columns) < 2:
-        return []
-    pairs = text.category_associations(df, columns)
-    return [_findings("associations", pairs, column="column_a", item="column_b")]
+def _category_sections(
+    df: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+) -> list[DataFrame]:
+    found = []
+    if len(categories) > 1:
+        found.append(associations.category_associations(df, categories))
+    if categories and numbers:
+        found.append(associations.correlation_ratios(df, categories, numbers))
+    return [_findings("associations", pairs, column="column_a", item="column_b") for pairs in found]
 
 
 def _warnings(findings: DataFrame) -> DataFrame:

@@ -13,8 +13,6 @@ Result = TypeVar("Result")
 
 # No result depends on these settings; they only save time.
 SESSION_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
