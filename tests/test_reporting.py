@@ -56,6 +56,14 @@ def test_one_users_slice_agrees_with_the_table_for_all_users(spark, odd_dir):
     assert queries.sliced_kpis(spark, odd_dir, user_name="nobody").isEmpty()
 
 
+def test_inactivity_thresholds_can_be_changed(spark):
+    customers = versions(spark, {"recency": 180}, {"recency": 181}, {"recency": 401})
+    funnel = customer_base.inactivity_funnel(customers, edges=[180, 400])
+    assert rows(funnel, "activity_group") == [("0-180",), ("181-400",), ("400+",)]
+    risk = customer_base.churn_risk_by_city(star(facts(spark), customers), overdue_days=180)
+    assert rows(risk.where("is_total"), "overdue_customers", "avg_days_inactive") == [(2, 291)]
+
+
 def test_an_unknown_attribute_is_refused(spark):
     with pytest.raises(ValueError, match="unknown attributes .'colour'."):
         sales_with(star(facts(spark), versions(spark)), "colour")

@@ -1,5 +1,6 @@
 """Streams survive crashes, and their results do not depend on how deliveries are cut."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -47,6 +48,18 @@ def test_a_crash_neither_loses_nor_doubles_a_delivery(spark, tmp_path, monkeypat
     assert rows(metrics) == [("C1", datetime(2023, 1, 15), 1, 3, 30)]
 
 
+def test_a_delivery_counts_however_old_its_files_are(spark, tmp_path):
+    job = totals.customer_totals(versions(spark, {}))
+    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    for name, age_in_days in {"fresh": 0, "mislaid": 400}.items():
+        facts(spark, {}).write.parquet(str(landing / name))
+        written = (datetime.now() - timedelta(days=age_in_days)).timestamp()
+        for path in (landing / name).iterdir():
+            os.utime(path, (written, written))
+        job.start(spark, str(landing), root).awaitTermination()
+    assert rows(totals.CUSTOMER_TOTALS.read(Store(spark, root)), "frequency") == [(2,)]
+
+
 def test_a_running_stream_picks_up_deliveries_as_they_land(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()

@@ -21,7 +21,7 @@ LOWER_QUARTILE = Fraction(1, 4)
 UPPER_QUARTILE = Fraction(3, 4)
 QUARTILES = {"q1": LOWER_QUARTILE, "median_value": MEDIAN, "q3": UPPER_QUARTILE}
 
-# Values in a band lie within 0.4% of each other, and any decimal column has under 45,000 bands.
+# A band is about 0.4% of its magnitude wide, and any decimal column has under 45,000 bands.
 _BANDS_PER_LOG_UNIT = 256
 
 

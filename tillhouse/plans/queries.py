@@ -1,5 +1,7 @@
 """End-to-end jobs over a folder of input tables, which is never changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cleaning.csv_exports import read_csv_by_name
@@ -16,6 +18,7 @@ from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import scratch_path, session_folder
 from tillhouse.sources.store import job_output
 from tillhouse.warehouse import loading
+from tillhouse.warehouse.customers import TRACKED
 from tillhouse.warehouse.facts import describe_facts
 from tillhouse.warehouse.layers import Warehouse
 from tillhouse.warehouse.star import Star
@@ -137,14 +140,20 @@ def warehouse_initial_load(
 
 
 def warehouse_delta_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    tracked: Sequence[str] = TRACKED,
 ) -> DataFrame:
     """Apply every waiting load, and return the core facts with their dimensions.
 
     A warehouse that is still empty first gets a copy of the data folder's stored tables.
+    ``tracked`` names the customer columns whose change opens a new version.
     """
     warehouse = _adopted_warehouse(spark, data_dir, output_dir)
-    loading.apply_waiting_loads(warehouse, *_staged(spark, data_dir), strict=strict)
+    transactions, scores = _staged(spark, data_dir)
+    loading.apply_waiting_loads(warehouse, transactions, scores, strict=strict, tracked=tracked)
     return describe_facts(warehouse.core()).select(
         "transaction_id",
         "loaded_at",

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.labels import AT_RISK, CHAMPIONS
+from tillhouse.functions.bands import AGE_EDGES, OVERDUE_DAYS
+from tillhouse.functions.labels import AT_RISK, CHAMPIONS, WINBACK_SEGMENTS
 from tillhouse.reporting import (
     buyers,
     controls,
@@ -41,10 +42,13 @@ def executive_dashboard(
 
 
 def operations_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    overdue_days: int = OVERDUE_DAYS,
 ) -> DataFrame:
     """Refresh the operations KPI table of at-risk and overdue customers, per city and overall."""
-    cities = customer_base.churn_risk_by_city(Star.from_folder(spark, data_dir))
+    cities = customer_base.churn_risk_by_city(Star.from_folder(spark, data_dir), overdue_days)
     with job_output(spark, output_dir) as store:
         return store.publish("operations_kpis", cities)
 
@@ -99,14 +103,18 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_base.segment_shares(Star.from_folder(spark, data_dir))
 
 
-def activity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_groups(
+    spark: SparkSession, data_dir: str, edges: Sequence[int] = AGE_EDGES
+) -> DataFrame:
     """Build the inactivity funnel: customers per segment by days since their last purchase."""
-    return customer_base.inactivity_funnel(read_table(spark, data_dir, "dim_customer"))
+    return customer_base.inactivity_funnel(read_table(spark, data_dir, "dim_customer"), edges)
 
 
-def winback_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_action_list(
+    spark: SparkSession, data_dir: str, segments: Sequence[str] = WINBACK_SEGMENTS
+) -> DataFrame:
     """Rank all At Risk and Sleeping customers by spend for win-back calls."""
-    return customer_base.winback_list(read_table(spark, data_dir, "dim_customer"))
+    return customer_base.winback_list(read_table(spark, data_dir, "dim_customer"), segments)
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

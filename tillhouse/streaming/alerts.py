@@ -3,6 +3,7 @@
 The clock is the day of the latest sale seen, so alerts also come for buyers who never return.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,7 +55,7 @@ def inactivity_alerts(dimensions: Star, overdue_days: int = OVERDUE_DAYS) -> Str
         if before and earliest < before:
             raise ValueError(f"a sale of {earliest} arrived after sales of {before}")
 
-        def overdue_on(day: object) -> Column:
+        def overdue_on(day: date | Column) -> Column:
             return F.datediff(F.lit(day), "day") > overdue_days
 
         returned = F.col("returned_day")

@@ -15,16 +15,20 @@ from tillhouse.streaming.runner import StreamJob
 _HELD_BACK = "_held_back"
 
 
+def _sortable_name(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 6, "0")
+
+
 def in_any_order(key: str, deliveries: int) -> Column:
     """A delivery name for each row, unrelated to its date."""
-    return F.format_string("%06d", uniform_index(key, deliveries))
+    return _sortable_name(uniform_index(key, deliveries))
 
 
 def in_date_order(table: DataFrame, moment: str, deliveries: int) -> Column:
     """A delivery name for each row that cuts the table's days into equally long periods."""
     day = F.unix_date(day_of(moment))
     first, last = table.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-    return F.format_string("%06d", whole_quotient((day - first) * deliveries, last - first + 1))
+    return _sortable_name(whole_quotient((day - first) * deliveries, last - first + 1))
 
 
 def replay(

@@ -20,6 +20,9 @@ from tillhouse.sources.store import Store, TableFiles
 
 COMPACT_AFTER_WRITES = 16
 
+# By default Spark silently skips files that are over a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -83,7 +86,8 @@ class StreamJob:
 
         A later start with the same ``root`` carries on where this one ended.
         """
-        deliveries = spark.readStream.schema(self.schema).parquet(landing, recursiveFileLookup=True)
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE)
+        deliveries = reader.parquet(landing, recursiveFileLookup=True)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             deliveries.writeStream.foreachBatch(lambda df, n: self.apply_batch(root, df, n))

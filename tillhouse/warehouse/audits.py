@@ -88,6 +88,7 @@ def account_for_rows(staged: DataFrame, facts: DataFrame) -> DataFrame:
     def tally(outcome: Column, rows: Column) -> Column:
         return F.struct(F.coalesce("defect", outcome).alias("outcome"), rows.alias("rows"))
 
+    # A defect applies to all rows of a group. Otherwise all but the first row of an id are repeats.
     tallies = F.array(
         tally(F.col("of_first_row"), F.lit(1).cast("long")),
         tally(F.lit("repeat_in_load"), F.col("count") - 1),
