@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.builders import facts, plan_of, rows, star, versions
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tillhouse.reporting import controls, customer_base, executive, queries
 from tillhouse.reporting.measures import sales_with
 from tillhouse.reporting.security import Grant
 from tillhouse.warehouse.layers import Warehouse
 from tillhouse.warehouse.loading import adopt
+from tillhouse.warehouse.queries import publish_sales_mart
 from tillhouse.warehouse.star import Star
 
 
@@ -75,6 +76,32 @@ def test_sales_read_only_what_they_need(spark, small_dir):
     assert not [name for name in ("payment_method", "transaction_id", "branch_id") if name in plan]
 
 
+@pytest.fixture(scope="module")
+def mart_dir(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("mart"))
+    publish_sales_mart(spark, odd_dir, folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.validate_kpis,
+        queries.executive_dashboard,
+        queries.management_drilldown,
+        queries.quarterly_growth,
+        queries.revenue_by_historical_tier,
+    ],
+)
+def test_the_mart_gives_the_same_figures_as_the_core(spark, odd_dir, mart_dir, report):
+    assert_same_table(report(spark, mart_dir).toArrow(), run_sql(odd_dir, report.__name__))
+
+
+def test_the_mart_spares_the_joins_that_it_has_already_made(spark, mart_dir):
+    files = " ".join(queries.quarterly_growth(spark, mart_dir).inputFiles())
+    assert set(re.findall(r"/mart/(\w+)/", files)) == {"fact_sales", "dim_product"}
+
+
 def test_a_slice_of_one_year_reads_only_that_years_facts(spark, tmp_path):
     warehouse = Warehouse.create(spark, tmp_path)
     two_years = facts(spark, {}, {"transaction_date": datetime(2021, 1, 1)})

@@ -29,21 +29,21 @@ def segment_projection(spark: SparkSession, data_dir: str, steps: int = 12) -> D
 
 def churn_prediction(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn which buyers are about to go 90 days without a purchase."""
-    return predict_churn(Star.from_folder(spark, data_dir), backtest=backtest)
+    return predict_churn(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn each buyer's likely spend in the coming year, to value accounts for win-back."""
-    return predict_spend(Star.from_folder(spark, data_dir), backtest=backtest)
+    return predict_spend(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn trend and seasonality to forecast a quarter of daily revenue per product."""
-    return forecast_revenue(Star.from_folder(spark, data_dir), backtest=backtest)
+    return forecast_revenue(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
 def next_product_recommendation(
     spark: SparkSession, data_dir: str, backtest: bool = True
 ) -> DataFrame:
     """Learn which product to offer each buyer in a tailored campaign."""
-    return recommend_products(Star.from_folder(spark, data_dir), backtest=backtest)
+    return recommend_products(Star.for_sales(spark, data_dir), backtest=backtest)

@@ -4,7 +4,7 @@ A sale is a completed fact whose product and customer version exist. Its buyer i
 that version, and its revenue is quantity times price, unrounded.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,50 +26,56 @@ BRANCH_ATTRIBUTES = LOCATION_COLUMNS
 BUYER_ATTRIBUTES = ("loaded_tier", "segment", "current_tier")
 
 
-def _completed_facts(star: Star) -> DataFrame:
-    """The completed facts of known products, with their ``product_name``."""
-    completed = star.facts.where(F.col("transaction_status") == COMPLETED)
-    products = star.products.select(*PRODUCT_ATTRIBUTES)
-    own_columns = completed.drop("customer_id", *BRANCH_ATTRIBUTES)
-    return lookup_join(own_columns, products, "product_id", "inner", spread_by="transaction_id")
-
-
 def sales_with(star: Star, *attributes: str) -> DataFrame:
     """Sales as ``customer_id``, the given attributes, and additive ``revenue`` and ``orders``.
 
-    Only the dimensions that are needed get joined. A row may stand for several sales: if customers
-    are too many to broadcast, facts are summed per customer version first, which shrinks the
-    shuffle and keeps a house account from overloading one task.
+    Only the dimensions that are needed get joined, and a row may stand for several sales.
     """
     known = {*PERIODS, *PRODUCT_ATTRIBUTES, *BRANCH_ATTRIBUTES, *BUYER_ATTRIBUTES}
     if unknown := set(attributes) - known:
         raise ValueError(f"unknown attributes {sorted(unknown)}; choose from {sorted(known)}")
+    sales = _described_sales(star, attributes)
+    if not star.is_mart or set(attributes) & set(BUYER_ATTRIBUTES):
+        sales = _with_buyers(sales.drop("customer_id"), star.customers, attributes)
+    return sales.select("customer_id", *attributes, "revenue", "orders")
+
+
+def _described_sales(star: Star, attributes: Sequence[str]) -> DataFrame:
+    """The completed facts of known products, with every attribute that is not the buyer's."""
+    completed = star.facts.where(F.col("transaction_status") == COMPLETED)
+    products = star.products.select(*PRODUCT_ATTRIBUTES)
+    facts = lookup_join(completed, products, "product_id", "inner", spread_by="transaction_id")
+
+    of_branch = [name for name in attributes if name in BRANCH_ATTRIBUTES]
+    if of_branch and not star.is_mart:
+        places = star.branches.select("branch_id", *of_branch)
+        facts = lookup_join(facts.drop(*of_branch), places, "branch_id", spread_by="transaction_id")
 
-    facts = _completed_facts(star)
-    if of_branch := [name for name in attributes if name in BRANCH_ATTRIBUTES]:
-        branches = star.branches.select("branch_id", *of_branch)
-        facts = lookup_join(facts, branches, "branch_id", spread_by="transaction_id")
     # A period that the facts are partitioned by is used as it is, so that filters on it prune.
     derived = [name for name in attributes if name in PERIODS and name not in facts.columns]
     periods = {name: PERIODS[name]("transaction_date") for name in derived}
-    sales = facts.withColumns({**periods, "revenue": line_amount(), "orders": F.lit(1)})
+    return facts.withColumns({**periods, "revenue": line_amount(), "orders": F.lit(1)})
 
-    buyers = star.customers.select("customer_sk", "customer_id", "value_tier")
-    are_few = fits_broadcast(buyers)
-    buyers = buyers.withColumnRenamed("value_tier", "loaded_tier")
+
+def _with_buyers(sales: DataFrame, customers: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Join sales to their buyers.
+
+    If customers are too many to broadcast, sales are summed per customer version first, which
+    shrinks the shuffle and keeps a house account from overloading one task.
+    """
+    versions = customers.select("customer_sk", "customer_id", "value_tier")
+    buyers = versions.withColumnRenamed("value_tier", "loaded_tier")
     if {"segment", "current_tier"} & set(attributes):
-        today = current_versions(star.customers).select(
+        today = current_versions(customers).select(
             "customer_id", "segment", F.col("value_tier").alias("current_tier")
         )
         buyers = lookup_join(buyers, today, "customer_id", spread_by="customer_sk")
 
-    if are_few:
-        buyers = F.broadcast(buyers)
-    else:
-        of_fact = [name for name in attributes if name not in BUYER_ATTRIBUTES]
-        sales = sales.groupBy("customer_sk", *of_fact).agg(*measures("revenue", "orders"))
-    joined = sales.join(buyers, "customer_sk")
-    return joined.select("customer_id", *attributes, "revenue", "orders")
+    if fits_broadcast(versions):
+        return sales.join(F.broadcast(buyers), "customer_sk")
+    of_sale = [name for name in attributes if name not in BUYER_ATTRIBUTES]
+    per_version = sales.groupBy("customer_sk", *of_sale).agg(*measures("revenue", "orders"))
+    return per_version.join(buyers, "customer_sk")
 
 
 def sales_per_buyer(star: Star, *attributes: str) -> DataFrame:

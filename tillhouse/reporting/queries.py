@@ -23,7 +23,7 @@ from tillhouse.warehouse.star import Star
 
 def validate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the control figures for the dashboard: revenue, order value, customers at risk."""
-    return controls.control_figures(Star.from_folder(spark, data_dir))
+    return controls.control_figures(Star.for_sales(spark, data_dir))
 
 
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def executive_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh the director's KPI table for every cross-filter of product, segment and region."""
-    cube = executive.kpi_cube(Star.from_folder(spark, data_dir))
+    cube = executive.kpi_cube(Star.for_sales(spark, data_dir))
     with job_output(spark, output_dir) as store:
         return store.publish("executive_kpis", cube)
 
@@ -48,7 +48,7 @@ def operations_dashboard(
     overdue_days: int = OVERDUE_DAYS,
 ) -> DataFrame:
     """Refresh the operations KPI table of at-risk and overdue customers, per city and overall."""
-    cities = customer_base.churn_risk_by_city(Star.from_folder(spark, data_dir), overdue_days)
+    cities = customer_base.churn_risk_by_city(Star.for_sales(spark, data_dir), overdue_days)
     with job_output(spark, output_dir) as store:
         return store.publish("operations_kpis", cities)
 
@@ -65,12 +65,12 @@ def sliced_kpis(
     grants = None
     if user_name is not None:
         grants = security.grants_of(read_table(spark, data_dir, "access_grants"), user_name)
-    return executive.slice_sales(Star.from_folder(spark, data_dir), by, filters, grants)
+    return executive.slice_sales(Star.for_sales(spark, data_dir), by, filters, grants)
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report quarter-over-quarter revenue growth for the company and each city."""
-    return executive.growth_by_quarter(Star.from_folder(spark, data_dir))
+    return executive.growth_by_quarter(Star.for_sales(spark, data_dir))
 
 
 def share_of_total(
@@ -80,27 +80,27 @@ def share_of_total(
     year: int | None = None,
 ) -> DataFrame:
     """Give each product's share of a selection of sales, by default in the latest year."""
-    return executive.product_shares(Star.from_folder(spark, data_dir), segments, year)
+    return executive.product_shares(Star.for_sales(spark, data_dir), segments, year)
 
 
 def geo_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the sales map with revenue per location and product."""
-    return executive.revenue_by_location(Star.from_folder(spark, data_dir))
+    return executive.revenue_by_location(Star.for_sales(spark, data_dir))
 
 
 def management_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill sales down from manager to branch and city to product, with subtotals."""
-    return executive.revenue_by_management(Star.from_folder(spark, data_dir))
+    return executive.revenue_by_management(Star.for_sales(spark, data_dir))
 
 
 def revenue_by_historical_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report quarterly revenue under the buyer's tier at the time, beside today's."""
-    return executive.revenue_by_tier(Star.from_folder(spark, data_dir))
+    return executive.revenue_by_tier(Star.for_sales(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how customers and revenue divide among today's segments."""
-    return customer_base.segment_shares(Star.from_folder(spark, data_dir))
+    return customer_base.segment_shares(Star.for_sales(spark, data_dir))
 
 
 def activity_groups(
@@ -130,7 +130,7 @@ def stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def role_scoped_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the KPIs that each user may see under row-level security."""
     grants = read_table(spark, data_dir, "access_grants")
-    return security.kpis_per_user(Star.from_folder(spark, data_dir), grants)
+    return security.kpis_per_user(Star.for_sales(spark, data_dir), grants)
 
 
 def role_scoped_call_queue(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
@@ -157,24 +157,24 @@ def month_end_customer_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all buyers by revenue, to show how much of the business rests on few accounts."""
-    return buyers.concentration(Star.from_folder(spark, data_dir))
+    return buyers.concentration(Star.for_sales(spark, data_dir))
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that the same customers buy, as candidates for bundles."""
-    return buyers.bundles(Star.from_folder(spark, data_dir))
+    return buyers.bundles(Star.for_sales(spark, data_dir))
 
 
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each buyer's rhythm and inactivity from the facts, as stored recency goes stale."""
-    return buyers.purchase_rhythm(Star.from_folder(spark, data_dir))
+    return buyers.purchase_rhythm(Star.for_sales(spark, data_dir))
 
 
 def monthly_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's buyers into new, retained and returning, and count the lapsed."""
-    return buyers.monthly_flows(Star.from_folder(spark, data_dir))
+    return buyers.monthly_flows(Star.for_sales(spark, data_dir))
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's distinct buyers of the last 30 and 90 days, and revenue per buyer."""
-    return buyers.rolling_activity(Star.from_folder(spark, data_dir))
+    return buyers.rolling_activity(Star.for_sales(spark, data_dir))

@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table that an earlier job stored in the data folder, if there is one."""
     store = Store(spark, data_dir)
-    for candidate in (name, f"core/{name}"):
+    for candidate in (name, f"core/{name}", f"mart/{name}"):
         if candidate in store.tables:
             return store.read(candidate)
     return None

@@ -5,7 +5,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.inputs import read_table
+from tillhouse.sources.inputs import read_table, stored_table
 
 
 class Star:
@@ -16,9 +16,15 @@ class Star:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The star stored as Parquet tables in a data folder."""
+        """The core star of a data folder, with facts of every status."""
         return cls(partial(read_table, spark, data_dir))
 
+    @classmethod
+    def for_sales(cls, spark: SparkSession, data_dir: str) -> "Star":
+        """The cheapest source of sales in a data folder: its mart if it has one, else its core."""
+        star, sales = cls.from_folder(spark, data_dir), stored_table(spark, data_dir, "fact_sales")
+        return star if sales is None else star.with_facts(sales)
+
     @classmethod
     def of(cls, **tables: DataFrame) -> "Star":
         """A star of ``fact_transactions``, ``dim_customer``, ``dim_product`` and ``dim_branch``."""
@@ -28,6 +34,11 @@ class Star:
         """The same dimensions around other facts."""
         return Star(lambda name: facts if name == "fact_transactions" else self.table(name))
 
+    @property
+    def is_mart(self) -> bool:
+        """Whether the facts are published sales, which carry their buyer and their branch."""
+        return "customer_id" in self.facts.columns
+
     @property
     def facts(self) -> DataFrame:
         return self.table("fact_transactions")
