@@ -12,6 +12,10 @@ from tillhouse.sources.store import Store
 from tillhouse.streaming import alerts, loads, queries, runner, totals
 
 
+def two_customers(spark):
+    return lambda: star(facts(spark), versions(spark, {}, {}))
+
+
 @pytest.mark.parametrize(
     ("job", "cut"),
     [
@@ -28,7 +32,7 @@ def test_delivery_boundaries_do_not_matter(spark, odd_dir, job, cut):
 
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_crash_neither_loses_nor_doubles_a_delivery(spark, tmp_path, monkeypatch, committed):
-    job = totals.customer_totals(versions(spark, {}))
+    job = totals.customer_totals(two_customers(spark))
     landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
     facts(spark, {}, {}).write.parquet(f"{landing}/first")
     commit = Store.commit
@@ -49,7 +53,7 @@ def test_a_crash_neither_loses_nor_doubles_a_delivery(spark, tmp_path, monkeypat
 
 
 def test_a_delivery_counts_however_old_its_files_are(spark, tmp_path):
-    job = totals.customer_totals(versions(spark, {}))
+    job = totals.customer_totals(two_customers(spark))
     landing, root = tmp_path / "landing", str(tmp_path / "store")
     for name, age_in_days in {"fresh": 0, "mislaid": 400}.items():
         facts(spark, {}).write.parquet(str(landing / name))
@@ -63,7 +67,7 @@ def test_a_delivery_counts_however_old_its_files_are(spark, tmp_path):
 def test_a_running_stream_picks_up_deliveries_as_they_land(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "store")
     landing.mkdir()
-    job = totals.revenue_board(star(facts(spark), versions(spark)).branches)
+    job = totals.revenue_board(two_customers(spark))
     stream = job.start(spark, str(landing), root, every="100 milliseconds")
     try:
         for number in (1, 2):
@@ -76,9 +80,19 @@ def test_a_running_stream_picks_up_deliveries_as_they_land(spark, tmp_path):
         stream.stop()
 
 
+def test_a_running_job_sees_customers_that_were_added_since_it_started(spark, tmp_path):
+    known = [{}]
+    job = totals.customer_totals(lambda: star(facts(spark), versions(spark, *known)))
+    job.apply_batch(tmp_path, facts(spark, {"customer_sk": 1}), 0)
+    known.append({})
+    job.apply_batch(tmp_path, facts(spark, {"customer_sk": 2}), 1)
+    stored = totals.CUSTOMER_TOTALS.read(Store(spark, tmp_path))
+    assert rows(stored, "customer_id", "frequency") == [("C1", 1), ("C2", 1)]
+
+
 def test_compaction_bounds_the_parts_and_keeps_the_totals(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
-    job = totals.customer_totals(versions(spark, {}))
+    job = totals.customer_totals(two_customers(spark))
     for batch_id in range(5):
         job.apply_batch(tmp_path, facts(spark, {}), batch_id)
     store = Store(spark, tmp_path)
@@ -107,7 +121,7 @@ def test_a_score_load_that_would_rewrite_history_is_refused(spark, tmp_path):
 
 
 def test_alerts_are_raised_as_time_passes_and_closed_on_return(spark, tmp_path):
-    job = alerts.inactivity_alerts(star(facts(spark), versions(spark, {}, {})))
+    job = alerts.inactivity_alerts(two_customers(spark))
 
     def sell(batch_id, customer_sk, day):
         moment = datetime(2023, 1, 1) + timedelta(days=day)

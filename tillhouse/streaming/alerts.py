@@ -3,6 +3,7 @@
 The clock is the day of the latest sale seen, so alerts also come for buyers who never return.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -38,15 +39,17 @@ ALERTS = LiveTable(
 )
 
 
-def inactivity_alerts(dimensions: Star, overdue_days: int = OVERDUE_DAYS) -> StreamJob:
+def inactivity_alerts(
+    dimensions: Callable[[], Star], overdue_days: int = OVERDUE_DAYS
+) -> StreamJob:
     """Keep ``ALERTS``: one row each time a buyer passes ``overdue_days`` without a purchase.
 
     Deliveries must come in date order. One that goes back in time stops the stream, because it
-    could disprove an alert that has been acted on.
+    could disprove an alert that has been acted on. ``dimensions`` is called for every batch.
     """
 
     def update(store: Store, facts: DataFrame) -> dict[str, TableFiles]:
-        days = materialize(purchase_days(dimensions.with_facts(facts)))
+        days = materialize(purchase_days(dimensions().with_facts(facts)))
         earliest, now = days.agg(F.min("day"), F.max("day")).first()
         if now is None:
             return {}

@@ -32,7 +32,8 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Keep a daily board of revenue and order statuses per branch, corrected by late facts."""
     core = Star.from_folder(spark, data_dir)
-    job, delivery = totals.revenue_board(core.branches), in_any_order("transaction_id", deliveries)
+    job = totals.revenue_board(lambda: core)
+    delivery = in_any_order("transaction_id", deliveries)
     store = replay(job, core.facts, delivery, output_dir)
     return totals.REVENUE_BOARD.read(store)
 
@@ -42,7 +43,7 @@ def stream_rfm_metrics(
 ) -> DataFrame:
     """Keep each customer's recency, frequency and spend fresh between scorings."""
     core = Star.from_folder(spark, data_dir)
-    job = totals.customer_totals(core.customers)
+    job = totals.customer_totals(lambda: core)
     delivery = in_any_order("transaction_id", deliveries)
     store = replay(job, core.facts, delivery, output_dir)
     return totals.live_rfm_metrics(store)
@@ -53,6 +54,6 @@ def stream_inactivity_alerts(
 ) -> DataFrame:
     """Raise an alert when a buyer passes 90 days without a purchase, and note their return."""
     core = Star.from_folder(spark, data_dir)
-    job = alerts.inactivity_alerts(core)
+    job = alerts.inactivity_alerts(lambda: core)
     delivery = in_date_order(core.facts, "transaction_date", deliveries)
     return alerts.ALERTS.read(replay(job, core.facts, delivery, output_dir))

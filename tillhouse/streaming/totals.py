@@ -1,9 +1,11 @@
 """Running totals over a stream of facts.
 
 There is no watermark: totals are stored per key, so a fact corrects them however late it comes.
-Dimensions are static; restart a running job to give it a newer one.
+Each job calls ``dimensions`` for every batch, so a running job follows the warehouse's loads.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -14,6 +16,7 @@ from tillhouse.functions.numbers import line_amount, total
 from tillhouse.schemas import FACT_TRANSACTIONS, LONG, MOMENT, REVENUE, TEXT, schema_of
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
+from tillhouse.warehouse.star import Star
 
 _STATUS_COUNTS = {"completed": COMPLETED, "pending": PENDING, "failed": FAILED}
 _BOARD_COUNTS = ["transactions", *_STATUS_COUNTS]
@@ -37,7 +40,7 @@ CUSTOMER_TOTALS = LiveTable(
 )
 
 
-def revenue_board(branches: DataFrame) -> StreamJob:
+def revenue_board(dimensions: Callable[[], Star]) -> StreamJob:
     """Keep ``REVENUE_BOARD``: each day's and branch's orders by status, and completed revenue."""
 
     def update(store: Store, facts: DataFrame) -> dict[str, TableFiles]:
@@ -47,13 +50,13 @@ def revenue_board(branches: DataFrame) -> StreamJob:
             *(F.count_if(status == label).alias(name) for name, label in _STATUS_COUNTS.items()),
             total(F.when(status == COMPLETED, line_amount())).alias("revenue"),
         )
-        named = days.join(branches, "branch_id", "left").fillna(UNKNOWN, "branch")
+        named = days.join(dimensions().branches, "branch_id", "left").fillna(UNKNOWN, "branch")
         return REVENUE_BOARD.add(store, named)
 
     return StreamJob(FACT_TRANSACTIONS, update)
 
 
-def customer_totals(customers: DataFrame) -> StreamJob:
+def customer_totals(dimensions: Callable[[], Star]) -> StreamJob:
     """Keep ``CUSTOMER_TOTALS``: each customer's last purchase, purchases and spend, any status."""
 
     def update(store: Store, facts: DataFrame) -> dict[str, TableFiles]:
@@ -62,7 +65,7 @@ def customer_totals(customers: DataFrame) -> StreamJob:
             F.count("*").alias("frequency"),
             total(line_amount()).alias("monetary"),
         )
-        owners = customers.select("customer_sk", "customer_id")
+        owners = dimensions().customers.select("customer_sk", "customer_id")
         return CUSTOMER_TOTALS.add(store, versions.join(owners, "customer_sk"))
 
     return StreamJob(FACT_TRANSACTIONS, update)
