@@ -5,8 +5,10 @@ steps read only the columns they need, and Spark knows their true size when it p
 Only folders created here are ever removed.
 """
 
+import atexit
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -22,9 +24,11 @@ _scope_path: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 @cache
 def _single_machine_folder(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="tillhouse-")
+    folder = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def _create_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -65,8 +69,18 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_path.get() or session_folder(spark, 'step')}/{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it, and return the stored rows."""
-    path = scratch_path(df.sparkSession)
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, store it, and return the stored rows."""
+    return _store(df, scratch_path(df.sparkSession))
+
+
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and free all that it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path)
