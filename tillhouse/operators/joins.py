@@ -13,10 +13,15 @@ from tillhouse.sources.scratch import materialize
 _PARTITION_SHARE_PER_KEY = 0.25
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for files is their compressed size."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= limit
 
 
 def measured(lookup: DataFrame) -> DataFrame:
