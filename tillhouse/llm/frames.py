@@ -12,7 +12,6 @@ from tillhouse.sources.scratch import keep_only_result
 DOCUMENT_KEY = ["key", "tag"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def document_key(id_column: str, text_column: str) -> list[Column]:
@@ -73,7 +72,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Deal out a table that is too small to be scanned in parallel, ahead of heavy work per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _SMALLEST_SPLIT_BYTES else df
+    smallest_split = df.sparkSession._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    return df.repartition(cores) if estimated_bytes(df) < cores * smallest_split else df
 
 
 @contextmanager
