@@ -1,15 +1,17 @@
 """Analyses over a folder of input tables.
 
-Each cleans the raw feed first, unless ``clean_transactions`` has stored its table in that folder.
+Each cleans the raw feed first, unless ``clean_transactions`` has stored its table in that folder
+and the feed has not changed since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import cohorts, products, rfm, trends
-from tillhouse.cleaning.analysis import cleaned_feed
+from tillhouse.cleaning.analysis import cleaned_feed, customer_visits
 from tillhouse.profiling.outliers import box_statistics
 from tillhouse.sources.inputs import read_table
+from tillhouse.sources.scratch import frees_scratch
 from tillhouse.sources.store import job_output
 
 
@@ -26,12 +28,14 @@ def rfm_segmentation(
         return store.publish("customers", customers, as_csv=True)
 
 
+@frees_scratch
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score customers by estimated tertile edges, which needs no sort of the customer base."""
     metrics = rfm.rfm_metrics(cleaned_feed(spark, data_dir))
     return rfm.score_customers_approximately(metrics).drop("rfm_score")
 
 
+@frees_scratch
 def top_customers_per_segment(
     spark: SparkSession, data_dir: str, per_segment: int = 5
 ) -> DataFrame:
@@ -54,27 +58,31 @@ def cohort_retention(
 ) -> DataFrame:
     """Measure how much of each monthly cohort comes back, and also write it as a matrix."""
     with job_output(spark, output_dir) as store:
-        cells = store.write("retention", cohorts.retention(cleaned_feed(spark, data_dir)))
+        cells = store.write("retention", cohorts.retention(customer_visits(spark, data_dir)))
         matrix = store.write("retention_matrix", cohorts.retention_matrix(store.read_files(cells)))
         store.commit({"retention": cells, "retention_matrix": matrix})
         return store.read("retention")
 
 
+@frees_scratch
 def daily_revenue_trend(spark: SparkSession, data_dir: str, points: int = 7) -> DataFrame:
     """Sum revenue per day and smooth it with a trailing mean."""
     return trends.daily_trend(cleaned_feed(spark, data_dir), points)
 
 
+@frees_scratch
 def monthly_metrics(spark: SparkSession, data_dir: str, incomplete_year: int = 2025) -> DataFrame:
     """Track monthly revenue per transaction and per customer, without the incomplete year."""
     return trends.monthly_trend(cleaned_feed(spark, data_dir), [incomplete_year])
 
 
+@frees_scratch
 def weekday_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which weekdays and months are busiest, to plan staffing and promotions."""
     return trends.seasonality(cleaned_feed(spark, data_dir))
 
 
+@frees_scratch
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box plot of each product's transaction amounts."""
     cleaned = cleaned_feed(spark, data_dir)
@@ -90,22 +98,26 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def product_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each product's revenue in millions and units in thousands, one row per metric."""
     return products.product_metrics(cleaned_feed(spark, data_dir))
 
 
+@frees_scratch
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's mix of Premium, High and Standard prices."""
     return products.price_mix(cleaned_feed(spark, data_dir))
 
 
+@frees_scratch
 def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place cleaned revenue on the map through the branch that answers for each product."""
     lookups = _branch_lookups(spark, data_dir)
     return products.revenue_by_place(cleaned_feed(spark, data_dir), *lookups)
 
 
+@frees_scratch
 def manager_status_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break cleaned revenue down by manager, branch, product and status, with subtotals."""
     lookups = _branch_lookups(spark, data_dir)

@@ -26,9 +26,8 @@ TERTILES = (1, 2, 3)
 
 def rfm_metrics(cleaned: DataFrame) -> DataFrame:
     """Each customer's days since their last purchase, purchases and spend, over all statuses."""
-    purchases = scorable(cleaned)
-    customers = purchases.groupBy("customer_id").agg(*_purchase_totals())
-    latest = purchases.agg(F.max("transaction_date")).scalar()
+    customers = materialize(scorable(cleaned).groupBy("customer_id").agg(*_purchase_totals()))
+    latest = customers.agg(F.max("last_purchase")).scalar()
     recent = customers.withColumn("recency", recency_days("last_purchase", latest))
     return recent.select("customer_id", *METRICS)
 
@@ -93,7 +92,6 @@ def score_customers_approximately(metrics: DataFrame, accuracy: int = 1000) -> D
 
     An edge's rank is off by at most the number of customers divided by ``accuracy``.
     """
-    metrics = materialize(metrics)
     values = {name: F.col(name).cast("double") for name in METRICS}
     estimates = (
         F.percentile_approx(value, [1 / 3, 2 / 3], accuracy).alias(name)

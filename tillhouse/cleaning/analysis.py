@@ -16,11 +16,11 @@ from tillhouse.functions.labels import payment_spelling, product_label, status_l
 from tillhouse.functions.numbers import line_amount
 from tillhouse.functions.text import capitalize, null_if_missing
 from tillhouse.operators.columns import require_columns
-from tillhouse.operators.imputation import fill_with_group_median, fill_with_median
+from tillhouse.operators.imputation import fill_with_group_median
 from tillhouse.operators.quantiles import with_quantile_tier
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import AMOUNT, RAW_TRANSACTIONS
-from tillhouse.sources.inputs import read_table, stored_table
+from tillhouse.sources.inputs import DataFolder
 from tillhouse.sources.scratch import materialize
 
 CLEANED_TABLE = "clean_transactions"
@@ -42,11 +42,15 @@ DISCOUNT_CHANCES = {
 MARGIN_RATE = Decimal("0.4")
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """The first typed row of each transaction id, stored. All missing ids count as one."""
+def _first_typed_rows(raw: DataFrame) -> DataFrame:
     require_columns(raw, RAW_TRANSACTIONS.names)
     identified = raw.withColumn("transaction_id", null_if_missing("transaction_id"))
-    return materialize(type_feed(keep_first(identified, ["transaction_id"])))
+    return type_feed(keep_first(identified, ["transaction_id"]))
+
+
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """The first typed row of each transaction id, stored. All missing ids count as one."""
+    return materialize(_first_typed_rows(raw))
 
 
 def finish_cleaning(firsts: DataFrame) -> DataFrame:
@@ -59,8 +63,7 @@ def finish_cleaning(firsts: DataFrame) -> DataFrame:
     amount = F.when(F.col("is_refund") == 1, 0).otherwise(line_amount()).cast(AMOUNT)
     return (
         firsts.where(F.col("customer_id").isNotNull())
-        .transform(fill_with_group_median, "price", ["product_name"], spread_by="src_seq")
-        .transform(fill_with_median, "price")
+        .transform(fill_with_group_median, "price", ["product_name"], "src_seq", then_overall=True)
         .withColumns(
             {
                 **{name: label(name) for name, label in LABEL_RULES.items()},
@@ -80,10 +83,21 @@ def clean_feed(raw: DataFrame) -> DataFrame:
 
 
 def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table that is stored in a data folder, or else the folder's feed, cleaned now."""
-    if (stored := stored_table(spark, data_dir, CLEANED_TABLE)) is not None:
-        return stored
-    return clean_feed(read_table(spark, data_dir, "raw_transactions", check=True))
+    """A data folder's cleaned table if it is up to date, or else the folder's feed, cleaned now."""
+    folder = DataFolder(spark, data_dir)
+    if folder.is_current(CLEANED_TABLE, "raw_transactions"):
+        return folder.store.read(CLEANED_TABLE)
+    return clean_feed(folder.read("raw_transactions", check=True))
+
+
+def customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the customer and date of each ``cleaned_feed`` row, for which no price is needed."""
+    folder = DataFolder(spark, data_dir)
+    if folder.is_current(CLEANED_TABLE, "raw_transactions"):
+        return folder.store.read(CLEANED_TABLE).select("customer_id", "transaction_date")
+    firsts = _first_typed_rows(folder.read("raw_transactions", check=True))
+    visits = firsts.select(capitalize("customer_id").alias("customer_id"), "transaction_date")
+    return visits.dropna(subset="customer_id")
 
 
 def dated(cleaned: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.cleaning.analysis import LABEL_RULES, finish_cleaning, first_deliveries
 from tillhouse.cleaning.feed import type_feed
 from tillhouse.functions.conditions import first_match, names_where
-from tillhouse.functions.text import null_if_missing
+from tillhouse.functions.labels import OTHER_PRODUCT
+from tillhouse.functions.numbers import total
+from tillhouse.functions.text import null_if_missing, title_case
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import distinct_rows, rank_rows
@@ -30,16 +32,19 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     fields = [name for name in FEED_COLUMNS if name != "transaction_id"]
     identified = raw.withColumn("transaction_id", null_if_missing(F.trim("transaction_id")))
     # Most ids come once, so they are ruled out before any full rows are compared.
-    repeated = identified.groupBy("transaction_id").count().where(F.col("count") > 1)
-    versions = (
-        identified.dropna(subset="transaction_id")
-        .transform(lookup_join, measured(repeated), "transaction_id", "semi", spread_by="src_seq")
-        .groupBy("transaction_id", *fields)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("src_seq").alias("first_seq"),
-            F.max("src_seq").alias("last_seq"),
-        )
+    repeated = measured(identified.groupBy("transaction_id").count().where(F.col("count") > 1))
+    repeats = lookup_join(
+        identified.dropna(subset="transaction_id"),
+        repeated,
+        "transaction_id",
+        "semi",
+        spread_by="src_seq",
+        key_counts=repeated.dropna(),
+    )
+    versions = repeats.groupBy("transaction_id", *fields).agg(
+        F.count("*").alias("copies"),
+        F.min("src_seq").alias("first_seq"),
+        F.max("src_seq").alias("last_seq"),
     )
     varies = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
@@ -88,3 +93,35 @@ def account_for_cleaning(raw: DataFrame) -> DataFrame:
         "no_amount_rows",
         "exported_rows",
     )
+
+
+def lookup_coverage(raw: DataFrame, product_branches: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per title-cased product name and its label: how it finds a branch, and what rests on that.
+
+    ``matched_by`` is ``name`` if the lookup lists the title itself, ``prefix`` if only the guessed
+    label does the work, and ``fallback`` if there was not even a guess.
+    """
+    cleaned = finish_cleaning(first_deliveries(raw).withColumn("spelling", F.col("product_name")))
+    spellings = cleaned.groupBy("spelling", F.col("product_name").alias("label")).agg(
+        F.count("*").alias("transactions"), total("total_amount").alias("revenue")
+    )
+    titles = spellings.groupBy(title_case("spelling").alias("product_title"), "label").agg(
+        F.sum("transactions").alias("transactions"),
+        F.count("spelling").alias("spellings"),
+        total("revenue").alias("revenue"),
+    )
+    by_title, by_label = (
+        product_branches.select(F.col("product_name").alias(key), F.col("branch").alias(found))
+        for key, found in (("product_title", "of_title"), ("label", "of_label"))
+    )
+    ways = [(F.col("of_title").isNotNull(), "name"), (F.col("label") != OTHER_PRODUCT, "prefix")]
+    mapped = directory.select("branch", F.lit(True).alias("on_map"))
+    return (
+        titles.join(by_title, "product_title", "left")
+        .join(by_label, "label", "left")
+        .withColumn("branch", F.coalesce("of_title", "of_label"))
+        .join(mapped, "branch", "left")
+        .withColumn("matched_by", first_match(ways, "fallback"))
+        .select(*titles.columns, "matched_by", "branch", "on_map")
+        .fillna(False)
+    )

@@ -19,6 +19,7 @@ from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import RANGE, SLOT, keep_first, rank_across_ranges
 from tillhouse.schemas import FEED_COLUMNS
 from tillhouse.sources.csv_files import MAX_ROWS_PER_FILE, read_csv
+from tillhouse.sources.csv_records import folder_value, unescape, with_file_order
 from tillhouse.sources.scratch import materialize
 
 _MIN_PIECE_LINES = 10_000
@@ -32,20 +33,9 @@ class Exports:
     rejected: DataFrame
 
 
-def _with_file_order(scan: DataFrame) -> DataFrame:
-    """Add each row's file split as its ``RANGE``, and its place in that split as its ``SLOT``."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return scan.select("*", split.alias(RANGE), F.monotonically_increasing_id().alias(SLOT))
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _export_name(url: Column) -> Column:
-    path = _unescape(url)
-    folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
-    return F.when(folder != "", _unescape(folder)).otherwise(F.substring_index(path, "/", -1))
+    file_name = F.substring_index(unescape(url), "/", -1)
+    return F.coalesce(folder_value(url, "file_name"), file_name)
 
 
 def read_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> Exports:
@@ -56,7 +46,7 @@ def read_exports(spark: SparkSession, folder: str, line_end: str | None = None)
     CRLF ends a line.
     """
     scan = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    lines = _with_file_order(scan).select(F.col("value").alias("line"), RANGE, SLOT, f"{RANGE}.*")
+    lines = with_file_order(scan).select(F.col("value").alias("line"), RANGE, SLOT, f"{RANGE}.*")
     in_split = Window.partitionBy(RANGE).orderBy(SLOT)
     is_header = (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1)
     reasons = [
@@ -129,7 +119,7 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_piece: int | None =
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = True
+    spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = False
 ) -> DataFrame:
     """Read CSV files that share one header into a declared schema, matching columns by name.
 
@@ -137,7 +127,7 @@ def read_csv_by_name(
     numbered in file order; any other missing column raises ``ValueError``.
     """
     files = read_csv(spark, path, multiline=multiline, enforceSchema=False)
-    scan = normalize_headers(_with_file_order(files))
+    scan = normalize_headers(with_file_order(files))
     require_columns(scan, (name for name in schema.names if name != "src_seq"))
     if "src_seq" not in scan.columns:
         scan = rank_across_ranges(materialize(scan), rank="src_seq")

@@ -9,8 +9,8 @@ from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.operators.columns import append_labelled
 from tillhouse.operators.ranking import distinct_rows, sample_rows
 from tillhouse.schemas import LOCATION_COLUMNS, STAGE_TRANSACTIONS
-from tillhouse.sources.inputs import read_table
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.inputs import DataFolder, read_table
+from tillhouse.sources.scratch import frees_scratch, scratch_path
 from tillhouse.sources.store import job_output
 
 log = logging.getLogger(__name__)
@@ -94,24 +94,38 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check and clean the feed, and store the table that later analyses read."""
-    raw = read_table(spark, data_dir, "raw_transactions", check=True)
+    folder = DataFolder(spark, data_dir)
+    source = folder.fingerprint(["raw_transactions"])
+    raw = folder.read("raw_transactions", check=True)
     with job_output(spark, output_dir) as store:
         firsts = analysis.first_deliveries(raw)
         log.info("Dropped %d duplicate rows", raw.count() - firsts.count())
-        return store.publish(analysis.CLEANED_TABLE, analysis.finish_cleaning(firsts))
+        cleaned = store.write(analysis.CLEANED_TABLE, analysis.finish_cleaning(firsts))
+        store.commit({analysis.CLEANED_TABLE: cleaned.derived_from(source)})
+        return store.read(analysis.CLEANED_TABLE)
 
 
+@frees_scratch
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what cleaning drops and why, what it fills, and what reaches the export."""
     return audits.account_for_cleaning(_raw(spark, data_dir))
 
 
+@frees_scratch
+def product_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the product-to-branch lookup: which names match, which are guessed, which get lost."""
+    lookups = (read_table(spark, data_dir, n) for n in ("product_branches", "branch_directory"))
+    return audits.lookup_coverage(_raw(spark, data_dir), *lookups)
+
+
+@frees_scratch
 def discount_margin(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Model a discount for every cleaned transaction and derive its margin."""
     modelled = analysis.with_discount_and_margin(analysis.clean_feed(_raw(spark, data_dir)), seed)
     return modelled.select("src_seq", "total_amount", "discount", "margin")
 
 
+@frees_scratch
 def override_customer_tier(spark: SparkSession, data_dir: str, tier: str = "High") -> DataFrame:
     """Correct the delta file: move the initial file's first customer to another tier."""
     rows = load_files.apply_load_file_rules(load_files.split_by_time(_raw(spark, data_dir)))

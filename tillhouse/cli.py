@@ -1,29 +1,34 @@
 """The command line: ``python -m tillhouse JOB DATA_DIR [options]``.
 
-A job's options are the optional parameters of its function.
+A job's options are the optional parameters of its function. A view becomes one option per field.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from typing import get_args, get_origin
 
 from tillhouse.jobs import all_jobs
+from tillhouse.reporting.views import View
 from tillhouse.session import start_session
 from tillhouse.sources.store import Store
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    if kind is View:
+        for field in fields(View):
+            _add_option(parser, field.name, field.type, getattr(default, field.name))
+        return
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         reading = {"type": get_args(kind)[0], "nargs": "*"}
     else:
         reading = {"type": (get_args(kind) or [kind])[0]}
-    flag = f"--{parameter.name.replace('_', '-')}"
-    parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    flag = f"--{name.replace('_', '-')}"
+    parser.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -38,7 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
-                _add_option(command, parameter)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
@@ -50,8 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
     job, spark = all_jobs()[name], start_session(f"tillhouse {name}")
-    stores_its_results = "output_dir" in inspect.signature(job).parameters
-    report_dir = None if stores_its_results else options.pop("output_dir")
+    parameters = inspect.signature(job).parameters
+    if "view" in parameters:
+        options["view"] = View(**{field.name: options.pop(field.name) for field in fields(View)})
+    report_dir = None if "output_dir" in parameters else options.pop("output_dir")
     result = job(spark, **options)
     if report_dir:
         result = Store(spark, report_dir).publish(name, result)

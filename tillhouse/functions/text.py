@@ -13,6 +13,7 @@ MISSING_TOKENS = ("", "nan", "NaN", "NAN", "None", "<NA>")
 # (?U) widens \s to Unicode white space. The look-behind keeps long inner runs from being rescanned.
 _WHITE_SPACE = r"(?U)\s+"
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_CASED = r"\A\p{LC}"
 
 
 def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -42,5 +43,7 @@ def capitalize(text: ColumnOrName) -> Column:
 
 
 def title_case(text: ColumnOrName) -> Column:
-    """Stripped text in which every space-separated word is capitalized."""
-    return F.initcap(strip(text))
+    """Stripped text in which every run of cased letters is capitalized: ``Two-Year Plan``."""
+    runs = F.regexp_extract_all(strip(text), F.lit(r"\p{LC}+|\P{LC}+"), 0)
+    titled = F.transform(runs, lambda run: F.when(run.rlike(_CASED), F.initcap(run)).otherwise(run))
+    return F.array_join(titled, "")

@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,14 +50,24 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
                 yield batch.slice(start, end - start)
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever a space follows a visible ASCII character.
+def byte_pairs(firsts: str, seconds: str) -> np.ndarray:
+    """A 256 by 256 table that is true for each of the ASCII ``firsts`` before any of ``seconds``."""
+    table = np.zeros((256, 256), bool)
+    table[np.ix_(list(firsts.encode()), list(seconds.encode()))] = True
+    return table
+
+
+SPACE_AFTER_VISIBLE = byte_pairs(string.ascii_letters + string.digits + string.punctuation, " ")
+
+
+def cut_texts(texts: pa.Array, between: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts between all neighbouring bytes that a table of ``byte_pairs`` marks.
 
     Returns the fragments, dictionary-encoded, and the offsets of each text's fragments among them.
     """
     data, offsets = byte_buffer(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[1:-1] = between.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(data)

@@ -11,6 +11,7 @@ documents where they occur. Texts and token ids are never shuffled.
 import base64
 import heapq
 import json
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -24,7 +25,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import cut_before_spaces, offsets_of, ragged_range, text_blocks
+from tillhouse.llm.arrays import (
+    SPACE_AFTER_VISIBLE,
+    byte_pairs,
+    cut_texts,
+    offsets_of,
+    ragged_range,
+    text_blocks,
+)
 from tillhouse.llm.frames import (
     concat_bytes,
     freeing_shuffles,
@@ -36,6 +44,11 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# No match of that pattern runs across these pairs of bytes, and this is always a single match.
+_GPT2_BOUNDARIES = SPACE_AFTER_VISIBLE | byte_pairs(
+    string.ascii_letters, string.digits + string.punctuation + string.whitespace
+)
+_GPT2_PLAIN_WORD = r"^ ?\pL+$"
 
 # The fold's work grows with the square of a word's length, so longer words are merged with a heap.
 LONGEST_FOLDED_WORD_CHARS = 256
@@ -229,15 +242,14 @@ def _fold_lexicon(
 def _split_words(texts: pa.Array, pattern: str, ranks: Broadcast) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of positions among those words."""
     if pattern == GPT2_PATTERN:
-        # None of its matches runs from a visible character into a space.
-        fragments, offsets = cut_before_spaces(texts)
+        fragments, offsets = cut_texts(texts, _GPT2_BOUNDARIES)
+        is_word = np.asarray(pc.match_substring_regex(fragments.dictionary, _GPT2_PLAIN_WORD))
     else:
         fragments, offsets = texts.dictionary_encode(), np.arange(len(texts) + 1)
+        is_word = np.zeros(len(fragments.dictionary), bool)
     compiled = regex.compile(pattern)
 
     def words_of(fragment: str) -> list[str | bytes]:
-        if len(fragment) <= LONGEST_FOLDED_WORD_CHARS and not compiled.groups:
-            return list(filter(None, compiled.findall(fragment)))
         words = []
         for match in compiled.finditer(fragment):
             if len(word := match[0]) > LONGEST_FOLDED_WORD_CHARS:
@@ -246,10 +258,17 @@ def _split_words(texts: pa.Array, pattern: str, ranks: Broadcast) -> tuple[pa.Ar
                 words.append(word)
         return words
 
-    spellings = fragments.dictionary.to_numpy(zero_copy_only=False)
-    split = pa.array(map(words_of, spellings), pa.list_(pa.binary()), size=len(spellings))
+    plain = fragments.dictionary.filter(is_word).cast(pa.binary())
+    others = fragments.dictionary.filter(~is_word).to_pylist()
+    split = pa.concat_arrays(
+        [
+            pa.ListArray.from_arrays(np.arange(len(plain) + 1, dtype=np.int32), plain),
+            pa.array([words_of(fragment) for fragment in others], pa.list_(pa.binary())),
+        ]
+    )
     words, firsts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-    used = fragments.indices.to_numpy()
+    place_in_split = np.where(is_word, np.cumsum(is_word), len(plain) + np.cumsum(~is_word)) - 1
+    used = place_in_split[fragments.indices.to_numpy()]
     sizes = np.diff(firsts)[used]
     usage = words.indices.take(ragged_range(firsts[used], sizes))
     text_offsets = offsets_of(sizes)[offsets].astype(np.int32)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import cut_before_spaces, offsets_of, text_blocks
+from tillhouse.llm.arrays import SPACE_AFTER_VISIBLE, cut_texts, offsets_of, text_blocks
 from tillhouse.llm.frames import text_or_empty, use_all_cores
 
 _BLOCK_BYTES = 2 << 20
@@ -106,7 +106,7 @@ def _count_whole(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
 
 def _count_by_fragment(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, int]) -> np.ndarray:
     """Count texts as the sum of their space-separated fragments, encoding only new fragments."""
-    fragments, offsets = cut_before_spaces(texts)
+    fragments, offsets = cut_texts(texts, SPACE_AFTER_VISIBLE)
     spellings = fragments.dictionary.to_numpy(zero_copy_only=False)
     counts = np.array([known.get(spelling, -1) for spelling in spellings], np.int64)
     is_new = counts < 0

@@ -1,6 +1,6 @@
 """Holding out the latest sales, and learning from buyers as they looked on earlier days."""
 
-from collections.abc import Sequence
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,7 +14,11 @@ from tillhouse.reporting.measures import sales_per_buyer
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.star import Star
 
+log = logging.getLogger(__name__)
+
 YEAR_DAYS = 365
+# Training periods start this far apart, or closer if they are short.
+PERIOD_STEP_DAYS = 90
 # Purchases are counted several times, fading at these half-lives in days.
 HALF_LIVES = (30, 120, 480)
 
@@ -35,22 +39,47 @@ def log_size(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(as_column(value).cast("double"), F.lit(0.0)))
 
 
-def buyer_snapshots(spend: DataFrame, days: Sequence[date], horizon_days: int) -> DataFrame:
-    """One stored row per ``as_of`` day and buyer known by then, from ``daily_spend``.
+def training_periods(history_days: int, horizon_days: int) -> list[tuple[int, int]]:
+    """The periods to learn from, as (days from their start to the cutoff, length in days).
+
+    They reach back over the whole history, and all have ended by the cutoff. A history shorter
+    than two horizons gives shorter periods of two lengths, from which a model learns how the
+    outcome grows with the length.
+    """
+    longest = min(horizon_days, (history_days + 1) // 2)
+    if longest < 1:
+        return []
+    lengths = {longest} if longest == horizon_days else {longest, (longest + 1) // 2}
+    return [
+        (age, length)
+        for length in sorted(lengths)
+        for age in range(length, history_days + 1, min(PERIOD_STEP_DAYS, length))
+    ]
+
+
+def buyer_snapshots(spend: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """From ``daily_spend``: each known buyer ``as_of`` the cutoff and each training period's start.
 
     ``features`` and the other columns use only sales up to that day, except for the outcomes
-    ``next_days`` and ``next_revenue``, which cover the ``horizon_days`` after it.
+    ``next_days`` and ``next_revenue``, which cover the ``horizon`` days after it.
     """
+    (first_day,) = spend.agg(F.min("day")).first()
+    history_days = (cutoff - (first_day or cutoff)).days
+    periods = (
+        F.struct(F.lit(cutoff - timedelta(days=back)).alias("as_of"), F.lit(days).alias("horizon"))
+        for back, days in [(0, horizon_days), *training_periods(history_days, horizon_days)]
+    )
     age = F.datediff("as_of", "day")
-    known, following = age >= 0, age.between(-horizon_days, -1)
+    known, following = age >= 0, age < 0
     revenue = F.col("revenue")
     faded = {
         f"faded_{half_life}": F.sum(F.when(known, F.pow(0.5, age / half_life)))
         for half_life in HALF_LIVES
     }
     snapshots = (
-        spend.withColumn("as_of", F.explode(F.lit(list(days))))
-        .groupBy("customer_id", "as_of")
+        spend.select("*", F.inline(F.array(*periods)))
+        .where(age >= -F.col("horizon"))
+        .groupBy("customer_id", "as_of", "horizon")
         .agg(
             F.min(F.when(known, age)).alias("days_inactive"),
             F.max(age).alias("tenure"),
@@ -66,7 +95,7 @@ def buyer_snapshots(spend: DataFrame, days: Sequence[date], horizon_days: int) -
 
     rate = F.col("purchase_days") / (F.col("tenure") + HALF_LIVES[0])
     sizes = [
-        *["days_inactive", "tenure", "purchase_days", "year_revenue", *faded],
+        *["horizon", "days_inactive", "tenure", "purchase_days", "year_revenue", *faded],
         F.col("past_revenue").cast("double") / F.col("purchase_days"),
         rate * YEAR_DAYS,
         rate * F.col("days_inactive"),
@@ -79,10 +108,12 @@ def buyer_snapshots(spend: DataFrame, days: Sequence[date], horizon_days: int) -
 def with_probability(buyers: DataFrame, training: DataFrame, event: Column, name: str) -> DataFrame:
     """Add to snapshots the chance of ``event``, by logistic regression on earlier snapshots.
 
-    If those do not show both outcomes, everyone gets the smoothed rate of the event.
+    If those do not show both outcomes, nothing can be learned: a warning is logged, and everyone
+    gets the smoothed rate of the event.
     """
     cases, events = training.agg(F.count("*"), F.count_if(event)).first()
     if events in (0, cases):
+        log.warning("%s is a constant: the sales up to the cutoff do not show both outcomes", name)
         return buyers.withColumn(name, F.lit((events + 1) / (cases + 2)))
     regression = GeneralizedLinearRegression(
         family="binomial", predictionCol=name, regParam=0.01, tol=0.01

@@ -1,7 +1,5 @@
 """Which buyers are about to stop buying."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +7,16 @@ from tillhouse.functions.bands import OVERDUE_DAYS
 from tillhouse.models.backtest import buyer_snapshots, cutoff_day, daily_spend, with_probability
 from tillhouse.warehouse.star import Star
 
-# Consecutive horizons to learn from; four of 90 days cover every season.
-TRAINING_PERIODS = 4
-
 
 def predict_churn(star: Star, horizon_days: int = OVERDUE_DAYS, backtest: bool = True) -> DataFrame:
     """Each buyer's chance of going ``horizon_days`` without a purchase, by logistic regression.
 
-    The model learns from earlier horizons that ended by the cutoff. With ``backtest`` the cutoff is
+    The model learns from all periods that ended by the cutoff. With ``backtest`` the cutoff is
     one horizon before the latest sale and ``churned`` tells what happened; else it is that sale.
     """
     spend = daily_spend(star)
     cutoff = cutoff_day(spend, horizon_days if backtest else 0)
-    days = [cutoff - timedelta(days=horizon_days * back) for back in range(TRAINING_PERIODS + 1)]
-    snapshots = buyer_snapshots(spend, days, horizon_days)
+    snapshots = buyer_snapshots(spend, cutoff, horizon_days)
     training = snapshots.where(F.col("as_of") < cutoff)
     buyers = snapshots.where(F.col("as_of") == cutoff)
 

@@ -11,10 +11,12 @@ from tillhouse.models.recommendation import recommend_products
 from tillhouse.models.revenue import forecast_revenue
 from tillhouse.models.spend import predict_spend
 from tillhouse.sources.inputs import read_table
+from tillhouse.sources.scratch import frees_scratch
 from tillhouse.warehouse.preparation import type_scores
 from tillhouse.warehouse.star import Star
 
 
+@frees_scratch
 def rfm_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Learn customer groups from the RFM metrics, beside the rule-based segments."""
     customers = segment_customers(cleaned_feed(spark, data_dir))
@@ -27,21 +29,25 @@ def segment_projection(spark: SparkSession, data_dir: str, steps: int = 12) -> D
     return project_segments(type_scores(read_table(spark, data_dir, "stage_rfm")), steps)
 
 
+@frees_scratch
 def churn_prediction(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn which buyers are about to go 90 days without a purchase."""
     return predict_churn(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
+@frees_scratch
 def customer_spend_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn each buyer's likely spend in the coming year, to value accounts for win-back."""
     return predict_spend(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
+@frees_scratch
 def revenue_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Learn trend and seasonality to forecast a quarter of daily revenue per product."""
     return forecast_revenue(Star.for_sales(spark, data_dir), backtest=backtest)
 
 
+@frees_scratch
 def next_product_recommendation(
     spark: SparkSession, data_dir: str, backtest: bool = True
 ) -> DataFrame:

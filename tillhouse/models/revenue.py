@@ -22,6 +22,11 @@ from tillhouse.warehouse.star import Star
 QUARTER_DAYS = 91
 BASELINE_DAYS = 7
 
+# How large effects are expected to be, in units of a day's noise. The ridge shrinks towards no
+# effect by these, so a short history learns what it can support and a long one is hardly shrunk.
+_MONTH_EFFECT = 0.3
+_YEARLY_TREND = 2.0
+
 
 def forecast_revenue(
     star: Star, horizon_days: int = QUARTER_DAYS, backtest: bool = True
@@ -67,13 +72,16 @@ def _with_shape(days: DataFrame, cutoff: date) -> DataFrame:
         return days.withColumn("shape", F.lit(1.0))
 
     terms = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
-    # With less than a year of history, trend and season cannot be told apart.
-    if known_days > YEAR_DAYS:
-        terms += [(F.month("day") == month).cast("double") for month in range(2, 13)]
-        terms.append(F.datediff("day", F.lit(cutoff)) / YEAR_DAYS)
+    terms += [(F.month("day") == month).cast("double") * _MONTH_EFFECT for month in range(1, 13)]
+    terms.append(F.datediff("day", F.lit(cutoff)) / YEAR_DAYS * _YEARLY_TREND)
     inputs = {f"_term_{index}": term for index, term in enumerate(terms)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    regression = LinearRegression(predictionCol="shape", regParam=0.01 * deviation, solver="normal")
+    regression = LinearRegression(
+        predictionCol="shape",
+        regParam=deviation / known_days,
+        standardization=False,
+        solver="normal",
+    )
     model = regression.fit(assembler.transform(history.withColumns(inputs)))
     shaped = model.transform(assembler.transform(days.withColumns(inputs)))
     return shaped.select(*days.columns, F.greatest("shape", F.lit(0.0)).alias("shape"))

@@ -4,7 +4,7 @@ Many buyers spend nothing, so two things are learned apart: whether a buyer retu
 returning buyers spend. Spend is modelled in logs, so that large accounts do not drown out the rest.
 """
 
-from datetime import timedelta
+import logging
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -20,20 +20,18 @@ from tillhouse.models.backtest import (
 )
 from tillhouse.warehouse.star import Star
 
-# How long before the cutoff the training years begin; each has ended by then.
-TRAINING_AGES = (YEAR_DAYS, YEAR_DAYS + 90)
+log = logging.getLogger(__name__)
 
 
 def predict_spend(star: Star, backtest: bool = True) -> DataFrame:
     """Each buyer's typical spend in the year after the cutoff, beside that of the year before it.
 
-    With ``backtest`` the cutoff is a year before the latest sale and ``actual_revenue`` tells what
-    happened; else it is that sale.
+    The model learns from all periods that ended by the cutoff. With ``backtest`` the cutoff is a
+    year before the latest sale and ``actual_revenue`` tells what happened; else it is that sale.
     """
     spend = daily_spend(star)
     cutoff = cutoff_day(spend, YEAR_DAYS if backtest else 0)
-    days = [cutoff - timedelta(days=age) for age in (0, *TRAINING_AGES)]
-    snapshots = buyer_snapshots(spend, days, YEAR_DAYS)
+    snapshots = buyer_snapshots(spend, cutoff, YEAR_DAYS)
     training = snapshots.where(F.col("as_of") < cutoff)
     buyers = snapshots.where(F.col("as_of") == cutoff)
 
@@ -52,6 +50,7 @@ def predict_spend(star: Star, backtest: bool = True) -> DataFrame:
 def _with_log_spend(buyers: DataFrame, returners: DataFrame) -> DataFrame:
     """Add the ``log_spend`` expected on a return; last year's if there is nothing to learn from."""
     if returners.isEmpty():
+        log.warning("Spend is not learned: no buyer had come back by the cutoff")
         return buyers.withColumn("log_spend", log_size("year_revenue"))
     ridge = LinearRegression(regParam=0.02, solver="normal")
     model = ridge.fit(returners.withColumn("label", log_size("next_revenue")))

@@ -47,6 +47,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return _findings(counts.where((F.col("count") > 1) | F.col(key).isNull()), "primary_key", key)
 
 
+def repeated_by_new_rows(df: DataFrame, columns: Sequence[str], is_new: Column) -> DataFrame:
+    """Check that no new row agrees with another row in all the columns; old repeats may stay."""
+    name = "_".join(columns)
+    counts = df.groupBy(F.struct(*columns).alias(name)).agg(
+        F.count("*").alias("count"), F.bool_or(is_new).alias("has_new")
+    )
+    return _findings(counts.where((F.col("count") > 1) & F.col("has_new")), "unique", name)
+
+
 def orphan_keys(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Check that each non-null ``key`` exists in ``parent``."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()

@@ -1,6 +1,6 @@
 """Filling missing numbers with exact medians.
 
-The input is read more than once, so pass a stored table rather than a long computation.
+The input is read twice, so pass a stored table rather than a long computation.
 """
 
 from collections.abc import Sequence
@@ -10,30 +10,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import all_of
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.quantiles import MEDIAN, count_values, exact_quantiles
+from tillhouse.operators.quantiles import MEDIAN, exact_quantiles
 from tillhouse.sources.scratch import materialize
 
 
-def _medians(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    medians = exact_quantiles(count_values(df, column, by), column, {"_median": MEDIAN}, by)
-    return medians.withColumn("_median", F.col("_median").cast(df.schema[column].dataType))
+def _medians(counts: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    medians = exact_quantiles(counts.dropna(subset=column), column, {"_median": MEDIAN}, by)
+    return medians.withColumn("_median", F.col("_median").cast(counts.schema[column].dataType))
 
 
 def fill_with_group_median(
-    df: DataFrame, column: str, by: Sequence[str], spread_by: str | None = None
+    df: DataFrame,
+    column: str,
+    by: Sequence[str],
+    spread_by: str | None = None,
+    *,
+    then_overall: bool = False,
 ) -> DataFrame:
     """Fill nulls with the median of their group, rounded to the column's type.
 
-    Rows with a null key belong to no group. They stay null, like groups without any value.
+    Rows with a null key belong to no group. They stay null, like groups without any value, unless
+    ``then_overall`` gives them the median of the whole column as filled so far. One table of counts
+    per group and value serves both medians.
     """
-    grouped = df.where(all_of(F.col(key).isNotNull() for key in by))
-    groups_with_gaps = grouped.where(F.col(column).isNull()).select(*by).distinct()
-    medians = materialize(_medians(grouped, column, by).join(groups_with_gaps, list(by), "semi"))
-    joined = lookup_join(df, medians, by, spread_by=spread_by)
-    return joined.withColumn(column, F.coalesce(column, "_median")).drop("_median")
-
-
-def fill_with_median(df: DataFrame, column: str) -> DataFrame:
-    """Fill nulls with the median of the whole column, rounded to its type, if it has any value."""
-    (median,) = _medians(df, column).first()
+    by = list(by)
+    counts = df.groupBy(*by, column).agg(F.count("*").alias("row_count"))
+    if then_overall:
+        counts = materialize(counts)
+    grouped = counts.where(all_of(F.col(key).isNotNull() for key in by))
+    groups_with_gaps = grouped.where(F.col(column).isNull()).select(*by)
+    medians = materialize(_medians(grouped, column, by).join(groups_with_gaps, by, "semi"))
+
+    def filled(rows: DataFrame, **skew: object) -> DataFrame:
+        joined = lookup_join(rows, medians, by, **skew)
+        return joined.withColumn(column, F.coalesce(column, "_median")).drop("_median")
+
+    df = filled(df, spread_by=spread_by, key_counts=counts.withColumnRenamed("row_count", "count"))
+    if not then_overall:
+        return df
+    overall = filled(counts).groupBy(column).agg(F.sum("row_count").alias("row_count"))
+    (median,) = _medians(overall, column).first()
     return df.withColumn(column, F.coalesce(column, F.lit(median).cast(df.schema[column].dataType)))

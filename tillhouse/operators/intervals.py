@@ -63,12 +63,17 @@ def _with_block_sizes(df: DataFrame, largest: Column) -> DataFrame:
 
 
 def join_periods(
-    rows: DataFrame, periods: DataFrame, key: str, moment: str, spread_by: str | None = None
+    rows: DataFrame,
+    periods: DataFrame,
+    key: str,
+    moment: str,
+    spread_by: str | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join each row to the one of its key's stored, disjoint periods that holds its moment.
 
     A key with many periods has its time cut into slices, and a row is compared only with the
-    periods of its own slice.
+    periods of its own slice. ``spread_by`` and ``key_counts`` are as in ``lookup_join``.
     """
 
     def seconds(name: str) -> Column:
@@ -84,18 +89,19 @@ def join_periods(
     )
     long_histories = measured(histories.where(F.col("_slices") > 1))
 
-    def sliced(df: DataFrame, slices: Column, spread: str | None) -> DataFrame:
-        on_grid = lookup_join(df, long_histories, key, spread_by=spread)
+    def sliced(df: DataFrame, slices: Column, **skew: object) -> DataFrame:
+        on_grid = lookup_join(df, long_histories, key, **skew)
         return on_grid.select(*df.columns, slices.alias("_slice"))
 
     at, until = F.col(moment), F.col("until")
     beyond_all = F.zeroifnull(F.col("_slices") + 1)
     last_slice = F.when(until.isNull(), beyond_all).otherwise(slice_of("until"))
     touched = F.explode(F.sequence(slice_of("since"), last_slice))
+    skew = {"spread_by": spread_by, "key_counts": key_counts}
     return lookup_join(
-        sliced(rows, slice_of(moment), spread_by),
-        measured(sliced(periods, touched, "since")),
+        sliced(rows, slice_of(moment), **skew),
+        measured(sliced(periods, touched, spread_by="since")),
         [key, "_slice"],
         condition=(F.col("since") <= at) & (until.isNull() | (at < until)),
-        spread_by=spread_by,
+        **skew,
     ).drop("_slice")

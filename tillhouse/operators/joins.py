@@ -11,6 +11,10 @@ from tillhouse.sources.scratch import materialize
 
 # A key is split once it would fill more than this fraction of an average shuffle partition.
 _PARTITION_SHARE_PER_KEY = 0.25
+# Where no counts are known, hot keys are told from this share of the rows. No result depends on it.
+_KEY_SAMPLE_SHARE = 0.02
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -19,9 +23,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold`` and the bound on rows.
+
+    Compression can hide many rows in few bytes. Distinct rows take a bit each at least, so only a
+    table with more bits than the bound has to be counted.
+    """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    size = estimated_bytes(df)
+    return size <= limit and (8 * size <= MAX_BROADCAST_ROWS or df.count() <= MAX_BROADCAST_ROWS)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -41,6 +50,7 @@ def lookup_join(
     null_safe: bool = False,
     condition: Column | None = None,
     spread_by: str | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equally named keys, without piling a hot key into one task.
 
@@ -49,6 +59,7 @@ def lookup_join(
 
     ``how`` is left, inner, semi or anti. ``condition`` further restricts matches. ``spread_by``
     names a column that varies within a key, such as a row id; by default all columns are used.
+    ``key_counts`` spares a pass over ``rows``: it gives their ``count`` by some or all of the keys.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
@@ -65,10 +76,13 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), matches, how).drop(*lookup_keys)
 
-    key_hash = F.xxhash64(*keys)
-    if hot_keys := _hot_keys(rows, key_hash):
+    if key_counts is None:
+        key_counts = rows.sample(_KEY_SAMPLE_SHARE, seed=0).select(*keys, F.lit(1).alias("count"))
+    counted = [key for key in keys if key in key_counts.columns]
+    key_hash = F.xxhash64(*counted)
+    if hot_keys := _hot_keys(key_counts, key_hash):
         # Equal values hash alike only if they have the same type.
-        alike = (F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in keys)
+        alike = (F.col(f"_lookup_{key}").try_cast(rows.schema[key].dataType) for key in counted)
         splits = lookup_table(rows.sparkSession, hot_keys, "_key_hash long, _splits long")
         salt = F.pmod(F.xxhash64(*([spread_by] if spread_by else rows.columns)), "_splits")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))
@@ -78,15 +92,15 @@ def lookup_join(
     return rows.join(lookup, matches, how).drop(*lookup_keys, "_salt", "_lookup_salt")
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+def _hot_keys(key_counts: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hash of each hot key with the number of tasks that should share it.
 
     Each holds over 1/``pieces`` of the rows, so there are fewer than ``pieces`` of them, a small
     multiple of the shuffle partitions whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = partitions / _PARTITION_SHARE_PER_KEY
-    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    counts = key_counts.groupBy(key_hash.alias("key_hash")).agg(F.sum("count").alias("count"))
     needed = F.col("count") * pieces / counts.agg(F.sum("count")).scalar()
     hot = counts.select("key_hash", needed.alias("pieces")).where(F.col("pieces") > 1)
     return [(key.key_hash, math.ceil(key.pieces)) for key in hot.collect()]
@@ -100,10 +114,10 @@ def _salted(df: DataFrame, key_hash: Column, splits: DataFrame, salt: Column) ->
 def join_stored(batch: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
     """Left- or anti-join a batch to a much larger table in which ``key`` is unique.
 
-    If the batch's keys can be broadcast, the large table is only scanned, never shuffled: it has at
-    most one matching row for each of those keys, so its matches can be broadcast in turn.
+    If the batch's keys can be broadcast, the large table is only scanned, and no more of it than
+    its matching rows is shuffled.
     """
     offered = batch.select(key)
     if fits_broadcast(offered):
-        stored = F.broadcast(stored.join(F.broadcast(offered), key, "semi"))
+        stored = measured(stored.join(F.broadcast(offered), key, "semi"))
     return batch.join(stored, key, how)

@@ -67,11 +67,13 @@ def rank_rows(
     rank: str = "rank",
     size: str | None = None,
     running: Mapping[str, str] | None = None,
+    overall: str | None = None,
 ) -> DataFrame:
     """Number all rows from 1 in ``order``, which must leave no ties, within each ``by`` group.
 
     ``size`` names a column for the group's row count. ``running`` maps new column names to the
-    non-null columns that they sum from rank 1 up to the row.
+    non-null columns that they sum from rank 1 up to the row. ``overall`` names a second rank that
+    runs on through all groups.
 
     A window would sort each group in one task. Here rows are sorted in ranges of even size, and
     only one summary row per range is brought together to tell each range where it starts. The
@@ -82,7 +84,8 @@ def rank_rows(
         .sortWithinPartitions(*by, *order)
         .withColumns({RANGE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()})
     )
-    return rank_across_ranges(materialize(in_ranges), by=by, rank=rank, size=size, running=running)
+    stored = materialize(in_ranges)
+    return rank_across_ranges(stored, by=by, rank=rank, size=size, running=running, overall=overall)
 
 
 def rank_across_ranges(
@@ -97,7 +100,6 @@ def rank_across_ranges(
     """Like ``rank_rows``, for stored rows that are already in order within ranges.
 
     The column ``RANGE`` sorts the ranges, and ``SLOT`` counts up by one within a group's range.
-    ``overall`` names a second rank that runs on through all groups.
     """
     running = running or {}
     ranges = in_ranges.groupBy(*by, RANGE).agg(

@@ -1,6 +1,7 @@
 """The first stage: from the raw feed to enriched transactions and scored customers."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,14 @@ def run_customer_analytics(
     output: Store,
     table: str = ENRICHED,
     jdbc_url: str | None = None,
+    jdbc_properties: Mapping[str, str] | None = None,
 ) -> int:
     """Clean and enrich the feed, replace the three outputs together, and return the rows loaded.
 
     ``enriched_transactions`` holds all cleaned rows. It also replaces ``table`` in Spark's catalog,
     or in the database at ``jdbc_url``. ``transactions`` is a CSV export of the rows with a date and
-    an amount, and ``customers`` one of their customers' scores.
+    an amount, and ``customers`` one of their customers' scores. Credentials for the database go in
+    ``jdbc_properties``.
     """
     places = directory.drop("region", "department")
     with scratch_scope(output.spark):
@@ -49,7 +52,7 @@ def run_customer_analytics(
         output.commit({ENRICHED: files, **output.write_all(exports, as_csv=True)})
 
     if jdbc_url:
-        write_database_table(stored, jdbc_url, table)
+        write_database_table(stored, jdbc_url, table, properties=jdbc_properties)
     else:
         expose_in_catalog(output, ENRICHED, table)
     loaded = stored.count()

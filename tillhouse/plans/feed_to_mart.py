@@ -4,7 +4,7 @@ import logging
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,18 +34,25 @@ LOAD_FILES = {INITIAL: "initial_load", DELTA: "delta_load"}
 CUSTOMER_FILE = "customers"
 
 
+def load_file_rows(raw: DataFrame, directory: DataFrame, fraction: float) -> DataFrame:
+    """The rows of both load files, each with its ``load_file``, ``position`` and branch."""
+    return assign_branches(apply_load_file_rules(split_by_time(raw, fraction)), directory)
+
+
 def write_load_files(
     raw: DataFrame, directory: DataFrame, output: Store, fraction: float = INITIAL_FRACTION
 ) -> dict[str, TableFiles]:
     """Write the initial and the delta file as CSV, and return them for committing."""
     with scratch_scope(output.spark):
-        split = split_by_time(raw, fraction)
-        rows = assign_branches(apply_load_file_rules(split), directory)
-        files = {name: rows.where(F.col("load_file") == kind) for kind, name in LOAD_FILES.items()}
+        rows = load_file_rows(raw, directory, fraction)
+        counters = {name: Observation() for name in LOAD_FILES.values()}
+        files = {
+            name: rows.where(F.col("load_file") == kind).observe(counters[name], F.count("*"))
+            for kind, name in LOAD_FILES.items()
+        }
         written = output.write_all(files, as_csv=True)
-        counts = dict(split.groupBy("load_file").count().collect())
-    for kind, name in LOAD_FILES.items():
-        log.info("%s: %d rows of %s", name, counts.get(kind, 0), rows.schema.simpleString())
+    for name, counter in counters.items():
+        log.info("%s: %d rows of %s", name, sum(counter.get.values()), rows.schema.simpleString())
     return written
 
 
@@ -60,12 +67,18 @@ def write_customer_file(raw: DataFrame, output: Store) -> dict[str, TableFiles]:
         return {CUSTOMER_FILE: output.write(CUSTOMER_FILE, numbered, as_csv=True)}
 
 
+def load_times(start: datetime | None = None) -> dict[str, datetime]:
+    """The initial load is stamped ``start``, by default now, and the delta a second later."""
+    start = start or datetime.now().replace(microsecond=0)
+    return {INITIAL: start, DELTA: start + timedelta(seconds=1)}
+
+
 def run_all_stages(
     raw: DataFrame, directory: DataFrame, output: Store, loaded_at: datetime | None = None
 ) -> Warehouse:
     """Export customers and load files, and load them into an emptied ``warehouse`` subfolder.
 
-    The initial load is stamped ``loaded_at``, by default now, and the delta a second later.
+    The loads get their ``load_times`` from ``loaded_at``.
     """
     spark = output.spark
     exports = output.gather(
@@ -73,11 +86,11 @@ def run_all_stages(
     )
     output.commit(exports)
 
-    start = loaded_at or datetime.now().replace(microsecond=0)
-    times = {INITIAL: start, DELTA: start + timedelta(seconds=1)}
+    times = load_times(loaded_at)
 
     def staged(name: str, stage: StructType, kind: str) -> DataFrame:
-        rows = read_csv_by_name(spark, output.paths(output.tables[name]), delivery_schema(stage))
+        paths = output.paths(output.tables[name])
+        rows = read_csv_by_name(spark, paths, delivery_schema(stage), multiline=True)
         return rows.withColumn("loaded_at", moment_literal(times[kind]))
 
     transactions = (staged(name, STAGE_TRANSACTIONS, kind) for kind, name in LOAD_FILES.items())

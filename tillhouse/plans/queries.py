@@ -1,28 +1,47 @@
 """End-to-end jobs over a folder of input tables, which is never changed."""
 
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.cleaning.csv_exports import read_csv_by_name
 from tillhouse.cleaning.load_files import INITIAL_FRACTION
 from tillhouse.operators.columns import append_rows
 from tillhouse.plans.customer_analytics import ENRICHED, run_customer_analytics
-from tillhouse.plans.feed_to_mart import LOAD_FILES, run_all_stages, write_load_files
+from tillhouse.plans.feed_to_mart import (
+    LOAD_FILES,
+    load_file_rows,
+    load_times,
+    run_all_stages,
+    write_load_files,
+)
 from tillhouse.plans.rule_comparison import compare_rules
 from tillhouse.reporting.executive import slice_sales
-from tillhouse.schemas import RAW_TRANSACTIONS
+from tillhouse.schemas import (
+    CUSTOMER_PLACE_COLUMNS,
+    FEED_COLUMNS,
+    LOCATION_COLUMNS,
+    RAW_TRANSACTIONS,
+)
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import read_table
-from tillhouse.sources.scratch import scratch_path, session_folder
+from tillhouse.sources.scratch import frees_scratch, scratch_path, session_folder
 from tillhouse.sources.store import job_output
-from tillhouse.warehouse import loading
+from tillhouse.warehouse import aggregate, loading, restating
+from tillhouse.warehouse.audits import count_defects
 from tillhouse.warehouse.customers import TRACKED
 from tillhouse.warehouse.facts import describe_facts
-from tillhouse.warehouse.layers import Warehouse
+from tillhouse.warehouse.layers import CHANGES, CORRECTIONS, QUARANTINES, RELINKED, Warehouse
+from tillhouse.warehouse.load_log import additions_of_each_load
+from tillhouse.warehouse.staging import stage_deliveries
 from tillhouse.warehouse.star import Star
 
+LOAD_FILE_FIELDS = (*FEED_COLUMNS, *CUSTOMER_PLACE_COLUMNS, "manager", "total_amount", "value_tier")
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
@@ -48,27 +67,38 @@ def _adopted_warehouse(spark: SparkSession, data_dir: str, output_dir: str | Non
     return warehouse
 
 
+def _loaded_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None, **rules: object
+) -> Warehouse:
+    warehouse = _adopted_warehouse(spark, data_dir, output_dir)
+    loading.apply_waiting_loads(warehouse, *_staged(spark, data_dir), **rules)
+    return warehouse
+
+
 def customer_analytics_export(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     feed_csv: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     table: str = ENRICHED,
     jdbc_url: str | None = None,
+    jdbc_properties_file: str | None = None,
 ) -> DataFrame:
     """Run the first stage on a CSV feed, and return its transaction export as read back.
 
-    Without ``feed_csv``, the raw table of the data folder is delivered as CSV first. Turn off
-    ``multiline`` if no value holds a line break, so that a huge file can be read in parallel.
+    Without ``feed_csv``, the raw table of the data folder is delivered as CSV first. Set
+    ``multiline`` if its values hold line breaks; each file is then read by one task. The connection
+    properties for ``jdbc_url``, such as a password, are read from a JSON file.
     """
+    properties = json.loads(Path(jdbc_properties_file).read_bytes()) if jdbc_properties_file else {}
     lookups = _tables(spark, data_dir, "product_branches", "branch_directory")
     with job_output(spark, output_dir) as store:
         if feed_csv is None:
-            feed_csv = scratch_path(spark)
+            feed_csv, multiline = scratch_path(spark), True
             write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv)
         raw = read_csv_by_name(spark, feed_csv, RAW_TRANSACTIONS, multiline)
-        run_customer_analytics(raw, *lookups, store, table, jdbc_url)
+        run_customer_analytics(raw, *lookups, store, table, jdbc_url, properties)
     return store.read("transactions").select(
         "src_seq",
         "transaction_id",
@@ -102,6 +132,26 @@ def build_load_files(
         return append_rows(*map(store.read, LOAD_FILES.values()))
 
 
+def stage_by_column_list(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = LOAD_FILE_FIELDS,
+) -> DataFrame:
+    """Deliver the initial and the delta load as plain CSV of some columns, and stage both."""
+    inputs = _tables(spark, data_dir, "raw_transactions", "branch_directory")
+    with job_output(spark, output_dir) as store:
+        rows, landing = load_file_rows(*inputs, INITIAL_FRACTION), scratch_path(spark)
+        for kind in LOAD_FILES:
+            in_order = rows.where(F.col("load_file") == kind).orderBy("position")
+            write_csv(in_order.select(*columns), f"{landing}/delivery={kind}")
+        reading = {"multiline": True, "load_times": load_times()}
+        store.commit(stage_deliveries(store, "stage_transactions", landing, columns, **reading))
+    staged = store.read("stage_transactions").withColumnRenamed("delivery", "load_file")
+    return staged.select("load_file", "row_no", *FEED_COLUMNS, *LOCATION_COLUMNS)
+
+
+@frees_scratch
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why the stages report different revenue, by cleaning the feed all three ways."""
     return compare_rules(read_table(spark, data_dir, "raw_transactions"))
@@ -151,9 +201,7 @@ def warehouse_delta_load(
     A warehouse that is still empty first gets a copy of the data folder's stored tables.
     ``tracked`` names the customer columns whose change opens a new version.
     """
-    warehouse = _adopted_warehouse(spark, data_dir, output_dir)
-    transactions, scores = _staged(spark, data_dir)
-    loading.apply_waiting_loads(warehouse, transactions, scores, strict=strict, tracked=tracked)
+    warehouse = _loaded_warehouse(spark, data_dir, output_dir, strict=strict, tracked=tracked)
     return describe_facts(warehouse.core()).select(
         "transaction_id",
         "loaded_at",
@@ -171,6 +219,69 @@ def warehouse_delta_load(
     )
 
 
+def enforce_load_constraints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Apply every waiting load without its overlong rows, and report what each load added.
+
+    Those rows are quarantined. With ``strict``, a load that has any is refused whole instead.
+    """
+    warehouse = _loaded_warehouse(spark, data_dir, output_dir, strict=strict, quarantine=True)
+    set_aside = {name.removeprefix("stage/"): warehouse.read(name) for name in QUARANTINES.values()}
+    return additions_of_each_load(warehouse.read(CHANGES), set_aside)
+
+
+def relink_late_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply every waiting load, then link the facts that came before their customer did.
+
+    Returns all facts, each with its customer version and its amount in the mart.
+    """
+    warehouse = _loaded_warehouse(spark, data_dir, output_dir)
+    restating.relink_facts(warehouse)
+    sales = warehouse.mart().facts.selectExpr("transaction_id", "true AS in_mart", "total_amount")
+    relinked = warehouse.read(RELINKED).withColumn("relinked", F.lit(True))
+    facts = describe_facts(warehouse.core()).select(
+        "transaction_id",
+        "loaded_at",
+        "transaction_status",
+        "customer_id",
+        "value_tier",
+        "valid_from",
+    )
+    marked = facts.join(relinked, "transaction_id", "left").join(sales, "transaction_id", "left")
+    return marked.fillna(False)
+
+
+def apply_fact_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply every waiting load, then the corrections among its replays, and return their trail."""
+    warehouse = _loaded_warehouse(spark, data_dir, output_dir)
+    restating.correct_facts(warehouse)
+    return warehouse.read(CORRECTIONS)
+
+
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair a warehouse's customer history in core and mart, and count the defects that remain."""
+    warehouse = _adopted_warehouse(spark, data_dir, output_dir)
+    restating.repair_customers(warehouse)
+    return count_defects(warehouse.core())
+
+
+def maintain_sales_aggregate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply every waiting load, adding each one's sales to the monthly aggregate, and return it."""
+    warehouse = _adopted_warehouse(spark, data_dir, output_dir)
+    aggregate.monthly_sales(warehouse)
+    loading.apply_waiting_loads(warehouse, *_staged(spark, data_dir))
+    return aggregate.monthly_sales(warehouse)
+
+
 def warehouse_load_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import locate_values
-from tillhouse.operators.summaries import total_within
 from tillhouse.sources.scratch import materialize
 
 
@@ -74,7 +73,11 @@ def _coefficient(covariance: Column, variance_a: Column, variance_b: Column) ->
 
 
 def category_associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cramér's V, from 0 to 1, of each pair of two or more columns with few distinct values."""
+    """Cramér's V, from 0 to 1, of each pair of two or more columns with any number of values.
+
+    Rare values look associated by chance alone. ``adjusted_cramers_v`` takes that out (Bergsma,
+    2013), and is null if a column never repeats a value.
+    """
     pairs = (
         F.struct(
             F.lit(a).alias("column_a"),
@@ -85,34 +88,60 @@ def category_associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, b in combinations(sorted(columns), 2)
     )
     pair = ["column_a", "column_b"]
-    cells = df.select(F.inline(F.array(*pairs))).dropna().groupBy(*pair, "a", "b").count()
-    fit = F.pow("count", 2) / total_within("count", *pair, "a") / total_within("count", *pair, "b")
-    freedom = F.least(F.count_distinct("a"), F.count_distinct("b")) - 1
-    phi_squared = F.greatest(F.sum("fit") - 1, F.lit(0.0))
-    fitted = cells.withColumn("fit", fit)
-    return fitted.groupBy(*pair).agg(F.sqrt(ratio(phi_squared, freedom)).alias("cramers_v"))
+    points = df.select(F.inline(F.array(*pairs))).dropna()
+    cells = materialize(points.groupBy(*pair, "a", "b").count())
+    sides = cells.unpivot([*pair, "count"], ["a", "b"], "side", "value")
+    margins = materialize(sides.groupBy(*pair, "side", "value").agg(F.sum("count").alias("count")))
+    for side in ("a", "b"):
+        totals = margins.where(F.col("side") == side).withColumnRenamed("value", side)
+        named = totals.select(*pair, side, F.col("count").alias(f"total_{side}"))
+        cells = lookup_join(cells, named, [*pair, side], "inner", key_counts=totals)
+
+    count = F.col("count")
+    phi_squared = F.sum(F.pow(count, 2) / F.col("total_a") / F.col("total_b")) - 1
+    # The cells of one value add up to 1 here, which counts the values without another shuffle.
+    free_a, free_b = (F.round(F.sum(count / F.col(f"total_{side}"))) - 1 for side in ("a", "b"))
+    freedom, others = F.least(free_a, free_b), F.sum(count) - 1
+    beyond_chance = phi_squared - ratio(free_a * free_b, others)
+    adjusted_freedom = freedom - ratio(freedom * freedom, others)
+    return cells.groupBy(*pair).agg(
+        _root_of_share(phi_squared, freedom).alias("cramers_v"),
+        F.when(
+            F.greatest(free_a, free_b) < others, _root_of_share(beyond_chance, adjusted_freedom)
+        ).alias("adjusted_cramers_v"),
+    )
 
 
 def correlation_ratios(
     df: DataFrame, categories: Sequence[str], numbers: Sequence[str]
 ) -> DataFrame:
-    """For each category and number, the root of the share of variance explained by category."""
+    """For each category and number, the root of the share of variance explained by category.
+
+    ``adjusted_correlation_ratio`` leaves out what so many groups would explain by chance.
+    """
     pair = ["column_a", "column_b"]
-    groups = (
+    values = (
         df.unpivot(list(numbers), list(categories), "column_a", "category")
         .unpivot(["column_a", "category"], list(numbers), "column_b", "value")
         .dropna()
-        .withColumn("value", F.col("value").cast("double"))
-        .groupBy(*pair, "category")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("var"))
     )
-    n, mean = F.col("n"), F.col("mean")
-    overall_mean = total_within(n * mean, *pair) / total_within(n, *pair)
-    explained, left_over = F.sum("between"), F.sum(n * F.col("var"))
-    varies = (F.min(mean) < F.max(mean)) | (left_over > 0)
-    strength = F.when(varies, F.sqrt(ratio(explained, explained + left_over)))
-    return (
-        groups.withColumn("between", n * F.pow(mean - overall_mean, 2))
-        .groupBy(*pair)
-        .agg(strength.alias("correlation_ratio"))
+    squares = F.count("*") * F.var_pop(F.col("value").cast("double"))
+    spreads = values.groupingSets([[*pair, "category"], pair], *pair, "category").agg(
+        squares.alias("squares"), (F.count("*") - 1).alias("freedom")
     )
+    overall, within = (F.col("category").isNull() == whole for whole in (True, False))
+
+    def summed(name: str, scope: Column) -> Column:
+        return F.sum(F.when(scope, F.col(name)))
+
+    spread, left_over = summed("squares", overall), summed("squares", within)
+    inflation = ratio(summed("freedom", overall), summed("freedom", within))
+    return spreads.groupBy(*pair).agg(
+        _root_of_share(spread - left_over, spread).alias("correlation_ratio"),
+        _root_of_share(spread - left_over * inflation, spread).alias("adjusted_correlation_ratio"),
+    )
+
+
+def _root_of_share(part: Column, whole: Column) -> Column:
+    share = ratio(part, whole)
+    return F.when(share <= 0, 0.0).otherwise(F.sqrt(share))

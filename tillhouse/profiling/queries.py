@@ -7,7 +7,7 @@ from tillhouse.cleaning.feed import feed_numbers, type_feed
 from tillhouse.profiling import associations, numeric, outliers, report, sketches, text
 from tillhouse.schemas import FEED_COLUMNS, PRICE, QUANTITY
 from tillhouse.sources.inputs import read_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import frees_scratch, materialize
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,13 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.missing_patterns(type_feed(_raw(spark, data_dir)), FEED_COLUMNS)
 
 
+@frees_scratch
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact statistics of the feed's quantities, prices and amounts before repair."""
     return numeric.profile_numbers(_numbers(spark, data_dir))
 
 
+@frees_scratch
 def numeric_histograms(
     spark: SparkSession, data_dir: str, bins: int = numeric.HISTOGRAM_BINS
 ) -> DataFrame:
@@ -45,6 +47,7 @@ def numeric_histograms(
     return numeric.histograms(_numbers(spark, data_dir), bins)
 
 
+@frees_scratch
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure linear and rank correlation between quantities, prices and amounts."""
     return associations.correlations(_numbers(spark, data_dir))
@@ -60,12 +63,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str, share: float = 0.
     return sketches.frequent_values(_raw(spark, data_dir), FEED_COLUMNS, share)
 
 
+@frees_scratch
 def exploratory_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the feed's inferred types, statistics, associations, sample rows and warnings."""
     ranges = {"quantity": QUANTITY, "price": PRICE}
     return report.exploratory_report(_raw(spark, data_dir), number_types=ranges)
 
 
+@frees_scratch
 def trim_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip each product's price outliers until none remain, and give the price to impute."""
     facts = read_table(spark, data_dir, "fact_transactions")

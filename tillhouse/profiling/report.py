@@ -28,8 +28,7 @@ TOP_VALUES = 10
 SAMPLE_ROWS = 10
 # A column has a type if this share of its values can be read as such.
 TYPE_AGREEMENT = 0.8
-# A category column has at most this many values, each used several times on average.
-MAX_CATEGORIES = 1000
+# Text whose values are used several times on average is called a category. Both are analysed alike.
 MAX_CATEGORY_DISTINCT_SHARE = 0.2
 
 # Each warning, the metric that it watches, and the absolute value above which it is raised.
@@ -42,8 +41,8 @@ WARNINGS = {
     "zeros": ("zero_count", 0),
     "negative_values": ("negative_count", 0),
     "high_correlation": ("spearman", 0.5),
-    "high_association": ("cramers_v", 0.5),
-    "explained_by_category": ("correlation_ratio", 0.5),
+    "high_association": ("adjusted_cramers_v", 0.5),
+    "explained_by_category": ("adjusted_correlation_ratio", 0.5),
 }
 
 _ANY_NUMBER = DecimalType(18, 4)
@@ -63,8 +62,8 @@ def exploratory_report(
     types = materialize(infer_types(counts, number_types))
     inferred = {row.column_name: row.inferred_type for row in types.collect()}
     dates, numbers, categories = (
-        [name for name in columns if inferred.get(name) == kind]
-        for kind in ("date", "number", "category")
+        [name for name in columns if inferred.get(name) in kinds]
+        for kinds in (["date"], ["number"], ["category", "text"])
     )
     typed = df.withColumns({name: parse_currency(name, number_types[name]) for name in numbers})
 
@@ -109,7 +108,7 @@ def infer_types(counts: DataFrame, number_types: Mapping[str, DecimalType]) -> D
         (values == 0, "empty"),
         (F.col("dates") >= TYPE_AGREEMENT, "date"),
         (F.col("numbers") >= TYPE_AGREEMENT, "number"),
-        ((values <= MAX_CATEGORIES) & repetitive, "category"),
+        (repetitive, "category"),
     ]
     return shares.withColumns(
         {

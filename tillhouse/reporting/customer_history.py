@@ -7,7 +7,7 @@ from tillhouse.functions.conditions import differs
 from tillhouse.functions.dates import day_of, month_label, month_start, months_from
 from tillhouse.functions.numbers import total
 from tillhouse.operators.intervals import join_periods
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import fits_broadcast, lookup_join
 from tillhouse.operators.summaries import share_within
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.history import tier_entries, validity_timeline
@@ -42,8 +42,12 @@ def tier_at_purchase(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumnsRenamed({"customer_sk": "dated_sk", "value_tier": "dated_tier"})
     )
     purchases = facts.select("transaction_id", "transaction_date", "customer_sk")
-    loaded = lookup_join(purchases, versions, "customer_sk", "inner", spread_by="transaction_id")
-    dated = join_periods(loaded, periods, "customer_id", "transaction_date", "transaction_id")
+    per_version = purchases.groupBy("customer_sk").count().join(versions, "customer_sk")
+    if not fits_broadcast(versions):
+        per_version = materialize(per_version)
+    skew = {"spread_by": "transaction_id", "key_counts": per_version}
+    loaded = lookup_join(purchases, versions, "customer_sk", "inner", **skew)
+    dated = join_periods(loaded, periods, "customer_id", "transaction_date", **skew)
     tier_differs = F.when(F.col("dated_sk").isNotNull(), differs("value_tier", "dated_tier"))
     return dated.select(
         "transaction_id",

@@ -62,12 +62,13 @@ def growth_by_quarter(star: Star) -> DataFrame:
 def product_shares(star: Star, segments: Collection[str], year: int | None = None) -> DataFrame:
     """Each product's revenue from some segments in a year, as a share of three different totals.
 
-    The year defaults to that of the latest sale.
+    The year defaults to that of the latest sale. No segments stand for all of them.
     """
     grain = ["product_name", "year", "segment"]
     cells = sales_with(star, *grain).groupBy(*grain).agg(*measures("revenue", "orders"))
     wanted_year = F.max("year").over(Window.partitionBy()) if year is None else F.lit(year)
-    is_selected = selected({"segment": segments}) & (F.col("year") == wanted_year)
+    is_selected = selected({"segment": segments} if segments else {})
+    is_selected &= F.col("year") == wanted_year
     products = (
         cells.withColumn("is_selected", is_selected)
         .groupBy("product_name")

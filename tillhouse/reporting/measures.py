@@ -63,19 +63,21 @@ def _with_buyers(sales: DataFrame, customers: DataFrame, attributes: Sequence[st
     If customers are too many to broadcast, sales are summed per customer version first, which
     shrinks the shuffle and keeps a house account from overloading one task.
     """
-    versions = customers.select("customer_sk", "customer_id", "value_tier")
-    buyers = versions.withColumnRenamed("value_tier", "loaded_tier")
+    tier = F.col("value_tier")
+    versions = customers.select("customer_sk", "customer_id", tier.alias("loaded_tier"))
+    lookups = {"customer_sk": versions}
     if {"segment", "current_tier"} & set(attributes):
-        today = current_versions(customers).select(
-            "customer_id", "segment", F.col("value_tier").alias("current_tier")
-        )
-        buyers = lookup_join(buyers, today, "customer_id", spread_by="customer_sk")
-
-    if fits_broadcast(versions):
-        return sales.join(F.broadcast(buyers), "customer_sk")
-    of_sale = [name for name in attributes if name not in BUYER_ATTRIBUTES]
-    per_version = sales.groupBy("customer_sk", *of_sale).agg(*measures("revenue", "orders"))
-    return per_version.join(buyers, "customer_sk")
+        today = current_versions(customers)
+        lookups["customer_id"] = today.select("customer_id", "segment", tier.alias("current_tier"))
+
+    if all(map(fits_broadcast, lookups.values())):
+        lookups = {key: F.broadcast(lookup) for key, lookup in lookups.items()}
+    else:
+        of_sale = [name for name in attributes if name not in BUYER_ATTRIBUTES]
+        sales = sales.groupBy("customer_sk", *of_sale).agg(*measures("revenue", "orders"))
+    for key, lookup in lookups.items():
+        sales = sales.join(lookup, key, "inner" if key == "customer_sk" else "left")
+    return sales
 
 
 def sales_per_buyer(star: Star, *attributes: str) -> DataFrame:

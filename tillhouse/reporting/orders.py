@@ -1,5 +1,7 @@
 """Orders that did not complete. These reports need the core facts; the mart has only sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,11 +35,17 @@ def statuses_by_manager(core: Star) -> DataFrame:
     )
 
 
-def pending_by_age(core: Star) -> DataFrame:
-    """Each branch's pending orders by their age at the latest fact, naming the oldest of each."""
-    today = core.facts.agg(day_of(F.max("transaction_date"))).scalar()
+def pending_by_age(
+    core: Star, statuses: Sequence[str] = (PENDING,), all_facts: DataFrame | None = None
+) -> DataFrame:
+    """Each branch's orders of some statuses by age, naming the oldest of each group.
+
+    Ages count to the latest of ``all_facts``, by default the star's own.
+    """
+    dated = core.facts if all_facts is None else all_facts
+    today = dated.agg(day_of(F.max("transaction_date"))).scalar()
     days = (
-        core.facts.where(F.col("transaction_status") == PENDING)
+        core.facts.where(F.col("transaction_status").isin(list(statuses)))
         .groupBy("branch_id", day_of("transaction_date").alias("day"))
         .agg(
             F.count("*").alias("orders"),

@@ -1,11 +1,15 @@
-"""Reports over the stored warehouse in a folder of input tables."""
+"""Reports over the stored warehouse in a folder of input tables.
+
+Dashboards take a ``View``: a user, whose grants then apply, and slicers.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.bands import AGE_EDGES, OVERDUE_DAYS
-from tillhouse.functions.labels import AT_RISK, CHAMPIONS, WINBACK_SEGMENTS
+from tillhouse.functions.labels import AT_RISK, CHAMPIONS, FAILED, PENDING, WINBACK_SEGMENTS
 from tillhouse.reporting import (
     buyers,
     controls,
@@ -13,17 +17,52 @@ from tillhouse.reporting import (
     customer_history,
     executive,
     orders,
+    pages,
     security,
 )
+from tillhouse.reporting.views import View, customers_in_view, facts_in_view
 from tillhouse.sources.inputs import read_table
-from tillhouse.sources.store import job_output
+from tillhouse.sources.store import Store, job_output
 from tillhouse.warehouse.mart import sold_facts
 from tillhouse.warehouse.star import Star
 
+EVERYTHING = View()
+KEY_SEGMENTS = View(segments=(CHAMPIONS, AT_RISK))
+STRATEGIC_FOCUS = replace(
+    KEY_SEGMENTS, products=("Laptop", "Headphones"), regions=("Northreach", "Midvale")
+)
+
+
+def _grants(spark: SparkSession, data_dir: str, users: Sequence[str] = ()) -> DataFrame:
+    grants = read_table(spark, data_dir, "access_grants")
+    return grants.where(grants.user_name.isin(list(users))) if users else grants
+
+
+def _own_grants(spark: SparkSession, data_dir: str, view: View) -> list[security.Grant] | None:
+    if view.user_name is None:
+        return None
+    return security.grants_of(_grants(spark, data_dir), view.user_name)
+
+
+def _sales(spark: SparkSession, data_dir: str, view: View) -> Star:
+    return facts_in_view(Star.for_sales(spark, data_dir), view, _own_grants(spark, data_dir, view))
+
+
+def _accounts(spark: SparkSession, data_dir: str, view: View) -> Star:
+    """The sales in view, of only the customers in view."""
+    sales = _sales(spark, data_dir, view)
+    shown = customers_in_view(sales.customers, view, _own_grants(spark, data_dir, view))
+    return sales.replacing(dim_customer=shown)
 
-def validate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _customers(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    customers = read_table(spark, data_dir, "dim_customer")
+    return customers_in_view(customers, view, _own_grants(spark, data_dir, view))
+
+
+def validate_kpis(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Compute the control figures for the dashboard: revenue, order value, customers at risk."""
-    return controls.control_figures(Star.for_sales(spark, data_dir))
+    return controls.control_figures(_sales(spark, data_dir, view))
 
 
 def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +71,17 @@ def reconcile_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.reconcile_mart(core.facts, sold_facts(core))
 
 
+def audit_stored_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Find out whether a published mart, by default the data folder's, still matches its core."""
+    published = Store(spark, mart_dir or data_dir)
+    return controls.audit_mart(published, Star.from_folder(spark, data_dir))
+
+
 def executive_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, view: View = EVERYTHING
 ) -> DataFrame:
     """Refresh the director's KPI table for every cross-filter of product, segment and region."""
-    cube = executive.kpi_cube(Star.for_sales(spark, data_dir))
+    cube = executive.kpi_cube(_sales(spark, data_dir, view))
     with job_output(spark, output_dir) as store:
         return store.publish("executive_kpis", cube)
 
@@ -46,96 +91,127 @@ def operations_dashboard(
     data_dir: str,
     output_dir: str | None = None,
     overdue_days: int = OVERDUE_DAYS,
+    view: View = EVERYTHING,
 ) -> DataFrame:
     """Refresh the operations KPI table of at-risk and overdue customers, per city and overall."""
-    cities = customer_base.churn_risk_by_city(Star.for_sales(spark, data_dir), overdue_days)
+    cities = customer_base.churn_risk_by_city(_accounts(spark, data_dir, view), overdue_days)
     with job_output(spark, output_dir) as store:
         return store.publish("operations_kpis", cities)
 
 
+def publish_executive_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    users: Sequence[str] = (),
+    products: Sequence[str] = STRATEGIC_FOCUS.products,
+    segments: Sequence[str] = STRATEGIC_FOCUS.segments,
+    regions: Sequence[str] = STRATEGIC_FOCUS.regions,
+) -> DataFrame:
+    """Refresh totals, shares, growth, map and drill-down for some or all users, as each sees them."""
+    star, grants = Star.for_sales(spark, data_dir), _grants(spark, data_dir, users)
+    filters = View(products=products, segments=segments, regions=regions).filters
+    with job_output(spark, output_dir) as store:
+        return store.publish("executive_pages", pages.executive_pages(star, grants, filters))
+
+
+def publish_operations_page(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    users: Sequence[str] = (),
+    segments: Sequence[str] = (),
+    statuses: Sequence[str] = (PENDING, FAILED),
+) -> DataFrame:
+    """Refresh risk figures, funnel, action list and aged orders for some or all users."""
+    core, grants = Star.from_folder(spark, data_dir), _grants(spark, data_dir, users)
+    with job_output(spark, output_dir) as store:
+        page = pages.operations_page(core, grants, statuses, segments)
+        return store.publish("operations_page", page)
+
+
 def sliced_kpis(
     spark: SparkSession,
     data_dir: str,
     by: Sequence[str] = ("year", "region", "product_name"),
-    segments: Sequence[str] = (),
-    user_name: str | None = None,
+    view: View = EVERYTHING,
 ) -> DataFrame:
-    """Compute every sales measure by any attributes, optionally for some segments or one user."""
-    filters = {"segment": segments} if segments else {}
-    grants = None
-    if user_name is not None:
-        grants = security.grants_of(read_table(spark, data_dir, "access_grants"), user_name)
-    return executive.slice_sales(Star.for_sales(spark, data_dir), by, filters, grants)
+    """Compute every sales measure by any attributes."""
+    return executive.slice_sales(_sales(spark, data_dir, view), by)
 
 
-def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_growth(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Report quarter-over-quarter revenue growth for the company and each city."""
-    return executive.growth_by_quarter(Star.for_sales(spark, data_dir))
+    return executive.growth_by_quarter(_sales(spark, data_dir, view))
 
 
 def share_of_total(
-    spark: SparkSession,
-    data_dir: str,
-    segments: Sequence[str] = (CHAMPIONS, AT_RISK),
-    year: int | None = None,
+    spark: SparkSession, data_dir: str, view: View = KEY_SEGMENTS, year: int | None = None
 ) -> DataFrame:
-    """Give each product's share of a selection of sales, by default in the latest year."""
-    return executive.product_shares(Star.for_sales(spark, data_dir), segments, year)
+    """Give each product's share of the sales to the view's segments, by default in the latest year.
 
+    The totals that the shares refer to cover all segments and years, but only what else is in view.
+    """
+    star = _sales(spark, data_dir, replace(view, segments=()))
+    return executive.product_shares(star, view.segments, year)
 
-def geo_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def geo_category_revenue(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Feed the sales map with revenue per location and product."""
-    return executive.revenue_by_location(Star.for_sales(spark, data_dir))
+    return executive.revenue_by_location(_sales(spark, data_dir, view))
 
 
-def management_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def management_drilldown(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Drill sales down from manager to branch and city to product, with subtotals."""
-    return executive.revenue_by_management(Star.for_sales(spark, data_dir))
+    return executive.revenue_by_management(_sales(spark, data_dir, view))
 
 
-def revenue_by_historical_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_historical_tier(
+    spark: SparkSession, data_dir: str, view: View = EVERYTHING
+) -> DataFrame:
     """Report quarterly revenue under the buyer's tier at the time, beside today's."""
-    return executive.revenue_by_tier(Star.for_sales(spark, data_dir))
+    return executive.revenue_by_tier(_sales(spark, data_dir, view))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Show how customers and revenue divide among today's segments."""
-    return customer_base.segment_shares(Star.for_sales(spark, data_dir))
+    return customer_base.segment_shares(_accounts(spark, data_dir, view))
 
 
 def activity_groups(
-    spark: SparkSession, data_dir: str, edges: Sequence[int] = AGE_EDGES
+    spark: SparkSession, data_dir: str, edges: Sequence[int] = AGE_EDGES, view: View = EVERYTHING
 ) -> DataFrame:
     """Build the inactivity funnel: customers per segment by days since their last purchase."""
-    return customer_base.inactivity_funnel(read_table(spark, data_dir, "dim_customer"), edges)
+    return customer_base.inactivity_funnel(_customers(spark, data_dir, view), edges)
 
 
-def winback_action_list(
-    spark: SparkSession, data_dir: str, segments: Sequence[str] = WINBACK_SEGMENTS
-) -> DataFrame:
-    """Rank all At Risk and Sleeping customers by spend for win-back calls."""
-    return customer_base.winback_list(read_table(spark, data_dir, "dim_customer"), segments)
+def winback_action_list(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Rank customers by spend for win-back calls: At Risk and Sleeping ones, unless sliced."""
+    segments = view.segments or WINBACK_SEGMENTS
+    return customer_base.winback_list(_customers(spark, data_dir, view), segments)
 
 
-def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_breakdown(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
     """Find the managers and products with the most failed and pending transactions."""
-    return orders.statuses_by_manager(Star.from_folder(spark, data_dir))
+    core = Star.from_folder(spark, data_dir)
+    return orders.statuses_by_manager(facts_in_view(core, view, _own_grants(spark, data_dir, view)))
 
 
-def stuck_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age each branch's pending transactions, so that managers can chase them."""
-    return orders.pending_by_age(Star.from_folder(spark, data_dir))
+def stuck_orders(spark: SparkSession, data_dir: str, view: View = EVERYTHING) -> DataFrame:
+    """Age each branch's pending transactions, or those of the sliced statuses, for chasing."""
+    core = Star.from_folder(spark, data_dir)
+    shown = facts_in_view(core, view, _own_grants(spark, data_dir, view))
+    return orders.pending_by_age(shown, view.statuses or [PENDING], core.facts)
 
 
 def role_scoped_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the KPIs that each user may see under row-level security."""
-    grants = read_table(spark, data_dir, "access_grants")
-    return security.kpis_per_user(Star.for_sales(spark, data_dir), grants)
+    return security.kpis_per_user(Star.for_sales(spark, data_dir), _grants(spark, data_dir))
 
 
 def role_scoped_call_queue(spark: SparkSession, data_dir: str, length: int = 50) -> DataFrame:
     """Give each user the most valuable overdue customers that they may see."""
-    grants = read_table(spark, data_dir, "access_grants")
+    grants = _grants(spark, data_dir)
     return security.call_queues(read_table(spark, data_dir, "dim_customer"), grants, length)
 
 

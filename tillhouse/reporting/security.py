@@ -27,10 +27,11 @@ OPERATIONS_MANAGER = "Operations Manager"
 SCOPE_ATTRIBUTES = ("city", "branch", "segment")
 
 # All rows with the same city, branch and win-back flag have the same viewers.
-_AUDIENCE = ["city", "branch", "is_winback"]
+AUDIENCE = ["city", "branch", "is_winback"]
 
 
-def _is_winback() -> Column:
+def is_winback() -> Column:
+    """Whether a row's ``segment`` is one that Operations Managers may see."""
     return F.coalesce(F.col("segment").isin(*WINBACK_SEGMENTS), F.lit(False))
 
 
@@ -47,7 +48,7 @@ class Grant:
         scope = {"city": self.city, "branch": self.branch}
         in_scope = [F.col(name) == value for name, value in scope.items() if value is not None]
         if self.role == OPERATIONS_MANAGER and in_scope:
-            return all_of([_is_winback(), *in_scope])
+            return all_of([is_winback(), *in_scope])
         return F.lit(self.role == DIRECTOR)
 
 
@@ -84,6 +85,12 @@ def _with_viewers(rows: DataFrame, grants: DataFrame) -> DataFrame:
     return seen.select("user_name", *rows.columns).distinct()
 
 
+def for_each_viewer(rows: DataFrame, grants: DataFrame) -> DataFrame:
+    """Repeat stored rows that have the ``AUDIENCE`` columns for every ``user_name`` who sees them."""
+    viewers = measured(_with_viewers(rows.select(*AUDIENCE).distinct(), grants))
+    return lookup_join(rows, viewers, AUDIENCE, "inner", null_safe=True)
+
+
 def kpis_per_user(star: Star, grants: DataFrame) -> DataFrame:
     """Revenue, orders, buyers and order value of the sales that each user may see; 0 if none."""
     nowhere = lookup_table(grants.sparkSession, [(None, None)], "city string, branch string")
@@ -92,12 +99,12 @@ def kpis_per_user(star: Star, grants: DataFrame) -> DataFrame:
     viewers = _with_viewers(audiences, grants)
     per_buyer = (
         sales_with(star, *SCOPE_ATTRIBUTES)
-        .withColumn("is_winback", _is_winback())
-        .groupBy("customer_id", *_AUDIENCE)
+        .withColumn("is_winback", is_winback())
+        .groupBy("customer_id", *AUDIENCE)
         .agg(*measures("revenue", "orders"))
     )
     visible = lookup_join(
-        per_buyer, measured(viewers), _AUDIENCE, "inner", null_safe=True, spread_by="customer_id"
+        per_buyer, measured(viewers), AUDIENCE, "inner", null_safe=True, spread_by="customer_id"
     )
     everyone = visible.unionByName(grants.select("user_name"), allowMissingColumns=True)
     return everyone.groupBy("user_name").agg(
@@ -116,7 +123,7 @@ def call_queues(
     by_spend = [F.desc_nulls_last("monetary"), "customer_id"]
     shown = ["customer_id", "segment", "city", "branch", "recency", "monetary"]
     overdue = current_versions(customers).where(F.col("recency") > overdue_days)
-    candidates = overdue.select(*shown, _is_winback().alias("is_winback"))
-    leaders = _with_viewers(top_k(candidates, _AUDIENCE, by_spend, length), grants)
+    candidates = overdue.select(*shown, is_winback().alias("is_winback"))
+    leaders = _with_viewers(top_k(candidates, AUDIENCE, by_spend, length), grants)
     queues = top_k(leaders, ["user_name"], by_spend, length, "queue_position")
     return queues.select("user_name", "queue_position", *shown)

@@ -118,6 +118,18 @@ FACT_TRANSACTIONS = schema_of(
     **_text(CUSTOMER_PLACE_COLUMNS),
     **_COORDINATES,
 )
+FACT_CORRECTIONS = schema_of(
+    transaction_id=TEXT,
+    corrected_at=MOMENT,
+    old_quantity=QUANTITY,
+    new_quantity=QUANTITY,
+    old_price=PRICE,
+    new_price=PRICE,
+    old_status=TEXT,
+    new_status=TEXT,
+    mart_change=TEXT,
+    revenue_change=REVENUE,
+)
 
 DIM_DATE = schema_of(
     date_id=INT,

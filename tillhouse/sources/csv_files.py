@@ -29,14 +29,14 @@ def read_csv(
     path: str | list[str],
     schema: StructType | None = None,
     *,
-    multiline: bool = True,
+    multiline: bool = False,
     **options: object,
 ) -> DataFrame:
     """Read headed CSV: into ``schema`` by position, or else as text under the header's names.
 
-    With ``multiline``, quoted values may hold line breaks, but each file is read by one task.
-    Turn it off for very large files. A line that does not fit fails the job instead of losing
-    values, unless ``options`` give Spark another ``mode``.
+    With ``multiline``, quoted values may hold line breaks, but each file is read by one task, so it
+    is meant for the bounded files of ``write_csv``. A line that does not fit fails the job instead
+    of losing values, unless ``options`` give Spark another ``mode``.
     """
     settings = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST", **options}
     return spark.read.options(**settings).csv(path, schema=schema)

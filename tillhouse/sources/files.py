@@ -30,6 +30,17 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def stamp(self) -> str | None:
+        """A text that changes when files are added or replaced; None if nothing is at the path."""
+        if not self.file_system.exists(self.hadoop_path):
+            return None
+        changed_at = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+        return f"{self.size()} bytes at {changed_at}"
+
     def last_name(self, pattern: str) -> str | None:
         """The last, in sorted order, of the names that match a glob pattern."""
         entries = self.file_system.globStatus(self._child(pattern))

@@ -4,10 +4,14 @@ A data folder holds each table as ``<name>.parquet``. It may also be the output
 warehouse included; what they stored there then takes the place of such files.
 """
 
+from collections.abc import Iterable
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.columns import require_columns
 from tillhouse.schemas import INPUT_TABLES
+from tillhouse.sources.files import Folder
 from tillhouse.sources.store import Store
 
 
@@ -16,24 +20,55 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The table that an earlier job stored in the data folder, if there is one."""
-    store = Store(spark, data_dir)
-    for candidate in (name, f"core/{name}", f"mart/{name}"):
-        if candidate in store.tables:
-            return store.read(candidate)
-    return None
+class DataFolder:
+    """The tables of a data folder. Stored ones are all read as of the same commit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.store = spark, path, Store(spark, path)
+
+    def _stored_name(self, name: str) -> str | None:
+        """The stored table that stands for an input. A mart's copy does so only as a last resort."""
+        for candidate in (f"core/{name}", name):
+            if candidate in self.store.tables:
+                return candidate
+        is_last_resort = f"mart/{name}" in self.store.tables and not self._file_stamp(name)
+        return f"mart/{name}" if is_last_resort else None
+
+    def _file_stamp(self, name: str) -> str | None:
+        return Folder(self.spark, table_path(self.path, name)).stamp()
+
+    def _stamp(self, name: str) -> str | None:
+        stored = self._stored_name(name)
+        return str(self.store.tables[stored].folders) if stored else self._file_stamp(name)
+
+    def read(self, name: str, check: bool = False) -> DataFrame:
+        """Read an input table with its declared schema.
+
+        A column that the files lack reads as null. With ``check`` it raises ``ValueError`` instead,
+        at the price of a small Spark job.
+        """
+        schema, path = INPUT_TABLES[name], table_path(self.path, name)
+        if stored := self._stored_name(name):
+            return self.store.read(stored).select(*schema.names)
+        if check:
+            require_columns(self.spark.read.parquet(path), schema.names)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest that changes whenever one of these input tables does."""
+        return sha256(str([self._stamp(name) for name in names]).encode()).hexdigest()
+
+    def is_current(self, derived: str, *sources: str) -> bool:
+        """Whether the folder stores a derived table that can be used in place of its sources.
+
+        That is so if they are unchanged since, or if the first and main one is not here at all.
+        """
+        files = self.store.tables.get(derived)
+        return files is not None and (
+            self._stamp(sources[0]) is None or files.source == self.fingerprint(sources)
+        )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    A column that the files lack reads as null. With ``check`` it raises ``ValueError`` instead, at
-    the price of a small Spark job.
-    """
-    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
-    if (stored := stored_table(spark, data_dir, name)) is not None:
-        return stored.select(*schema.names)
-    if check:
-        require_columns(spark.read.parquet(path), schema.names)
-    return spark.read.schema(schema).parquet(path)
+    """Read one input table, as ``DataFolder.read`` does."""
+    return DataFolder(spark, data_dir).read(name, check)

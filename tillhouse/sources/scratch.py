@@ -11,7 +11,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -84,3 +84,13 @@ def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
     path = scratch_path(spark)
     with scratch_scope(spark):
         return _store(build(), path)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is the session, run at once and keep only its result."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        return keep_only_result(spark, lambda: job(spark, *args, **options))
+
+    return run

@@ -25,15 +25,21 @@ from tillhouse.sources.scratch import scratch_scope, session_folder
 
 log = logging.getLogger(__name__)
 
+COMPACT_AFTER_WRITES = 16
+
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The subfolders of ``directory``, relative to the store, that hold a table's rows."""
+    """The subfolders of ``directory``, relative to the store, that hold a table's rows.
+
+    ``source`` is the fingerprint of the tables from which a derived table was computed.
+    """
 
     directory: str
     schema: StructType
     folders: tuple[str, ...] = ()
     file_format: str = "parquet"
+    source: str | None = None
 
     def plus(self, more: "TableFiles") -> "TableFiles":
         """This table with the rows of ``more`` appended."""
@@ -43,13 +49,17 @@ class TableFiles:
         """The same Parquet files as a table of only some of their columns."""
         return replace(self, schema=schema)
 
+    def derived_from(self, source: str | None) -> "TableFiles":
+        """The same table, marked with the fingerprint of its inputs."""
+        return replace(self, source=source)
+
     def to_json(self) -> dict:
         return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: dict) -> "TableFiles":
         schema = StructType.fromJson(entry["schema"])
-        return cls(entry["directory"], schema, tuple(entry["folders"]), entry["file_format"])
+        return cls(**entry | {"schema": schema, "folders": tuple(entry["folders"])})
 
 
 class Store:
@@ -85,17 +95,21 @@ class Store:
             return lookup_table(self.spark, [], files.schema)
         paths, base = self.paths(files), f"{self.root}/{files.directory}"
         if files.file_format == "csv":
-            rows = read_csv(self.spark, paths, files.schema, basePath=base)
+            rows = read_csv(self.spark, paths, files.schema, multiline=True, basePath=base)
         else:
             rows = self.spark.read.schema(files.schema).option("basePath", base).parquet(*paths)
         return rows.select(*(f"`{name}`" for name in files.schema.names))
 
+    def new_files(self, name: str, schema: StructType, file_format: str = "parquet") -> TableFiles:
+        """An unused folder for rows of a table."""
+        folder = f"write=v{self.version + 1:06d}-{uuid4().hex[:12]}"
+        return TableFiles(name, schema, (folder,), file_format)
+
     def write(
         self, name: str, df: DataFrame, *, as_csv: bool = False, partition_by: Sequence[str] = ()
     ) -> TableFiles:
         """Write rows for a table. Readers do not see them until they are committed."""
-        folder = f"write=v{self.version + 1:06d}-{uuid4().hex[:12]}"
-        files = TableFiles(name, df.schema, (folder,), "csv" if as_csv else "parquet")
+        files = self.new_files(name, df.schema, "csv" if as_csv else "parquet")
         (path,) = self.paths(files)
         if as_csv:
             write_csv(df, path, partition_by)
@@ -131,17 +145,33 @@ class Store:
     ) -> TableFiles:
         """The committed table with ``partitions`` taken from newly written files instead.
 
-        Partitions are named like their folders, ``column=value``. Use this for every write of
-        such a table.
+        Partitions are named like their folders, ``column=value``.
         """
-        committed = self.tables[name].folders if name in self.tables else ()
+        committed = self._partition_folders(self.tables[name]) if name in self.tables else []
         kept = [folder for folder in committed if folder.rpartition("/")[2] not in partitions]
-        written = [
-            f"{folder}/{partition}"
-            for folder, path in zip(files.folders, self.paths(files))
-            for partition in Folder(self.spark, path).names()
-        ]
-        return replace(files, folders=(*kept, *written))
+        return replace(files, folders=(*kept, *self._partition_folders(files)))
+
+    def _partition_folders(self, files: TableFiles) -> list[str]:
+        folders = []
+        for folder, path in zip(files.folders, self.paths(files)):
+            if "/" in folder:
+                folders.append(folder)
+            else:
+                folders += (f"{folder}/{name}" for name in Folder(self.spark, path).names())
+        return folders
+
+    def split_for_compaction(self, files: TableFiles) -> tuple[TableFiles, TableFiles]:
+        """An append-only table's folders to leave alone, and those to rewrite with the next rows.
+
+        Once there are many, the newest are merged, back to the oldest that is no larger than all
+        after it. A row is thus rewritten only a logarithmic number of times.
+        """
+        keep = len(files.folders)
+        if keep >= COMPACT_AFTER_WRITES:
+            sizes = [Folder(self.spark, path).size() for path in self.paths(files)]
+            keep = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), keep)
+        settled, recent = files.folders[:keep], files.folders[keep:]
+        return replace(files, folders=settled), replace(files, folders=recent)
 
     def commit(self, tables: Mapping[str, TableFiles], **notes: object) -> None:
         """Replace the named tables and notes in one step; all others stay.

@@ -1,13 +1,15 @@
 """Win-back alerts for buyers who have gone too long without a purchase.
 
 The clock is the day of the latest sale seen, so alerts also come for buyers who never return.
+A batch looks only at its own buyers and at those whose due day it has passed.
 """
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -19,6 +21,7 @@ from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
 from tillhouse.warehouse.star import Star
 
+CLOCK = LiveTable("clock", schema_of(day=DateType()))
 LAST_PURCHASES = LiveTable(
     "last_purchases",
     schema_of(customer_id=TEXT, day=DateType()),
@@ -53,27 +56,29 @@ def inactivity_alerts(
         earliest, now = days.agg(F.min("day"), F.max("day")).first()
         if now is None:
             return {}
-        last_purchases = LAST_PURCHASES.read(store)
-        (before,) = last_purchases.agg(F.max("day")).first()
-        if before and earliest < before:
+        (before,) = CLOCK.read(store).first() or (earliest,)
+        if earliest < before:
             raise ValueError(f"a sale of {earliest} arrived after sales of {before}")
 
-        def overdue_on(day: date | Column) -> Column:
-            return F.datediff(F.lit(day), "day") > overdue_days
+        grace = timedelta(days=overdue_days)
+        newly_overdue = (F.col("day") >= before - grace) & (F.col("day") < now - grace)
+        # Unmerged purchases include outdated ones, which only bring in a few buyers too many.
+        falling_due = replace(LAST_PURCHASES, merge=None).read(store).where(newly_overdue)
+        affected = materialize(days.unionByName(falling_due).select("customer_id").distinct())
 
-        returned = F.col("returned_day")
-        newly_overdue = overdue_on(now) & ~overdue_on(before or earliest)
+        gap = F.datediff("returned_day", "day")
         in_time = Window.partitionBy("customer_id").orderBy("day")
         alerts = (
-            days.unionByName(last_purchases)
+            days.unionByName(LAST_PURCHASES.read(store, affected))
             .withColumn("returned_day", F.lead("day").over(in_time))
-            .where(F.when(returned.isNull(), newly_overdue).otherwise(overdue_on(returned)))
+            .where(F.coalesce(gap > overdue_days, newly_overdue))
             .withColumn("overdue_day", F.date_add("day", overdue_days + 1))
             .withColumnRenamed("day", "last_purchase_day")
         )
         return store.gather(
             partial(ALERTS.add, store, alerts),
             partial(LAST_PURCHASES.add, store, LAST_PURCHASES.merge(days)),
+            partial(store.write_all, {CLOCK.name: days.agg(F.max("day").alias("day"))}),
         )
 
     return StreamJob(FACT_TRANSACTIONS, update)

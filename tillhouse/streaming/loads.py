@@ -9,11 +9,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tillhouse import schemas
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import INT, LONG, MOMENT, TEXT
+from tillhouse.sources.key_index import KeyIndex
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.streaming.runner import LiveTable, StreamJob
 from tillhouse.warehouse.customers import opening_scores
-from tillhouse.warehouse.facts import new_transactions
+from tillhouse.warehouse.facts import first_offers
 from tillhouse.warehouse.preparation import prepare_loads, type_scores, with_defect
 
 INGESTED_FACTS = LiveTable(
@@ -32,6 +33,7 @@ INGESTED_FACTS = LiveTable(
         branch=TEXT,
     ),
 )
+INGESTED_IDS = KeyIndex("fact_ids", "transaction_id")
 QUARANTINE = LiveTable(
     "quarantine", StructType([*schemas.STAGE_TRANSACTIONS, StructField("defect", TEXT)])
 )
@@ -56,12 +58,16 @@ TIER_HISTORY = LiveTable(
 def fact_ingest() -> StreamJob:
     """Clean each load, add its unseen ids to ``INGESTED_FACTS`` and its defects to ``QUARANTINE``.
 
-    Ids are checked against the stored facts, not a watermark, so even a very late replay is caught.
+    Ids are checked against an index of all stored ones, not a watermark, so even a very late replay
+    is caught.
     """
 
     def add_facts(store: Store, loads: DataFrame) -> dict[str, TableFiles]:
-        unseen = new_transactions(prepare_loads(loads), INGESTED_FACTS.read(store))
-        return INGESTED_FACTS.add(store, unseen)
+        unseen = first_offers(INGESTED_IDS.unseen(store, prepare_loads(loads)))
+        unseen = materialize(unseen.select(*INGESTED_FACTS.schema.names))
+        return store.gather(
+            partial(INGESTED_FACTS.add, store, unseen), partial(INGESTED_IDS.add, store, unseen)
+        )
 
     def update(store: Store, loads: DataFrame) -> dict[str, TableFiles]:
         unusable = with_defect(loads).dropna(subset="defect")

@@ -1,5 +1,8 @@
 """Backfilling a streaming job from a stored table, by delivering the table to it in parts."""
 
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,22 +37,37 @@ def in_date_order(table: DataFrame, moment: str, deliveries: int) -> Column:
 def replay(
     job: StreamJob, table: DataFrame, delivery: Column, root: str | None = None, per_run: int = 1
 ) -> Store:
-    """Feed all of ``table`` to a job that has not run yet, and return its store afterwards.
+    """Feed all of ``table`` to a job, and return its store afterwards.
 
     Deliveries land in the order of their names, ``per_run`` at a time. The stream is stopped in
     between and resumed from its checkpoint, as a scheduled job would be. Live deliveries can follow
     in the store's ``landing`` subfolder. Without ``root``, the store ends with the application.
+
+    Called again on the same ``root``, a replay goes on where it stopped. A store that holds
+    anything else is refused.
     """
     spark = table.sparkSession
     store = Store(spark, root or session_folder(spark, "stream"))
-    if store.version:
-        raise ValueError(f"{store.root} already holds tables; a replay would count rows twice")
     landing = Folder(spark, f"{store.root}/landing")
-    held_back = f"{landing.path}/{_HELD_BACK}"
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held_back)
-    names = Folder(spark, held_back).names()
+    what = sha256(str([job.update.__qualname__, *sorted(table.inputFiles())]).encode()).hexdigest()
+
+    def work_off() -> None:
+        job.start(spark, landing.path, store.root).awaitTermination()
+
+    if not store.version:
+        held_back = f"{_HELD_BACK}_{uuid4().hex}"
+        parts = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+        parts.parquet(f"{landing.path}/{held_back}")
+        store.commit({}, replay=what, held_back=held_back)
+    elif store.notes.get("replay") == what:
+        work_off()
+    else:
+        raise ValueError(f"{store.root} holds other tables; a replay could count rows twice")
+
+    held_back = store.notes["held_back"]
+    names = Folder(spark, f"{landing.path}/{held_back}").names()
     for first in range(0, len(names), per_run):
         for name in names[first : first + per_run]:
-            landing.rename(f"{_HELD_BACK}/{name}", name)
-        job.start(spark, landing.path, store.root).awaitTermination()
+            landing.rename(f"{held_back}/{name}", name)
+        work_off()
     return Store(spark, store.root)

@@ -18,8 +18,6 @@ from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 
-COMPACT_AFTER_WRITES = 16
-
 # By default Spark silently skips files that are over a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -29,7 +27,8 @@ class LiveTable:
     """A stored table to which each batch appends only its changes.
 
     ``merge`` folds the changes of a key into one row, and must give the same result when applied in
-    stages. Readers apply it, and now and then a batch stores the folded table in their place.
+    stages. Readers apply it. Now and then a batch also compacts the latest changes, folded if
+    there is a ``merge``, so that the table keeps few parts.
     """
 
     name: str
@@ -45,21 +44,22 @@ class LiveTable:
     def read(self, store: Store, needed: DataFrame | None = None) -> DataFrame:
         """The table as of the store's version; empty before the first batch.
 
-        If the ``needed`` keys are few enough to broadcast, all others are left out before merging,
-        so that a small batch does not shuffle the whole table.
+        Given the ``needed`` keys, all others are left out before merging. If they are few enough to
+        broadcast, the rest of the table is not even shuffled.
         """
         changes = store.read_files(self._files(store))
-        if needed is not None and fits_broadcast(needed):
-            changes = changes.join(F.broadcast(needed), needed.columns, "semi")
+        if needed is not None:
+            keys = F.broadcast(needed) if fits_broadcast(needed) else needed
+            changes = changes.join(keys, needed.columns, "semi")
         return self._merged(changes)
 
     def add(self, store: Store, changes: DataFrame) -> dict[str, TableFiles]:
         """Write a batch's changes and return the table to commit."""
-        files, changes = self._files(store), conform(changes, self.schema)
-        if self.merge and len(files.folders) >= COMPACT_AFTER_WRITES:
-            folded = self._merged(store.read_files(files).unionByName(changes))
-            return {self.name: store.write(self.name, folded)}
-        return {self.name: files.plus(store.write(self.name, changes))}
+        settled, recent = store.split_for_compaction(self._files(store))
+        changes = conform(changes, self.schema)
+        if recent.folders:
+            changes = self._merged(store.read_files(recent).unionByName(changes))
+        return {self.name: settled.plus(store.write(self.name, changes))}
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from tillhouse.operators.columns import append_rows, override_where
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import CUSTOMER_PLACE_COLUMNS, DIM_CUSTOMER, SCORE_TYPES
+from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.dimensions import assign_keys
 
 # The columns whose change opens a version. Other scores keep the values of the opening load.
@@ -99,6 +100,11 @@ def _close_superseded(customers: DataFrame, opened: DataFrame) -> DataFrame:
     return override_where(stored, F.col("closed_at").isNotNull(), closed)
 
 
+def write_versions(store: Store, customers: DataFrame) -> TableFiles:
+    """Write current and closed versions apart, so that a load need only replace the current ones."""
+    return store.write("core/dim_customer", customers, partition_by=["is_current"])
+
+
 def preview_changes(customers: DataFrame, load_scores: DataFrame) -> DataFrame:
     """What one load of typed scores would mean for each listed or current customer."""
 

@@ -12,8 +12,13 @@ from tillhouse.warehouse.star import Star
 
 def new_transactions(prepared: DataFrame, facts: DataFrame) -> DataFrame:
     """For each id that ``facts`` lacks, its prepared row from the earliest load."""
-    unseen = join_stored(prepared, facts.select("transaction_id"), "transaction_id", "anti")
-    return keep_first(unseen, ["transaction_id"], ["loaded_at"])
+    stored_ids = facts.select("transaction_id")
+    return first_offers(join_stored(prepared, stored_ids, "transaction_id", "anti"))
+
+
+def first_offers(prepared: DataFrame) -> DataFrame:
+    """For each id, its prepared row from the earliest load."""
+    return keep_first(prepared, ["transaction_id"], ["loaded_at"])
 
 
 def resolve_keys(transactions: DataFrame, merged: Star) -> DataFrame:

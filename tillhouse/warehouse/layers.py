@@ -1,19 +1,28 @@
 """A warehouse on disk: its stage, core and mart tables, and the log of its loads."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillhouse import schemas
+from tillhouse.sources.key_index import KeyIndex
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.load_log import LOAD_CHANGES, totals_after_each_load
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.mart import with_second_branch_table
+from tillhouse.warehouse.star import FACTS, SALES, Star
 
 STAGED_TRANSACTIONS = "stage/stage_transactions"
 STAGED_SCORES = "stage/stage_rfm"
-FACTS = "core/fact_transactions"
+QUARANTINES = {
+    STAGED_TRANSACTIONS: "stage/quarantined_transactions",
+    STAGED_SCORES: "stage/quarantined_scores",
+}
 CHANGES = "core/load_changes"
-SALES = "mart/fact_sales"
+CORRECTIONS = "core/fact_corrections"
+RELINKED = "core/relinked_facts"
 DATES = "mart/dim_date"
+FACT_IDS = KeyIndex("core/fact_ids", "transaction_id")
 
 DIMENSION_KEYS = {
     "dim_product": "product_id",
@@ -23,15 +32,22 @@ DIMENSION_KEYS = {
 
 # Stored facts also say which load brought them, and are partitioned by year.
 _FACT_EXTRAS = schemas.schema_of(loaded_at=schemas.MOMENT, year=schemas.INT)
+_VIOLATIONS = schemas.schema_of(
+    violations=ArrayType(schemas.schema_of(column_name=schemas.TEXT, rule=schemas.TEXT))
+)
 
 LAYERS = {
     STAGED_TRANSACTIONS: schemas.STAGE_TRANSACTIONS,
     STAGED_SCORES: schemas.STAGE_RFM,
+    QUARANTINES[STAGED_TRANSACTIONS]: StructType([*schemas.STAGE_TRANSACTIONS, *_VIOLATIONS]),
+    QUARANTINES[STAGED_SCORES]: StructType([*schemas.STAGE_RFM, *_VIOLATIONS]),
     "core/dim_product": schemas.DIM_PRODUCT,
     "core/dim_branch": schemas.DIM_BRANCH,
     "core/dim_customer": schemas.DIM_CUSTOMER,
     FACTS: StructType([*schemas.FACT_TRANSACTIONS, *_FACT_EXTRAS]),
     CHANGES: LOAD_CHANGES,
+    CORRECTIONS: schemas.FACT_CORRECTIONS,
+    RELINKED: schemas.schema_of(transaction_id=schemas.TEXT),
     "mart/dim_product": schemas.DIM_PRODUCT,
     "mart/dim_branch": schemas.DIM_BRANCH,
     "mart/branch": schemas.DIM_BRANCH,
@@ -55,9 +71,10 @@ class Warehouse(Store):
         if reset or not warehouse.version:
             empty = {name: TableFiles(name, schema) for name, schema in LAYERS.items()}
             no_keys = dict.fromkeys(DIMENSION_KEYS.values(), 0)
-            warehouse.commit(empty, pending_loads=[], reserved_keys=no_keys)
-        if CHANGES not in warehouse.tables:
-            raise ValueError(f"{warehouse.root} holds other tables than a warehouse's")
+            empty[FACT_IDS.name] = FACT_IDS.empty(spark)
+            warehouse.commit(empty, pending_loads=[], reserved_keys=no_keys, aggregated_loads=None)
+        if missing := {*LAYERS, FACT_IDS.name} - set(warehouse.tables):
+            raise ValueError(f"{warehouse.root} is no warehouse: it lacks {min(missing)}")
         return warehouse
 
     def is_empty(self) -> bool:
@@ -66,17 +83,23 @@ class Warehouse(Store):
 
     def core(self) -> Star:
         """The facts of every status with their dimensions."""
-        return self._star("core", FACTS)
+        tables = dict(self.tables)
+        return Star(lambda name: self.read_files(tables[f"core/{name}"]))
 
     def mart(self) -> Star:
         """The published sales with their dimensions."""
-        return self._star("mart", SALES)
-
-    def _star(self, layer: str, facts: str) -> Star:
-        tables = dict(self.tables)
-        dimensions = Star(lambda name: self.read_files(tables[f"{layer}/{name}"]))
-        return dimensions.with_facts(self.read(facts))
+        return Star.published_in(self)
 
     def load_log(self) -> DataFrame:
-        """One row per completed load, with the size of the warehouse just after it."""
+        """One row per completed load, with what all loads up to it have added to the warehouse."""
         return totals_after_each_load(self.read(CHANGES))
+
+
+def in_core_and_mart(dimensions: Mapping[str, TableFiles]) -> dict[str, TableFiles]:
+    """Files never change, so the mart's dimensions can be the very files of the core's."""
+    tables = {
+        f"{layer}/{name}": files.showing(LAYERS[f"{layer}/{name}"])
+        for layer in ("core", "mart")
+        for name, files in dimensions.items()
+    }
+    return with_second_branch_table(tables) if "dim_branch" in dimensions else tables

@@ -4,7 +4,7 @@ What is stored is each load's change to the warehouse, so that stored facts need
 Totals are summed on reading. Tables that were adopted, not loaded, are recorded without a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -61,3 +61,22 @@ def totals_after_each_load(changes: DataFrame) -> DataFrame:
     return totals.dropna(subset="loaded_at").select(
         "loaded_at", *_CORE_COUNTS, "facts_added", "mart_sales", "mart_revenue"
     )
+
+
+def additions_of_each_load(changes: DataFrame, set_aside: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per load: its rows in each of the named ``set_aside`` tables, and what it added."""
+    marks = (df.select("loaded_at", F.lit(1).alias(name)) for name, df in set_aside.items())
+    counts = {
+        **{name: name for name in set_aside},
+        "products_added": "products",
+        "branches_added": "branches",
+        "versions_added": "customer_versions",
+        "versions_closed": F.col("customer_versions") - F.col("current_versions"),
+        "facts_added": "facts",
+        "sales_added": "mart_sales",
+    }
+    loads = append_rows(changes.dropna(subset="loaded_at"), *marks).groupBy("loaded_at")
+    return loads.agg(
+        *(total(counted, LONG).alias(name) for name, counted in counts.items()),
+        total("mart_revenue").alias("revenue_added"),
+    )

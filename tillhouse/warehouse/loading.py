@@ -1,7 +1,8 @@
 """Loading the warehouse, restartably and exactly once.
 
-All waiting loads go through one pass, with the same result as applying them one by one, so the
-stored facts are scanned once and the customer dimension is rewritten once however many wait.
+All waiting loads go through one pass, with the same result as applying them one by one. History
+is neither shuffled nor rewritten: new ids are told by a bucketed index, and only the current
+customer versions are replaced.
 
 A pass has two halves. ``begin_loads`` stages and cleans the rows and writes the merged dimensions
 as ``pending`` tables. ``finish_loads`` writes the facts, checks them, and makes everything visible
@@ -9,7 +10,7 @@ in one commit. A job that stops in between is picked up from the pending tables.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -23,29 +24,35 @@ from tillhouse.operators.constraints import (
     enforce,
     missing_values,
     orphan_keys,
+    repeated_by_new_rows,
     repeated_keys,
 )
+from tillhouse.schemas import PLACE_COLUMNS
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
-from tillhouse.warehouse.customers import TRACKED, merge_versions
+from tillhouse.warehouse.customers import TRACKED, merge_versions, write_versions
 from tillhouse.warehouse.dimensions import insert_branches, upsert_products
-from tillhouse.warehouse.facts import new_transactions, resolve_keys, write_by_year
+from tillhouse.warehouse.facts import first_offers, resolve_keys, write_by_year
 from tillhouse.warehouse.layers import (
     CHANGES,
     DATES,
     DIMENSION_KEYS,
+    FACT_IDS,
     FACTS,
     LAYERS,
+    QUARANTINES,
     SALES,
     STAGED_SCORES,
     STAGED_TRANSACTIONS,
     Warehouse,
+    in_core_and_mart,
 )
 from tillhouse.warehouse.load_log import count_changes
-from tillhouse.warehouse.mart import date_dimension, sales_table, with_second_branch_table
+from tillhouse.warehouse.mart import date_dimension, sales_table
 from tillhouse.warehouse.preparation import prepare_loads, type_scores
 from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.validation import with_overlong_values
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +62,7 @@ REQUIRED_COLUMNS = {
     "dim_customer": ["customer_id", "valid_from", "is_current"],
     "fact_transactions": ["transaction_date", "product_id", "quantity", "price"],
 }
+UNIQUE_COLUMNS = {"dim_product": ["product_name"], "dim_branch": PLACE_COLUMNS}
 
 # The cleaned rows of the pending loads, and the prefix under which their tables wait.
 _PREPARED = "stage/prepared_facts"
@@ -67,14 +75,19 @@ def apply_waiting_loads(
     scores: DataFrame,
     *,
     strict: bool = False,
+    quarantine: bool = False,
     tracked: Sequence[str] = TRACKED,
 ) -> list[datetime]:
     """Finish a stopped pass, then apply each staged load that is not in the log yet.
 
     Returns the loads that this call completed. Submitting a completed load again does nothing.
+    With ``quarantine``, rows with a value too long for the core are set aside as if undelivered.
+    With ``strict``, such a value or an unreadable one refuses the loads and changes no table.
     """
     resumed = finish_loads(warehouse)
-    begin_loads(warehouse, transactions, scores, strict=strict, tracked=tracked)
+    begin_loads(
+        warehouse, transactions, scores, strict=strict, quarantine=quarantine, tracked=tracked
+    )
     return resumed + finish_loads(warehouse)
 
 
@@ -95,18 +108,23 @@ def begin_loads(
     scores: DataFrame,
     *,
     strict: bool = False,
+    quarantine: bool = False,
     tracked: Sequence[str] = TRACKED,
 ) -> None:
     """Stage and clean the waiting loads and merge their dimensions, all unseen by readers."""
     if warehouse.notes["pending_loads"]:
         raise RuntimeError("an earlier pass must be finished first")
-    waiting = _waiting_loads(warehouse, transactions, scores)
+    waiting = waiting_loads(staged_loads(warehouse.read(CHANGES)), transactions, scores)
     if not waiting:
         return
     delivered = {STAGED_TRANSACTIONS: transactions, STAGED_SCORES: scores}
-    written = warehouse.write_all(
-        {name: conform(only_loads(df, waiting), LAYERS[name]) for name, df in delivered.items()}
-    )
+    tables = {name: conform(only_loads(df, waiting), LAYERS[name]) for name, df in delivered.items()}
+    if quarantine and not strict:
+        for name, set_aside in QUARANTINES.items():
+            judged, fits = with_overlong_values(tables[name]), F.size("violations") == 0
+            tables |= {name: judged.where(fits).drop("violations"), set_aside: judged.where(~fits)}
+    written = {name: TableFiles(name, LAYERS[name]) for name in QUARANTINES.values()}
+    written |= warehouse.write_all(tables)
     with scratch_scope(warehouse.spark):
         typed_scores = type_scores(warehouse.read_files(written[STAGED_SCORES]), strict)
         prepared = prepare_loads(warehouse.read_files(written[STAGED_TRANSACTIONS]), strict)
@@ -118,8 +136,8 @@ def begin_loads(
     warehouse.commit(pending, pending_loads=[load.isoformat() for load in waiting])
 
 
-def _waiting_loads(warehouse: Warehouse, *staged: DataFrame) -> list[datetime]:
-    completed = staged_loads(warehouse.read(CHANGES))
+def waiting_loads(completed: Sequence[datetime], *staged: DataFrame) -> list[datetime]:
+    """The staged loads that are not ``completed``. One older than those would corrupt history."""
     waiting = sorted(set(staged_loads(*staged)) - set(completed))
     if waiting and completed and waiting[0] < completed[-1]:
         raise ValueError(f"load {waiting[0]} is older than the completed load {completed[-1]}")
@@ -130,19 +148,20 @@ def _write_dimensions(
     warehouse: Warehouse, prepared: DataFrame, scores: DataFrame, tracked: Sequence[str]
 ) -> dict[str, TableFiles]:
     core, reserved = warehouse.core(), warehouse.notes["reserved_keys"]
-    return warehouse.write_all(
-        {
-            "core/dim_product": partial(
-                upsert_products, core.products, prepared, reserved["product_id"]
-            ),
-            "core/dim_branch": partial(
-                insert_branches, core.branches, prepared, reserved["branch_id"]
-            ),
-            "core/dim_customer": partial(
-                merge_versions, core.customers, scores, prepared, reserved["customer_sk"], tracked
-            ),
-        }
-    )
+    small_dimensions = {
+        "core/dim_product": partial(
+            upsert_products, core.products, prepared, reserved["product_id"]
+        ),
+        "core/dim_branch": partial(insert_branches, core.branches, prepared, reserved["branch_id"]),
+    }
+
+    def merge_current_versions() -> dict[str, TableFiles]:
+        highest = F.greatest(F.max("customer_sk"), F.lit(reserved["customer_sk"]))
+        (taken,) = core.customers.agg(highest).first()
+        merged = merge_versions(core.customers.where("is_current"), scores, prepared, taken, tracked)
+        return {"core/dim_customer": write_versions(warehouse, merged)}
+
+    return warehouse.gather(partial(warehouse.write_all, small_dimensions), merge_current_versions)
 
 
 def finish_loads(warehouse: Warehouse) -> list[datetime]:
@@ -157,7 +176,7 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
     merged = Star(lambda name: warehouse.read_files(dimensions[name]))
 
     with scratch_scope(warehouse.spark):
-        unseen = new_transactions(warehouse.read(_PENDING + _PREPARED), warehouse.read(FACTS))
+        unseen = first_offers(FACT_IDS.unseen(warehouse, warehouse.read(_PENDING + _PREPARED)))
         facts = write_by_year(warehouse, FACTS, resolve_keys(materialize(unseen), merged))
         added = merged.with_facts(warehouse.read_files(facts))
         steps = {
@@ -170,8 +189,11 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
             warehouse.commit({}, pending_loads=[])
             raise
 
-    tables |= {FACTS: warehouse.appended(FACTS, facts), **_in_core_and_mart(dimensions)}
-    for name in (STAGED_TRANSACTIONS, STAGED_SCORES):
+    dimensions["dim_customer"] = warehouse.with_partitions_replaced(
+        "core/dim_customer", dimensions["dim_customer"], ["is_current=true"]
+    )
+    tables |= {FACTS: warehouse.appended(FACTS, facts), **in_core_and_mart(dimensions)}
+    for name in (*QUARANTINES, *QUARANTINES.values()):
         tables[name] = warehouse.appended(name, warehouse.tables[_PENDING + name])
     warehouse.commit(tables, pending_loads=[])
     log.info("Completed loads: %s", ", ".join(map(str, loads)))
@@ -194,56 +216,49 @@ def adopt(warehouse: Warehouse, stored: Star) -> None:
         "facts": partial(write_by_year, warehouse, FACTS, facts),
         "derived": partial(_derive_tables, warehouse, added, [None]),
         "keys": facts.agg(*highest_keys).first,
+        "dim_customer": partial(write_versions, warehouse, stored.customers),
     }
-    for name in DIMENSION_KEYS:
+    for name in ("dim_product", "dim_branch"):
         steps[name] = partial(warehouse.write, f"core/{name}", stored.table(name))
     done = run_together(warehouse.spark, steps)
 
-    dimensions = _in_core_and_mart({name: done[name] for name in DIMENSION_KEYS})
+    dimensions = in_core_and_mart({name: done[name] for name in DIMENSION_KEYS})
     tables = {FACTS: done["facts"], **dimensions, **done["derived"]}
     warehouse.commit(tables, reserved_keys=done["keys"].asDict())
 
 
-def _in_core_and_mart(dimensions: Mapping[str, TableFiles]) -> dict[str, TableFiles]:
-    """Files never change, so the mart's dimensions can be the very files of the core's."""
-    tables = {
-        f"{layer}/{name}": files.showing(LAYERS[f"{layer}/{name}"])
-        for layer in ("core", "mart")
-        for name, files in dimensions.items()
-    }
-    return with_second_branch_table(tables)
-
-
 def _check(added: Star) -> None:
-    """Check keys and required columns of the merged dimensions and the new facts."""
+    """Check the keys and the required and unique columns of what a pass has written."""
     checks = {}
     for name, key in {**DIMENSION_KEYS, "fact_transactions": "transaction_id"}.items():
         table = added.table(name)
         checks[name] = [repeated_keys(table, key), missing_values(table, REQUIRED_COLUMNS[name])]
     for name, key in DIMENSION_KEYS.items():
         checks["fact_transactions"].append(orphan_keys(added.facts, added.table(name), key))
+    is_new = F.col("inserted_at").isNotNull()
+    for name, columns in UNIQUE_COLUMNS.items():
+        checks[name].append(repeated_by_new_rows(added.table(name), columns, is_new))
     enforce(checks)
 
 
 def _derive_tables(
     warehouse: Warehouse, added: Star, loads: Sequence[datetime | None]
 ) -> dict[str, TableFiles]:
-    """Extend the sales, the dates and the log by new facts.
+    """Extend the sales, the dates, the index of ids and the log by new facts.
 
     Stored facts and the dimension columns that their sales show never change, so the mart only
     needs the new ones.
     """
     dates = warehouse.read(DATES).unionByName(date_dimension(added.facts)).distinct()
-    mart = run_together(
-        warehouse.spark,
-        {
-            SALES: lambda: write_by_year(warehouse, SALES, sales_table(added, "loaded_at")),
-            DATES: lambda: warehouse.write(DATES, dates),
-        },
+
+    def sales_and_log() -> dict[str, TableFiles]:
+        sales = write_by_year(warehouse, SALES, sales_table(added, "loaded_at"))
+        changes = warehouse.write(CHANGES, count_changes(added, warehouse.read_files(sales), loads))
+        written = {SALES: sales, CHANGES: changes}
+        return {name: warehouse.appended(name, files) for name, files in written.items()}
+
+    return warehouse.gather(
+        sales_and_log,
+        partial(warehouse.write_all, {DATES: dates}),
+        partial(FACT_IDS.add, warehouse, added.facts),
     )
-    changes = count_changes(added, warehouse.read_files(mart[SALES]), loads)
-    return {
-        DATES: mart[DATES],
-        SALES: warehouse.appended(SALES, mart[SALES]),
-        CHANGES: warehouse.appended(CHANGES, warehouse.write(CHANGES, changes)),
-    }

@@ -23,7 +23,7 @@ from tillhouse.operators.imputation import fill_with_group_median
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import MONETARY, PRICE, QUANTITY, SCORE_FILE_COLUMNS, WHOLE_NUMBER_SCORES
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.validation import reject_unreadable
+from tillhouse.warehouse.validation import reject_unfit
 
 
 def with_defect(staged: DataFrame) -> DataFrame:
@@ -36,21 +36,17 @@ def with_defect(staged: DataFrame) -> DataFrame:
     return staged.withColumn("defect", first_match(defects))
 
 
-def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
+def delivered_rows(staged: DataFrame) -> DataFrame:
     """One typed and labelled row per load and transaction id: its first without a defect.
 
-    A missing or non-positive quantity becomes 1, and such a price the median of its product in the
-    load, or 0. With ``strict``, an unreadable date or number raises ``ConstraintError`` instead.
-    The result reads from stored rows, so it is cheap to use more than once.
+    A quantity or price that is missing or not positive is null.
     """
-    if strict:
-        reject_unreadable(staged)
     usable = (
         require_text(map_text(staged, F.trim), ["transaction_id", "customer_id"])
         .withColumn("transaction_date", parse_moment("transaction_date"))
         .dropna(subset="transaction_date")
     )
-    typed = keep_first(usable, ["loaded_at", "transaction_id"]).withColumns(
+    return keep_first(usable, ["loaded_at", "transaction_id"]).withColumns(
         {
             "product_name": product_label("product_name", WAREHOUSE_PRODUCT_PREFIXES, SPACES_ONLY),
             "quantity": positive_or_null(scrub_number("quantity", QUANTITY)),
@@ -59,20 +55,30 @@ def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
             "transaction_status": status_label("transaction_status", SPACES_ONLY),
         }
     )
-    priced = fill_with_group_median(
-        materialize(typed), "price", ["loaded_at", "product_name"], spread_by="src_seq"
-    )
+
+
+def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
+    """The ``delivered_rows`` with their gaps filled.
+
+    A missing quantity becomes 1, and a missing price the median of its product in the load, or 0.
+    With ``strict``, an unreadable or overlong value raises ``ConstraintError`` instead. The result
+    reads from stored rows, so it is cheap to use more than once.
+    """
+    if strict:
+        reject_unfit(staged)
+    typed = materialize(delivered_rows(staged))
+    priced = fill_with_group_median(typed, "price", ["loaded_at", "product_name"], "src_seq")
     return priced.fillna({"quantity": 1, "price": 0})
 
 
 def type_scores(staged: DataFrame, strict: bool = False) -> DataFrame:
     """The first score row of each customer in each load, typed but neither checked nor recomputed.
 
-    ``bad_fields`` counts the numbers that could not be read. With ``strict``, such a number raises
-    ``ConstraintError`` instead.
+    ``bad_fields`` counts the numbers that could not be read. With ``strict``, such a number or
+    an overlong value raises ``ConstraintError`` instead.
     """
     if strict:
-        reject_unreadable(staged)
+        reject_unfit(staged)
     identified = map_text(staged, trim_to_null).dropna(subset="customer_id")
     numbers = {name: parse_whole_number(name) for name in WHOLE_NUMBER_SCORES}
     numbers["monetary"] = scrub_number("monetary", MONETARY)

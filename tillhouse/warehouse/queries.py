@@ -1,5 +1,8 @@
 """Single warehouse steps and audits over a folder of input tables, which is never changed."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,35 +10,52 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import append_labelled
 from tillhouse.schemas import DIM_CUSTOMER
-from tillhouse.sources.inputs import read_table
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.inputs import DataFolder, read_table
+from tillhouse.sources.scratch import frees_scratch, scratch_path
 from tillhouse.sources.store import Store, TableFiles, job_output
 from tillhouse.warehouse import audits, customers, dimensions, history, mart, staging, validation
-from tillhouse.warehouse.preparation import prepare_loads, type_scores
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.loading import only_loads, waiting_loads
+from tillhouse.warehouse.preparation import delivered_rows, prepare_loads, type_scores
+from tillhouse.warehouse.star import CORE_TABLES, FACTS, SALES, Star
 
 
 def _prepared(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     return prepare_loads(read_table(spark, data_dir, "stage_transactions"), strict)
 
 
+@contextmanager
+def _step_output(spark: SparkSession, output_dir: str | None) -> Iterator[Store]:
+    """Like ``job_output``, but not into a warehouse, whose tables may only change all together."""
+    with job_output(spark, output_dir) as store:
+        if FACTS in store.tables:
+            raise ValueError(f"{store.root} is a warehouse; a single step needs another folder")
+        yield store
+
+
 def stage_load_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    transaction_columns: Sequence[str] = (),
+    score_columns: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Stage delivered CSV files without altering a value, and account for every row.
 
-    ``landing_dir`` has a subfolder of deliveries for each stage table. Without it, the waiting
-    loads of the data folder are delivered as CSV first.
+    ``landing_dir`` has a subfolder of deliveries for each stage table. Their fields are the listed
+    columns, by default the table's own; ``multiline`` allows line breaks in quoted values. Without
+    ``landing_dir``, the waiting loads of the data folder are delivered as CSV first.
     """
+    lists = {"stage_transactions": transaction_columns, "stage_rfm": score_columns}
 
     def stage(store: Store, table: str) -> dict[str, TableFiles]:
         landing = f"{landing_dir or scratch_path(spark)}/{table}"
-        if not landing_dir:
-            staging.write_deliveries(read_table(spark, data_dir, table), landing)
-        return staging.stage_deliveries(store, table, landing)
+        if landing_dir:
+            columns = lists[table]
+            return staging.stage_deliveries(store, table, landing, columns, multiline=multiline)
+        staging.write_deliveries(read_table(spark, data_dir, table), landing)
+        return staging.stage_deliveries(store, table, landing, multiline=True)
 
     with job_output(spark, output_dir) as store:
         store.commit(store.gather(*(partial(stage, store, name) for name in staging.STAGE_LIMITS)))
@@ -75,7 +95,7 @@ def upsert_dim_product(
 ) -> DataFrame:
     """Write the product dimension with the loads' new products and latest mean prices."""
     products = read_table(spark, data_dir, "dim_product")
-    with job_output(spark, output_dir) as store:
+    with _step_output(spark, output_dir) as store:
         merged = dimensions.upsert_products(products, _prepared(spark, data_dir))
         return store.publish("dim_product", merged.drop("inserted_at"))
 
@@ -85,20 +105,32 @@ def insert_dim_branch(
 ) -> DataFrame:
     """Write the branch dimension with the loads' unseen places added."""
     branches = read_table(spark, data_dir, "dim_branch")
-    with job_output(spark, output_dir) as store:
-        merged = dimensions.insert_branches(branches, _prepared(spark, data_dir))
+    staged = read_table(spark, data_dir, "stage_transactions")
+    with _step_output(spark, output_dir) as store:
+        merged = dimensions.insert_branches(branches, delivered_rows(staged))
         return store.publish("dim_branch", merged)
 
 
 def scd2_dim_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the customer dimension with a version closed and opened for each change of tier."""
-    stored = read_table(spark, data_dir, "dim_customer")
-    scores = type_rfm_snapshots(spark, data_dir)
-    with job_output(spark, output_dir) as store:
-        merged = customers.merge_versions(stored, scores, _prepared(spark, data_dir))
-        return store.publish("dim_customer", merged.select(*DIM_CUSTOMER.names))
+    """Write the customer dimension with a version closed and opened for each change of tier.
+
+    The output records the loads that it covers. A run that reads it skips those.
+    """
+    folder = DataFolder(spark, data_dir)
+    applied = [datetime.fromisoformat(load) for load in folder.store.notes.get("score_loads", [])]
+    transactions, scores = folder.read("stage_transactions"), folder.read("stage_rfm")
+    waiting = waiting_loads(applied, scores)
+    with _step_output(spark, output_dir) as store:
+        merged = customers.merge_versions(
+            folder.read("dim_customer"),
+            type_scores(only_loads(scores, waiting)),
+            delivered_rows(only_loads(transactions, waiting)),
+        )
+        tables = store.write_all({"dim_customer": merged.select(*DIM_CUSTOMER.names)})
+        store.commit(tables, score_loads=[load.isoformat() for load in applied + waiting])
+        return store.read("dim_customer")
 
 
 def detect_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +150,10 @@ def publish_sales_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the reporting star from the core tables, and return its sales."""
-    with job_output(spark, output_dir) as store:
-        mart.publish_mart(store, Star.from_folder(spark, data_dir))
-        return store.read("mart/fact_sales").drop("year")
+    folder = DataFolder(spark, data_dir)
+    with _step_output(spark, output_dir) as store:
+        mart.publish_mart(store, Star(folder.read), folder.fingerprint(CORE_TABLES))
+        return store.read(SALES).drop("year")
 
 
 def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,18 +161,21 @@ def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_defects(Star.from_folder(spark, data_dir))
 
 
+@frees_scratch
 def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each load: how many rows are rejected, repeated, replayed or inserted."""
     staged = read_table(spark, data_dir, "stage_transactions")
     return audits.account_for_rows(staged, read_table(spark, data_dir, "fact_transactions"))
 
 
+@frees_scratch
 def replay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find corrections that the insert-only fact load ignores."""
     facts = read_table(spark, data_dir, "fact_transactions")
     return audits.ignored_corrections(_prepared(spark, data_dir), facts)
 
 
+@frees_scratch
 def late_customer_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find transactions that miss the mart because their customer was not known in time."""
     return audits.facts_before_their_customer(
@@ -154,7 +190,7 @@ def repair_customer_history(
 ) -> DataFrame:
     """Write a repaired customer dimension with repointed facts, and list the surviving versions."""
     core = Star.from_folder(spark, data_dir)
-    with job_output(spark, output_dir) as store:
+    with _step_output(spark, output_dir) as store:
         repair = history.repair_history(core.customers, core.facts)
         tables = {"dim_customer": repair.customers, "fact_transactions": repair.facts}
         store.commit(store.write_all(tables))

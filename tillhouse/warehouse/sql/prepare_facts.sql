@@ -1,2 +1,2 @@
 -- uses: warehouse_rules
-SELECT * EXCLUDE source FROM warehouse_rules WHERE source = 'stage'
+SELECT * EXCLUDE (source, has_quantity, has_price) FROM warehouse_rules WHERE source = 'stage'

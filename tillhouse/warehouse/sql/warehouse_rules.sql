@@ -33,5 +33,6 @@ SELECT source, loaded_at, trim(transaction_id, ' ') AS transaction_id, src_seq,
     coalesce(MAP {'completed': 'Completed', 'complete': 'Completed', 'pending': 'Pending',
                   'failed': 'Failed'}[lower(trim(transaction_status, ' '))], 'Not specified')
         AS transaction_status,
-    trim(COLUMNS(['branch', 'city', 'country', 'region', 'department', 'manager']), ' '), lat, lon
+    trim(COLUMNS(['branch', 'city', 'country', 'region', 'department', 'manager']), ' '), lat, lon,
+    coalesce(units > 0, false) AS has_quantity, coalesce(cents > 0, false) AS has_price
 FROM kept

@@ -1,26 +1,36 @@
 """Bulk-loading delivered CSV files into the text stage, without altering a value.
 
 A landing folder has one subfolder per delivery, named for its time, such as
-``delivery=2025-01-01T02_09_41``. Its headed files hold the stage table's columns by position,
-without ``loaded_at``.
+``delivery=2025-01-01T02_09_41``. The fields of its headed files are matched to a column list by
+position. A record that cannot be staged is set aside and counted; it never stops the load.
 """
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.conditions import any_of
+from tillhouse.functions.conditions import first_match
+from tillhouse.functions.csv_lines import split_fields
+from tillhouse.functions.dates import moment_literal
 from tillhouse.functions.numbers import total
-from tillhouse.operators.columns import append_labelled, append_rows
+from tillhouse.operators.columns import append_labelled, append_rows, conform
 from tillhouse.operators.constraints import broken_rules, length_rules
+from tillhouse.operators.ranking import rank_rows
 from tillhouse.schemas import (
     INPUT_TABLES,
+    LONG,
     MOMENT,
     STAGE_TRANSACTIONS,
     TEXT,
     delivery_schema,
+    schema_of,
     text_columns,
 )
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.csv_records import folder_value, read_records
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import Store, TableFiles
 
@@ -36,6 +46,8 @@ STAGE_LIMITS = {
     "stage_rfm": {},
 }
 
+_REJECTED_COLUMNS = ("loaded_at", "row_no", "src_seq", "record", "violations", "delivery")
+
 
 def delivery_label(loaded_at: str = "loaded_at") -> Column:
     """A load's time as text that is safe in a path and sorts by time."""
@@ -48,30 +60,81 @@ def write_deliveries(staged: DataFrame, landing: str) -> None:
     write_csv(rows, landing, partition_by=["delivery"])
 
 
-def stage_deliveries(store: Store, table: str, landing: str) -> dict[str, TableFiles]:
+def stage_deliveries(
+    store: Store,
+    table: str,
+    landing: str,
+    columns: Sequence[str] = (),
+    *,
+    multiline: bool = False,
+    load_times: Mapping[str, datetime] | None = None,
+) -> dict[str, TableFiles]:
     """Write every delivery under ``landing`` to a stage table, and return the files to commit.
 
-    A delivery that was staged before is replaced; others stay. Rows with an overlong value go to
-    ``<table>_rejected`` with their ``violations``.
+    ``columns`` names the files' fields, by default the table's columns without ``loaded_at``. Names
+    that the table lacks are dropped, and unlisted columns are null, but an unlisted ``src_seq``
+    counts on from the rows staged so far. ``row_no`` numbers each delivery's records. Deliveries
+    that are not named for their time get it from ``load_times``. ``multiline`` is as in
+    ``read_records``.
+
+    A delivery that was staged before is replaced; others stay. Records that are malformed or have
+    an overlong or unreadable value go to ``<table>_rejected`` with their ``violations``.
     """
-    schema, deliveries = INPUT_TABLES[table], Folder(store.spark, landing).names()
-    rows = (
-        read_csv(store.spark, landing, delivery_schema(schema).add("delivery", TEXT))
-        .withColumn("loaded_at", F.translate("delivery", "T_", " :").cast(MOMENT))
-        .select(*schema.names, "delivery")
+    schema = INPUT_TABLES[table]
+    columns = list(columns or delivery_schema(schema).names)
+    delivery = F.col("delivery")
+    own_time = F.translate(delivery, "T_", " :").cast(MOMENT)
+    named_times = [(delivery == name, moment_literal(t)) for name, t in (load_times or {}).items()]
+    misplaced = (delivery.isNull(), F.raise_error(f"{landing} has a file outside any delivery"))
+    staged_before = F.lit(0)
+    if table in store.tables:
+        staged_before = store.read(table).agg(F.zeroifnull(F.max("src_seq"))).scalar()
+
+    records = read_records(store.spark, landing, multiline)
+    records = records.withColumn("delivery", folder_value(F.col("file_path"), "delivery"))
+    order = ["file_path", "line_no"]
+    records = rank_rows(records, order, by=["delivery"], rank="row_no", overall="src_seq")
+    records = records.withColumns(
+        {
+            "src_seq": F.col("src_seq") + staged_before,
+            "loaded_at": first_match([misplaced, *named_times], own_time),
+        }
     )
-    outputs = {table: rows}
-    if rules := length_rules(STAGE_LIMITS[table]):
-        overlong = F.coalesce(any_of(broken for _, _, broken in rules), F.lit(False))
-        rejected = rows.where(overlong).withColumn("violations", broken_rules(rules))
-        outputs = {table: rows.where(~overlong), f"{table}_rejected": rejected}
+    rows = _with_values(records, table, columns)
+    accepted = F.size("violations") == 0
+    stored_schema = StructType([*schema, *schema_of(row_no=LONG, delivery=TEXT)])
+    outputs = {
+        table: conform(rows.where(accepted), stored_schema),
+        f"{table}_rejected": rows.where(~accepted).select(*_REJECTED_COLUMNS),
+    }
     written = store.write_all(outputs, partition_by=["delivery"])
+    deliveries = Folder(store.spark, landing).names()
     return {
         name: store.with_partitions_replaced(name, files, deliveries)
         for name, files in written.items()
     }
 
 
+def _with_values(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Add each record's values of the stage table's listed columns, and its ``violations``."""
+    schema = delivery_schema(INPUT_TABLES[table])
+    # As a generator, the split is not pushed into each filter and expression that uses a field.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+    fits = F.array_size("fields").eqNullSafe(len(columns))
+    texts = {
+        name: F.when(fits, F.nullif(F.get("fields", columns.index(name)), F.lit("")))
+        for name in schema.names
+        if name in columns
+    }
+    values = {name: text.try_cast(schema[name].dataType) for name, text in texts.items()}
+    rules = [("record", "malformed", ~fits)]
+    rules += (rule for rule in length_rules(STAGE_LIMITS[table]) if rule[0] in texts)
+    for name, text in texts.items():
+        if schema[name].dataType != TEXT:
+            rules.append((name, "bad_number", text.isNotNull() & F.col(name).isNull()))
+    return split.withColumns(values).withColumn("violations", broken_rules(rules))
+
+
 def staging_report(store: Store) -> DataFrame:
     """Per stage table and load: rows delivered, staged and rejected, and control totals of text."""
     tallies = {}
@@ -83,9 +146,8 @@ def staging_report(store: Store) -> DataFrame:
             sum((length > 0).cast("int") for length in lengths).alias("filled_cells"),
             sum(lengths).alias("text_chars"),
         )
-        if f"{table}_rejected" in store.tables:
-            rejected = store.read(f"{table}_rejected").select("loaded_at")
-            tallies[table] = append_rows(tallies[table], rejected)
+        rejected = store.read(f"{table}_rejected").select("loaded_at")
+        tallies[table] = append_rows(tallies[table], rejected)
     loads = append_labelled(tallies, "source_table").groupBy("source_table", "loaded_at")
     return loads.agg(
         F.count("*").alias("delivered_rows"),

@@ -1,11 +1,19 @@
 """A fact table with its three dimensions."""
 
+import logging
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.inputs import read_table, stored_table
+from tillhouse.sources.inputs import DataFolder
+from tillhouse.sources.store import Store
+
+log = logging.getLogger(__name__)
+
+CORE_TABLES = ("fact_transactions", "dim_customer", "dim_product", "dim_branch")
+FACTS = "core/fact_transactions"
+SALES = "mart/fact_sales"
 
 
 class Star:
@@ -17,13 +25,28 @@ class Star:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Star":
         """The core star of a data folder, with facts of every status."""
-        return cls(partial(read_table, spark, data_dir))
+        return cls(DataFolder(spark, data_dir).read)
 
     @classmethod
     def for_sales(cls, spark: SparkSession, data_dir: str) -> "Star":
-        """The cheapest source of sales in a data folder: its mart if it has one, else its core."""
-        star, sales = cls.from_folder(spark, data_dir), stored_table(spark, data_dir, "fact_sales")
-        return star if sales is None else star.with_facts(sales)
+        """The cheapest true source of sales in a data folder: its mart, if that is up to date.
+
+        A warehouse changes its mart and its core in the same commit. Any other mart records which
+        core it came from.
+        """
+        folder = DataFolder(spark, data_dir)
+        if FACTS in folder.store.tables or folder.is_current(SALES, *CORE_TABLES):
+            return cls.published_in(folder.store)
+        if SALES in folder.store.tables:
+            log.warning("The mart in %s is stale, so the core is read instead", data_dir)
+        return cls(folder.read)
+
+    @classmethod
+    def published_in(cls, store: Store) -> "Star":
+        """A store's mart: its sales with its own dimensions, all as of the store's version."""
+        tables = dict(store.tables)
+        dimensions = cls(lambda name: store.read_files(tables[f"mart/{name}"]))
+        return dimensions.with_facts(store.read(SALES))
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Star":
@@ -32,7 +55,11 @@ class Star:
 
     def with_facts(self, facts: DataFrame) -> "Star":
         """The same dimensions around other facts."""
-        return Star(lambda name: facts if name == "fact_transactions" else self.table(name))
+        return self.replacing(fact_transactions=facts)
+
+    def replacing(self, **tables: DataFrame) -> "Star":
+        """This star with some of its tables exchanged."""
+        return Star(lambda name: tables[name] if name in tables else self.table(name))
 
     @property
     def is_mart(self) -> bool:

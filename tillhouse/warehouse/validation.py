@@ -9,7 +9,7 @@ from tillhouse.functions.dates import parse_moment
 from tillhouse.functions.numbers import numeric_residue, parse_whole_number, scrub_number
 from tillhouse.functions.text import trim_to_null
 from tillhouse.operators.columns import map_text
-from tillhouse.operators.constraints import ConstraintError, RowRule, broken_rules, length_rules
+from tillhouse.operators.constraints import ConstraintError, RowRule, broken_rules
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import head
 from tillhouse.schemas import MONETARY, PLACE_COLUMNS, PRICE, QUANTITY, WHOLE_NUMBER_SCORES
@@ -48,25 +48,37 @@ def find_violations(staged: DataFrame, key: str) -> DataFrame:
     """
     trimmed = map_text(staged, trim_to_null)
     required = [(name, "required", F.col(name).isNull()) for name in REQUIRED]
-    in_rows = _breaches(trimmed, [*required, *length_rules(MAX_LENGTHS), *_unreadable_rules()])
+    in_rows = _breaches(trimmed, [*required, *_overlong_rules(staged), *_unreadable_rules()])
 
     keyed = trimmed.select("loaded_at", key, "src_seq").dropna(subset=key)
-    repeated = (
-        keyed.groupBy("loaded_at", key)
-        .agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    in_load = ["loaded_at", key]
+    repeated = measured(
+        keyed.groupBy(*in_load)
+        .agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
     duplicates = (
-        lookup_join(keyed, measured(repeated), ["loaded_at", key], "inner", spread_by="src_seq")
+        lookup_join(keyed, repeated, in_load, "inner", spread_by="src_seq", key_counts=repeated)
         .where(F.col("src_seq") > F.col("first_seq"))
         .select("src_seq", F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("rule"))
     )
     return in_rows.unionByName(duplicates)
 
 
-def reject_unreadable(staged: DataFrame, examples: int = 5) -> None:
-    """Raise ``ConstraintError``, naming the first cases, if a date or number cannot be read."""
-    breaches = _breaches(map_text(staged, trim_to_null), _unreadable_rules())
+def with_overlong_values(staged: DataFrame) -> DataFrame:
+    """Add ``violations``: the columns whose trimmed values are too long for the core layer."""
+    return staged.withColumn("violations", broken_rules(_overlong_rules(staged)))
+
+
+def _overlong_rules(staged: DataFrame) -> list[RowRule]:
+    limited = (name for name in MAX_LENGTHS if name in staged.columns)
+    return [(name, "too_long", F.length(F.trim(name)) > MAX_LENGTHS[name]) for name in limited]
+
+
+def reject_unfit(staged: DataFrame, examples: int = 5) -> None:
+    """Raise ``ConstraintError``, naming the first cases, if a value is unreadable or too long."""
+    rules = [*_unreadable_rules(), *_overlong_rules(staged)]
+    breaches = _breaches(map_text(staged, trim_to_null), rules)
     if found := head(breaches, examples, ["src_seq", "column_name"]).collect():
         cases = (f"{case.rule} in {case.column_name} of row {case.src_seq}" for case in found)
-        raise ConstraintError(f"unreadable values: {', '.join(cases)}")
+        raise ConstraintError(f"unfit values: {', '.join(cases)}")
