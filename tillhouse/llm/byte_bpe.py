@@ -243,7 +243,9 @@ def _split_words(texts: pa.Array, pattern: str, ranks: Broadcast) -> tuple[pa.Ar
     """The distinct words of some texts, and each text as a list of positions among those words."""
     if pattern == GPT2_PATTERN:
         fragments, offsets = cut_texts(texts, _GPT2_BOUNDARIES)
-        is_word = np.asarray(pc.match_substring_regex(fragments.dictionary, _GPT2_PLAIN_WORD))
+        is_plain = pc.match_substring_regex(fragments.dictionary, _GPT2_PLAIN_WORD)
+        is_short = pc.less_equal(pc.binary_length(fragments.dictionary), LONGEST_FOLDED_WORD_CHARS)
+        is_word = np.asarray(pc.and_(is_plain, is_short))
     else:
         fragments, offsets = texts.dictionary_encode(), np.arange(len(texts) + 1)
         is_word = np.zeros(len(fragments.dictionary), bool)
