@@ -49,6 +49,13 @@ def edited(original, edits, seed):
     return " ".join(changed)
 
 
+@pytest.mark.parametrize("ending", [" ", "  ", "\r\n", " \n\u3000"])
+def test_trailing_white_space_changes_no_shingle(ending):
+    text = prose(12, 1)
+    shingles = minhash.weighted_shingles(pa.array([text, text + ending]), 5)
+    assert np.array_equal(shingles.of(0)[0], shingles.of(1)[0])
+
+
 def test_signatures_estimate_the_exact_similarity():
     base, chorus = words(120, 1), prose(8, 2) + " "
     texts = [" ".join(base) + " " + chorus * 9, edited(base, 3, 1) + " " + chorus, chorus * 40, "hi"]

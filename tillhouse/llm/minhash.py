@@ -43,7 +43,8 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     A shingle weighs ``1 + ln(occurrences)``, so that one much repeated line cannot outweigh the
     rest of a text. A text without words has no shingles.
     """
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    # Arrow splits trailing white space differently depending on the bytes that follow the text.
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts.fill_null(""))))
     is_word = pc.not_equal(split.flatten(), "")
     words = split.flatten().filter(is_word).dictionary_encode()
     counts = np.bincount(pc.list_parent_indices(split).filter(is_word), minlength=len(texts))
