@@ -56,7 +56,11 @@ def test_odd_texts_get_defined_verdicts(spark, model):
     rows = rows[::2]
     assert [tuple(row)[2:] for row in rows[:3]] == [("und", 0, None)] * 3
     assert rows[3].lang_pred == "aa" and rows[3].score < 0.1
-    assert [(row.lang_pred, round(row.score, 2)) for row in rows[4:]] == [("cc", 1), ("bb", 0.99)]
+    assert (rows[4].lang_pred, round(rows[4].score, 2)) == ("cc", 1)
+    known = set(language_id.normalize(prose(2000, 21, "bb")))
+    normal = language_id.normalize(mostly_later)
+    known_share = sum(byte in known for byte in normal) / len(normal)
+    assert (rows[5].lang_pred, rows[5].score) == ("bb", pytest.approx(known_share, abs=1e-5))
 
 
 def test_filtering_keeps_known_languages_unchanged(spark, model):
