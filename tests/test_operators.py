@@ -152,7 +152,7 @@ def test_equal_values_share_a_quantile_tier(spark):
 def test_the_overall_median_counts_the_values_filled_before_it(spark):
     data = [("a", 10), ("a", 20), ("a", None), ("b", 100), (None, None)]
     df = lookup_table(spark, data, "name string, v decimal(12,2)")
-    filled = imputation.fill_with_median(imputation.fill_with_group_median(df, "v", ["name"]), "v")
+    filled = imputation.fill_with_group_median(df, "v", ["name"], then_overall=True)
     assert rows(filled) == [(None, 17.5), ("a", 10), ("a", 15), ("a", 20), ("b", 100)]
 
 

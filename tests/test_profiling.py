@@ -107,7 +107,10 @@ def test_an_empty_table_still_has_a_profile_of_each_column(spark):
 
 def test_associations_run_from_independent_to_determined(spark):
     df = spark.range(60).selectExpr("string(id % 2) a", "string(id % 3) b", "string(id % 6) c")
-    strengths = {(a, b): v for a, b, v in rows(associations.category_associations(df, df.columns))}
+    found = rows(associations.category_associations(df, df.columns))
+    adjusted = [0, (54 / 58) ** 0.5, (54 / 57) ** 0.5]
+    assert [row[3] for row in found] == pytest.approx(adjusted, abs=1e-6)
+    strengths = {(a, b): v for a, b, v, _ in found}
     assert strengths == pytest.approx({("a", "b"): 0, ("a", "c"): 1, ("b", "c"): 1}, abs=1e-6)
 
 
@@ -146,8 +149,8 @@ def test_the_report_infers_types_and_warns(spark, small_dir):
     prices = run_sql(small_dir, "feed_numbers").select(["src_seq", "price"]).to_pandas()
     both = products.toPandas().merge(prices).dropna().astype({"price": float})
     explained = both.groupby("product_name").price.transform("mean").std() / both.price.std()
-    strengths = {(found.column_name, found.item): found.value for found in sections["associations"]}
-    assert strengths["product_name", "price"] == pytest.approx(explained)
+    strengths = {(f.column_name, f.item, f.metric): f.value for f in sections["associations"]}
+    assert strengths["product_name", "price", "correlation_ratio"] == pytest.approx(explained)
 
 
 def test_the_report_copes_with_odd_rows(spark, odd_dir):

@@ -11,6 +11,7 @@ from tests.comparison import assert_same_table, run_sql
 from tillhouse.reporting import controls, customer_base, executive, queries
 from tillhouse.reporting.measures import sales_with
 from tillhouse.reporting.security import Grant
+from tillhouse.reporting.views import View
 from tillhouse.warehouse.layers import Warehouse
 from tillhouse.warehouse.loading import adopt
 from tillhouse.warehouse.queries import publish_sales_mart
@@ -52,9 +53,9 @@ def test_one_users_slice_agrees_with_the_table_for_all_users(spark, odd_dir):
     everyone = {row["user_name"]: row for row in run_sql(odd_dir, "role_scoped_kpis").to_pylist()}
     one_per_figure = {row["orders"]: user for user, row in everyone.items()}
     for user in one_per_figure.values():
-        own = queries.sliced_kpis(spark, odd_dir, by=[], user_name=user).first()
+        own = queries.sliced_kpis(spark, odd_dir, by=[], view=View(user_name=user)).first()
         assert (own.revenue, own.buyers) == (everyone[user]["revenue"], everyone[user]["buyers"])
-    assert queries.sliced_kpis(spark, odd_dir, user_name="nobody").isEmpty()
+    assert queries.sliced_kpis(spark, odd_dir, view=View(user_name="nobody")).isEmpty()
 
 
 def test_inactivity_thresholds_can_be_changed(spark):

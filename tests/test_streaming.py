@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from tests.builders import LOAD_1, LOAD_2, facts, rows, scores, staged, star, versions
 from tests.comparison import assert_same_table, run_sql
 from tillhouse.sources.store import Store
-from tillhouse.streaming import alerts, loads, queries, runner, totals
+from tillhouse.streaming import alerts, loads, queries, totals
 
 
 def two_customers(spark):
@@ -91,7 +91,7 @@ def test_a_running_job_sees_customers_that_were_added_since_it_started(spark, tm
 
 
 def test_compaction_bounds_the_parts_and_keeps_the_totals(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr("tillhouse.sources.store.COMPACT_AFTER_WRITES", 2)
     job = totals.customer_totals(two_customers(spark))
     for batch_id in range(5):
         job.apply_batch(tmp_path, facts(spark, {}), batch_id)

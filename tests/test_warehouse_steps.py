@@ -29,7 +29,9 @@ def test_staging_a_delivery_again_replaces_only_that_delivery(spark, tmp_path):
 
     corrected = staged(spark, {"price": "9"}, load=LOAD_2)
     stage("second", corrected)
-    assert rows(store.read("stage_transactions").drop("delivery")) == rows(kept.union(corrected))
+    stored = store.read("stage_transactions")
+    assert rows(stored.drop("delivery", "row_no")) == rows(kept.union(corrected))
+    assert [row.row_no for row in stored.collect()] == [1, 1]
     assert store.read("stage_transactions_rejected").isEmpty()
 
 
