@@ -164,12 +164,13 @@ class Store:
         """An append-only table's folders to leave alone, and those to rewrite with the next rows.
 
         Once there are many, the newest are merged, back to the oldest that is no larger than all
-        after it. A row is thus rewritten only a logarithmic number of times.
+        after it, and the last one at least. Their number stays bounded, and old rows rarely move.
         """
         keep = len(files.folders)
         if keep >= COMPACT_AFTER_WRITES:
             sizes = [Folder(self.spark, path).size() for path in self.paths(files)]
-            keep = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), keep)
+            outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            keep = next(outgrown, keep - 1)
         settled, recent = files.folders[:keep], files.folders[keep:]
         return replace(files, folders=settled), replace(files, folders=recent)
 
