@@ -34,6 +34,8 @@ from tillhouse.operators.ranking import keep_first
 from tillhouse.sources.scratch import materialize
 
 _SIGNING_BYTES = 512 << 10
+# Even the shortest text takes thousands of arrivals, so bytes alone do not bound the memory.
+_SIGNING_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,12 @@ def _sign(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Replace each text by its digest, size and band keys, and number the rows."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _SIGNING_BYTES):
+        blocks = (
+            block.slice(first, _SIGNING_ROWS)
+            for block in text_blocks(batches, _SIGNING_BYTES)
+            for first in range(0, block.num_rows, _SIGNING_ROWS)
+        )
+        for block in blocks:
             shingles = weighted_shingles(block["text"], settings.shingle_words)
             slots = signatures(shingles, settings.bands * settings.band_slots)
             has_words = np.diff(shingles.offsets) > 0
