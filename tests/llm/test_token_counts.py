@@ -34,11 +34,11 @@ def test_a_long_text_is_never_encoded_in_one_piece(tokenizer_file):
     assert len(stretches) > 50 and max(map(len, stretches)) < 1500
 
 
-@pytest.mark.parametrize("splits_at_spaces", [False, True])
-def test_odd_rows_are_counted_exactly(spark, tokenizer_file, splits_at_spaces):
+@pytest.mark.parametrize("splits_words", [False, True])
+def test_odd_rows_are_counted_exactly(spark, tokenizer_file, splits_words):
     texts = [*AWKWARD_TEXTS, *HARD_TO_ALIGN, jumble(300, 1), jumble(20_000, 2)]
     docs = text_table(spark, texts).withColumns({"n_tokens": F.lit("old"), "id": F.lit(0)})
-    counts = count_tokens(docs.union(docs), tokenizer_file, splits_at_spaces=splits_at_spaces)
+    counts = count_tokens(docs.union(docs), tokenizer_file, splits_words=splits_words)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     expected = [(i, len((t or "").encode()), len(whole(tokenizer, t))) for i, t in enumerate(texts)]
     assert sorted(counts.collect()) == sorted(expected * 2)

@@ -62,7 +62,7 @@ def document_token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    counts = count_tokens(read_corpus(spark, data_dir), tokenizer, splits_at_spaces=True)
+    counts = count_tokens(read_corpus(spark, data_dir), tokenizer, splits_words=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

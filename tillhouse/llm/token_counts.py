@@ -6,8 +6,10 @@ model works on one pre-token at a time, so once two chunks start a pre-token at
 clear of both their ends, the first is right up to there and the second from there on.
 """
 
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import SPACE_AFTER_VISIBLE, cut_texts, offsets_of, text_blocks
+from tillhouse.llm.arrays import SPACE_AFTER_VISIBLE, byte_pairs, cut_texts, offsets_of, text_blocks
 from tillhouse.llm.frames import text_or_empty, use_all_cores
 
+_WORD_ENDS = SPACE_AFTER_VISIBLE | byte_pairs(string.ascii_letters, ".,:;!?\n")
 _BLOCK_BYTES = 2 << 20
 _REMEMBERED_FRAGMENTS = 1 << 19
 _LONGEST_REMEMBERED_FRAGMENT = 64
@@ -98,6 +101,15 @@ def encode_in_chunks(
     yield left.ids[settled:]
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, dict[str, int]]:
+    """A tokenizer and its bounded memory of fragment counts, which a worker's tasks share."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, {}
+
+
 def _count_whole(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
     calls = (texts[i : i + _TEXTS_PER_CALL] for i in range(0, len(texts), _TEXTS_PER_CALL))
     encode = tokenizer.encode_batch_fast
@@ -105,8 +117,8 @@ def _count_whole(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
 
 
 def _count_by_fragment(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, int]) -> np.ndarray:
-    """Count texts as the sum of their space-separated fragments, encoding only new fragments."""
-    fragments, offsets = cut_texts(texts, SPACE_AFTER_VISIBLE)
+    """Count texts as the sum of the fragments between word ends, encoding only new ones."""
+    fragments, offsets = cut_texts(texts, _WORD_ENDS)
     spellings = fragments.dictionary.to_numpy(zero_copy_only=False)
     counts = np.array([known.get(spelling, -1) for spelling in spellings], np.int64)
     is_new = counts < 0
@@ -125,14 +137,15 @@ def count_tokens(
     text_column: str = "text",
     chunk_chars: int = 8192,
     overlap_chars: int = 128,
-    splits_at_spaces: bool = False,
+    splits_words: bool = False,
 ) -> DataFrame:
     """Per row: its id, ``n_bytes`` and ``n_tokens``, as if each text were encoded in one piece.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the machine that submits the job. No special
     tokens are added, and nothing is truncated or padded. Texts longer than ``chunk_chars`` are
-    spliced from chunks. Set ``splits_at_spaces`` for a tokenizer that always ends a pre-token where
-    a space follows a visible character: repeated words of shorter texts are then encoded once.
+    spliced from chunks. Set ``splits_words`` for a tokenizer that always ends a pre-token where a
+    space follows a visible character, or a line break or one of ``.,:;!?`` follows a letter:
+    repeated words of shorter texts are then encoded once.
 
     Null and empty texts count 0, every repeated row is counted, and other columns are ignored.
     """
@@ -142,16 +155,14 @@ def count_tokens(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = Tokenizer.from_str(definition.value), {}
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer, known = _load(definition.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
             texts, counts = block["text"], np.zeros(block.num_rows, np.int64)
             is_short = pc.utf8_length(texts).to_numpy() <= chunk_chars
             for row in np.flatnonzero(~is_short):
                 ids = encode_in_chunks(tokenizer, texts[row].as_py(), chunk_chars, overlap_chars)
                 counts[row] = sum(map(len, ids))
-            if splits_at_spaces:
+            if splits_words:
                 counts[is_short] = _count_by_fragment(tokenizer, texts.filter(is_short), known)
             else:
                 counts[is_short] = _count_whole(tokenizer, texts.filter(is_short).to_pylist())
