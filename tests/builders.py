@@ -1,5 +1,8 @@
 """Shorthand for building small tables and reading results. All values are made up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.sources.inputs import table_path
 from tillhouse.sources.lookups import lookup_table
-from tillhouse.warehouse.star import Star
+from tillhouse.warehouse.star import CORE_TABLES, Star
 
 LOAD_1, LOAD_2, LOAD_3 = (datetime(2025, month, 1, 2) for month in (1, 2, 3))
 
@@ -103,3 +107,28 @@ def evaluate(spark: SparkSession, expression: Column, values, kind: str = "strin
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that the block writes, intermediate tables included."""
+    token = WRITTEN_PLANS.set([])
+    try:
+        yield WRITTEN_PLANS.get()
+    finally:
+        WRITTEN_PLANS.reset(token)
+
+
+def write_tables(folder, **tables: DataFrame) -> str:
+    """Store tables as a data folder and return its path."""
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(table_path(folder, name))
+    return str(folder)
+
+
+def write_star(folder, stored: Star, **more: DataFrame) -> str:
+    """Store a star's core tables, and any others, as a data folder and return its path."""
+    return write_tables(folder, **{name: stored.table(name) for name in CORE_TABLES}, **more)

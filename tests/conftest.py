@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.builders import WRITTEN_PLANS, plan_of
 from tests.odd_tables import write_odd_tables
 from tillhouse.session import start_session
 
@@ -37,6 +39,21 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def writers_report_their_plans():
+    """Have every writer tell the ``written_plans`` block that it is in, if any."""
+    create = DataFrameWriter.__init__
+
+    def create_and_report(writer, df):
+        if (plans := WRITTEN_PLANS.get()) is not None:
+            plans.append(plan_of(df))
+        create(writer, df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", create_and_report)
+        yield
+
+
 def data_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

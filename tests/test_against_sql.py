@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import plan_of
+from tests.builders import plan_of, written_plans
 from tests.comparison import assert_same_table, run_sql
 from tillhouse import plain_sql
 from tillhouse.jobs import all_jobs
@@ -20,8 +20,9 @@ def outcomes(request, spark, spark_at_scale, small_dir, odd_dir):
 
     def run(name, setting):
         session, data_dir = settings[setting]
-        result = JOBS[name](session, data_dir)
-        return plan_of(result), result.toArrow(), run_sql(data_dir, name)
+        with written_plans() as plans:
+            result = JOBS[name](session, data_dir)
+        return "".join([*plans, plan_of(result)]), result.toArrow(), run_sql(data_dir, name)
 
     selected = (item for item in request.session.items if item.module is request.module)
     with ThreadPoolExecutor(max_workers=5) as pool:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -99,6 +100,33 @@ def test_revenue_forecast_beats_last_weeks_mean(spark, sales_dir):
     assert error < root_mean_square(result.baseline_revenue - result.actual_revenue)
 
 
+def latest_days(spark, data_dir, days):
+    whole = Star.from_folder(spark, data_dir)
+    (latest,) = whole.facts.agg(F.max("transaction_date").cast("date")).first()
+    return whole.with_facts(whole.facts.where(F.datediff(F.lit(latest), "transaction_date") < days))
+
+
+def test_churn_is_learned_from_a_short_history(spark, medium_dir):
+    result = by_customer(predict_churn(latest_days(spark, medium_dir, 170)))
+    assert ((result.churn_probability - result.churned) ** 2).mean() < result.churned.var(ddof=0)
+
+
+def test_spend_is_learned_from_a_short_history(spark, medium_dir):
+    logs = np.log1p(by_customer(predict_spend(latest_days(spark, medium_dir, 699))).astype(float))
+    error = root_mean_square(logs.predicted_revenue - logs.actual_revenue)
+    assert error <= 0.9 * root_mean_square(logs.prior_revenue - logs.actual_revenue)
+
+
+def test_a_trend_is_learned_from_a_short_history(spark):
+    rising = (
+        {"transaction_date": datetime(2023, 1, 1) + timedelta(days=day), "price": Decimal(50 + day)}
+        for day in range(240)
+    )
+    result = forecast_revenue(star(facts(spark, *rising), versions(spark, {})))
+    for _, actual, forecast in rows(result, "day", "actual_revenue", "forecast_revenue"):
+        assert forecast == pytest.approx(float(actual), rel=0.2)
+
+
 def test_recommendations_beat_any_single_product(spark, sales_dir):
     past, future = split_sales(sales_dir, 90)
     result = by_customer(queries.next_product_recommendation(spark, sales_dir))

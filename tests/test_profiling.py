@@ -153,6 +153,15 @@ def test_the_report_infers_types_and_warns(spark, small_dir):
     assert strengths["product_name", "price", "correlation_ratio"] == pytest.approx(explained)
 
 
+def test_the_report_keeps_associations_at_thousands_of_spellings(spark):
+    columns = "concat('item ', id % 5000) AS name", "concat('aisle ', id % 5) AS aisle"
+    df = spark.range(15_000).selectExpr("id AS src_seq", *columns, "string(id % 50) AS price")
+    findings = report.exploratory_report(df).where("section = 'associations'").collect()
+    strengths = {(f.column_name, f.item, f.metric): f.value for f in findings}
+    assert strengths["name", "aisle", "cramers_v"] == pytest.approx(1)
+    assert strengths["name", "price", "correlation_ratio"] == pytest.approx(1)
+
+
 def test_the_report_copes_with_odd_rows(spark, odd_dir):
     findings = queries.exploratory_profile_report(spark, odd_dir).where("section = 'text'")
     reported = {row[:2]: row[2] for row in rows(findings, "column_name", "metric", "value")}

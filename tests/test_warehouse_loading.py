@@ -4,9 +4,22 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import LOAD_1, LOAD_2, LOAD_3, facts, rows, scores, staged, star, versions
+from tests.builders import (
+    LOAD_1,
+    LOAD_2,
+    LOAD_3,
+    facts,
+    rows,
+    scores,
+    staged,
+    star,
+    versions,
+    written_plans,
+)
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.reporting.controls import control_figures
+from tillhouse.sources.key_index import KeyIndex
+from tillhouse.sources.store import Store
 from tillhouse.warehouse import loading
 from tillhouse.warehouse.facts import describe_facts
 from tillhouse.warehouse.layers import LAYERS, Warehouse
@@ -76,6 +89,21 @@ def test_initial_load_then_a_stopped_delta_then_a_replay(spark, tmp_path):
         loading.apply_waiting_loads(warehouse, *delta(datetime(2024, 1, 1)))
 
 
+def test_only_the_batch_is_shuffled_to_meet_the_stored_ids(spark_at_scale, tmp_path):
+    def ids(first, end):
+        return spark_at_scale.range(first, end).selectExpr("string(id) AS transaction_id")
+
+    store, index = Store(spark_at_scale, tmp_path), KeyIndex("ids", "transaction_id")
+    for first in (10, 30):
+        store.commit(index.add(store, ids(first, first + 20)))
+    with written_plans() as plans:
+        unseen = index.unseen(store, ids(9, 51))
+    assert rows(unseen) == [("50",), ("9",)]
+    (meeting,) = plans
+    assert "Bucketed: true" in meeting and meeting.count("Exchange") == 1
+    assert meeting.index("Bucketed: true") < meeting.index("Exchange")
+
+
 def test_a_warehouse_is_emptied_only_on_request(spark, tmp_path):
     stored = star(facts(spark, {}), versions(spark, {}))
     warehouse = Warehouse.create(spark, tmp_path)
