@@ -42,8 +42,8 @@ OLD_LOADS = [datetime(2021, 1, 1), datetime(2021, 7, 1), datetime(2021, 7, 1, 2,
     datetime(2022, month, 1) for month in (1, 4, 10)
 ]
 PLACES = [
-    ("North", "Alden", "Freedonia", "East", "Floor", "Kim", Decimal("1.5"), Decimal("-2")),
-    ("South", "Alden", "Freedonia", "East", "Floor", " Ola\t", Decimal("1.5"), Decimal("-2")),
+    ("North", "Alden", "Freedonia", "Midvale", "Floor", "Kim", Decimal("1.5"), Decimal("-2")),
+    ("South", "Alden", "Freedonia", "Midvale", "Floor", " Ola\t", Decimal("1.5"), Decimal("-2")),
     ("Pier", "Alden", "Sylvania", "West", "Desk", "Kim", Decimal("3"), Decimal("4")),
     ("Hill", "Zębro", "Sylvania", "West", 'Desk, "B"', "Unknown", Decimal("5"), Decimal("6")),
 ]

@@ -158,7 +158,7 @@ def test_the_report_keeps_associations_at_thousands_of_spellings(spark):
     df = spark.range(15_000).selectExpr("id AS src_seq", *columns, "string(id % 50) AS price")
     findings = report.exploratory_report(df).where("section = 'associations'").collect()
     strengths = {(f.column_name, f.item, f.metric): f.value for f in findings}
-    assert strengths["name", "aisle", "cramers_v"] == pytest.approx(1)
+    assert strengths["aisle", "name", "cramers_v"] == pytest.approx(1)
     assert strengths["name", "price", "correlation_ratio"] == pytest.approx(1)
 
 

@@ -41,7 +41,7 @@ def test_repairing_a_warehouse_clears_its_defects_and_keeps_its_sales(spark, twi
     warehouse = str(tmp_path / "warehouse")
     assert defects(steps.audit_warehouse_integrity(spark, twice_entered)) > 0
     assert defects(repair_warehouse(spark, twice_entered, warehouse)) == 0
-    assert rows(Store(spark, warehouse).read("mart/fact_sales"), "customer_sk") == [(1,), (1,)]
+    assert rows(Store(spark, warehouse).read("mart/fact_sales"), "customer_sk") == [(2,), (2,)]
     with pytest.raises(ValueError, match="is a warehouse"):
         steps.repair_customer_history(spark, warehouse, warehouse)
 
