@@ -58,6 +58,8 @@ def test_empty_tables_and_bad_input(spark):
     assert byte_bpe.encode(text_table(spark, []), vocabulary).collect() == []
     with pytest.raises(ValueError, match="256 bytes"):
         byte_bpe.Vocabulary({b"a": 0})
+    with pytest.raises(ValueError, match="ranks must be"):
+        byte_bpe.Vocabulary(BYTES | {b"ab": 1 << 24})
     with pytest.raises(Exception, match="not in the vocabulary"):
         spark.range(1).select(byte_bpe.decode(F.lit([97, 256]), vocabulary)).collect()
 

@@ -54,8 +54,13 @@ _GPT2_PLAIN_WORD = r"^ ?\pL+$"
 LONGEST_FOLDED_WORD_CHARS = 256
 
 _BLOCK_BYTES = 4 << 20
-_RANK_BUCKETS = 1 << 13
-_NO_RANK = 2**31 - 1
+_RANK_BUCKETS = 16_381
+
+# The fold keeps a piece in one long. From the highest bits down, it holds the rank of the merge with
+# the next piece, the piece's place in the word, and its id.
+_ID_BITS, _RANK_SHIFT = 24, 39
+_NO_ID = (1 << _ID_BITS) - 1
+_PLACE_MASK = (1 << _RANK_SHIFT) - (1 << _ID_BITS)
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+        if not all(0 <= rank < _NO_ID for rank in self.ranks.values()):
+            raise ValueError(f"ranks must be from 0 to {_NO_ID - 1}")
 
     @classmethod
     def read(cls, rank_file: str, pattern: str = GPT2_PATTERN) -> "Vocabulary":
@@ -75,6 +82,13 @@ class Vocabulary:
         fields = Path(rank_file).read_bytes().split()
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))), pattern)
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """The ids of every two pieces that make a third, with the rank of that third."""
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    yield self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank
+
 
 def encode(
     docs: DataFrame,
@@ -107,8 +121,8 @@ def encode(
             lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (words, ids, documents)]
             yield pa.record_batch(lists, ["words", "ids", "documents"])
 
-    def complete(rank_of: Callable[[Column], Column]) -> Column:
-        return F.zip_with("ids", "words", lambda ids, word: F.coalesce(ids, _fold(word, rank_of)))
+    def complete(fold: Callable[[Column], Column]) -> Column:
+        return F.zip_with("ids", "words", lambda ids, word: F.coalesce(ids, fold(word)))
 
     def assemble(document: Column, word_ids: Column) -> Column:
         token_ids = F.flatten(F.transform(document["usage"], lambda word: word_ids[word]))
@@ -120,7 +134,7 @@ def encode(
         "documents array<struct<id: long, usage: array<int>>>",
     )
     encoded = let(
-        _with_ranks(vocabulary, complete),
+        _with_fold(vocabulary, complete),
         lambda word_ids: F.transform("documents", lambda document: assemble(document, word_ids)),
     )
     return blocks.select(F.inline(encoded))
@@ -137,88 +151,100 @@ def pack_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return _concat_pieces(token_ids, packed)
 
 
+def _constant(value: list, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
 def _concat_pieces(token_ids: Column | str, pieces: dict[int, bytes]) -> Column:
     by_id = [None] * (max(pieces) + 1)
     for token_id, piece in pieces.items():
         by_id[token_id] = base64.b64encode(piece).decode()
-    table = F.from_json(F.lit(json.dumps(by_id)), "array<binary>").cast("array<string>")
+    table = _constant(by_id, "array<binary>").cast("array<string>")
     unknown = F.raise_error("a token id is not in the vocabulary")
     return concat_bytes(F.transform(token_ids, lambda i: F.coalesce(F.get(table, i), unknown)))
 
 
-def _with_ranks(vocabulary: Vocabulary, body: Callable[[Callable], Column]) -> Column:
-    """Give ``body`` a function from a piece, in hex digits, to its rank or null.
+def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable], Column]) -> Column:
+    """Give ``body`` a function from a binary word to the ids that its bytes merge into.
 
-    Spark searches a map entry by entry, so the literal is an array of small maps, chosen by hash.
-    It is written as JSON, which the optimiser folds into a constant.
+    The rank map is keyed by the ids of two pieces. Spark searches a map entry by entry, so the
+    literal is an array of small maps, chosen by the key's remainder. It is written as JSON, which
+    the optimiser folds into a constant.
     """
     buckets = [{} for _ in range(_RANK_BUCKETS)]
-    for piece, rank in vocabulary.ranks.items():
-        digits = piece.hex().upper()
-        buckets[zlib.crc32(digits.encode()) % _RANK_BUCKETS][digits] = rank
-    literal = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
-
-    def rank_in(maps: Column, piece: Column) -> Column:
-        return let(piece, lambda p: maps[F.crc32(p).bitwiseAND(_RANK_BUCKETS - 1).cast("int")][p])
+    for left, right, rank in vocabulary.merges():
+        key = (left << _ID_BITS) + right
+        buckets[key % _RANK_BUCKETS][key] = rank
+    rank_map = _constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
+    byte_ids = _constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
-    maps = literal.cast("array<map<binary, int>>")
-    return let(maps, lambda bound: body(lambda piece: rank_in(bound, piece)))
+    def fold(maps: Column, word: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            key = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+            return maps[(key % _RANK_BUCKETS).cast("int")][key]
 
+        # Latin-1 has one character for each byte, with the byte's value as its code.
+        characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        return _merged_ids(F.transform(characters, lambda c: byte_ids[F.ascii(c)]), rank_of)
 
-def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of one word: its own rank if it has one, or else those of its merged pieces."""
+    return let(rank_map, lambda maps: body(lambda word: fold(maps, word)))
 
-    def ids(digits: Column) -> Column:
-        merged = _merged_ids(digits, rank_of)
-        return let(rank_of(digits), lambda r: F.when(r.isNull(), merged).otherwise(F.array(r)))
 
-    return let(F.hex(word).cast("binary"), ids)
+def _merged_ids(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """Fold the ranked merges over the ids of a word's bytes.
 
+    The smallest piece of the state is the leftmost with the lowest rank. A step joins it with the
+    next piece and ranks the two new pairs. Pieces without an id stand guard at both ends.
+    """
+    no_id = F.lit(_NO_ID).cast("long")
 
-def _merged_ids(digits: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Fold the ranked merges over a word that is spelt with two hex digits per byte.
+    def piece(place: Column, own_id: Column, next_id: Column) -> Column:
+        rank = F.coalesce(rank_of(own_id, next_id), no_id)
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(place).bitwiseOR(own_id)
 
-    The state lists every pair of neighbouring pieces as (rank, start, end). A step takes out the
-    lowest, and the pairs that overlap it grow to cover it. The last piece is paired with a place
-    beyond the word, which has no rank, so that every piece starts a pair.
-    """
-    word_end = F.length(digits) + 1
+    def first_pieces(ids: Column) -> Column:
+        def single_byte(own_id: Column, index: Column) -> Column:
+            return piece(F.shiftleft(index.cast("long"), _ID_BITS), own_id, F.get(ids, index + 1))
 
-    def rank(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(digits, start, end - start))
+        return F.transform(ids, single_byte)
 
-    def pair(start: Column, end: Column) -> Column:
-        merge_rank = F.coalesce(F.when(end <= word_end, rank(start, end)), F.lit(_NO_RANK))
-        return F.struct(merge_rank.alias("rank"), start.alias("start"), end.alias("end"))
+    def merge(pieces: Column, best: Column) -> Column:
+        merged_id = F.shiftright(best, _RANK_SHIFT)
 
-    def merge(pairs: Column, best: Column) -> Column:
-        def grow(other: Column) -> Column:
-            overlaps = (other.start < best.end) & (other.end > best.start)
-            covering = pair(F.least(other.start, best.start), F.greatest(other.end, best.end))
-            return F.when(overlaps, covering).otherwise(other)
+        def splice(index: Column) -> Column:
+            before, after = pieces[index - 1], pieces[index + 2]
+            renewed = F.array(
+                piece(before.bitwiseAND(_PLACE_MASK), before.bitwiseAND(no_id), merged_id),
+                piece(best.bitwiseAND(_PLACE_MASK), merged_id, after.bitwiseAND(no_id)),
+            )
+            tail = F.slice(pieces, index + 3, F.size(pieces))
+            return F.concat(F.slice(pieces, 1, index - 1), renewed, tail)
 
-        others = F.filter(pairs, lambda other: other.start != best.start)
-        return F.when(best.rank == _NO_RANK, pairs).otherwise(F.transform(others, grow))
+        index = F.array_position(pieces, best).cast("int") - 1
+        return F.when(merged_id == no_id, pieces).otherwise(let(index, splice))
 
-    def piece_ids(pairs: Column) -> Column:
-        def piece_id(this: Column, index: Column) -> Column:
-            return rank(this.start, F.coalesce(F.get(pairs, index + 1).start, word_end))
+    def ids_between_guards(pieces: Column) -> Column:
+        inner = F.slice(pieces, 2, F.size(pieces) - 2)
+        return F.transform(inner, lambda this: this.bitwiseAND(no_id).cast("int"))
 
-        return F.transform(pairs, piece_id)
+    def fold(ids: Column) -> Column:
+        return F.aggregate(
+            ids,
+            let(F.concat(F.array(no_id), ids, F.array(no_id)), first_pieces),
+            lambda pieces, _: let(F.array_min(pieces), lambda best: merge(pieces, best)),
+            ids_between_guards,
+        )
 
-    byte_starts = F.sequence(F.lit(1), word_end - 2, F.lit(2))
-    return F.aggregate(
-        byte_starts,
-        F.transform(byte_starts, lambda start: pair(start, start + 4)),
-        lambda pairs, _: let(F.array_min(pairs), lambda best: merge(pairs, best)),
-        piece_ids,
-    )
+    return let(byte_ids, fold)
 
 
 def _fold_lexicon(
     texts: DataFrame, vocabulary: Vocabulary, ranks: Broadcast, lexicon_bytes: int
 ) -> pa.Table:
-    """The words that occur in the most blocks, and in two at least, with their ids."""
+    """The words that occur in the most blocks, and in two at least, with their ids.
+
+    Every piece of the vocabulary is listed too: as a word it is one token, whatever merging gives.
+    """
     spark, pattern = texts.sparkSession, vocabulary.pattern
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +260,13 @@ def _fold_lexicon(
         while sum(size for _, size in sizes) > lexicon_bytes:
             sizes.pop(0)
         chosen = recurring.where(F.col("level").isin([row.level for row in sizes]))
-        ids = _with_ranks(vocabulary, lambda rank_of: _fold(F.col("word"), rank_of))
+        ids = _with_fold(vocabulary, lambda fold: fold(F.col("word")))
         dealt = chosen.repartition(spark.sparkContext.defaultParallelism)
-        return dealt.select("word", ids.alias("ids")).toArrow().combine_chunks()
+        folded = dealt.select("word", ids.alias("ids")).toArrow()
+    own_ids = [[rank] for rank in vocabulary.ranks.values()]
+    pieces = pa.table([list(vocabulary.ranks), own_ids], schema=folded.schema)
+    others = folded.filter(pc.invert(pc.is_in(folded["word"], pieces["word"])))
+    return pa.concat_tables([pieces, others]).combine_chunks()
 
 
 def _split_words(texts: pa.Array, pattern: str, ranks: Broadcast) -> tuple[pa.Array, pa.ListArray]:
