@@ -6,6 +6,7 @@ model works on one pre-token at a time, so once two chunks start a pre-token at
 clear of both their ends, the first is right up to there and the second from there on.
 """
 
+import os
 import string
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -104,6 +105,8 @@ def encode_in_chunks(
 @lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, dict[str, int]]:
     """A tokenizer and its bounded memory of fragment counts, which a worker's tasks share."""
+    # A task has one core; the library's own threads would only spin against other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
