@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import join_summary
 from tillhouse.sources.scratch import materialize
 
 
@@ -40,14 +41,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the lowest node that it knows."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = join_summary(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other smaller neighbours, on its lowest neighbour."""
     child = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(_lowest_neighbours(edges), "node")
+    moved = join_summary(edges, _lowest_neighbours(edges), "node")
     return moved.select(child.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_matrix, offsets_of, ragged_range
 from tillhouse.llm.components import connected_components, local_roots, with_component
-from tillhouse.llm.frames import is_finite_vector, run_steps, shuffle_partitions, use_all_cores
+from tillhouse.llm.frames import (
+    is_finite_vector,
+    join_summary,
+    run_steps,
+    shuffle_partitions,
+    use_all_cores,
+)
 from tillhouse.llm.multi_index import (
     Codebooks,
     cells_for_recall,
@@ -93,7 +99,7 @@ def link_similar_vectors(
         placed = materialize(with_component(placed, connected_components(found)))
         smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
         kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-        named = placed.join(smallest, "component")
+        named = join_summary(placed, smallest, "component")
         return named.select(F.col("id").alias(id_column), "n_links", "component_id", kept)
 
     return run_steps(vectors.sparkSession, steps)

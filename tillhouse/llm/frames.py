@@ -49,6 +49,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to the aggregate of their ``key``, without gathering a hot key's rows in one task.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    summary's key is therefore computed anew, so that Spark does not reuse its partitioning.
+    """
+    return rows.join(summary.withColumn(key, let(F.col(key), lambda same: same)), key, how)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's columns."""
     taken = {column.lower() for column in df.columns}

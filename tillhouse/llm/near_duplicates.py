@@ -24,6 +24,7 @@ from tillhouse.llm.components import connected_components, with_component
 from tillhouse.llm.frames import (
     DOCUMENT_KEY,
     document_key,
+    join_summary,
     run_steps,
     shuffle_partitions,
     unpack,
@@ -102,7 +103,7 @@ def _classes(
     def steps() -> DataFrame:
         signed = materialize(_sign(texts, settings))
         nodes = signed.groupBy("digest").agg(F.min("row").alias("node"))
-        rows = signed.drop("bands").join(nodes, "digest", "left").drop("digest")
+        rows = join_summary(signed.drop("bands"), nodes, "digest", "left").drop("digest")
         rows = materialize(rows.withColumn("node", F.coalesce("node", "row")))
         distinct = rows.where(F.col("row") == F.col("node"))
 
@@ -159,7 +160,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         F.min("node").alias("hub"),
         F.bit_xor(F.xxhash64("node")).alias("bucket"),
     )
-    shared = banded.join(buckets.where(F.col("nodes") > 1), "band")
+    shared = join_summary(banded, buckets.where(F.col("nodes") > 1), "band")
     return shared.select("bucket", "hub", "node", "size").distinct()
 
 
@@ -179,7 +180,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.count("*").alias("parts"),
         F.max(F.struct("size", "component"))["component"].alias("largest"),
     )
-    mixed = members.join(buckets.where(F.col("parts") > 1), "bucket")
+    mixed = join_summary(members, buckets.where(F.col("parts") > 1), "bucket")
     return mixed.withColumn("leads", F.col("component") != F.col("largest"))
 
 
@@ -197,7 +198,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     leading, following, draw = F.col("leading"), F.col("following"), F.xxhash64("node")
     block = F.when(leads, F.pmod(draw, leading)).otherwise(leading - 1 + F.pmod(draw, following))
     last_partner = F.when(block < leading, leading + following - 2).otherwise(leading - 1)
-    paired = members.join(layout, "bucket").withColumns(
+    paired = join_summary(members, layout, "bucket").withColumns(
         {"block": block, "partner": F.explode(F.sequence(F.lit(0), last_partner))}
     )
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
@@ -226,5 +227,5 @@ def _name_classes(rows: DataFrame) -> DataFrame:
         F.min(F.struct(F.isnull("id"), *DOCUMENT_KEY, "row"))["row"].alias("first_row"),
     )
     kept = (F.col("row") == F.col("first_row")).alias("kept")
-    named = rows.join(classes, "component")
+    named = join_summary(rows, classes, "component")
     return named.select(*DOCUMENT_KEY, "id", "class_id", "class_size", kept)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.frames import freeing_shuffles, use_all_cores, utf8_bytes
+from tillhouse.llm.frames import freeing_shuffles, join_summary, use_all_cores, utf8_bytes
 from tillhouse.llm.warc_records import Page, format_record, parse_records, payload_digest
 from tillhouse.llm.zip_directory import STORED, locate, open_file, open_range, read_directory
 from tillhouse.sources.files import Folder
@@ -178,7 +178,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = others.select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *inherited
     ).dropDuplicates(["refers_to_record"])
-    resolved = revisits.drop(*inherited).join(responses, "refers_to_record", "left")
+    resolved = join_summary(revisits.drop(*inherited), responses, "refers_to_record", "left")
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
