@@ -23,7 +23,9 @@ MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _KEEP_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
-_PADDING, _UNSEEN = 0, 1
+# A cell of a packed automaton holds a target state above a byte; no byte equals an empty cell's.
+_BYTE_BITS = 9
+_EMPTY_CELL = (1 << _BYTE_BITS) - 1
 # Texts are parsed in lanes of this many bytes, all in step; each lane begins a new phrase.
 _LANE_BYTES = 512
 _LANES_AT_ONCE = 8192
@@ -64,41 +66,45 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 
 def phrase_table(sample: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix automaton as a dense table, and the table column of each byte value.
+    """The suffix automaton packed by row displacement, and the state after each first byte.
 
-    Row ``c``, for each column ``c``, is the state "a phrase has just begun with this byte". A
-    failed match leads there, so a parse counts phrases by counting its visits to the first rows.
+    Most states have a single move, so their rows are slid into each other (Tarjan and Yao, 1979).
+    A state is the place where its row starts. It has a move on a byte if the cell that many places
+    on bears that byte. State 0 has no moves, and follows a byte that the sample lacks.
     """
-    alphabet = sorted(set(sample))
-    width = len(alphabet) + 2
-    columns = np.full(256, _UNSEEN, np.uint8)
-    columns[0], columns[alphabet] = _PADDING, np.arange(2, width)
-    moves = suffix_automaton(columns[np.frombuffer(sample, np.uint8)].tobytes())
-    table = np.tile(np.arange(width, dtype=np.int32), (width + len(moves), 1))
-    for state, targets in enumerate(moves):
-        for column, target in targets.items():
-            table[width + state, column] = width + target
-    for column, target in moves[0].items():
-        table[column] = table[width + target]
-    return table, columns
+    moves = suffix_automaton(sample)
+    places, place, taken = [], 0, 0
+    for targets in moves:
+        needed = sum(1 << byte for byte in targets)
+        place, taken = place + 1, taken >> 1
+        while taken & needed:
+            place, taken = place + 1, taken >> 1
+        taken |= needed
+        places.append(place)
+    cells, restarts = np.full(place + 256, _EMPTY_CELL, np.int64), np.zeros(256, np.int64)
+    for place, targets in zip(places, moves):
+        for byte, target in targets.items():
+            cells[place + byte] = places[target] << _BYTE_BITS | byte
+    for byte, target in moves[0].items():
+        restarts[byte] = places[target]
+    return cells, restarts
 
 
 def count_phrases(
-    lanes: np.ndarray, table: np.ndarray, columns: np.ndarray
+    lanes: np.ndarray, cells: np.ndarray, restarts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per row of zero-padded bytes: its phrases, and its bytes that the sample lacks."""
-    width, cells = table.shape[1], table.ravel()
-    phrases, unseen = np.zeros((2, len(lanes)), np.int64)
+    phrases = np.zeros(len(lanes), np.int64)
     for first in range(0, len(lanes), _LANES_AT_ONCE):
         some = slice(first, first + _LANES_AT_ONCE)
-        steps = np.ascontiguousarray(columns[lanes[some]].T)
-        states = np.zeros(steps.shape[1], np.int32)
-        for step in steps:
-            states = cells.take(states * width + step)
-            phrases[some] += states < width
-        phrases[some] -= (steps == _PADDING).sum(axis=0)
-        unseen[some] = (steps == _UNSEEN).sum(axis=0)
-    return phrases, unseen
+        states = np.zeros(len(lanes[some]), np.int64)
+        for step in map(np.int64, np.ascontiguousarray(lanes[some].T)):
+            found = cells.take(states + step)
+            ends_phrase = (found & _EMPTY_CELL) != step
+            states = np.where(ends_phrase, restarts.take(step), found >> _BYTE_BITS)
+            phrases[some] += ends_phrase
+    padding = (lanes == 0).sum(axis=1)
+    return phrases - padding, (restarts == 0)[lanes].sum(axis=1) - padding
 
 
 @dataclass(frozen=True)
