@@ -4,8 +4,8 @@ Merging is a fold of higher-order functions over the bytes of a word, with the r
 map, and decoding concatenates binary pieces. Python only splits texts into words.
 
 The fold is costly, so it runs on distinct words. Those that recur across the corpus are folded once
-into a lexicon of bounded size, which is broadcast. The rest are folded once in the block of
-documents where they occur. Texts and token ids are never shuffled.
+into a lexicon of bounded size, which tasks read from the shared folder through ``pyarrow.fs``. The
+rest are folded once in the block of documents where they occur. Texts and ids are never shuffled.
 """
 
 import base64
@@ -20,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,8 @@ from tillhouse.llm.frames import (
     text_or_empty,
     use_all_cores,
 )
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.llm.zip_directory import locate
+from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 # The split pattern of the GPT-2 family of vocabularies.
 GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -55,6 +57,7 @@ LONGEST_FOLDED_WORD_CHARS = 256
 
 _BLOCK_BYTES = 4 << 20
 _RANK_BUCKETS = 16_381
+_LEXICON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 # The fold keeps a piece in one long. From the highest bits down, it holds the rank of the merge with
 # the next piece, the piece's place in the word, and its id.
@@ -108,15 +111,16 @@ def encode(
     ranks, pattern = context.broadcast(vocabulary.ranks), vocabulary.pattern
     columns = F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
     texts = use_all_cores(docs.select(*columns))
-    lexicon = context.broadcast(_fold_lexicon(texts, vocabulary, ranks, lexicon_bytes))
+    lexicon_path = _write_lexicon(texts, vocabulary, ranks, lexicon_bytes)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = _read_lexicon(lexicon_path, ranks.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
             words, usage = _split_words(block["text"], pattern, ranks)
-            found = pc.index_in(lexicon.value["word"], words)
+            found = pc.index_in(lexicon["word"], words)
             entry = np.full(len(words), -1)
             entry[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-            ids = lexicon.value["ids"].take(pa.array(entry, mask=entry < 0)).combine_chunks()
+            ids = lexicon["ids"].take(pa.array(entry, mask=entry < 0)).combine_chunks()
             documents = pa.StructArray.from_arrays([block["id"], usage], ["id", "usage"])
             lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (words, ids, documents)]
             yield pa.record_batch(lists, ["words", "ids", "documents"])
@@ -238,13 +242,10 @@ def _merged_ids(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -
     return let(byte_ids, fold)
 
 
-def _fold_lexicon(
+def _write_lexicon(
     texts: DataFrame, vocabulary: Vocabulary, ranks: Broadcast, lexicon_bytes: int
-) -> pa.Table:
-    """The words that occur in the most blocks, and in two at least, with their ids.
-
-    Every piece of the vocabulary is listed too: as a word it is one token, whatever merging gives.
-    """
+) -> str:
+    """Store the words that occur in the most blocks, and in two at least, with their ids."""
     spark, pattern = texts.sparkSession, vocabulary.pattern
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,6 +255,7 @@ def _fold_lexicon(
     counts = texts.mapInArrow(distinct_words, "word binary").groupBy("word").count()
     # A logarithmic scale leaves at most 252 levels, however large the corpus.
     level = F.floor(4 * F.log2("count")).alias("level")
+    path = scratch_path(spark)
     with freeing_shuffles(spark), scratch_scope(spark):
         recurring = materialize(counts.where(F.col("count") > 1).select("word", level))
         sizes = sorted(recurring.groupBy("level").agg(F.sum(F.length("word"))).collect())
@@ -262,11 +264,17 @@ def _fold_lexicon(
         chosen = recurring.where(F.col("level").isin([row.level for row in sizes]))
         ids = _with_fold(vocabulary, lambda fold: fold(F.col("word")))
         dealt = chosen.repartition(spark.sparkContext.defaultParallelism)
-        folded = dealt.select("word", ids.alias("ids")).toArrow()
-    own_ids = [[rank] for rank in vocabulary.ranks.values()]
-    pieces = pa.table([list(vocabulary.ranks), own_ids], schema=folded.schema)
-    others = folded.filter(pc.invert(pc.is_in(folded["word"], pieces["word"])))
-    return pa.concat_tables([pieces, others]).combine_chunks()
+        dealt.select("word", ids.alias("ids")).write.parquet(path)
+    return path
+
+
+def _read_lexicon(path: str, ranks: dict[bytes, int]) -> pa.Table:
+    """The stored words, and each piece of the vocabulary as one token whatever merging gives."""
+    file_system, folder = locate(path)
+    folded = pq.read_table(folder, filesystem=file_system, schema=_LEXICON, use_threads=False)
+    pieces = pa.table([list(ranks), [[rank] for rank in ranks.values()]], schema=_LEXICON)
+    folded = folded.filter(pc.invert(pc.is_in(folded["word"], pieces["word"])))
+    return pa.concat_tables([pieces, folded]).combine_chunks()
 
 
 def _split_words(texts: pa.Array, pattern: str, ranks: Broadcast) -> tuple[pa.Array, pa.ListArray]:
