@@ -41,6 +41,7 @@ from tillhouse.llm.frames import (
     text_or_empty,
     use_all_cores,
 )
+from tillhouse.llm.memory import map_batches, release_memory
 from tillhouse.llm.zip_directory import locate
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
@@ -115,6 +116,7 @@ def encode(
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = _read_lexicon(lexicon_path, ranks.value)
+        release_memory()
         for block in text_blocks(batches, _BLOCK_BYTES):
             words, usage = _split_words(block["text"], pattern, ranks)
             found = pc.index_in(lexicon["word"], words)
@@ -132,7 +134,8 @@ def encode(
         token_ids = F.flatten(F.transform(document["usage"], lambda word: word_ids[word]))
         return F.struct(document["id"].alias(id_column), token_ids.alias("token_ids"))
 
-    blocks = texts.mapInArrow(
+    blocks = map_batches(
+        texts,
         look_up,
         "words array<binary>, ids array<array<int>>,"
         "documents array<struct<id: long, usage: array<int>>>",
@@ -252,7 +255,7 @@ def _write_lexicon(
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield pa.record_batch({"word": _split_words(block["text"], pattern, ranks)[0]})
 
-    counts = texts.mapInArrow(distinct_words, "word binary").groupBy("word").count()
+    counts = map_batches(texts, distinct_words, "word binary").groupBy("word").count()
     # A logarithmic scale leaves at most 252 levels, however large the corpus.
     level = F.floor(4 * F.log2("count")).alias("level")
     path = scratch_path(spark)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, run_starts
 from tillhouse.llm.frames import text_or_empty, unpack, use_all_cores
+from tillhouse.llm.memory import limit_batches
 from tillhouse.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -186,6 +187,7 @@ def identify_languages(
             verdicts.loc[block.index, ["score", "cross_entropy"]] = np.c_[scores, entropies]
         return verdicts
 
+    limit_batches(docs.sparkSession)
     judged = use_all_cores(docs).select(
         F.struct("*").alias("row"), judge(text_or_empty(text_column)).alias("verdict")
     )

@@ -30,6 +30,7 @@ from tillhouse.llm.frames import (
     unpack,
     use_all_cores,
 )
+from tillhouse.llm.memory import map_batches
 from tillhouse.llm.minhash import band_keys, merge_similar, signatures, weighted_shingles
 from tillhouse.operators.ranking import keep_first
 from tillhouse.sources.scratch import materialize
@@ -149,7 +150,7 @@ def _sign(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
         }
     )
     schema = "key long, tag long, id long, digest binary, size int, bands array<long>"
-    return measured.mapInArrow(sign, schema).withColumn("row", F.monotonically_increasing_id())
+    return map_batches(measured, sign, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:

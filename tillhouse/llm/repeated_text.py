@@ -29,6 +29,7 @@ from tillhouse.llm.frames import (
     use_all_cores,
     utf8_bytes,
 )
+from tillhouse.llm.memory import map_batches
 from tillhouse.llm.suffix_sort import (
     SPAN,
     Windows,
@@ -169,9 +170,9 @@ def _find(texts: DataFrame, windows: Windows, bucket_bytes: int) -> DataFrame:
             received += _boundary_suffixes(plan.value[0][max(upper - 1, 0) : upper + 1], received)
             yield _span_batch(repeated_spans(np.frombuffer(received, windows.record), windows))
 
-    parcels = texts.mapInArrow(route, "bucket int, are_spans boolean, parcel binary")
+    parcels = map_batches(texts, route, "bucket int, are_spans boolean, parcel binary")
     in_buckets = parcels.repartitionById(buckets, "bucket")
-    return in_buckets.mapInArrow(sort_bucket, "key long, tag long, start long, end long")
+    return map_batches(in_buckets, sort_bucket, "key long, tag long, start long, end long")
 
 
 def _boundary_suffixes(splitters: np.ndarray, received: bytearray) -> bytes:
@@ -231,7 +232,7 @@ def _sample(texts: DataFrame, windows: Windows, crowded: np.ndarray, one_in: int
                 }
             )
 
-    return materialize(texts.mapInArrow(draw, "lead long, order binary, record binary"))
+    return materialize(map_batches(texts, draw, "lead long, order binary, record binary"))
 
 
 def _suffixes(

@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import SPACE_AFTER_VISIBLE, byte_pairs, cut_texts, offsets_of, text_blocks
 from tillhouse.llm.frames import text_or_empty, use_all_cores
+from tillhouse.llm.memory import map_batches
 
 _WORD_ENDS = SPACE_AFTER_VISIBLE | byte_pairs(string.ascii_letters, ".,:;!?\n")
 _BLOCK_BYTES = 2 << 20
@@ -174,4 +175,4 @@ def count_tokens(
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     sized = use_all_cores(texts).withColumn("n_bytes", F.octet_length("text").cast("long"))
     schema = sized.drop("text").withColumn("n_tokens", F.col("n_bytes")).schema
-    return sized.mapInArrow(count, schema).withColumnRenamed("id", id_column)
+    return map_batches(sized, count, schema).withColumnRenamed("id", id_column)

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.frames import freeing_shuffles, join_summary, use_all_cores, utf8_bytes
+from tillhouse.llm.memory import map_batches
 from tillhouse.llm.warc_records import Page, format_record, parse_records, payload_digest
 from tillhouse.llm.zip_directory import STORED, locate, open_file, open_range, read_directory
 from tillhouse.sources.files import Folder
@@ -245,4 +246,4 @@ def _map_rows(
         if held:
             yield pa.record_batch(list(zip(*held)), schema=arrow_schema)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
