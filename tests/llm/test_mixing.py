@@ -1,5 +1,6 @@
 """The mixing schedule against a slot-by-slot simulation, and its fairness."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -65,6 +66,52 @@ def test_a_large_source_is_thinned_and_a_tiny_one_does_not_end_the_mix(spark):
     assert Counter(sources) == {"large": pytest.approx(1200, abs=3), "small": 400, None: 1}
 
 
+def serve_in_turn(rates, slots):
+    coming, waiting = sorted((0, name, 0) for name in rates), []
+    for slot in range(slots):
+        while coming and coming[0][0] <= slot:
+            release, name, block = heapq.heappop(coming)
+            heapq.heappush(waiting, (math.ceil((block + 1) / rates[name]), name, block, release))
+        deadline, name, block, release = heapq.heappop(waiting)
+        heapq.heappush(coming, (math.floor((block + 1) / rates[name]), name, block + 1))
+        yield block, (name, release, deadline, slot)
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [[50_000, 41_000, 30_011, 23_456, 2], [20_000 // rank + 1 for rank in range(1, 150)] + [1] * 9],
+    ids=["long", "many_small"],
+)
+def test_square_root_weights_are_followed_without_drift(spark_at_scale, sizes):
+    sizes = {f"site{number}": size for number, size in enumerate(sizes)}
+    docs = corpus(spark_at_scale, sizes)
+    weights = mixing.temperature_weights(docs)
+    assert weights == pytest.approx({name: math.sqrt(size) for name, size in sizes.items()})
+    total = sum(Fraction(str(weight)) for weight in weights.values())
+    rates = {name: Fraction(str(weight)) / total for name, weight in weights.items()}
+    rows = mixing.schedule_mix(docs, weights).orderBy("position").collect()
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+
+    served = Counter()
+    for row in rows:
+        assert abs(served[row.source] - row.slot * rates[row.source]) < 1
+        served[row.source] += 1
+        assert abs(served[row.source] - (row.slot + 1) * rates[row.source]) < 1
+    mix = [(row.source, row.release, row.deadline, row.slot) for row in rows if row.in_mix]
+    assert len(mix) > (100_000 if len(sizes) == 5 else 30_000)
+    turns = serve_in_turn(rates, mix[-1][-1] + 1)
+    assert mix == [place for block, place in turns if block < sizes[place[0]]]
+
+
+def test_a_tiny_weight_is_not_rounded_up(spark):
+    docs = corpus(spark, {"a": 3, "b": 2})
+    rows = mixing.schedule_mix(docs, {"a": 1, "b": 1e-9}).where("source = 'b'").collect()
+    assert sorted(row.release for row in rows) == [0, 10**9 + 1]
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    with pytest.raises(ValueError, match="fit a long"):
+        mixing.schedule_mix(docs, {"a": 1, "b": 1e-30})
+
+
 def test_empty_tables_and_bad_weights(spark):
     empty = corpus(spark, {})
     assert mixing.mix_sources(empty, mixing.temperature_weights(empty)).collect() == []

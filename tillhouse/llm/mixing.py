@@ -5,26 +5,35 @@ at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot go
 block with the earliest deadline. All deadlines are then met, so after any ``t`` slots every source
 is less than one block away from ``w * t``.
 
-With whole-number shares the schedule repeats. One cycle is folded in a Spark expression, and every
-document finds its slot from its rank within its source. No Python runs on the executors.
+Weights, blocks and slots are all tables, so any number of sources can take part. Every document
+finds its slot from its rank within its source. No Python runs on the executors.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DEFAULT_SEED
 from tillhouse.functions.numbers import whole_quotient
-from tillhouse.llm.frames import freeing_shuffles, let, unpack
+from tillhouse.llm.deadlines import SLOT_LIMIT, assign_slots
+from tillhouse.llm.frames import freeing_shuffles, unpack
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import rank_rows
+from tillhouse.sources.lookups import lookup_table
+from tillhouse.sources.scratch import materialize
 
 # As a key of the weights: all sources that they do not name, null included, taken as one.
 OTHER_SOURCES = None
 MAX_SOURCES = 1024
-MAX_CYCLE_SLOTS = 8192
+
+# By source, or as a table with one row of ``source`` and ``weight`` for each.
+Weights = Mapping[str | None, float] | DataFrame
+
+# The digits of all shares together. Of a decimal's 38, this leaves 13 to count blocks.
+_SHARE_DIGITS = 25
 
 
 def temperature_weights(
@@ -44,7 +53,7 @@ def temperature_weights(
 
 def schedule_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     *,
     id_column: str = "doc_id",
     source_column: str = "source",
@@ -54,60 +63,49 @@ def schedule_mix(
 ) -> DataFrame:
     """Add each row's ``weight``, ``release``, ``deadline``, ``slot``, ``position`` and ``in_mix``.
 
-    Ordering by ``position`` interleaves the sources in blocks of ``block_rows``. The slots of a
-    source that has run dry stay empty. The mix ends once sources with more than ``dry_weight`` of
-    the weight have run dry, so a tiny source does not end it; later rows are not ``in_mix``.
-    ``weight`` is the target as scheduled, a multiple of about ``1 / MAX_CYCLE_SLOTS`` at worst.
+    Ordering by ``position`` interleaves the sources in blocks of ``block_rows``. Within the mix, the
+    slots of a source that has run dry stay empty. The mix ends once sources with more than
+    ``dry_weight`` of the weight have run dry, so a tiny source does not end it; later rows are not
+    ``in_mix``. ``weight`` is the source's part of all weights, which count to 25 digits of their
+    sum. A weight so small that its positions might not fit a long is an error.
 
     Every row is returned. Rows of a source without weight get null places and are not in the mix.
     Repeated rows, and rows with null or equal ids, get positions of their own. Equal deadlines go
     to the source that sorts first. Texts play no part. Columns that bear the new names are replaced.
     """
-    if block_rows < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("blocks must hold a row, and weights must be finite and not negative")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"at most {MAX_SOURCES} sources can have weights of their own")
-    shares = whole_shares([weights[name] for name in names]) or [1]
-    cycle = F.broadcast(_cycle(docs.sparkSession, shares))
-    cycle_slots, share = sum(shares), F.get(F.lit(shares), F.col("lane"))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        in_cycle = blocks.withColumn("turn", F.col("block") % share)
-        slot = whole_quotient(F.col("block"), share) * cycle_slots + F.col("slot")
-        return in_cycle.join(cycle, ["lane", "turn"], "left").withColumn("slot", slot)
-
+    if block_rows < 1:
+        raise ValueError("blocks must hold a row")
+    spark = docs.sparkSession
+    if isinstance(weights, Mapping):
+        listed = [(name, float(weight)) for name, weight in weights.items()]
+        weights = lookup_table(spark, listed, "source string, weight double")
     packed = docs.select(
         F.struct("*").alias("row"),
-        _lane(F.col(source_column).cast("string"), names, weights).alias("lane"),
+        F.col(source_column).cast("string").alias("source"),
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
     )
-    with freeing_shuffles(docs.sparkSession):
-        ranked = rank_rows(packed, ["draw"], by=["lane"])
-    earlier_rows = F.col("rank") - 1
-    placed = with_slot(ranked.withColumn("block", whole_quotient(earlier_rows, F.lit(block_rows))))
-
-    lanes = docs.sparkSession.range(len(shares)).select(F.col("id").cast("int").alias("lane"))
-    supplies = lanes.join(packed.groupBy("lane").count(), "lane", "left").fillna(0)
-    first_missing = supplies.withColumn("block", whole_quotient(F.col("count"), F.lit(block_rows)))
-    dry = with_slot(first_missing).withColumn("dry", F.sum(share).over(Window.orderBy("slot")))
-    end = dry.where(F.col("dry") > dry_weight * cycle_slots).agg(F.min("slot")).first()[0]
+    with freeing_shuffles(spark):
+        lanes = _lanes(weights)
+        ranked = rank_rows(_with_lane(packed, lanes), ["draw"], by=["lane"])
+        supplies = lanes.join(ranked.groupBy("lane").count(), "lane", "left").fillna(0, "count")
+        schedule = _schedule(materialize(supplies.where("share > 0")), block_rows, dry_weight)
 
-    slot = F.col("slot")
+    earlier_rows = F.col("rank") - 1
+    in_blocks = ranked.withColumn("block", whole_quotient(earlier_rows, block_rows))
     places = {
-        "weight": F.coalesce(share / cycle_slots, F.lit(0.0)),
-        "release": _release(F.col("block"), share, cycle_slots),
-        "deadline": _deadline(F.col("block"), share, cycle_slots),
-        "slot": slot,
-        "position": slot * block_rows + earlier_rows % block_rows,
-        "in_mix": slot.isNotNull() if end is None else slot.isNotNull() & (slot < end),
+        "weight": F.coalesce("weight", F.lit(0.0)),
+        "release": F.col("release"),
+        "deadline": F.col("deadline"),
+        "slot": F.col("slot"),
+        "position": F.col("slot") * block_rows + earlier_rows % block_rows,
+        "in_mix": F.coalesce("in_mix", F.lit(False)),
     }
-    return unpack(placed.withColumns(places), *places)
+    return unpack(in_blocks.join(schedule, ["lane", "block"], "left").withColumns(places), *places)
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights,
     *,
     id_column: str = "doc_id",
     source_column: str = "source",
@@ -123,53 +121,82 @@ def mix_sources(
     return scheduled.where("in_mix").orderBy("position").select("document.*")
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Slots per cycle in proportion to positive weights: exactly if a short cycle allows."""
-    exact = [Fraction(str(weight)) for weight in weights]
-    parts = [weight / sum(exact) for weight in exact]
-    cycle_slots = min(math.lcm(*(part.denominator for part in parts)), MAX_CYCLE_SLOTS)
-    return [max(round(part * cycle_slots), 1) for part in parts]
-
-
-def _lane(source: Column, names: list[str | None], weights: Mapping[str | None, float]) -> Column:
-    """The index of a row's source among ``names``, or -1 if it has no weight."""
-    lanes = dict.fromkeys([*weights, OTHER_SOURCES], -1)
-    lanes.update((name, lane) for lane, name in enumerate(names))
-    other = F.lit(lanes.pop(OTHER_SOURCES))
-    named = F.create_map(*(F.lit(x) for item in lanes.items() for x in item))
-    return F.coalesce(F.try_element_at(named.cast("map<string, int>"), source), other)
-
-
-def _release(block: Column, share: Column, cycle_slots: int) -> Column:
-    return whole_quotient(block * cycle_slots, share)
-
-
-def _deadline(block: Column, share: Column, cycle_slots: int) -> Column:
-    return whole_quotient((block + 1) * cycle_slots + share - 1, share)
-
-
-def _cycle(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """One cycle of the schedule: for each ``slot``, the ``lane`` served and which ``turn`` it is."""
-    cycle_slots = sum(shares)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            share = F.lit(shares)[lane]
-            deadline = _deadline(turn, share, cycle_slots).alias("deadline")
-            offer = F.struct(deadline, lane.alias("lane"), turn.alias("turn"))
-            return F.when(_release(turn, share, cycle_slots) <= slot, offer)
-
-        def serve(winner: Column) -> Column:
-            turns = F.transform(state.turns, lambda n, lane: n + (lane == winner.lane).cast("int"))
-            served = F.concat(state.served, F.array(winner))
-            return F.struct(turns.alias("turns"), served.alias("served"))
+def _lanes(weights: DataFrame) -> DataFrame:
+    """Each ``source``, its ``lane`` in order of name, and its weight as a whole-number ``share``."""
+    source, weight = F.col("source"), F.col("weight")
+    weights = materialize(weights.select(source.cast("string"), weight.cast("double")))
+    rows, sources, valid, total = weights.agg(
+        F.count("*"),
+        F.count_distinct(F.struct(source)),
+        F.count_if((weight >= 0) & (weight < math.inf)),
+        F.coalesce(F.sum(weight), F.lit(0.0)),
+    ).first()
+    if valid < rows or total == math.inf:
+        raise ValueError("weights must be finite and not negative")
+    if sources < rows:
+        raise ValueError("a source can have only one weight")
+    # Moving the decimal point in the text keeps ratios like 0.6 to 0.4 exact.
+    parts = F.split(weight.cast("string"), "E")
+    shift = _SHARE_DIGITS - 1 - Decimal(total).adjusted()
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + shift
+    whole = F.concat_ws("E", parts[0], exponent.cast("string")).cast("decimal(38, 0)")
+    share = F.when(weight > 0, F.greatest(whole, F.lit(1))).otherwise(0).alias("share")
+    numbered = rank_rows(weights, [source.asc_nulls_last()], rank="lane")
+    return materialize(numbered.select(source, "lane", share))
+
+
+def _with_lane(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Replace each row's ``source`` by its ``lane``, or else by that of ``OTHER_SOURCES``, or -1."""
+    other = lanes.where(F.col("source").isNull()).first()
+    lane = F.coalesce("lane", F.lit(other.lane if other else -1))
+    named = lookup_join(rows, lanes.select("source", "lane"), "source", spread_by="draw")
+    return named.withColumn("lane", lane).drop("source")
+
+
+def _schedule(supplies: DataFrame, block_rows: int, dry_weight: float) -> DataFrame:
+    """The places of every ``block``, from each ``lane`` with its ``share`` and ``count`` of rows."""
+    share, block, rows = F.col("share"), F.col("block"), F.col("count")
+    lanes, total, longest = supplies.agg(
+        F.count("*"), F.sum(share), F.max((rows + block_rows) / share.cast("double"))
+    ).first()
+    total = total or Decimal(1)
+    if (longest or 0) * float(total) >= SLOT_LIMIT:
+        raise ValueError("a weight is so small that its positions might not fit a long")
+    all_shares = F.lit(total)
+    window = {
+        "release": whole_quotient(block * all_shares, share),
+        "deadline": _quotient_up((block + 1) * all_shares, share),
+    }
+    dry_share = Decimal(math.floor(total * Decimal(str(min(dry_weight, 1)))))
+    first_missing = supplies.withColumn("block", whole_quotient(rows, block_rows))
 
-        return let(F.array_min(F.transform(state.turns, bid)), serve)
+    def end_by(missing: DataFrame, time: str) -> int | None:
+        dry = rank_rows(missing, [time, "lane"], running={"dry": "share"})
+        return dry.where(F.col("dry") > dry_share).agg(F.min(time)).first()[0]
 
-    start = F.struct(F.array_repeat(F.lit(0), len(shares)), F.array()).cast(
-        "struct<turns: array<long>, served: array<struct<deadline: long, lane: int, turn: long>>>"
+    # For as long as the mix can last, empty blocks hold the slots of sources that have run dry.
+    latest_end = end_by(first_missing.withColumns(window), "deadline") or 0
+    needed = F.greatest(
+        _quotient_up(rows, F.lit(block_rows)), _quotient_up(share * latest_end, all_shares)
     )
-    slots = F.sequence(F.lit(0), F.lit(cycle_slots - 1))
-    served = F.aggregate(slots, start, fill, lambda state: state.served)
-    cycle = spark.range(1, numPartitions=1).select(F.posexplode(served).alias("slot", "block"))
-    return cycle.select("block.lane", "block.turn", "slot")
+    blocks = _count_out(supplies.select("lane", "share", needed.alias("blocks")))
+    blocks = materialize(blocks.withColumns(window).select("lane", "block", *window))
+    placed = assign_slots(blocks, lanes)
+    end = end_by(first_missing.join(placed, ["lane", "block"]), "slot")
+    weights = supplies.select("lane", (share.cast("double") / float(total)).alias("weight"))
+    in_mix = F.lit(True) if end is None else F.col("slot") < end
+    return placed.join(weights, "lane").withColumn("in_mix", in_mix)
+
+
+def _count_out(lanes: DataFrame, run: int = 1024) -> DataFrame:
+    """One row for each ``block`` of a lane's ``blocks``, dealt over the tasks in runs."""
+    last, first = F.col("blocks") - 1, F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(run)))
+    runs = lanes.where(last >= 0).withColumn("first", firsts)
+    block = F.explode(F.sequence(first, F.least(first + run - 1, last)))
+    tasks = lanes.sparkSession.sparkContext.defaultParallelism
+    return runs.repartition(tasks).withColumn("block", block)
+
+
+def _quotient_up(numerator: Column, denominator: Column) -> Column:
+    return whole_quotient(numerator + denominator - 1, denominator)
