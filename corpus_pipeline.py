@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import byte_bpe
 from tillhouse.llm.frames import run_steps
 from tillhouse.llm.language_id import fit_languages, keep_known_languages
-from tillhouse.llm.mixing import mix_sources, temperature_weights
+from tillhouse.llm.mixing import mix_sources, temperature_weight_table
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import BYTE_RANKS, read_corpus, tokenizer_file
 from tillhouse.llm.repeated_text import strip_repeats
@@ -36,7 +36,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources at evened-out weights, leaving out what large ones have to spare."""
-    return mix_sources(docs, temperature_weights(docs))
+    return mix_sources(docs, temperature_weight_table(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing
+from tillhouse.llm import mixing, queries
 from tillhouse.sources.lookups import lookup_table
 
 
@@ -66,6 +66,16 @@ def test_a_large_source_is_thinned_and_a_tiny_one_does_not_end_the_mix(spark):
     assert Counter(sources) == {"large": pytest.approx(1200, abs=3), "small": 400, None: 1}
 
 
+def test_thousands_of_sources_each_keep_their_own_weight(spark, tmp_path):
+    docs = corpus(spark, {f"site{number}": 4 for number in range(5000)})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(mixing.temperature_weights(docs)) == 5000
+    rows = queries.source_mix_schedule(spark, str(tmp_path)).orderBy("position").collect()
+    assert [row.position for row in rows if row.in_mix] == list(range(20_000))
+    assert [row.source for row in rows] == sorted({row.source for row in rows}) * 4
+    assert all(math.isclose(row.weight, 1 / 5000) for row in rows)
+
+
 def serve_in_turn(rates, slots):
     coming, waiting = sorted((0, name, 0) for name in rates), []
     for slot in range(slots):

@@ -27,7 +27,6 @@ from tillhouse.sources.scratch import materialize
 
 # As a key of the weights: all sources that they do not name, null included, taken as one.
 OTHER_SOURCES = None
-MAX_SOURCES = 1024
 
 # By source, or as a table with one row of ``source`` and ``weight`` for each.
 Weights = Mapping[str | None, float] | DataFrame
@@ -36,19 +35,22 @@ Weights = Mapping[str | None, float] | DataFrame
 _SHARE_DIGITS = 25
 
 
-def temperature_weights(
+def temperature_weight_table(
     docs: DataFrame, temperature: float = 2.0, *, source_column: str = "source"
-) -> dict[str | None, float]:
-    """Weights that grow as each source's documents to the power ``1 / temperature``.
+) -> DataFrame:
+    """Each ``source`` with a ``weight`` of its documents to the power ``1 / temperature``.
 
-    Temperature 1 keeps the corpus as it is, and higher ones even it out. Null sources, and the
-    smallest ones beyond ``MAX_SOURCES``, are weighed together as ``OTHER_SOURCES``.
+    Temperature 1 keeps the corpus as it is, and higher ones even it out. Null sources count as one.
     """
-    source = F.col(source_column).cast("string")
-    counts = docs.where(source.isNotNull()).groupBy(source.alias("source")).count()
-    sizes = dict(counts.orderBy(F.desc("count"), "source").take(MAX_SOURCES - 1))
-    sizes[OTHER_SOURCES] = docs.count() - sum(sizes.values())
-    return {name: size ** (1 / temperature) for name, size in sizes.items() if size}
+    counts = docs.groupBy(F.col(source_column).cast("string").alias("source")).count()
+    return counts.select("source", F.pow("count", 1 / temperature).alias("weight"))
+
+
+def temperature_weights(
+    docs: DataFrame, temperature: float = 2.0, *, source_column: str = "source"
+) -> dict[str | None, float]:
+    """All of ``temperature_weight_table`` as a dictionary, to look at or adjust by hand."""
+    return dict(temperature_weight_table(docs, temperature, source_column=source_column).collect())
 
 
 def schedule_mix(

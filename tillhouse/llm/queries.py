@@ -10,7 +10,7 @@ from tillhouse.llm import byte_bpe, web_archives
 from tillhouse.llm.embedding_duplicates import link_similar_vectors
 from tillhouse.llm.frames import utf8_bytes
 from tillhouse.llm.language_id import fit_languages, identify_languages
-from tillhouse.llm.mixing import schedule_mix, temperature_weights
+from tillhouse.llm.mixing import schedule_mix, temperature_weight_table
 from tillhouse.llm.near_duplicates import near_duplicate_classes
 from tillhouse.llm.repeated_text import remove_repeats
 from tillhouse.llm.token_counts import count_tokens
@@ -74,7 +74,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix_schedule(spark: SparkSession, data_dir: str, temperature: float = 2.0) -> DataFrame:
     """Each document's place in a training order that evens out the sources."""
     docs = read_corpus(spark, data_dir).select("doc_id", "source")
-    return schedule_mix(docs, temperature_weights(docs, temperature))
+    return schedule_mix(docs, temperature_weight_table(docs, temperature))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
