@@ -41,8 +41,28 @@ def test_odd_rows_and_fewer_rows_than_k(spark):
     usable = [(0, [0.5, -0.51]), (0, [0.5, -0.51]), (1, [0.0, 0.0]), (2, [1.0]), (3, [])]
     usable += [(20, [2e7 + 1 / 64, 0.3]), (4, [2e7 + 1 / 64, 0.2]), (5, [-0.001, 0.001, 9.0])]
     unusable = [(None, [1.0, 1.0]), (40, None), (60, [1.0, None]), (6, [math.nan, 1.0])]
-    unusable += [(7, [1.0, -math.inf]), (8, [1e300, 0.0])]
+    unusable += [(7, [1.0, -math.inf])]
     assert search(spark, usable + unusable, 20) == score_everything(usable, 20)
+    with pytest.raises(Exception, match="score of 8 for query .* does not fit a long"):
+        search(spark, [*usable, *unusable, (8, [1e300, 0.0])], 20)
+
+
+def test_very_long_vectors_are_found_and_asked(spark):
+    rows = [(0, [0.5, 0.5]), (1, [1e8, 0.1]), (2, [1e300, -1e300]), (3, [-1e300, 0.0])]
+    rows += [(20, [0.0, 0.0, 1e8 + 1 / 64]), (4, [0.1, 0.2, 2e7 + 1 / 64])]
+    rows += [(5, [0.3, 0.3, 0.3, 1.7e308])]
+    found = search(spark, rows, 5)
+    assert found == score_everything([(vec_id, vector[:3]) for vec_id, vector in rows], 5)
+    assert found[0] == (0, 1, 1, 32 * (64 * 10**8 + 6))
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def test_overflowing_bounds_prune_no_point():
+    points = np.random.default_rng(3).integers(-99, 99, (500, 4)).astype(np.float64)
+    points[::50, 3], asked = 1e308, np.array([[3.0, -2.0, 5.0, 0.0]])
+    floors, own = np.array([ball_tree.NO_SCORE]), np.zeros((1, 2), int)
+    rows, _ = ball_tree.search_tree(ball_tree.build_tree(points, 8), points, asked, floors, own, 60)
+    assert np.array_equal(rows[0], np.argsort(-points @ asked[0], kind="stable")[:60])
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])]])

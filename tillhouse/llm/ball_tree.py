@@ -14,8 +14,10 @@ import numpy as np
 from tillhouse.llm.arrays import run_starts
 
 NO_SCORE = np.iinfo(np.int64).min
+SCORE_LIMIT = np.iinfo(np.int64).max
 
 _EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_LONGS = 2.0**62
 _ROUNDING_SLACK = 1e-9
 
 
@@ -51,18 +53,22 @@ def search_tree(
     """The rows and scores of each query's ``k`` best integer points, ties going to earlier rows.
 
     Only scores from the query's floor up count, and rows ``own[query, 0] <= row < own[query, 1]``
-    do not. Places that stay empty have the row ``len(points)``.
+    do not. Places that stay empty have the row ``len(points)``. Scores beyond the range of a long
+    count as ``NO_SCORE`` or ``SCORE_LIMIT``.
     """
     best_rows = np.full((len(queries), k), len(points))
     best_scores = np.repeat(floors[:, None], k, axis=1)
     directions = queries.astype(np.float64)
     norms = np.linalg.norm(directions, axis=1)
+    multiply = _large_product
     if norms.max() * (np.linalg.norm(tree.centre) + tree.radius) < _EXACT_IN_DOUBLES:
-        points, queries = points.astype(np.float64), directions
+        points, queries, multiply = points.astype(np.float64, copy=False), directions, np.matmul
     waiting, arrival = [], count()
 
     def offer(ball: Ball, askers: np.ndarray) -> None:
         bounds = directions[askers] @ ball.centre + norms[askers] * ball.radius
+        # A bound that has overflowed rules nothing out.
+        bounds = np.where(np.isfinite(bounds), np.maximum(bounds, NO_SCORE), np.inf)
         heapq.heappush(waiting, (-bounds.max(), next(arrival), ball, askers, bounds))
 
     offer(tree, np.arange(len(queries)))
@@ -74,7 +80,7 @@ def search_tree(
         for half in ball.halves:
             offer(half, askers)
         if not ball.halves:
-            scores = (queries[askers] @ points[ball.rows].T).astype(np.int64)
+            scores = multiply(queries[askers], points[ball.rows].T).astype(np.int64)
             kth_score, kth_row = best_scores[askers, -1:], best_rows[askers, -1:]
             better = (scores > kth_score) | ((scores == kth_score) & (ball.rows < kth_row))
             which, columns = np.nonzero(better)
@@ -84,6 +90,20 @@ def search_tree(
     return best_rows, best_scores
 
 
+def _large_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The exact product of matrices of whole numbers of any size, clipped to the range of a long."""
+    product = left.astype(np.int64) @ right.astype(np.int64)
+    reach = np.abs(left, dtype=np.float64) @ np.abs(right, dtype=np.float64)
+    for row, column in zip(*np.nonzero(~(reach < _EXACT_IN_LONGS))):
+        terms = [pair for pair in zip(left[row].tolist(), right[:, column].tolist()) if all(pair)]
+        if np.isfinite(terms).all():
+            score = sum(int(a) * int(b) for a, b in terms)
+        else:
+            score = NO_SCORE if sum(a * b for a, b in terms) < 0 else SCORE_LIMIT
+        product[row, column] = min(max(score, NO_SCORE), SCORE_LIMIT)
+    return product
+
+
 def _admit(
     best_rows: np.ndarray,
     best_scores: np.ndarray,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_matrix
-from tillhouse.llm.ball_tree import NO_SCORE, build_tree, search_tree
+from tillhouse.llm.ball_tree import NO_SCORE, SCORE_LIMIT, build_tree, search_tree
 from tillhouse.llm.frames import is_finite_vector, run_steps, shuffle_partitions
 from tillhouse.operators.ranking import top_k
 from tillhouse.sources.scratch import materialize
@@ -22,20 +22,21 @@ from tillhouse.sources.scratch import materialize
 _WAVE_GROWTH = 16
 _LEAF_ROWS = 256
 _LEAST_SHARD_ROWS = 2048
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-_LARGEST_SQUARED_LENGTH = 2.0**62
+# From this size on, every double is a whole number.
+_ALREADY_WHOLE = 2.0**52
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component, as longs.
+    """``floor(scale * x)`` of each component, as doubles, which hold it exactly even beyond a long.
 
-    Null for a vector that is null, has a null or non-finite component, or is so long that its
-    scores might not fit a long.
+    Null for a vector that is null or has a null or non-finite component.
     """
+
+    def floor(x: Column) -> Column:
+        return F.when(F.abs(x) < _ALREADY_WHOLE, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = is_finite_vector(vector) & (squared_length < _LARGEST_SQUARED_LENGTH)
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    return F.when(is_finite_vector(vector), F.transform(scaled, floor))
 
 
 def top_inner_products(
@@ -55,6 +56,9 @@ def top_inner_products(
     padded with zeros. Ties go to the smaller id, and rows with the query's id are left out. Rows
     and queries without an id or a usable vector take no part. A repeated row is a candidate each
     time, but a repeated query is asked once. Other columns are ignored.
+
+    Vectors of any length take part. It is an error if a score of the result does not lie strictly
+    between the least and the greatest long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -86,7 +90,10 @@ def top_inner_products(
             floors = best.where(F.col("rank") == k).select("number", F.col("score").alias("floor"))
             finds = _search(points, asked.join(floors, "number", "left"), wave, blocks, k)
             best = best_of(finds.unionByName(best.drop("rank")))
-        return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+        message = F.format_string("score of %d for query %d does not fit a long", "id", "query_id")
+        fits = F.col("score").between(NO_SCORE + 1, SCORE_LIMIT - 1)
+        score = F.when(fits, F.col("score")).otherwise(F.raise_error(message))
+        return best.select("query_id", "rank", F.col("id").alias(id_column), score.alias("score"))
 
     return run_steps(spark, steps)
 
@@ -97,13 +104,15 @@ def _search(points: DataFrame, asked: DataFrame, wave: range, blocks: int, k: in
     def search(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         is_query = tile["floor"].is_valid().to_numpy()
-        ids, vectors = tile["id"].to_numpy(), as_matrix(tile["vector"], np.int64)
+        ids, vectors = tile["id"].to_numpy(), as_matrix(tile["vector"], np.float64)
         shard_ids, shard, block = ids[~is_query], vectors[~is_query], tile.filter(is_query)
         rows = scores = np.empty((0, k), np.int64)
         if len(shard) and len(block):
             own = [np.searchsorted(shard_ids, ids[is_query], side) for side in ("left", "right")]
-            tree, floors = build_tree(shard, _LEAF_ROWS), block["floor"].to_numpy()
-            rows, scores = search_tree(tree, shard, vectors[is_query], floors, np.array(own).T, k)
+            floors, own = block["floor"].to_numpy(), np.array(own).T
+            with np.errstate(over="ignore", invalid="ignore"):
+                tree = build_tree(shard, _LEAF_ROWS)
+                rows, scores = search_tree(tree, shard, vectors[is_query], floors, own, k)
         found = rows < len(shard)
         askers = block.select(["number", "id"]).take(np.nonzero(found)[0])
         columns = [*askers.columns, shard_ids[rows[found]], scores[found]]
