@@ -45,6 +45,24 @@ def test_samples_are_bounded_and_need_a_label_and_a_letter(model):
     )
 
 
+def test_every_label_is_learned_or_the_bound_is_reported(spark):
+    texts = {f"l{number}": chr(0x4E00 + number) * 30 for number in range(300)}
+    docs = lookup_table(spark, zip(texts.values(), texts), LABELLED)
+    model = language_id.fit_languages(docs)
+    assert len(model.samples) == 300
+    assert language_id.identify_languages(docs, model).where("lang_pred = lang").count() == 300
+    with pytest.raises(ValueError, match="300 labels"):
+        language_id.fit_languages(docs, max_languages=299)
+
+
+@pytest.mark.parametrize("body_words", [400, 4000])
+def test_a_shared_header_does_not_fill_the_sample(spark, body_words):
+    rows = [("xxx " * 50 + prose(body_words, seed), "aa") for seed in range(40)]
+    model = language_id.fit_languages(lookup_table(spark, rows, LABELLED), language_bytes=4000)
+    assert len(model.samples["aa"]) == 4000
+    assert model.samples["aa"].count(b"x") < 600
+
+
 def test_odd_texts_get_defined_verdicts(spark, model):
     mostly_later = prose(2000, 20, "aa") + " " + prose(200_000, 21, "bb")
     texts = [None, "", "12 + 3!", "日本語のテキスト", prose(9, 22, "cc").upper(), mostly_later]

@@ -6,6 +6,7 @@ the cross entropy, and the language with the lowest wins. A suffix automaton of
 the longest matches with one table lookup per byte.
 """
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,6 @@ from tillhouse.llm.memory import limit_batches
 from tillhouse.operators.ranking import top_k
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
 _KEEP_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
@@ -123,34 +123,41 @@ def fit_languages(
     sample_documents: int = 256,
     language_bytes: int = 96 << 10,
     model_bytes: int = 768 << 10,
+    max_languages: int = 4096,
 ) -> LanguageModel:
     """Draw a bounded sample text per language from rows that have a label and a letter.
 
-    Up to ``sample_documents`` texts of each of the ``MAX_LANGUAGES`` commonest labels are drawn by
-    hash. They contribute equally to a sample of at most ``language_bytes``, or fewer where all
-    samples together would exceed ``model_bytes``. Copies of a text count once.
+    Up to ``sample_documents`` texts of every label are drawn by hash. They contribute equally to a
+    sample of at most ``language_bytes``, or fewer where all samples together would exceed
+    ``model_bytes``. Each excerpt starts at a hashed offset, so that shared headers do not fill the
+    sample. Copies of a text count once. More labels than ``max_languages`` are an error.
     """
     rows = labelled.select(
         F.col(label_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counts.take(MAX_LANGUAGES)]
+    languages = rows.select("lang").distinct().count()
+    if languages > max_languages:
+        raise ValueError(f"found {languages} labels, but max_languages is {max_languages}")
     if not languages:
         return LanguageModel({})
-    budget = min(language_bytes, model_bytes // len(languages))
+    budget = min(language_bytes, model_bytes // languages)
 
     def blend(drawn: pd.DataFrame) -> pd.DataFrame:
         texts = sorted({normalize(text) for text in drawn.text}, key=lambda t: (len(t), t))
         sample = b""
         for done, text in enumerate(texts):
-            sample += (text + b" ")[: (budget - len(sample)) // (len(texts) - done)]
+            size = (budget - len(sample)) // (len(texts) - done)
+            start = zlib.crc32(text) % (max(len(text) - size, 0) + 1)
+            sample += (text + b" ")[start : start + size]
         return pd.DataFrame({"lang": [drawn.lang.iloc[0]], "sample": [sample]})
 
-    draws = rows.where(F.col("lang").isin(languages)).select("lang", "draw").distinct()
+    draws = rows.select("lang", "draw").distinct()
     winners = top_k(draws, ["lang"], ["draw"], sample_documents)
     drawn = rows.join(F.broadcast(winners), ["lang", "draw"], "semi")
-    excerpts = drawn.select("lang", F.substring("text", 1, budget).alias("text")).distinct()
+    offset = F.pmod("draw", F.greatest(F.length("text") - budget, F.lit(0)) + 1).cast("int")
+    excerpt = F.substring("text", offset + 1, budget)
+    excerpts = drawn.select("lang", excerpt.alias("text")).distinct()
     samples = excerpts.groupBy("lang").applyInPandas(blend, "lang string, sample binary")
     return LanguageModel({row.lang: bytes(row.sample) for row in sorted(samples.collect())})
 
