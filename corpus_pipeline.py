@@ -42,12 +42,14 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its ``token_ids``, their number, and the ``text`` that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS))
-    return byte_bpe.encode(docs, vocabulary).withColumns(
+    encoded = byte_bpe.encode(docs, vocabulary)
+    decodable = encoded.withColumn("pieces", byte_bpe.piece_table(spark, vocabulary))
+    return decodable.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "text": byte_bpe.decode("token_ids", vocabulary).cast("string"),
+            "text": byte_bpe.decode("token_ids", vocabulary, "pieces").cast("string"),
         }
-    )
+    ).drop("pieces")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from tests.builders import plan_of, written_plans
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, jumble, text_table, words
 from tillhouse.llm import byte_bpe, queries
 
@@ -71,3 +72,15 @@ def test_the_job_digests_every_document(spark, small_dir, vocabulary):
         contents = struct.pack(f"<{len(ids)}I", *ids), doc.text.encode()
         checksums = [hashlib.sha256(content).hexdigest() for content in contents]
         assert digests[doc_id] == (doc_id, len(ids), *checksums)
+
+
+def test_plans_do_not_spell_out_the_vocabulary(spark, vocabulary):
+    with written_plans() as plans:
+        encoded = byte_bpe.encode(text_table(spark, ["a few words"]), vocabulary)
+    assert max(map(len, plans)) < 100_000
+    decodable = encoded.withColumn("pieces", byte_bpe.piece_table(spark, vocabulary))
+    decoded = decodable.select(byte_bpe.decode("token_ids", vocabulary, "pieces").alias("text"))
+    assert len(plan_of(decoded)) < 100_000
+    # Neither constant is copied into each word or document.
+    assert "AS rank_map" not in plans[-1] and "AS pieces" not in plan_of(decoded)
+    assert decoded.first().text == b"a few words"

@@ -1,6 +1,6 @@
 """Byte-level BPE in Spark expressions.
 
-Merging is a fold of higher-order functions over the bytes of a word, with the ranks as a literal
+Merging is a fold of higher-order functions over the bytes of a word, with the ranks as a constant
 map, and decoding concatenates binary pieces. Python only splits texts into words.
 
 The fold is costly, so it runs on distinct words. Those that recur across the corpus are folded once
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -43,6 +43,7 @@ from tillhouse.llm.frames import (
 )
 from tillhouse.llm.memory import map_batches, release_memory
 from tillhouse.llm.zip_directory import locate
+from tillhouse.sources.lookups import lookup_table
 from tillhouse.sources.scratch import materialize, scratch_path, scratch_scope
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -112,7 +113,9 @@ def encode(
     ranks, pattern = context.broadcast(vocabulary.ranks), vocabulary.pattern
     columns = F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
     texts = use_all_cores(docs.select(*columns))
-    lexicon_path = _write_lexicon(texts, vocabulary, ranks, lexicon_bytes)
+    rank_map = _rank_map(docs.sparkSession, vocabulary)
+    release_memory()
+    lexicon_path = _write_lexicon(texts, vocabulary, ranks, rank_map, lexicon_bytes)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = _read_lexicon(lexicon_path, ranks.value)
@@ -144,46 +147,87 @@ def encode(
         _with_fold(vocabulary, complete),
         lambda word_ids: F.transform("documents", lambda document: assemble(document, word_ids)),
     )
-    return blocks.select(F.inline(encoded))
+    return blocks.withColumn("rank_map", rank_map).select(F.inline(encoded))
 
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for. Null gives null; an unknown id is an error."""
-    return _concat_pieces(token_ids, {rank: piece for piece, rank in vocabulary.ranks.items()})
+def decode(token_ids: Column | str, vocabulary: Vocabulary, pieces: str | None = None) -> Column:
+    """The bytes that an array of ids stands for. Null gives null; an unknown id is an error.
+
+    ``pieces`` may name a column made by ``piece_table``, which keeps the vocabulary out of the plan.
+    """
+    table = F.col(pieces) if pieces else _read_pieces(F.lit(_spellings(vocabulary)))
+    return _concat_pieces(token_ids, table)
+
+
+def piece_table(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The vocabulary's pieces by id, as a constant to add to a table for ``decode``."""
+    return _constant(spark, _spellings(vocabulary), _read_pieces)
 
 
 def pack_ids(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """An array of ids as little-endian unsigned 32-bit integers, as data loaders read them."""
     packed = {rank: rank.to_bytes(4, "little") for rank in vocabulary.ranks.values()}
-    return _concat_pieces(token_ids, packed)
+    return _concat_pieces(token_ids, _read_pieces(F.lit(_pieces_as_json(packed))))
+
+
+def _constant(spark: SparkSession, text: str, read: Callable[[Column], Column]) -> Column:
+    """A large constant, read from text in a one-row subquery. Add it as a column to use it.
+
+    A literal would be spelled out in every description of the plan, and Spark keeps those in
+    memory long after the query has ended.
+    """
+    row = lookup_table(spark, [(text,)], "text string")
+    return row.select(read(F.col("text")).alias("constant")).scalar()
 
 
-def _constant(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+def _spellings(vocabulary: Vocabulary) -> str:
+    return _pieces_as_json({rank: piece for piece, rank in vocabulary.ranks.items()})
 
 
-def _concat_pieces(token_ids: Column | str, pieces: dict[int, bytes]) -> Column:
+def _pieces_as_json(pieces: dict[int, bytes]) -> str:
     by_id = [None] * (max(pieces) + 1)
     for token_id, piece in pieces.items():
         by_id[token_id] = base64.b64encode(piece).decode()
-    table = _constant(by_id, "array<binary>").cast("array<string>")
+    return json.dumps(by_id, separators=(",", ":"))
+
+
+def _read_pieces(text: Column) -> Column:
+    return F.from_json(text, "array<binary>").cast("array<string>")
+
+
+def _concat_pieces(token_ids: Column | str, table: Column) -> Column:
     unknown = F.raise_error("a token id is not in the vocabulary")
-    return concat_bytes(F.transform(token_ids, lambda i: F.coalesce(F.get(table, i), unknown)))
 
+    def concat(known: Column) -> Column:
+        return concat_bytes(F.transform(token_ids, lambda i: F.coalesce(F.get(known, i), unknown)))
+
+    return let(table, concat)
 
-def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable], Column]) -> Column:
-    """Give ``body`` a function from a binary word to the ids that its bytes merge into.
 
-    The rank map is keyed by the ids of two pieces. Spark searches a map entry by entry, so the
-    literal is an array of small maps, chosen by the key's remainder. It is written as JSON, which
-    the optimiser folds into a constant.
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The rank of each merge, keyed by the ids of its two pieces.
+
+    Spark searches a map entry by entry, so this is an array of small maps, chosen by the key's
+    remainder.
     """
     buckets = [{} for _ in range(_RANK_BUCKETS)]
     for left, right, rank in vocabulary.merges():
         key = (left << _ID_BITS) + right
         buckets[key % _RANK_BUCKETS][key] = rank
-    rank_map = _constant(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
-    byte_ids = _constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>")
+    return _constant(
+        spark,
+        json.dumps(buckets, separators=(",", ":")),
+        lambda text: F.from_json(text, "array<map<string, long>>").cast("array<map<long, long>>"),
+    )
+
+
+def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable], Column]) -> Column:
+    """Give ``body`` a function from a binary word to the ids that its bytes merge into.
+
+    The table must have the vocabulary's ``rank_map`` as a column.
+    """
+    byte_ranks = [vocabulary.ranks[bytes([byte])] for byte in range(256)]
+    byte_ids = F.from_json(F.lit(json.dumps(byte_ranks)), "array<long>")
 
     def fold(maps: Column, word: Column) -> Column:
         def rank_of(left: Column, right: Column) -> Column:
@@ -194,7 +238,7 @@ def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable], Column]) -> Co
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
         return _merged_ids(F.transform(characters, lambda c: byte_ids[F.ascii(c)]), rank_of)
 
-    return let(rank_map, lambda maps: body(lambda word: fold(maps, word)))
+    return let(F.col("rank_map"), lambda maps: body(lambda word: fold(maps, word)))
 
 
 def _merged_ids(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -246,7 +290,7 @@ def _merged_ids(byte_ids: Column, rank_of: Callable[[Column, Column], Column]) -
 
 
 def _write_lexicon(
-    texts: DataFrame, vocabulary: Vocabulary, ranks: Broadcast, lexicon_bytes: int
+    texts: DataFrame, vocabulary: Vocabulary, ranks: Broadcast, rank_map: Column, lexicon_bytes: int
 ) -> str:
     """Store the words that occur in the most blocks, and in two at least, with their ids."""
     spark, pattern = texts.sparkSession, vocabulary.pattern
@@ -267,7 +311,7 @@ def _write_lexicon(
         chosen = recurring.where(F.col("level").isin([row.level for row in sizes]))
         ids = _with_fold(vocabulary, lambda fold: fold(F.col("word")))
         dealt = chosen.repartition(spark.sparkContext.defaultParallelism)
-        dealt.select("word", ids.alias("ids")).write.parquet(path)
+        dealt.withColumn("rank_map", rank_map).select("word", ids.alias("ids")).write.parquet(path)
     return path
 
 
