@@ -18,10 +18,10 @@ from tillhouse.functions.text import capitalize, null_if_missing
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.imputation import fill_with_group_median
 from tillhouse.operators.quantiles import with_quantile_tier
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import drop_repeats
 from tillhouse.schemas import AMOUNT, RAW_TRANSACTIONS
 from tillhouse.sources.inputs import DataFolder
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPACT, materialize
 
 CLEANED_TABLE = "clean_transactions"
 
@@ -45,12 +45,12 @@ MARGIN_RATE = Decimal("0.4")
 def _first_typed_rows(raw: DataFrame) -> DataFrame:
     require_columns(raw, RAW_TRANSACTIONS.names)
     identified = raw.withColumn("transaction_id", null_if_missing("transaction_id"))
-    return type_feed(keep_first(identified, ["transaction_id"]))
+    return type_feed(drop_repeats(identified, ["transaction_id"]))
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """The first typed row of each transaction id, stored. All missing ids count as one."""
-    return materialize(_first_typed_rows(raw))
+    return materialize(_first_typed_rows(raw), COMPACT)
 
 
 def finish_cleaning(firsts: DataFrame) -> DataFrame:

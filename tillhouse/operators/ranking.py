@@ -9,6 +9,7 @@ from tillhouse.functions.conditions import ColumnOrName, as_column
 from tillhouse.functions.draws import DEFAULT_SEED, lottery_number
 from tillhouse.functions.numbers import whole_quotient
 from tillhouse.operators.joins import lookup_join, measured
+from tillhouse.operators.key_filter import split_repeats
 from tillhouse.sources.scratch import materialize
 
 RANGE = "_range"
@@ -35,6 +36,14 @@ def keep_first(
     return top_k(df, keys, order, 1, "_rank").drop("_rank")
 
 
+def drop_repeats(
+    stored: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName] = ("src_seq",)
+) -> DataFrame:
+    """``keep_first`` for a stored table. Rows whose keys come only once are hardly ever shuffled."""
+    repeated, single = split_repeats(stored, keys)
+    return single.unionByName(keep_first(repeated, keys, order))
+
+
 def distinct_rows(df: DataFrame, order: str = "src_seq") -> DataFrame:
     """Drop rows that equal an earlier one in every column but ``order``."""
     content = [name for name in df.columns if name != order]

@@ -23,6 +23,7 @@ from tillhouse.functions.dates import moment_literal
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.ranking import rank_rows
 from tillhouse.schemas import STAGE_RFM, STAGE_TRANSACTIONS, delivery_schema
+from tillhouse.sources.csv_files import GZIP
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.layers import Warehouse
@@ -40,7 +41,11 @@ def load_file_rows(raw: DataFrame, directory: DataFrame, fraction: float) -> Dat
 
 
 def write_load_files(
-    raw: DataFrame, directory: DataFrame, output: Store, fraction: float = INITIAL_FRACTION
+    raw: DataFrame,
+    directory: DataFrame,
+    output: Store,
+    fraction: float = INITIAL_FRACTION,
+    compression: str | None = None,
 ) -> dict[str, TableFiles]:
     """Write the initial and the delta file as CSV, and return them for committing."""
     with scratch_scope(output.spark):
@@ -50,7 +55,7 @@ def write_load_files(
             name: rows.where(F.col("load_file") == kind).observe(counters[name], F.count("*"))
             for kind, name in LOAD_FILES.items()
         }
-        written = output.write_all(files, as_csv=True)
+        written = output.write_all(files, as_csv=True, compression=compression)
     for name, counter in counters.items():
         log.info("%s: %d rows of %s", name, sum(counter.get.values()), rows.schema.simpleString())
     return written
@@ -74,15 +79,20 @@ def load_times(start: datetime | None = None) -> dict[str, datetime]:
 
 
 def run_all_stages(
-    raw: DataFrame, directory: DataFrame, output: Store, loaded_at: datetime | None = None
+    raw: DataFrame,
+    directory: DataFrame,
+    output: Store,
+    loaded_at: datetime | None = None,
+    compression: str = GZIP,
 ) -> Warehouse:
     """Export customers and load files, and load them into an emptied ``warehouse`` subfolder.
 
-    The loads get their ``load_times`` from ``loaded_at``.
+    The loads get their ``load_times`` from ``loaded_at``. ``compression`` is that of their files.
     """
     spark = output.spark
     exports = output.gather(
-        partial(write_load_files, raw, directory, output), partial(write_customer_file, raw, output)
+        partial(write_load_files, raw, directory, output, compression=compression),
+        partial(write_customer_file, raw, output),
     )
     output.commit(exports)
 

@@ -26,7 +26,7 @@ from tillhouse.schemas import (
     LOCATION_COLUMNS,
     RAW_TRANSACTIONS,
 )
-from tillhouse.sources.csv_files import write_csv
+from tillhouse.sources.csv_files import GZIP, write_csv
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import read_table
 from tillhouse.sources.scratch import frees_scratch, scratch_path, session_folder
@@ -302,12 +302,12 @@ def warehouse_load_restart(
 
 
 def raw_feed_to_segment_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = GZIP
 ) -> DataFrame:
     """Run all stages, from the dirty feed through a new warehouse to revenue per segment."""
     inputs = _tables(spark, data_dir, "raw_transactions", "branch_directory")
     with job_output(spark, output_dir) as store:
-        warehouse = run_all_stages(*inputs, store)
+        warehouse = run_all_stages(*inputs, store, compression=compression)
     segments = slice_sales(warehouse.mart(), by=["segment", "current_tier"])
     return segments.selectExpr(
         "segment", "current_tier AS value_tier", "buyers", "orders", "revenue"

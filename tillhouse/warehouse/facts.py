@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_stored, lookup_join, measured
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import drop_repeats
 from tillhouse.schemas import FACT_TRANSACTIONS, LOCATION_COLUMNS, PLACE_COLUMNS
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.star import Star
@@ -13,12 +13,12 @@ from tillhouse.warehouse.star import Star
 def new_transactions(prepared: DataFrame, facts: DataFrame) -> DataFrame:
     """For each id that ``facts`` lacks, its prepared row from the earliest load."""
     stored_ids = facts.select("transaction_id")
-    return first_offers(join_stored(prepared, stored_ids, "transaction_id", "anti"))
+    return join_stored(first_offers(prepared), stored_ids, "transaction_id", "anti")
 
 
 def first_offers(prepared: DataFrame) -> DataFrame:
-    """For each id, its prepared row from the earliest load."""
-    return keep_first(prepared, ["transaction_id"], ["loaded_at"])
+    """For each id, its prepared row from the earliest load. The input is read more than once."""
+    return drop_repeats(prepared, ["transaction_id"], ["loaded_at"])
 
 
 def resolve_keys(transactions: DataFrame, merged: Star) -> DataFrame:

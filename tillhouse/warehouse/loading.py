@@ -29,7 +29,7 @@ from tillhouse.operators.constraints import (
 )
 from tillhouse.schemas import PLACE_COLUMNS
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import COMPACT, materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
 from tillhouse.warehouse.customers import TRACKED, merge_versions, write_versions
 from tillhouse.warehouse.dimensions import insert_branches, upsert_products
@@ -176,8 +176,8 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
     merged = Star(lambda name: warehouse.read_files(dimensions[name]))
 
     with scratch_scope(warehouse.spark):
-        unseen = first_offers(FACT_IDS.unseen(warehouse, warehouse.read(_PENDING + _PREPARED)))
-        facts = write_by_year(warehouse, FACTS, resolve_keys(materialize(unseen), merged))
+        unseen = FACT_IDS.unseen(warehouse, first_offers(warehouse.read(_PENDING + _PREPARED)))
+        facts = write_by_year(warehouse, FACTS, resolve_keys(materialize(unseen, COMPACT), merged))
         added = merged.with_facts(warehouse.read_files(facts))
         steps = {
             "check": partial(_check, added),

@@ -20,9 +20,10 @@ from tillhouse.functions.numbers import parse_whole_number, positive_or_null, sc
 from tillhouse.functions.text import trim_to_null
 from tillhouse.operators.columns import map_text, require_text
 from tillhouse.operators.imputation import fill_with_group_median
+from tillhouse.operators.key_filter import split_repeats
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import MONETARY, PRICE, QUANTITY, SCORE_FILE_COLUMNS, WHOLE_NUMBER_SCORES
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPACT, materialize
 from tillhouse.warehouse.validation import reject_unfit
 
 
@@ -41,12 +42,15 @@ def delivered_rows(staged: DataFrame) -> DataFrame:
 
     A quantity or price that is missing or not positive is null.
     """
-    usable = (
-        require_text(map_text(staged, F.trim), ["transaction_id", "customer_id"])
-        .withColumn("transaction_date", parse_moment("transaction_date"))
-        .dropna(subset="transaction_date")
-    )
-    return keep_first(usable, ["loaded_at", "transaction_id"]).withColumns(
+
+    def dated(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumn("transaction_date", parse_moment("transaction_date"))
+        return parsed.dropna(subset="transaction_date")
+
+    keys = ["loaded_at", "transaction_id"]
+    identified = require_text(map_text(staged, F.trim), ["transaction_id", "customer_id"])
+    repeated, single = map(dated, split_repeats(identified, keys))
+    return single.unionByName(keep_first(repeated, keys)).withColumns(
         {
             "product_name": product_label("product_name", WAREHOUSE_PRODUCT_PREFIXES, SPACES_ONLY),
             "quantity": positive_or_null(scrub_number("quantity", QUANTITY)),
@@ -66,7 +70,7 @@ def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
     """
     if strict:
         reject_unfit(staged)
-    typed = materialize(delivered_rows(staged))
+    typed = materialize(delivered_rows(staged), COMPACT)
     priced = fill_with_group_median(typed, "price", ["loaded_at", "product_name"], "src_seq")
     return priced.fillna({"quantity": 1, "price": 0})
 
