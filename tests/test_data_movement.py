@@ -1,11 +1,14 @@
 """Large jobs move, sort and hold only the rows that they must, with unchanged results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import rows
 from tests.shuffles import shuffled_rows
 from tillhouse.operators import key_filter, ranking
+from tillhouse.profiling import associations
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.preparation import delivered_rows
 
 
@@ -21,3 +24,21 @@ def test_a_crowded_filter_changes_no_result(spark_at_scale, monkeypatch):
     keyed = spark_at_scale.range(1200).withColumn("key", F.nullif(F.col("id") % 1000, F.lit(5)))
     kept = ranking.drop_repeats(keyed, ["key"], ["id"])
     assert rows(kept, "id") == [(n,) for n in range(1000)]
+
+
+def test_values_that_come_once_are_pooled_in_associations(spark, monkeypatch):
+    stored = []
+
+    def store_and_note(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(associations, "materialize", store_and_note)
+    sales = spark.range(400).selectExpr(
+        "string(greatest(id, 3)) AS receipt", "string(id % 2) AS till", "id % 2 AS amount"
+    )
+    (found,) = associations.category_associations(sales, ["till", "receipt"]).collect()
+    assert found[:3] == ("receipt", "till", pytest.approx(0.99**0.5))
+    assert max(table.count() for table in stored) <= 4
+    (found,) = associations.correlation_ratios(sales, ["receipt"], ["amount"]).collect()
+    assert found == ("receipt", "amount", pytest.approx(0.99**0.5), 0)

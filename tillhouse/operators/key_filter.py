@@ -37,9 +37,14 @@ def _split(flagged: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
     return flagged.where(F.col(flag)).drop(flag), flagged.where(~F.col(flag)).drop(flag)
 
 
-def flag_repeats(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add ``flag``, which is false only if no other row has the same keys. Null equals null."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+def flag_repeats(
+    df: DataFrame, keys: Sequence[str], flag: str, among: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``, which is false only if no other row has the same keys. Null equals null.
+
+    ``among`` may give the same rows in a form that is cheaper to read.
+    """
+    counts = (df if among is None else among).groupBy(F.xxhash64(*keys).alias("_hash")).count()
     return _flag_hashes(df, keys, counts.where(F.col("count") > 1), flag)
 
 

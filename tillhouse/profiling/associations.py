@@ -6,8 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.key_filter import flag_repeats
 from tillhouse.operators.quantiles import locate_values
 from tillhouse.sources.scratch import materialize
 
@@ -72,44 +73,63 @@ def _coefficient(covariance: Column, variance_a: Column, variance_b: Column) ->
     return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
 
 
+def _with_shared_values(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The table, and over it each column with null for the values known to come only once.
+
+    Such values all count alike, so they can be pooled instead of each becoming a group.
+    """
+    shared, flagged = {}, df
+    for index, name in enumerate(columns):
+        flagged = flag_repeats(flagged, [name], f"_may_repeat_{index}", among=df)
+        shared[name] = F.when(F.col(f"_may_repeat_{index}"), F.col(name))
+    return flagged, shared
+
+
 def category_associations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cramér's V, from 0 to 1, of each pair of two or more columns with any number of values.
 
     Rare values look associated by chance alone. ``adjusted_cramers_v`` takes that out (Bergsma,
     2013), and is null if a column never repeats a value.
     """
-    pairs = (
+    pairs = list(combinations(sorted(columns), 2))
+    flagged, shared = _with_shared_values(df, columns)
+    as_points = (
         F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.col(a).alias("a"),
-            F.col(b).alias("b"),
+            F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), pair).alias("pair"),
+            shared[a].alias("a"),
+            shared[b].alias("b"),
         )
-        for a, b in combinations(sorted(columns), 2)
+        for pair, (a, b) in enumerate(pairs)
     )
-    pair = ["column_a", "column_b"]
-    points = df.select(F.inline(F.array(*pairs))).dropna()
-    cells = materialize(points.groupBy(*pair, "a", "b").count())
-    sides = cells.unpivot([*pair, "count"], ["a", "b"], "side", "value")
-    margins = materialize(sides.groupBy(*pair, "side", "value").agg(F.sum("count").alias("count")))
+    points = flagged.select(F.inline(F.array(*as_points))).dropna(subset="pair")
+    cells = materialize(points.groupBy("pair", "a", "b").count())
+    sides = cells.unpivot(["pair", "count"], ["a", "b"], "side", "value")
+    margins = materialize(sides.groupBy("pair", "side", "value").agg(F.sum("count").alias("count")))
+    count = F.col("count")
     for side in ("a", "b"):
         totals = margins.where(F.col("side") == side).withColumnRenamed("value", side)
-        named = totals.select(*pair, side, F.col("count").alias(f"total_{side}"))
-        cells = lookup_join(cells, named, [*pair, side], "inner", key_counts=totals)
+        of_value = F.when(F.col(side).isNull(), 1).otherwise(count)
+        named = totals.select("pair", side, of_value.alias(f"total_{side}"))
+        cells = lookup_join(cells, named, ["pair", side], "inner", null_safe=True, key_counts=totals)
 
-    count = F.col("count")
-    phi_squared = F.sum(F.pow(count, 2) / F.col("total_a") / F.col("total_b")) - 1
+    # A pooled cell stands for ``count`` cells of one row each.
+    cell_rows = F.when(F.col("a").isNull() | F.col("b").isNull(), 1).otherwise(count)
+    phi_squared = F.sum(count.cast("double") * cell_rows / F.col("total_a") / F.col("total_b")) - 1
     # The cells of one value add up to 1 here, which counts the values without another shuffle.
     free_a, free_b = (F.round(F.sum(count / F.col(f"total_{side}"))) - 1 for side in ("a", "b"))
     freedom, others = F.least(free_a, free_b), F.sum(count) - 1
     beyond_chance = phi_squared - ratio(free_a * free_b, others)
     adjusted_freedom = freedom - ratio(freedom * freedom, others)
-    return cells.groupBy(*pair).agg(
+    names = F.array(*(F.array(F.lit(a), F.lit(b)) for a, b in pairs))[F.col("pair")]
+    strengths = cells.groupBy("pair").agg(
+        names[0].alias("column_a"),
+        names[1].alias("column_b"),
         _root_of_share(phi_squared, freedom).alias("cramers_v"),
         F.when(
             F.greatest(free_a, free_b) < others, _root_of_share(beyond_chance, adjusted_freedom)
         ).alias("adjusted_cramers_v"),
     )
+    return strengths.drop("pair")
 
 
 def correlation_ratios(
@@ -120,19 +140,39 @@ def correlation_ratios(
     ``adjusted_correlation_ratio`` leaves out what so many groups would explain by chance.
     """
     pair = ["column_a", "column_b"]
-    values = (
-        df.unpivot(list(numbers), list(categories), "column_a", "category")
-        .unpivot(["column_a", "category"], list(numbers), "column_b", "value")
-        .dropna()
+
+    def spread_of(number: str, scope: Column, *labels: Column) -> Column:
+        value = F.when(scope, F.nanvl(F.col(number).cast("double"), F.lit(None)))
+        return F.struct(
+            *labels,
+            F.lit(number).alias("column_b"),
+            (F.count(value) * F.var_pop(value)).alias("squares"),
+            (F.count(value) - 1).alias("freedom"),
+        )
+
+    of_pairs = (
+        spread_of(number, F.col(name).isNotNull(), F.lit(name).alias("column_a"))
+        for name in categories
+        for number in numbers
     )
-    squares = F.count("*") * F.var_pop(F.col("value").cast("double"))
-    spreads = values.groupingSets([[*pair, "category"], pair], *pair, "category").agg(
-        squares.alias("squares"), (F.count("*") - 1).alias("freedom")
+    wholes = df.agg(F.array(*of_pairs).alias("spreads")).select(F.inline("spreads"))
+
+    # A category of one row has neither spread nor freedom of its own.
+    flagged, shared = _with_shared_values(df, categories)
+    of_groups = F.array(*(spread_of(number, F.lit(True)) for number in numbers))
+    groups = (
+        flagged.select(*numbers, *(shared[name].alias(name) for name in categories))
+        .unpivot(list(numbers), list(categories), "column_a", "category")
+        .dropna(subset="category")
+        .groupBy("column_a", "category")
+        .agg(of_groups.alias("spreads"))
+        .select("column_a", "category", F.inline("spreads"))
     )
+    spreads = groups.unionByName(wholes, allowMissingColumns=True).where(F.col("freedom") >= 0)
     overall, within = (F.col("category").isNull() == whole for whole in (True, False))
 
     def summed(name: str, scope: Column) -> Column:
-        return F.sum(F.when(scope, F.col(name)))
+        return total(F.when(scope, F.col(name)), "double")
 
     spread, left_over = summed("squares", overall), summed("squares", within)
     inflation = ratio(summed("freedom", overall), summed("freedom", within))
