@@ -8,6 +8,7 @@ from tests.builders import rows
 from tests.shuffles import shuffled_rows
 from tillhouse.operators import key_filter, ranking
 from tillhouse.profiling import associations
+from tillhouse.sources import csv_records
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.preparation import delivered_rows
 
@@ -42,3 +43,19 @@ def test_values_that_come_once_are_pooled_in_associations(spark, monkeypatch):
     assert max(table.count() for table in stored) <= 4
     (found,) = associations.correlation_ratios(sales, ["receipt"], ["amount"]).collect()
     assert found == ("receipt", "amount", pytest.approx(0.99**0.5), 0)
+
+
+def test_records_are_numbered_without_shuffling_gapless_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_BLOCK_LINES", 16)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 3)
+    # The quotes that stay open too long, or for ever, are made up for the test.
+    texts = [f"T{n}" for n in range(400)]
+    texts[29], texts[200], texts[203], texts[390] = '"a\n\nb"', '"c', 'd"', '"e'
+    (tmp_path / "a.csv").write_text("\n".join(["id", *texts[:100], "", *texts[100:]]))
+    (tmp_path / "b.csv").write_text("id\nlast")
+    records = csv_records.read_records(spark, str(tmp_path), multiline=True)
+    numbered = csv_records.number_records(records, ["file_path"], "row_no", "src_seq")
+    in_gapped_blocks, blocks = 2 * 16, 27
+    assert shuffled_rows(numbered) <= in_gapped_blocks + 2 * blocks
+    expected = [(n, n, text) for n, text in enumerate(texts, start=1)]
+    assert rows(numbered, "src_seq", "row_no", "record") == [*expected, (401, 1, "last")]

@@ -56,3 +56,13 @@ def split_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFr
     if fits_broadcast(df):
         return df, df.limit(0)
     return _split(flag_repeats(df, keys, "_may_repeat"), "_may_repeat")
+
+
+def split_matches(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among those of ``others``, and those whose keys surely are not."""
+    # Equal values hash alike only if they have the same type.
+    alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    hashes = others.select(F.xxhash64(*alike).alias("_hash"))
+    return _split(_flag_hashes(rows, keys, hashes, "_may_match"), "_may_match")

@@ -138,13 +138,13 @@ def stage_by_column_list(
     output_dir: str | None = None,
     columns: Sequence[str] = LOAD_FILE_FIELDS,
 ) -> DataFrame:
-    """Deliver the initial and the delta load as plain CSV of some columns, and stage both."""
+    """Deliver the initial and the delta load as CSV files of some columns, and stage both."""
     inputs = _tables(spark, data_dir, "raw_transactions", "branch_directory")
     with job_output(spark, output_dir) as store:
         rows, landing = load_file_rows(*inputs, INITIAL_FRACTION), scratch_path(spark)
         for kind in LOAD_FILES:
             in_order = rows.where(F.col("load_file") == kind).orderBy("position")
-            write_csv(in_order.select(*columns), f"{landing}/delivery={kind}")
+            write_csv(in_order.select(*columns), f"{landing}/delivery={kind}", compression=GZIP)
         reading = {"multiline": True, "load_times": load_times()}
         store.commit(stage_deliveries(store, "stage_transactions", landing, columns, **reading))
     staged = store.read("stage_transactions").withColumnRenamed("delivery", "load_file")

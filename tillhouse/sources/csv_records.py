@@ -1,19 +1,25 @@
 """CSV files as a table of numbered records, however large a file and however bad its lines.
 
 Spark's own reader must give a whole file to one task if values may hold line breaks. Here files are
-always read in splits, and a running count of quotes tells which lines continue a record.
+always read in splits, and the lines with an odd number of quotes tell where a record runs on.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import whole_quotient
-from tillhouse.operators.ranking import RANGE, SLOT, rank_across_ranges
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.key_filter import split_matches
+from tillhouse.operators.ranking import RANGE, SLOT, rank_across_ranges, rank_rows
+from tillhouse.sources.scratch import COMPACT, materialize
 
 # A quote that stays open for longer is taken to be a fault, and its lines to be separate records.
 MAX_RECORD_LINES = 10_000
 
+# Records are numbered in blocks of so many lines.
+_BLOCK_LINES = 8192
+
 
 def with_file_order(scan: DataFrame) -> DataFrame:
     """Add each row's file split as its ``RANGE``, and its place in that split as its ``SLOT``."""
@@ -43,9 +49,8 @@ def read_records(spark: SparkSession, folder: str, multiline: bool = False) -> D
     lines = scan.select(
         F.col("value").alias("record"), flips.alias("flips"), f"{RANGE}.file_path", RANGE, SLOT
     )
-    running = {"flips_so_far": "flips"} if multiline else {}
-    lines = rank_across_ranges(materialize(lines), by=["file_path"], rank="line_no", running=running)
-    records = _join_continued_lines(materialize(lines)) if multiline else lines
+    lines = rank_across_ranges(materialize(lines, COMPACT), by=["file_path"], rank="line_no")
+    records = _join_continued_lines(lines) if multiline else lines
     text = F.regexp_replace("record", r"\r\z", "").alias("record")
     records = records.select("file_path", "line_no", text)
     return records.where((F.col("line_no") > 1) & (F.col("record") != ""))
@@ -53,17 +58,40 @@ def read_records(spark: SparkSession, folder: str, multiline: bool = False) -> D
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Make one record of the lines from each that opens a quote to the one that closes it."""
-    so_far = F.col("flips_so_far")
-    is_partial = (so_far % 2 == 1) | (F.col("flips") == 1)
-    partial = lines.where(is_partial).withColumn("run", whole_quotient(so_far + 1, 2))
-    is_record = (F.sum("flips") == 2) & (F.count("*") <= MAX_RECORD_LINES)
-    runs = partial.groupBy("file_path", "run").agg(
-        F.when(is_record, F.min("line_no")).alias("first_line")
+    line = ["file_path", "line_no"]
+    ends = materialize(lines.where(F.col("flips") == 1).select(*line))
+    if ends.isEmpty():
+        return lines
+    first, last = F.col("first_line"), F.col("last_line")
+    members = materialize(
+        rank_rows(ends, ["line_no"], by=["file_path"])
+        .groupBy("file_path", whole_quotient(F.col("rank") + 1, 2))
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .where((last - first + 1).between(2, MAX_RECORD_LINES))
+        .select("file_path", first, F.explode(F.sequence(first, last)).alias("line_no"))
     )
+    partial, whole = split_matches(lines.select(*line, "record"), members, line)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))
     joined = (
-        partial.join(runs, ["file_path", "run"])
-        .groupBy("file_path", F.coalesce("first_line", "line_no"))
+        partial.join(members, line, "left")
+        .groupBy("file_path", F.coalesce(first, "line_no"))
         .agg(F.array_join(in_order["record"], "\n"))
     )
-    return lines.where(~is_partial).select("file_path", "line_no", "record").union(joined)
+    return whole.union(joined)
+
+
+def number_records(records: DataFrame, by: Sequence[str], rank: str, overall: str) -> DataFrame:
+    """``rank_rows`` for ``read_records`` in the order of their files and lines, without a sort.
+
+    ``by`` must be the same throughout a file. Where each line of a block is a record, the line
+    numbers already count them; only blocks with gaps are shuffled to be counted.
+    """
+    line_no = F.col("line_no")
+    block = F.struct("file_path", whole_quotient(line_no, _BLOCK_LINES).alias("block"))
+    blocks = materialize(records, COMPACT).withColumn(RANGE, block)
+    has_gaps = F.max(line_no) - F.min(line_no) >= F.count("*")
+    uneven = blocks.groupBy(RANGE).agg(has_gaps.alias("has_gaps")).where("has_gaps")
+    gapped, gapless = split_matches(blocks, uneven, [RANGE])
+    counted = F.row_number().over(Window.partitionBy(RANGE).orderBy(line_no))
+    slotted = gapless.withColumn(SLOT, line_no).unionByName(gapped.withColumn(SLOT, counted))
+    return rank_across_ranges(slotted, by=by, rank=rank, overall=overall)

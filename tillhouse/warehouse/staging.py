@@ -18,7 +18,6 @@ from tillhouse.functions.dates import moment_literal
 from tillhouse.functions.numbers import total
 from tillhouse.operators.columns import append_labelled, append_rows, conform
 from tillhouse.operators.constraints import broken_rules, length_rules
-from tillhouse.operators.ranking import rank_rows
 from tillhouse.schemas import (
     INPUT_TABLES,
     LONG,
@@ -30,7 +29,7 @@ from tillhouse.schemas import (
     text_columns,
 )
 from tillhouse.sources.csv_files import write_csv
-from tillhouse.sources.csv_records import folder_value, read_records
+from tillhouse.sources.csv_records import folder_value, number_records, read_records
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import Store, TableFiles
 
@@ -92,8 +91,7 @@ def stage_deliveries(
 
     records = read_records(store.spark, landing, multiline)
     records = records.withColumn("delivery", folder_value(F.col("file_path"), "delivery"))
-    order = ["file_path", "line_no"]
-    records = rank_rows(records, order, by=["delivery"], rank="row_no", overall="src_seq")
+    records = number_records(records, by=["delivery"], rank="row_no", overall="src_seq")
     records = records.withColumns(
         {
             "src_seq": F.col("src_seq") + staged_before,
