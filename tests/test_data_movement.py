@@ -1,13 +1,16 @@
 """Large jobs move, sort and hold only the rows that they must, with unchanged results."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
-from tests.builders import rows
+from tests.builders import plan_of, rows
 from tests.shuffles import shuffled_rows
 from tillhouse.operators import key_filter, ranking
 from tillhouse.profiling import associations
+from tillhouse.reporting import controls
 from tillhouse.sources import csv_records
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.preparation import delivered_rows
@@ -59,3 +62,12 @@ def test_records_are_numbered_without_shuffling_gapless_blocks(spark, tmp_path,
     assert shuffled_rows(numbered) <= in_gapped_blocks + 2 * blocks
     expected = [(n, n, text) for n, text in enumerate(texts, start=1)]
     assert rows(numbered, "src_seq", "row_no", "record") == [*expected, (401, 1, "last")]
+
+
+def test_the_audit_shuffles_digests_that_tell_the_smallest_changes(spark):
+    stored = builders.facts(spark, {}, {}, {"city": "A"}, {"city": ""})
+    a_moment_later = {"transaction_date": datetime(2023, 1, 15, microsecond=1)}
+    due = builders.facts(spark, {}, a_moment_later, {"country": "A"}, {})
+    compared = controls._compare_rows(materialize(stored), materialize(due), "transaction_id")
+    assert "sha2" in plan_of(compared).rpartition("Exchange")[2]
+    assert rows(compared, "changed_rows", "missing_rows", "extra_rows") == [(3, 0, 0)]
