@@ -1,5 +1,6 @@
 """Large jobs move, sort and hold only the rows that they must, with unchanged results."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from tests import builders
 from tests.builders import plan_of, rows
 from tests.shuffles import shuffled_rows
 from tillhouse.operators import key_filter, ranking
+from tillhouse.plans.queries import customer_analytics_export
 from tillhouse.profiling import associations
 from tillhouse.reporting import controls
 from tillhouse.sources import csv_records
@@ -71,3 +73,9 @@ def test_the_audit_shuffles_digests_that_tell_the_smallest_changes(spark):
     compared = controls._compare_rows(materialize(stored), materialize(due), "transaction_id")
     assert "sha2" in plan_of(compared).rpartition("Exchange")[2]
     assert rows(compared, "changed_rows", "missing_rows", "extra_rows") == [(3, 0, 0)]
+
+
+def test_the_transaction_export_is_compressed_headed_csv(spark, odd_dir, tmp_path):
+    customer_analytics_export(spark, odd_dir, str(tmp_path), table="enriched_compressed")
+    files = list((tmp_path / "transactions").glob("*/part-*"))
+    assert files and all(gzip.decompress(file.read_bytes()).startswith(b"src_seq,") for file in files)

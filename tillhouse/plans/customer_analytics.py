@@ -11,6 +11,7 @@ from tillhouse.analytics.rfm import segment_customers
 from tillhouse.cleaning.analysis import clean_feed, scorable, with_discount_and_margin
 from tillhouse.cleaning.enrichment import enrich_by_product
 from tillhouse.sources.catalog import expose_in_catalog, write_database_table
+from tillhouse.sources.csv_files import GZIP
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store
 
@@ -27,13 +28,14 @@ def run_customer_analytics(
     table: str = ENRICHED,
     jdbc_url: str | None = None,
     jdbc_properties: Mapping[str, str] | None = None,
+    compression: str = GZIP,
 ) -> int:
     """Clean and enrich the feed, replace the three outputs together, and return the rows loaded.
 
     ``enriched_transactions`` holds all cleaned rows. It also replaces ``table`` in Spark's catalog,
     or in the database at ``jdbc_url``. ``transactions`` is a CSV export of the rows with a date and
     an amount, and ``customers`` one of their customers' scores. Credentials for the database go in
-    ``jdbc_properties``.
+    ``jdbc_properties``. ``compression`` is that of the two exports.
     """
     places = directory.drop("region", "department")
     with scratch_scope(output.spark):
@@ -49,7 +51,8 @@ def run_customer_analytics(
             "transactions": scorable(stored),
             "customers": partial(segment_customers, stored),
         }
-        output.commit({ENRICHED: files, **output.write_all(exports, as_csv=True)})
+        exported = output.write_all(exports, as_csv=True, compression=compression)
+        output.commit({ENRICHED: files, **exported})
 
     if jdbc_url:
         write_database_table(stored, jdbc_url, table, properties=jdbc_properties)

@@ -29,7 +29,13 @@ from tillhouse.schemas import (
 from tillhouse.sources.csv_files import GZIP, write_csv
 from tillhouse.sources.files import Folder
 from tillhouse.sources.inputs import read_table
-from tillhouse.sources.scratch import frees_scratch, scratch_path, session_folder
+from tillhouse.sources.scratch import (
+    COMPACT,
+    frees_scratch,
+    materialize,
+    scratch_path,
+    session_folder,
+)
 from tillhouse.sources.store import job_output
 from tillhouse.warehouse import aggregate, loading, restating
 from tillhouse.warehouse.audits import count_defects
@@ -84,21 +90,23 @@ def customer_analytics_export(
     table: str = ENRICHED,
     jdbc_url: str | None = None,
     jdbc_properties_file: str | None = None,
+    compression: str = GZIP,
 ) -> DataFrame:
     """Run the first stage on a CSV feed, and return its transaction export as read back.
 
     Without ``feed_csv``, the raw table of the data folder is delivered as CSV first. Set
     ``multiline`` if its values hold line breaks; each file is then read by one task. The connection
-    properties for ``jdbc_url``, such as a password, are read from a JSON file.
+    properties for ``jdbc_url``, such as a password, are read from a JSON file. The exports are
+    plain text if ``compression`` is ``none``.
     """
     properties = json.loads(Path(jdbc_properties_file).read_bytes()) if jdbc_properties_file else {}
     lookups = _tables(spark, data_dir, "product_branches", "branch_directory")
     with job_output(spark, output_dir) as store:
         if feed_csv is None:
             feed_csv, multiline = scratch_path(spark), True
-            write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv)
-        raw = read_csv_by_name(spark, feed_csv, RAW_TRANSACTIONS, multiline)
-        run_customer_analytics(raw, *lookups, store, table, jdbc_url, properties)
+            write_csv(read_table(spark, data_dir, "raw_transactions"), feed_csv, compression=GZIP)
+        raw = materialize(read_csv_by_name(spark, feed_csv, RAW_TRANSACTIONS, multiline), COMPACT)
+        run_customer_analytics(raw, *lookups, store, table, jdbc_url, properties, compression)
     return store.read("transactions").select(
         "src_seq",
         "transaction_id",
