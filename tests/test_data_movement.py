@@ -79,3 +79,10 @@ def test_the_transaction_export_is_compressed_headed_csv(spark, odd_dir, tmp_pat
     customer_analytics_export(spark, odd_dir, str(tmp_path), table="enriched_compressed")
     files = list((tmp_path / "transactions").glob("*/part-*"))
     assert files and all(gzip.decompress(file.read_bytes()).startswith(b"src_seq,") for file in files)
+
+
+def test_rows_without_a_match_are_kept_without_a_shuffle(spark_at_scale):
+    unwanted = spark_at_scale.range(10).select(F.col("id").cast("int"))
+    kept = key_filter.without_keys(spark_at_scale.range(2000), unwanted, "id")
+    assert shuffled_rows(kept) <= 20
+    assert rows(kept) == [(n,) for n in range(10, 2000)]

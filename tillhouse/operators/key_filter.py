@@ -66,3 +66,12 @@ def split_matches(
     alike = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
     hashes = others.select(F.xxhash64(*alike).alias("_hash"))
     return _split(_flag_hashes(rows, keys, hashes, "_may_match"), "_may_match")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti-join that leaves most unmatched rows where they are, even without a broadcast."""
+    unwanted = others.select(key)
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), key, "anti")
+    doubtful, unmatched = split_matches(rows, unwanted, [key])
+    return doubtful.join(unwanted, key, "anti").unionByName(unmatched)

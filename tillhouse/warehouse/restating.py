@@ -15,6 +15,7 @@ from tillhouse.functions.labels import COMPLETED, UNSPECIFIED_STATUS
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators.columns import conform
 from tillhouse.operators.joins import join_stored, lookup_join, measured
+from tillhouse.operators.key_filter import split_matches, without_keys
 from tillhouse.operators.ranking import keep_first
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
@@ -93,10 +94,17 @@ def correct_facts(warehouse: Warehouse) -> None:
         values[f"new_{name}"] = values[column] = F.coalesce(f"new_{name}", column)
     has_changed = any_of(differs(f"old_{name}", f"new_{name}") for name in _CORRECTABLE)
 
+    def corrected(offered: DataFrame, facts: DataFrame) -> DataFrame:
+        matched = join_stored(offered, facts, "transaction_id", "left")
+        return matched.where(day == F.col("day")).withColumns(values).where(has_changed)
+
     with scratch_scope(warehouse.spark):
-        matched = join_stored(materialize(offers), core.facts, "transaction_id", "left")
-        corrected = matched.where(day == F.col("day")).withColumns(values)
-        changed = described = materialize(corrected.where(has_changed))
+        # Changes are found from the compared columns alone, and only their facts are read whole.
+        compared = core.facts.select("transaction_id", "transaction_date", *_CORRECTABLE.values())
+        offers = materialize(offers).withColumn("offer", F.struct(*offers.columns))
+        due = materialize(corrected(offers, compared).select("offer.*").distinct())
+        affected, _ = split_matches(core.facts, due, ["transaction_id"])
+        changed = described = materialize(corrected(due, affected))
         for key, dimension in {"customer_sk": core.customers, "product_id": core.products}.items():
             known = dimension.select(key, F.lit(True).alias(f"has_{key}"))
             described = lookup_join(described, known, key, spread_by="transaction_id")
@@ -143,7 +151,7 @@ def _restate(warehouse: Warehouse, changed: DataFrame, others: Mapping[str, Tabl
     sales = sales_table(warehouse.core().with_facts(changed), "loaded_at", "year")
     for name, rows in {FACTS: changed, SALES: sales}.items():
         stored = warehouse.read(name).where(F.col("year").isin(years))
-        unchanged = stored.join(changed.select("transaction_id"), "transaction_id", "anti")
+        unchanged = without_keys(stored, changed, "transaction_id")
         files = write_by_year(warehouse, name, unchanged.unionByName(rows))
         tables[name] = warehouse.with_partitions_replaced(name, files, [f"year={y}" for y in years])
     warehouse.commit(tables, aggregated_loads=None)
