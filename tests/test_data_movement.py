@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import plan_of, rows
 from tests.shuffles import shuffled_rows
-from tillhouse.operators import key_filter, ranking
+from tillhouse.operators import joins, key_filter, ranking
 from tillhouse.plans.queries import customer_analytics_export
 from tillhouse.profiling import associations
 from tillhouse.reporting import controls
@@ -86,3 +86,11 @@ def test_rows_without_a_match_are_kept_without_a_shuffle(spark_at_scale):
     kept = key_filter.without_keys(spark_at_scale.range(2000), unwanted, "id")
     assert shuffled_rows(kept) <= 20
     assert rows(kept) == [(n,) for n in range(10, 2000)]
+
+
+def test_a_lookup_just_too_large_to_broadcast_is_joined_without_sorting(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    joined = joins.lookup_join(session.range(5000), session.range(1000), "id", "inner")
+    assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
+    assert joined.count() == 1000

@@ -52,8 +52,8 @@ def relink_facts(warehouse: Warehouse) -> None:
         unlinked = materialize(core.facts.where(is_unlinked))
         staged = warehouse.read(STAGED_TRANSACTIONS)
         trimmed = staged.withColumn("transaction_id", F.trim("transaction_id"))
-        sources = lookup_join(trimmed, unlinked.select(*fact), fact, "semi", spread_by="src_seq")
-        buyers = delivered_rows(sources).select(*fact, "customer_id")
+        sources, _ = split_matches(trimmed, unlinked, fact)
+        buyers = delivered_rows(materialize(sources)).select(*fact, "customer_id")
 
         listings = warehouse.read(STAGED_SCORES).groupBy(F.trim("customer_id").alias("customer_id"))
         arrivals = listings.agg(F.min("loaded_at").alias("valid_from"))
