@@ -1,14 +1,15 @@
 """Large jobs move, sort and hold only the rows that they must, with unchanged results."""
 
 import gzip
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
-from tests.builders import plan_of, rows
+from tests.builders import plan_of, rows, written_plans
 from tests.shuffles import shuffled_rows
+from tillhouse.models import backtest
 from tillhouse.operators import joins, key_filter, ranking
 from tillhouse.plans.queries import customer_analytics_export
 from tillhouse.profiling import associations
@@ -94,3 +95,14 @@ def test_a_lookup_just_too_large_to_broadcast_is_joined_without_sorting(spark):
     joined = joins.lookup_join(session.range(5000), session.range(1000), "id", "inner")
     assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
     assert joined.count() == 1000
+
+
+def test_buyers_are_dealt_out_before_their_days_are_multiplied_by_periods(spark, monkeypatch):
+    monkeypatch.setattr(backtest, "PERIOD_DAYS_PER_TASK", 1000)
+    spend = spark.range(600).selectExpr(
+        "string(id % 3) AS customer_id", "date'2020-01-01' + int(id) AS day", "1 AS revenue"
+    )
+    with written_plans() as plans:
+        snapshots = backtest.buyer_snapshots(spend, date(2021, 12, 31), 90)
+    assert "Exchange" not in plans[-1].partition("Generate")[0]
+    assert rows(snapshots.where("as_of = '2021-12-31'"), "purchase_days") == [(200,)] * 3

@@ -21,6 +21,8 @@ YEAR_DAYS = 365
 PERIOD_STEP_DAYS = 90
 # Purchases are counted several times, fading at these half-lives in days.
 HALF_LIVES = (30, 120, 480)
+# A task sums about so many combinations of a purchase day and a period at most.
+PERIOD_DAYS_PER_TASK = 2_000_000
 
 
 def daily_spend(star: Star) -> DataFrame:
@@ -65,10 +67,17 @@ def buyer_snapshots(spend: DataFrame, cutoff: date, horizon_days: int) -> DataFr
     """
     (first_day,) = spend.agg(F.min("day")).first()
     history_days = (cutoff - (first_day or cutoff)).days
+    spans = [(0, horizon_days), *training_periods(history_days, horizon_days)]
     periods = (
         F.struct(F.lit(cutoff - timedelta(days=back)).alias("as_of"), F.lit(days).alias("horizon"))
-        for back, days in [(0, horizon_days), *training_periods(history_days, horizon_days)]
+        for back, days in spans
     )
+    # Buyers, with one row a day at most, are dealt out before their rows are multiplied. Otherwise
+    # every task would hold sums for nearly every buyer and period.
+    needed = spend.count() * len(spans) // PERIOD_DAYS_PER_TASK + 1
+    if needed > 1:
+        tasks = max(needed, spend.sparkSession.sparkContext.defaultParallelism)
+        spend = spend.repartition(tasks, "customer_id")
     age = F.datediff("as_of", "day")
     known, following = age >= 0, age < 0
     revenue = F.col("revenue")
