@@ -13,6 +13,7 @@ from tillhouse.models import backtest
 from tillhouse.operators import joins, key_filter, ranking
 from tillhouse.plans.queries import customer_analytics_export
 from tillhouse.profiling import associations
+from tillhouse.profiling.text import profile_text, value_counts
 from tillhouse.reporting import controls
 from tillhouse.sources import csv_records
 from tillhouse.sources.scratch import materialize
@@ -106,3 +107,13 @@ def test_buyers_are_dealt_out_before_their_days_are_multiplied_by_periods(spark,
         snapshots = backtest.buyer_snapshots(spend, date(2021, 12, 31), 90)
     assert "Exchange" not in plans[-1].partition("Generate")[0]
     assert rows(snapshots.where("as_of = '2021-12-31'"), "purchase_days") == [(200,)] * 3
+
+
+def test_text_is_profiled_without_sorting_its_values(spark):
+    columns = ["transaction_id", "price"]
+    raw = materialize(builders.feed(spark, {}, {}, {"price": None}))
+    profile = profile_text(value_counts(raw, columns), columns)
+    assert "Sort [" not in plan_of(profile) and "Expand" not in plan_of(profile)
+    assert plan_of(profile).count("FileScan") == len(columns)
+    figures = rows(profile, "column_name", "null_count", "distinct_count", "max_value")
+    assert figures == [("price", 1, 1, "10"), ("transaction_id", 0, 3, "T3")]

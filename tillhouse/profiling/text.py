@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.conditions import names_where
 from tillhouse.functions.numbers import ratio, total
+from tillhouse.operators.columns import append_labelled
 from tillhouse.operators.summaries import share_within
-from tillhouse.sources.lookups import lookup_table
 
 
 def summarize_schema(df: DataFrame) -> DataFrame:
@@ -27,38 +27,38 @@ def summarize_schema(df: DataFrame) -> DataFrame:
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of every ``column_name`` and ``value``, null included."""
-    cells = df.unpivot([], list(columns), "column_name", "value")
-    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    """The ``row_count`` of every ``column_name`` and ``value``, null included.
+
+    Each column is read and counted apart, so that a task holds the values of only one.
+    """
+    rows = F.count("*").alias("row_count")
+    counts = {name: df.groupBy(F.col(name).alias("value")).agg(rows) for name in columns}
+    return append_labelled(counts, "column_name")
 
 
 def profile_text(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From ``value_counts``: each column's completeness, cardinality, lengths, range and mode."""
-    every_column = lookup_table(
-        counts.sparkSession,
-        [(name, None, 0) for name in columns],
-        "column_name string, value string, row_count long",
-    )
+    """From ``value_counts``: each column's completeness, cardinality, lengths, range and mode.
+
+    Columns are summed up apart, since Spark would sort all values to find extreme texts by group.
+    """
     value, rows, length = F.col("value"), F.col("row_count"), F.length("value")
     present_rows = F.when(value.isNotNull(), rows)
     commonest = F.min(F.when(value.isNotNull(), F.struct(-rows, value)))
-    return (
-        counts.unionByName(every_column)
-        .groupBy("column_name")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            total(F.when(value.isNull(), rows), "long").alias("null_count"),
-            total(F.when(F.trim(value) == "", rows), "long").alias("blank_count"),
-            F.count(value).alias("distinct_count"),
-            F.min(length).alias("min_length"),
-            F.max(length).alias("max_length"),
-            ratio(F.sum(length * rows), F.sum(present_rows)).alias("mean_length"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            commonest["value"].alias("top_value"),
-            F.coalesce(F.max(present_rows), F.lit(0)).alias("top_count"),
-        )
-    )
+    figures = [
+        total(rows, "long").alias("row_count"),
+        total(F.when(value.isNull(), rows), "long").alias("null_count"),
+        total(F.when(F.trim(value) == "", rows), "long").alias("blank_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(length).alias("min_length"),
+        F.max(length).alias("max_length"),
+        ratio(F.sum(length * rows), F.sum(present_rows)).alias("mean_length"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        commonest["value"].alias("top_value"),
+        F.coalesce(F.max(present_rows), F.lit(0)).alias("top_count"),
+    ]
+    profiles = {name: counts.where(F.col("column_name") == name).agg(*figures) for name in columns}
+    return append_labelled(profiles, "column_name")
 
 
 def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
