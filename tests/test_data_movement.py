@@ -17,6 +17,8 @@ from tillhouse.profiling.text import profile_text, value_counts
 from tillhouse.reporting import controls
 from tillhouse.sources import csv_records
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.store import Store
+from tillhouse.warehouse.facts import write_by_year
 from tillhouse.warehouse.preparation import delivered_rows
 
 
@@ -117,3 +119,19 @@ def test_text_is_profiled_without_sorting_its_values(spark):
     assert plan_of(profile).count("FileScan") == len(columns)
     figures = rows(profile, "column_name", "null_count", "distinct_count", "max_value")
     assert figures == [("price", 1, 1, "10"), ("transaction_id", 0, 3, "T3")]
+
+
+def test_facts_are_written_by_year_with_several_files_open(spark, tmp_path):
+    setting, limits = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    class WatchedStore(Store):
+        def write(self, *arguments, **layout):
+            limits.append(int(self.spark.conf.get(setting)))
+            return super().write(*arguments, **layout)
+
+    session, years = spark.newSession(), [*range(1990, 2025)] * 2
+    store = WatchedStore(session, tmp_path)
+    facts = builders.facts(session, *({"transaction_date": datetime(year, 1, 1)} for year in years))
+    files = write_by_year(store, "facts", facts.coalesce(1))
+    assert limits[0] > 1 and session.conf.get(setting) == "0"
+    assert rows(store.read_files(files), "year") == sorted(zip(years))

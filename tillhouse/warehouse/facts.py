@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_stored, lookup_join, measured
 from tillhouse.operators.ranking import drop_repeats
 from tillhouse.schemas import FACT_TRANSACTIONS, LOCATION_COLUMNS, PLACE_COLUMNS
+from tillhouse.session import unsorted_writes
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.star import Star
 
@@ -61,4 +62,5 @@ def describe_facts(star: Star) -> DataFrame:
 def write_by_year(store: Store, name: str, facts: DataFrame) -> TableFiles:
     """Write facts partitioned by an added ``year``, so a report on some years skips the rest."""
     by_year = facts.withColumn("year", F.year("transaction_date"))
-    return store.write(name, by_year, partition_by=["year"])
+    with unsorted_writes(facts.sparkSession):
+        return store.write(name, by_year, partition_by=["year"])
