@@ -135,3 +135,10 @@ def test_facts_are_written_by_year_with_several_files_open(spark, tmp_path):
     files = write_by_year(store, "facts", facts.coalesce(1))
     assert limits[0] > 1 and session.conf.get(setting) == "0"
     assert rows(store.read_files(files), "year") == sorted(zip(years))
+
+
+def test_only_rows_with_a_copy_are_grouped(spark_at_scale):
+    raw = builders.feed(spark_at_scale, *[{}] * 200, {"transaction_id": "T7"})
+    distinct = ranking.distinct_rows(raw)
+    assert shuffled_rows(distinct) <= 2
+    assert rows(distinct) == rows(raw.where("src_seq <= 200"))

@@ -13,6 +13,7 @@ from tillhouse.operators.columns import append_rows
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import distinct_rows, rank_rows
 from tillhouse.schemas import FEED_COLUMNS
+from tillhouse.sources.scratch import materialize
 
 
 def label_spellings(raw: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def account_for_cleaning(raw: DataFrame) -> DataFrame:
     has_customer, no_price = F.col("customer_id").isNotNull(), F.col("price").isNull()
     stages = append_rows(
         raw.agg(F.count("*").alias("raw_rows")),
-        distinct_rows(type_feed(raw)).agg(F.count("*").alias("distinct_rows")),
+        distinct_rows(materialize(type_feed(raw))).agg(F.count("*").alias("distinct_rows")),
         firsts.agg(
             F.count("*").alias("distinct_ids"),
             F.count_if(has_customer & no_price).alias("price_gaps"),

@@ -10,7 +10,7 @@ from tillhouse.operators.columns import append_labelled
 from tillhouse.operators.ranking import distinct_rows, sample_rows
 from tillhouse.schemas import LOCATION_COLUMNS, STAGE_TRANSACTIONS
 from tillhouse.sources.inputs import DataFolder, read_table
-from tillhouse.sources.scratch import frees_scratch, scratch_path
+from tillhouse.sources.scratch import frees_scratch, materialize, scratch_path
 from tillhouse.sources.store import job_output
 
 log = logging.getLogger(__name__)
@@ -80,9 +80,10 @@ def refund_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return refunds.drop("payment_method", "transaction_status", "is_refund", "price_category")
 
 
+@frees_scratch
 def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the feed and drop only its exact repeats, so conflicting versions of an id all stay."""
-    return distinct_rows(feed.type_feed(_raw(spark, data_dir)))
+    return distinct_rows(materialize(feed.type_feed(_raw(spark, data_dir))))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,13 @@ def drop_repeats(
 
 
 def distinct_rows(df: DataFrame, order: str = "src_seq") -> DataFrame:
-    """Drop rows that equal an earlier one in every column but ``order``."""
+    """Drop rows that equal an earlier one in every column but ``order``.
+
+    Only rows that may have a copy are grouped. The input is read more than once.
+    """
     content = [name for name in df.columns if name != order]
-    return df.groupBy(*content).agg(F.min(order).alias(order)).select(*df.columns)
+    repeated, single = split_repeats(df, content)
+    return single.unionByName(repeated.groupBy(*content).agg(F.min(order).alias(order)))
 
 
 def head(df: DataFrame, size: int, order: Sequence[ColumnOrName] = ("src_seq",)) -> DataFrame:
