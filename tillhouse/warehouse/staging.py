@@ -28,6 +28,7 @@ from tillhouse.schemas import (
     schema_of,
     text_columns,
 )
+from tillhouse.session import unsorted_writes
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.csv_records import folder_value, number_records, read_records
 from tillhouse.sources.files import Folder
@@ -105,7 +106,8 @@ def stage_deliveries(
         table: conform(rows.where(accepted), stored_schema),
         f"{table}_rejected": rows.where(~accepted).select(*_REJECTED_COLUMNS),
     }
-    written = store.write_all(outputs, partition_by=["delivery"])
+    with unsorted_writes(store.spark):
+        written = store.write_all(outputs, partition_by=["delivery"])
     deliveries = Folder(store.spark, landing).names()
     return {
         name: store.with_partitions_replaced(name, files, deliveries)
