@@ -1,6 +1,7 @@
 """Large jobs move, sort and hold only the rows that they must, with unchanged results."""
 
 import gzip
+from contextlib import ExitStack
 from datetime import date, datetime
 
 import pytest
@@ -15,9 +16,11 @@ from tillhouse.plans.queries import customer_analytics_export
 from tillhouse.profiling import associations
 from tillhouse.profiling.text import profile_text, value_counts
 from tillhouse.reporting import controls
+from tillhouse.session import unsorted_writes
 from tillhouse.sources import csv_records
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store
+from tillhouse.warehouse.customers import write_versions
 from tillhouse.warehouse.facts import write_by_year
 from tillhouse.warehouse.preparation import delivered_rows
 
@@ -29,6 +32,14 @@ def test_only_repeated_deliveries_are_shuffled(spark_at_scale):
     assert rows(delivered, "src_seq", "price") == [(n, 10) for n in range(1, 201)]
 
 
+def test_delivered_dates_and_numbers_are_parsed_once(spark):
+    staged = builders.staged(spark, {"price": "$3"}, {"price": "?"}, {"transaction_date": "?"})
+    delivered = delivered_rows(materialize(staged))
+    plan = plan_of(delivered.select("transaction_date", "quantity", "price"))
+    assert plan.count("$3-$1-$2") == 1 and plan.count("[^0-9.-]+") == 2
+    assert rows(delivered, "src_seq", "price") == [(1, 3), (2, None)]
+
+
 def test_a_crowded_filter_changes_no_result(spark_at_scale, monkeypatch):
     monkeypatch.setattr(key_filter, "FILTER_WORDS", 8)
     keyed = spark_at_scale.range(1200).withColumn("key", F.nullif(F.col("id") % 1000, F.lit(5)))
@@ -137,6 +148,20 @@ def test_facts_are_written_by_year_with_several_files_open(spark, tmp_path):
     assert rows(store.read_files(files), "year") == sorted(zip(years))
 
 
+def test_versions_keep_their_files_open_when_another_write_ends(spark, tmp_path):
+    session, other_write, limits = spark.newSession(), ExitStack(), []
+
+    class OvertakenStore(Store):
+        def write(self, *arguments, **layout):
+            other_write.close()
+            limits.append(int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+            return super().write(*arguments, **layout)
+
+    other_write.enter_context(unsorted_writes(session))
+    write_versions(OvertakenStore(session, tmp_path), builders.versions(session, {}))
+    assert limits[0] > 1
+
+
 def test_only_rows_with_a_copy_are_grouped(spark_at_scale):
     raw = builders.feed(spark_at_scale, *[{}] * 200, {"transaction_id": "T7"})
     distinct = ranking.distinct_rows(raw)

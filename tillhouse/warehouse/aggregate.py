@@ -2,83 +2,136 @@
 
 Orders, units and revenue simply add up. Distinct buyers do not, so an index remembers who has
 bought in each cell, and only unseen buyers add to its count.
+
+What the waiting loads add is worked out for all of them at once, so the work on the customers and
+the index does not grow with their number. Products and places are numbers until sales are summed.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillhouse.functions.dates import moment_literal, month_label
+from tillhouse.functions.dates import moment_literal, month_label, month_start
 from tillhouse.functions.numbers import line_amount, total
 from tillhouse.operators.columns import append_rows
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.partitioning import deal_out
 from tillhouse.schemas import LONG, MOMENT, PLACE_COLUMNS, REVENUE, TEXT, schema_of
 from tillhouse.sources.key_index import KeyIndex
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
 from tillhouse.warehouse.layers import CHANGES, Warehouse
-from tillhouse.warehouse.loading import staged_loads
+from tillhouse.warehouse.loading import only_loads, staged_loads
 
 MONTHLY_SALES = "mart/monthly_sales"
 
 _CELL = ("month", "value_tier", "product_name", *PLACE_COLUMNS)
+_CODED_CELL = ("month", "value_tier", "product_id_code", "branch_id_code")
 _SUMS = {"orders": LONG, "buyers": LONG, "units": DecimalType(38, 2), "revenue": REVENUE}
 _SCHEMA = schema_of(**dict.fromkeys(_CELL, TEXT), **_SUMS, updated_at=MOMENT)
-_CELL_BUYERS = KeyIndex("mart/monthly_buyers", "cell_buyer")
+_CELL_BUYERS = KeyIndex("mart/cell_buyers", "cell_buyer")
 
 
 def monthly_sales(warehouse: Warehouse) -> DataFrame:
     """Add each load that the aggregate does not cover yet, one commit each, and return it.
 
     The note ``aggregated_loads`` lists the loads that it covers. Restating stored sales clears that
-    note, and the aggregate is then built anew.
+    note, and the aggregate is then built anew, as it is if its index is missing.
     """
-    if warehouse.notes.get("aggregated_loads") is None:
+    loads, sales = staged_loads(warehouse.read(CHANGES)), warehouse.mart().facts
+    covered = warehouse.notes.get("aggregated_loads")
+    if covered is None or _CELL_BUYERS.name not in warehouse.tables:
         empty = {
             MONTHLY_SALES: TableFiles(MONTHLY_SALES, _SCHEMA),
             _CELL_BUYERS.name: _CELL_BUYERS.empty(warehouse.spark),
         }
-        warehouse.commit(empty)
-        _add_loads(warehouse, [None, *staged_loads(warehouse.read(CHANGES))])
-    for load in staged_loads(warehouse.read(CHANGES)):
-        if load.isoformat() not in warehouse.notes["aggregated_loads"]:
-            _add_loads(warehouse, [load])
+        warehouse.commit(empty, aggregated_loads=None)
+        _add_batches(warehouse, sales.withColumn("batch", moment_literal(None)), {None: loads})
+    elif waiting := [load for load in loads if load.isoformat() not in covered]:
+        due = only_loads(sales, waiting).withColumn("batch", F.col("loaded_at"))
+        _add_batches(warehouse, due, {load: [load] for load in waiting})
     return warehouse.read(MONTHLY_SALES)
 
 
-def _add_loads(warehouse: Warehouse, loads: list[datetime | None]) -> None:
-    """Add the sales of some loads, where None stands for those that the warehouse adopted."""
-    mart, loaded_at = warehouse.mart(), F.col("loaded_at")
-    is_due = loaded_at.isin([moment_literal(load) for load in loads if load])
-    sales = mart.facts.where(is_due | loaded_at.isNull() if None in loads else is_due)
-    tiers = mart.customers.select("customer_sk", "value_tier")
+def _add_batches(
+    warehouse: Warehouse, sales: DataFrame, batches: Mapping[datetime | None, list[datetime]]
+) -> None:
+    """Commit the sales of each ``batch`` in turn. ``batches`` gives their loads, oldest first."""
+    mart, size, key = warehouse.mart(), sales.count(), _CELL_BUYERS.key
     sums = [total(name, kind).alias(name) for name, kind in _SUMS.items()]
 
     with scratch_scope(warehouse.spark):
-        for key, dimension in {"customer_sk": tiers, "product_id": mart.products}.items():
-            sales = lookup_join(sales, dimension, key, spread_by="transaction_id")
-        per_buyer = materialize(
-            sales.withColumn("month", month_label("transaction_date"))
-            .groupBy(*_CELL, "customer_id")
-            .agg(
-                F.count("*").alias("orders"),
-                F.sum("quantity").alias("units"),
-                total(line_amount()).alias("revenue"),
-                F.max("loaded_at").alias("updated_at"),
+        codes = {
+            "product_id": _with_codes(mart.products, "product_id", ["product_name"]),
+            "branch_id": _with_codes(mart.branches, "branch_id", PLACE_COLUMNS),
+        }
+        sales = _coded_sales(sales, mart.customers, codes)
+        purchases = sales.select(F.concat_ws("|", _cell_key(), "customer_id").alias(key), "batch")
+        firsts = deal_out(purchases, [key], size).groupBy(key).agg(F.min("batch").alias("batch"))
+        newcomers = _CELL_BUYERS.unseen(warehouse, materialize(firsts))
+        changes = materialize(_changes(sales, newcomers, codes))
+
+        for batch, loads in batches.items():
+            is_due = F.col("batch").eqNullSafe(moment_literal(batch))
+            parts = append_rows(warehouse.read(MONTHLY_SALES), changes.where(is_due))
+            cells = parts.groupBy(*_CELL).agg(*sums, F.max("updated_at").alias("updated_at"))
+            tables = warehouse.gather(
+                partial(warehouse.write_all, {MONTHLY_SALES: cells}),
+                partial(_CELL_BUYERS.add, warehouse, newcomers.where(is_due)),
             )
-        )
-        identity = F.md5(F.to_json(F.struct(*_CELL, "customer_id"))).alias(_CELL_BUYERS.key)
-        newcomers = _CELL_BUYERS.unseen(warehouse, per_buyer.select(*_CELL, identity))
-        changes = append_rows(
-            warehouse.read(MONTHLY_SALES), per_buyer, newcomers.withColumn("buyers", F.lit(1))
-        )
-        cells = changes.groupBy(*_CELL).agg(*sums, F.max("updated_at").alias("updated_at"))
-        tables = warehouse.gather(
-            partial(warehouse.write_all, {MONTHLY_SALES: cells}),
-            partial(_CELL_BUYERS.add, warehouse, newcomers),
-        )
-    covered = warehouse.notes.get("aggregated_loads") or []
-    warehouse.commit(tables, aggregated_loads=covered + [x.isoformat() for x in loads if x])
+            covered = warehouse.notes["aggregated_loads"] or []
+            warehouse.commit(tables, aggregated_loads=covered + [x.isoformat() for x in loads])
+
+
+def _with_codes(dimension: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """Give rows with equal labels one code: their lowest key, or null if they have no label.
+
+    Labels never change and later rows get higher keys, so a code holds from load to load.
+    """
+    lowest = F.min(key).over(Window.partitionBy(*labels))
+    code = F.when(F.coalesce(*labels).isNotNull(), lowest).alias(f"{key}_code")
+    return materialize(dimension.select(key, code, *labels).distinct())
+
+
+def _coded_sales(
+    sales: DataFrame, customers: DataFrame, codes: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Sales with their buyer and the columns of ``_CODED_CELL``."""
+    lookups = {key: coded.select(key, f"{key}_code") for key, coded in codes.items()}
+    lookups["customer_sk"] = customers.select("customer_sk", "customer_id", "value_tier")
+    sales = sales.drop("customer_id").withColumn("month", month_start("transaction_date"))
+    for key, lookup in lookups.items():
+        sales = lookup_join(sales, lookup, key, spread_by="transaction_id")
+    return sales
+
+
+def _cell_key() -> Column:
+    """A short text that tells coded cells apart: a part for each column, with bars between."""
+    month, tier, *codes = map(F.col, _CODED_CELL)
+    parts = (part.cast("string") for part in (F.unix_date(month), F.hex(tier), *codes))
+    return F.concat_ws("|", *(F.coalesce(part, F.lit("?")) for part in parts))
+
+
+def _changes(sales: DataFrame, newcomers: DataFrame, codes: Mapping[str, DataFrame]) -> DataFrame:
+    """What each batch of coded sales adds to each cell."""
+    cell = F.substring_index(_CELL_BUYERS.key, "|", len(_CODED_CELL)).alias("cell")
+    buyers = newcomers.groupBy(cell, "batch").agg(F.count("*").alias("buyers"))
+    sums = sales.groupBy(*_CODED_CELL, "batch").agg(
+        F.count("*").alias("orders"),
+        F.sum("quantity").alias("units"),
+        total(line_amount()).alias("revenue"),
+        F.max("loaded_at").alias("updated_at"),
+    )
+    changes = (
+        append_rows(sums.withColumn("cell", _cell_key()), buyers)
+        .groupBy("cell", "batch")
+        .agg(*(F.max(name).alias(name) for name in (*_CODED_CELL, *_SUMS, "updated_at")))
+    )
+    for key, coded in codes.items():
+        labels = coded.where(F.col(key) == F.col(f"{key}_code")).drop(key)
+        changes = changes.join(labels, f"{key}_code", "left")
+    return changes.withColumn("month", month_label("month")).select("batch", *_SCHEMA.names)

@@ -14,6 +14,8 @@ from tillhouse.operators.columns import append_rows, override_where
 from tillhouse.operators.joins import lookup_join, measured
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import CUSTOMER_PLACE_COLUMNS, DIM_CUSTOMER, SCORE_TYPES
+from tillhouse.session import unsorted_writes
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.dimensions import assign_keys
 
@@ -71,7 +73,7 @@ def merge_versions(
 
     so_far = Window.partitionBy("customer_id").orderBy("loaded_at")
     former_place = F.struct(*(f"former.{name}" for name in CUSTOMER_PLACE_COLUMNS))
-    openings = (
+    openings = materialize(
         opening_scores(placed, current, tracked)
         .withColumn("place", F.coalesce(F.last("place", True).over(so_far), former_place))
         .select("customer_id", *SCORE_TYPES, "place.*", "valid_from", "valid_to")
@@ -102,7 +104,8 @@ def _close_superseded(customers: DataFrame, opened: DataFrame) -> DataFrame:
 
 def write_versions(store: Store, customers: DataFrame) -> TableFiles:
     """Write current and closed versions apart, so that a load need only replace the current ones."""
-    return store.write("core/dim_customer", customers, partition_by=["is_current"])
+    with unsorted_writes(customers.sparkSession):
+        return store.write("core/dim_customer", customers, partition_by=["is_current"])
 
 
 def preview_changes(customers: DataFrame, load_scores: DataFrame) -> DataFrame:

@@ -55,8 +55,9 @@ def insert_branches(branches: DataFrame, prepared: DataFrame, reserved: int = 0)
 
     Null equals null here, or an incomplete place would be inserted again by every load.
     """
-    at_branch = prepared.dropna(subset="branch")
-    places = keep_first(at_branch, PLACE_COLUMNS, ["loaded_at", "src_seq"]).select(
+    at_branch = prepared.dropna(subset="branch").groupBy(*LOCATION_COLUMNS, "loaded_at")
+    firsts = at_branch.agg(F.min("src_seq").alias("src_seq"))
+    places = keep_first(firsts, PLACE_COLUMNS, ["loaded_at", "src_seq"]).select(
         *LOCATION_COLUMNS, F.col("loaded_at").alias("inserted_at")
     )
     known = branches.select(F.struct(*PLACE_COLUMNS).alias("_known"))

@@ -22,11 +22,13 @@ def first_offers(prepared: DataFrame) -> DataFrame:
     return drop_repeats(prepared, ["transaction_id"], ["loaded_at"])
 
 
-def resolve_keys(transactions: DataFrame, merged: Star) -> DataFrame:
+def resolve_keys(
+    transactions: DataFrame, merged: Star, customer_counts: DataFrame | None = None
+) -> DataFrame:
     """Point transactions to the dimensions that their loads were merged into.
 
     A fact gets the customer version that was current just after its own load, or none. It gets a
-    branch only if its place is complete.
+    branch only if its place is complete. ``customer_counts`` are ``lookup_join``'s ``key_counts``.
     """
     products = merged.products.groupBy("product_name").agg(F.min("product_id").alias("product_id"))
     branches = merged.branches.groupBy(*PLACE_COLUMNS).agg(F.min("branch_id").alias("branch_id"))
@@ -40,7 +42,12 @@ def resolve_keys(transactions: DataFrame, merged: Star) -> DataFrame:
 
     spread = {"spread_by": "transaction_id"}
     facts = lookup_join(
-        transactions, measured(tenures), "customer_id", condition=current_at_load, **spread
+        transactions,
+        measured(tenures),
+        "customer_id",
+        condition=current_at_load,
+        key_counts=customer_counts,
+        **spread,
     )
     facts = lookup_join(facts, products, "product_name", **spread)
     facts = lookup_join(facts, branches, PLACE_COLUMNS, **spread)

@@ -40,9 +40,9 @@ def count_changes(added: Star, sales: DataFrame, loads: Sequence[datetime | None
         added.customers.dropna(subset="closed_at").selectExpr(
             "closed_at AS loaded_at", "-1 AS current_versions"
         ),
-        added.facts.selectExpr("loaded_at", "1 AS facts"),
-        sales.withColumn("amount", line_amount()).selectExpr(
-            "loaded_at", "1 AS mart_sales", "amount AS mart_revenue"
+        added.facts.groupBy("loaded_at").agg(F.count("*").alias("facts")),
+        sales.groupBy("loaded_at").agg(
+            F.count("*").alias("mart_sales"), total(line_amount()).alias("mart_revenue")
         ),
     )
     per_load = events.groupBy("loaded_at").agg(

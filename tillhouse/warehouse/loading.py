@@ -27,9 +27,10 @@ from tillhouse.operators.constraints import (
     repeated_by_new_rows,
     repeated_keys,
 )
+from tillhouse.operators.joins import sampled_counts
 from tillhouse.schemas import PLACE_COLUMNS
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import COMPACT, materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import TableFiles
 from tillhouse.warehouse.customers import TRACKED, merge_versions, write_versions
 from tillhouse.warehouse.dimensions import insert_branches, upsert_products
@@ -176,8 +177,10 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
     merged = Star(lambda name: warehouse.read_files(dimensions[name]))
 
     with scratch_scope(warehouse.spark):
-        unseen = FACT_IDS.unseen(warehouse, first_offers(warehouse.read(_PENDING + _PREPARED)))
-        facts = write_by_year(warehouse, FACTS, resolve_keys(materialize(unseen, COMPACT), merged))
+        prepared = warehouse.read(_PENDING + _PREPARED)
+        unseen = FACT_IDS.unseen(warehouse, first_offers(prepared))
+        resolved = resolve_keys(unseen, merged, sampled_counts(prepared, ["customer_id"]))
+        facts = write_by_year(warehouse, FACTS, resolved)
         added = merged.with_facts(warehouse.read_files(facts))
         steps = {
             "check": partial(_check, added),

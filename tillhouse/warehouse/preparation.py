@@ -18,7 +18,7 @@ from tillhouse.functions.labels import (
 )
 from tillhouse.functions.numbers import parse_whole_number, positive_or_null, scrub_number
 from tillhouse.functions.text import trim_to_null
-from tillhouse.operators.columns import map_text, require_text
+from tillhouse.operators.columns import compute_once, map_text, require_text
 from tillhouse.operators.imputation import fill_with_group_median
 from tillhouse.operators.key_filter import split_repeats
 from tillhouse.operators.ranking import keep_first
@@ -42,10 +42,14 @@ def delivered_rows(staged: DataFrame) -> DataFrame:
 
     A quantity or price that is missing or not positive is null.
     """
+    readings = {
+        "transaction_date": parse_moment("transaction_date"),
+        "quantity": scrub_number("quantity", QUANTITY),
+        "price": scrub_number("price", PRICE),
+    }
 
     def dated(rows: DataFrame) -> DataFrame:
-        parsed = rows.withColumn("transaction_date", parse_moment("transaction_date"))
-        return parsed.dropna(subset="transaction_date")
+        return compute_once(rows, readings).dropna(subset="transaction_date")
 
     keys = ["loaded_at", "transaction_id"]
     identified = require_text(map_text(staged, F.trim), ["transaction_id", "customer_id"])
@@ -53,8 +57,8 @@ def delivered_rows(staged: DataFrame) -> DataFrame:
     return single.unionByName(keep_first(repeated, keys)).withColumns(
         {
             "product_name": product_label("product_name", WAREHOUSE_PRODUCT_PREFIXES, SPACES_ONLY),
-            "quantity": positive_or_null(scrub_number("quantity", QUANTITY)),
-            "price": positive_or_null(scrub_number("price", PRICE)),
+            "quantity": positive_or_null("quantity"),
+            "price": positive_or_null("price"),
             "payment_method": payment_label("payment_method"),
             "transaction_status": status_label("transaction_status", SPACES_ONLY),
         }
