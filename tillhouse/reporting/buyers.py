@@ -75,7 +75,7 @@ def bundles(star: Star) -> DataFrame:
 
 def purchase_days(star: Star) -> DataFrame:
     """The distinct calendar days on which each buyer bought."""
-    return sales_with(star, "day").select("customer_id", "day").distinct()
+    return sales_per_buyer(star, "day").select("customer_id", "day")
 
 
 def purchase_rhythm(star: Star, overdue_days: int = OVERDUE_DAYS) -> DataFrame:
@@ -103,9 +103,8 @@ def monthly_flows(star: Star) -> DataFrame:
     before = F.col("active_before")
     month_before = F.add_months("month", -1)
     months = (
-        sales_with(star, "month")
+        sales_per_buyer(star, "month")
         .select("customer_id", "month")
-        .distinct()
         .withColumn(
             "active_before", F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
         )

@@ -14,6 +14,7 @@ from tillhouse.functions.dates import day_of, month_start
 from tillhouse.functions.labels import COMPLETED
 from tillhouse.functions.numbers import line_amount, ratio, total
 from tillhouse.operators.joins import fits_broadcast, lookup_join
+from tillhouse.operators.partitioning import deal_out
 from tillhouse.schemas import LOCATION_COLUMNS
 from tillhouse.warehouse.customers import current_versions
 from tillhouse.warehouse.star import Star
@@ -24,6 +25,8 @@ PRODUCT_ATTRIBUTES = ("product_id", "product_name")
 BRANCH_ATTRIBUTES = LOCATION_COLUMNS
 # The tier of the version that a sale points to, and the segment and tier of its buyer today.
 BUYER_ATTRIBUTES = ("loaded_tier", "segment", "current_tier")
+# Periods in which most buyers have a sale or two, so that sums per buyer hardly shrink the sales.
+_SHORT_PERIODS = {"day", "month"}
 
 
 def sales_with(star: Star, *attributes: str) -> DataFrame:
@@ -61,7 +64,8 @@ def _with_buyers(sales: DataFrame, customers: DataFrame, attributes: Sequence[st
     """Join sales to their buyers.
 
     If customers are too many to broadcast, sales are summed per customer version first, which
-    shrinks the shuffle and keeps a house account from overloading one task.
+    shrinks the shuffle and keeps a house account from overloading one task. Sums for short periods
+    would only fill the tasks' memory, so there the sales of such an account are spread instead.
     """
     tier = F.col("value_tier")
     versions = customers.select("customer_sk", "customer_id", tier.alias("loaded_tier"))
@@ -70,20 +74,28 @@ def _with_buyers(sales: DataFrame, customers: DataFrame, attributes: Sequence[st
         today = current_versions(customers)
         lookups["customer_id"] = today.select("customer_id", "segment", tier.alias("current_tier"))
 
+    how = {"customer_sk": "inner", "customer_id": "left"}
+    if _SHORT_PERIODS & set(attributes):
+        for key, lookup in lookups.items():
+            sales = lookup_join(sales, lookup, key, how[key], spread_by="transaction_id")
+        return sales
+
     if all(map(fits_broadcast, lookups.values())):
         lookups = {key: F.broadcast(lookup) for key, lookup in lookups.items()}
     else:
         of_sale = [name for name in attributes if name not in BUYER_ATTRIBUTES]
         sales = sales.groupBy("customer_sk", *of_sale).agg(*measures("revenue", "orders"))
     for key, lookup in lookups.items():
-        sales = sales.join(lookup, key, "inner" if key == "customer_sk" else "left")
+        sales = sales.join(lookup, key, how[key])
     return sales
 
 
 def sales_per_buyer(star: Star, *attributes: str) -> DataFrame:
     """Like ``sales_with``, but exactly one row per buyer and combination of attributes."""
-    grain = ["customer_id", *attributes]
-    return sales_with(star, *attributes).groupBy(*grain).agg(*measures("revenue", "orders"))
+    grain, sales = ["customer_id", *attributes], sales_with(star, *attributes)
+    if _SHORT_PERIODS & set(attributes):
+        sales = deal_out(sales, grain, star.facts.count())
+    return sales.groupBy(*grain).agg(*measures("revenue", "orders"))
 
 
 def measures(*names: str) -> list[Column]:
