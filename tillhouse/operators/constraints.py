@@ -1,7 +1,7 @@
 """Table constraints, checked by query because Parquet files enforce none.
 
 Each check returns one row per offending value: ``rule``, ``column_name``, ``value`` and
-``row_count``.
+``row_count``. Where a check takes ``counted``, that says that each row stands for ``count`` rows.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -33,12 +33,15 @@ def length_rules(limits: Mapping[str, int]) -> list[RowRule]:
     return [(name, "too_long", F.length(name) > limit) for name, limit in limits.items()]
 
 
-def missing_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def missing_values(df: DataFrame, columns: Sequence[str], counted: bool = False) -> DataFrame:
     """Check that the columns are never null."""
     rules = [(name, "required", F.col(name).isNull()) for name in columns]
     incomplete = df.where(any_of(broken for _, _, broken in rules))
-    findings = incomplete.select(F.inline(broken_rules(rules)))
-    return findings.withColumns({"value": F.lit(None).cast("string"), "row_count": F.lit(1)})
+    return incomplete.select(
+        F.inline(broken_rules(rules)),
+        F.lit(None).cast("string").alias("value"),
+        (F.col("count") if counted else F.lit(1)).alias("row_count"),
+    )
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -56,9 +59,10 @@ def repeated_by_new_rows(df: DataFrame, columns: Sequence[str], is_new: Column)
     return _findings(counts.where((F.col("count") > 1) & F.col("has_new")), "unique", name)
 
 
-def orphan_keys(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def orphan_keys(df: DataFrame, parent: DataFrame, key: str, counted: bool = False) -> DataFrame:
     """Check that each non-null ``key`` exists in ``parent``."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    keyed = df.where(F.col(key).isNotNull())
+    counts = keyed if counted else keyed.groupBy(key).count()
     return _findings(counts.join(parent.select(key), key, "anti"), "foreign_key", key)
 
 

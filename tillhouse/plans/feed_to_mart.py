@@ -27,7 +27,7 @@ from tillhouse.sources.csv_files import GZIP
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Store, TableFiles
 from tillhouse.warehouse.layers import Warehouse
-from tillhouse.warehouse.loading import apply_waiting_loads
+from tillhouse.warehouse.loading import apply_waiting_loads, staged_loads
 
 log = logging.getLogger(__name__)
 
@@ -103,8 +103,10 @@ def run_all_stages(
         rows = read_csv_by_name(spark, paths, delivery_schema(stage), multiline=True)
         return rows.withColumn("loaded_at", moment_literal(times[kind]))
 
-    transactions = (staged(name, STAGE_TRANSACTIONS, kind) for kind, name in LOAD_FILES.items())
-    scores = (staged(CUSTOMER_FILE, STAGE_RFM, kind) for kind in LOAD_FILES)
+    transactions = [staged(name, STAGE_TRANSACTIONS, kind) for kind, name in LOAD_FILES.items()]
+    scores = [staged(CUSTOMER_FILE, STAGE_RFM, kind) for kind in LOAD_FILES]
+    # Any one row of a load tells its time, and a load without rows is none.
+    loads = staged_loads(*(append_rows(*load).limit(1) for load in zip(transactions, scores)))
     warehouse = Warehouse.create(spark, f"{output.root}/warehouse", reset=True)
-    apply_waiting_loads(warehouse, append_rows(*transactions), append_rows(*scores))
+    apply_waiting_loads(warehouse, append_rows(*transactions), append_rows(*scores), loads=loads)
     return warehouse

@@ -23,6 +23,20 @@ def assign_keys(
     return rank_rows(new_rows, order, rank=key).withColumn(key, F.col(key) + highest)
 
 
+def condense_loads(prepared: DataFrame) -> DataFrame:
+    """Per load, a row for each product and one for each place, which both merges take as they are.
+
+    A product's row has its mean ``price`` and no place, a place's row its first ``src_seq`` and no
+    product. ``is_product`` tells them apart.
+    """
+    product, place = ["loaded_at", "product_name"], ["loaded_at", *LOCATION_COLUMNS]
+    return prepared.groupingSets([product, place], *product, *LOCATION_COLUMNS).agg(
+        (F.grouping("product_name") == 0).alias("is_product"),
+        mean_price("price").alias("price"),
+        F.min("src_seq").alias("src_seq"),
+    )
+
+
 def upsert_products(products: DataFrame, prepared: DataFrame, reserved: int = 0) -> DataFrame:
     """Insert unseen products, and reprice each at its mean price in the last load that has it.
 

@@ -8,6 +8,7 @@ from tillhouse.operators.ranking import drop_repeats
 from tillhouse.schemas import FACT_TRANSACTIONS, LOCATION_COLUMNS, PLACE_COLUMNS
 from tillhouse.session import unsorted_writes
 from tillhouse.sources.store import Store, TableFiles
+from tillhouse.warehouse.preparation import MAY_REPEAT
 from tillhouse.warehouse.star import Star
 
 
@@ -19,7 +20,9 @@ def new_transactions(prepared: DataFrame, facts: DataFrame) -> DataFrame:
 
 def first_offers(prepared: DataFrame) -> DataFrame:
     """For each id, its prepared row from the earliest load. The input is read more than once."""
-    return drop_repeats(prepared, ["transaction_id"], ["loaded_at"])
+    may_repeat = F.col(MAY_REPEAT) if MAY_REPEAT in prepared.columns else F.lit(True)
+    earliest = drop_repeats(prepared.where(may_repeat), ["transaction_id"], ["loaded_at"])
+    return prepared.where(~may_repeat).unionByName(earliest)
 
 
 def resolve_keys(

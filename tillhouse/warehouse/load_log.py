@@ -22,10 +22,13 @@ _FIGURES = {**dict.fromkeys(_CORE_COUNTS, LONG), "mart_sales": LONG, "mart_reven
 LOAD_CHANGES = schema_of(loaded_at=MOMENT, **_FIGURES)
 
 
-def count_changes(added: Star, sales: DataFrame, loads: Sequence[datetime | None]) -> DataFrame:
+def count_changes(
+    added: Star, fact_counts: DataFrame, sales: DataFrame, loads: Sequence[datetime | None]
+) -> DataFrame:
     """One row of ``LOAD_CHANGES`` for each of ``loads``, also if it changed nothing.
 
-    ``added`` holds the merged dimensions and the new facts, and ``sales`` their rows in the mart.
+    ``added`` holds the merged dimensions, ``fact_counts`` the ``count`` of new facts by
+    ``loaded_at`` and any other columns, and ``sales`` those facts' rows in the mart.
     """
     schema = "loaded_at timestamp_ntz, is_due boolean"
     events = append_rows(
@@ -40,7 +43,7 @@ def count_changes(added: Star, sales: DataFrame, loads: Sequence[datetime | None
         added.customers.dropna(subset="closed_at").selectExpr(
             "closed_at AS loaded_at", "-1 AS current_versions"
         ),
-        added.facts.groupBy("loaded_at").agg(F.count("*").alias("facts")),
+        fact_counts.select("loaded_at", F.col("count").alias("facts")),
         sales.groupBy("loaded_at").agg(
             F.count("*").alias("mart_sales"), total(line_amount()).alias("mart_revenue")
         ),

@@ -30,10 +30,11 @@ from tillhouse.operators.constraints import (
 from tillhouse.operators.joins import sampled_counts
 from tillhouse.schemas import PLACE_COLUMNS
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles
 from tillhouse.warehouse.customers import TRACKED, merge_versions, write_versions
-from tillhouse.warehouse.dimensions import insert_branches, upsert_products
+from tillhouse.warehouse.dimensions import condense_loads, insert_branches, upsert_products
+from tillhouse.warehouse.fact_counts import FactCounts, count_facts
 from tillhouse.warehouse.facts import first_offers, resolve_keys, write_by_year
 from tillhouse.warehouse.layers import (
     CHANGES,
@@ -78,17 +79,18 @@ def apply_waiting_loads(
     strict: bool = False,
     quarantine: bool = False,
     tracked: Sequence[str] = TRACKED,
+    loads: Sequence[datetime] | None = None,
 ) -> list[datetime]:
     """Finish a stopped pass, then apply each staged load that is not in the log yet.
 
     Returns the loads that this call completed. Submitting a completed load again does nothing.
     With ``quarantine``, rows with a value too long for the core are set aside as if undelivered.
     With ``strict``, such a value or an unreadable one refuses the loads and changes no table.
+    ``loads`` spares a pass over the staged rows: it gives their ``staged_loads``.
     """
     resumed = finish_loads(warehouse)
-    begin_loads(
-        warehouse, transactions, scores, strict=strict, quarantine=quarantine, tracked=tracked
-    )
+    rules = {"strict": strict, "quarantine": quarantine, "tracked": tracked}
+    begin_loads(warehouse, transactions, scores, loads=loads, **rules)
     return resumed + finish_loads(warehouse)
 
 
@@ -111,11 +113,13 @@ def begin_loads(
     strict: bool = False,
     quarantine: bool = False,
     tracked: Sequence[str] = TRACKED,
+    loads: Sequence[datetime] | None = None,
 ) -> None:
     """Stage and clean the waiting loads and merge their dimensions, all unseen by readers."""
     if warehouse.notes["pending_loads"]:
         raise RuntimeError("an earlier pass must be finished first")
-    waiting = waiting_loads(staged_loads(warehouse.read(CHANGES)), transactions, scores)
+    completed = staged_loads(warehouse.read(CHANGES))
+    waiting = waiting_loads(completed, transactions, scores, loads=loads)
     if not waiting:
         return
     delivered = {STAGED_TRANSACTIONS: transactions, STAGED_SCORES: scores}
@@ -128,7 +132,8 @@ def begin_loads(
     written |= warehouse.write_all(tables)
     with scratch_scope(warehouse.spark):
         typed_scores = type_scores(warehouse.read_files(written[STAGED_SCORES]), strict)
-        prepared = prepare_loads(warehouse.read_files(written[STAGED_TRANSACTIONS]), strict)
+        staged = warehouse.read_files(written[STAGED_TRANSACTIONS])
+        prepared = prepare_loads(staged, strict, mark_repeats=True)
         written[_PREPARED] = warehouse.write(_PREPARED, prepared)
         prepared = warehouse.read_files(written[_PREPARED])
         written |= _write_dimensions(warehouse, prepared, typed_scores, tracked)
@@ -137,9 +142,11 @@ def begin_loads(
     warehouse.commit(pending, pending_loads=[load.isoformat() for load in waiting])
 
 
-def waiting_loads(completed: Sequence[datetime], *staged: DataFrame) -> list[datetime]:
+def waiting_loads(
+    completed: Sequence[datetime], *staged: DataFrame, loads: Sequence[datetime] | None = None
+) -> list[datetime]:
     """The staged loads that are not ``completed``. One older than those would corrupt history."""
-    waiting = sorted(set(staged_loads(*staged)) - set(completed))
+    waiting = sorted(set(loads or staged_loads(*staged)) - set(completed))
     if waiting and completed and waiting[0] < completed[-1]:
         raise ValueError(f"load {waiting[0]} is older than the completed load {completed[-1]}")
     return waiting
@@ -149,11 +156,11 @@ def _write_dimensions(
     warehouse: Warehouse, prepared: DataFrame, scores: DataFrame, tracked: Sequence[str]
 ) -> dict[str, TableFiles]:
     core, reserved = warehouse.core(), warehouse.notes["reserved_keys"]
+    offers = materialize(condense_loads(prepared))
+    prices, places = offers.where("is_product"), offers.where("NOT is_product")
     small_dimensions = {
-        "core/dim_product": partial(
-            upsert_products, core.products, prepared, reserved["product_id"]
-        ),
-        "core/dim_branch": partial(insert_branches, core.branches, prepared, reserved["branch_id"]),
+        "core/dim_product": partial(upsert_products, core.products, prices, reserved["product_id"]),
+        "core/dim_branch": partial(insert_branches, core.branches, places, reserved["branch_id"]),
     }
 
     def merge_current_versions() -> dict[str, TableFiles]:
@@ -182,9 +189,10 @@ def finish_loads(warehouse: Warehouse) -> list[datetime]:
         resolved = resolve_keys(unseen, merged, sampled_counts(prepared, ["customer_id"]))
         facts = write_by_year(warehouse, FACTS, resolved)
         added = merged.with_facts(warehouse.read_files(facts))
+        counts = count_facts(added.facts, DIMENSION_KEYS.values())
         steps = {
-            "check": partial(_check, added),
-            "derive": partial(_derive_tables, warehouse, added, loads),
+            "check": partial(_check, added, counts),
+            "derive": partial(_derive_tables, warehouse, added, loads, counts),
         }
         try:
             tables = run_together(warehouse.spark, steps)["derive"]
@@ -230,14 +238,20 @@ def adopt(warehouse: Warehouse, stored: Star) -> None:
     warehouse.commit(tables, reserved_keys=done["keys"].asDict())
 
 
-def _check(added: Star) -> None:
+def _check(added: Star, counts: FactCounts) -> None:
     """Check the keys and the required and unique columns of what a pass has written."""
-    checks = {}
-    for name, key in {**DIMENSION_KEYS, "fact_transactions": "transaction_id"}.items():
+    # Spark skips files without nulls by their statistics, but it cannot do so for a moment.
+    date, *others = REQUIRED_COLUMNS["fact_transactions"]
+    of_facts = [
+        repeated_keys(added.facts, "transaction_id"),
+        missing_values(counts.days, [date], counted=True),
+        missing_values(added.facts, others),
+    ]
+    checks = {"fact_transactions": of_facts}
+    for name, key in DIMENSION_KEYS.items():
         table = added.table(name)
         checks[name] = [repeated_keys(table, key), missing_values(table, REQUIRED_COLUMNS[name])]
-    for name, key in DIMENSION_KEYS.items():
-        checks["fact_transactions"].append(orphan_keys(added.facts, added.table(name), key))
+        of_facts.append(orphan_keys(counts.by_key[key], table, key, counted=True))
     is_new = F.col("inserted_at").isNotNull()
     for name, columns in UNIQUE_COLUMNS.items():
         checks[name].append(repeated_by_new_rows(added.table(name), columns, is_new))
@@ -245,19 +259,24 @@ def _check(added: Star) -> None:
 
 
 def _derive_tables(
-    warehouse: Warehouse, added: Star, loads: Sequence[datetime | None]
+    warehouse: Warehouse,
+    added: Star,
+    loads: Sequence[datetime | None],
+    counts: FactCounts | None = None,
 ) -> dict[str, TableFiles]:
     """Extend the sales, the dates, the index of ids and the log by new facts.
 
     Stored facts and the dimension columns that their sales show never change, so the mart only
     needs the new ones.
     """
-    dates = warehouse.read(DATES).unionByName(date_dimension(added.facts)).distinct()
+    counts = counts or count_facts(added.facts)
+    dates = warehouse.read(DATES).unionByName(date_dimension(counts.days)).distinct()
 
     def sales_and_log() -> dict[str, TableFiles]:
-        sales = write_by_year(warehouse, SALES, sales_table(added, "loaded_at"))
-        changes = warehouse.write(CHANGES, count_changes(added, warehouse.read_files(sales), loads))
-        written = {SALES: sales, CHANGES: changes}
+        sold = sales_table(added, "loaded_at", key_counts=counts.sample)
+        sales = write_by_year(warehouse, SALES, sold)
+        changes = count_changes(added, counts.days, warehouse.read_files(sales), loads)
+        written = {SALES: sales, CHANGES: warehouse.write(CHANGES, changes)}
         return {name: warehouse.appended(name, files) for name, files in written.items()}
 
     return warehouse.gather(

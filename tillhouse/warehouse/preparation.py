@@ -26,6 +26,9 @@ from tillhouse.schemas import MONETARY, PRICE, QUANTITY, SCORE_FILE_COLUMNS, WHO
 from tillhouse.sources.scratch import COMPACT, materialize
 from tillhouse.warehouse.validation import reject_unfit
 
+# A column that is false only if no other row of any of the loads has the same transaction id.
+MAY_REPEAT = "may_repeat"
+
 
 def with_defect(staged: DataFrame) -> DataFrame:
     """Add why a row cannot become a fact: ``no_id``, ``no_customer``, ``no_date``, or null."""
@@ -37,10 +40,11 @@ def with_defect(staged: DataFrame) -> DataFrame:
     return staged.withColumn("defect", first_match(defects))
 
 
-def delivered_rows(staged: DataFrame) -> DataFrame:
+def delivered_rows(staged: DataFrame, mark_repeats: bool = False) -> DataFrame:
     """One typed and labelled row per load and transaction id: its first without a defect.
 
-    A quantity or price that is missing or not positive is null.
+    A quantity or price that is missing or not positive is null. With ``mark_repeats``, ids are
+    counted across the loads, and ``MAY_REPEAT`` keeps the outcome for later steps.
     """
     readings = {
         "transaction_date": parse_moment("transaction_date"),
@@ -53,7 +57,11 @@ def delivered_rows(staged: DataFrame) -> DataFrame:
 
     keys = ["loaded_at", "transaction_id"]
     identified = require_text(map_text(staged, F.trim), ["transaction_id", "customer_id"])
-    repeated, single = map(dated, split_repeats(identified, keys))
+    counted_by = ["transaction_id"] if mark_repeats else keys
+    repeated, single = map(dated, split_repeats(identified, counted_by))
+    if mark_repeats:
+        repeated = repeated.withColumn(MAY_REPEAT, F.lit(True))
+        single = single.withColumn(MAY_REPEAT, F.lit(False))
     return single.unionByName(keep_first(repeated, keys)).withColumns(
         {
             "product_name": product_label("product_name", WAREHOUSE_PRODUCT_PREFIXES, SPACES_ONLY),
@@ -65,7 +73,7 @@ def delivered_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
+def prepare_loads(staged: DataFrame, strict: bool = False, mark_repeats: bool = False) -> DataFrame:
     """The ``delivered_rows`` with their gaps filled.
 
     A missing quantity becomes 1, and a missing price the median of its product in the load, or 0.
@@ -74,7 +82,7 @@ def prepare_loads(staged: DataFrame, strict: bool = False) -> DataFrame:
     """
     if strict:
         reject_unfit(staged)
-    typed = materialize(delivered_rows(staged), COMPACT)
+    typed = materialize(delivered_rows(staged, mark_repeats), COMPACT)
     priced = fill_with_group_median(typed, "price", ["loaded_at", "product_name"], "src_seq")
     return priced.fillna({"quantity": 1, "price": 0})
 
