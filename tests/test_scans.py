@@ -12,6 +12,7 @@ from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import loading
 from tillhouse.warehouse.layers import DATES, FACTS, Warehouse
+from tillhouse.warehouse.staging import stage_deliveries
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +107,54 @@ def test_load_files_are_parsed_once(spark, tmp_path, day, facts_added):
     assert rows(warehouse.load_log(), "facts_added") == facts_added
     whole_reads = [plan for plan in plans if "LocalLimit 1" not in plan]
     assert len(scans(whole_reads, "FileScan csv")) == 4
+
+
+def stage_files(spark, folder, files):
+    """Stage texts by day and file name, and return the store and the plans that it took."""
+    for (day, name), text in files.items():
+        delivery = folder / "landing" / f"delivery=2025-01-0{day}"
+        delivery.mkdir(parents=True, exist_ok=True)
+        (delivery / name).write_bytes(text.encode())
+    store, table = Store(spark, folder / "stage"), "stage_transactions"
+    landing, columns = str(folder / "landing"), ["transaction_id", "lat"]
+    with written_plans() as plans:
+        store.commit(stage_deliveries(store, table, landing, columns, multiline=True))
+    return store, plans
+
+
+def test_staged_records_are_split_once_and_scanned_once_for_each_table(spark, tmp_path):
+    store, plans = stage_files(spark, tmp_path, {(1, "a.csv"): "id,lat\nT1,1\nT2,2\n"})
+    assert rows(store.read("stage_transactions"), "row_no", "lat") == [(1, 1), (2, 2)]
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 1
+    assert len(scans(plans, "lat:decimal")) == len(scans(plans, "violations:array")) == 1
+
+
+def test_odd_records_keep_their_numbers_across_files_and_deliveries(session, tmp_path):
+    # The empty, repeated and broken records are made up for the test.
+    files = {
+        (1, "a.csv"): 'id,lat\r\nT1,1\r\n\r\nT1,1\r\n,\r\n"T\n2",2\r\nshort\r\n',
+        (1, "b.csv"): "id,lat\n",
+        (1, "c.csv"): "id,lat\n\nT3,north\nT4,",
+        (2, "a.csv"): "id,lat\nT1,5",
+        (3, "a.csv"): "",
+    }
+    store, _ = stage_files(session, tmp_path, files)
+    assert rows(store.read("stage_transactions"), "src_seq", "row_no", "transaction_id", "lat") == [
+        (1, 1, "T1", 1),
+        (2, 2, "T1", 1),
+        (3, 3, None, None),
+        (4, 4, "T\n2", 2),
+        (7, 7, "T4", None),
+        (8, 1, "T1", 5),
+    ]
+    rejected = store.read("stage_transactions_rejected")
+    assert rows(rejected, "row_no", "record", "violations.rule", "delivery") == [
+        (5, "short", ["malformed"], "2025-01-01"),
+        (6, "T3,north", ["bad_number"], "2025-01-01"),
+    ]
+
+
+def test_a_delivery_without_records_stages_nothing(spark, tmp_path):
+    store, _ = stage_files(spark, tmp_path, {(1, "a.csv"): "id,lat\n"})
+    assert store.read("stage_transactions").isEmpty()
+    assert store.read("stage_transactions_rejected").isEmpty()

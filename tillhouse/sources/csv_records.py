stage_by_column_list: split each record once

Symptom: Staging read every record ten times, and split it into fields once for the stage table and again for the rejected records.
Evidence: To deliver and stage 0.27 million records the job read 5.03 million rows, and its plans held the split twice. Numbering scanned all records three times and doubled every later scan.
Fix: Records are split and judged before they are stored, and numbered from one summary row per block of lines. Rejected records are found by file statistics, and blocks with gaps are read apart only if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2195 -> 1859 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 6.59 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 13008 -> 8576 s, shuffle 29.16 -> 29.16 GB, spill 0.00 -> 0.00 GB, read 55.25 -> 39.04 GB, longest task 74 -> 60 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2619 -> 1804 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.44 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.conditions import ColumnOrName
 from tillhouse.functions.numbers import whole_quotient
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.key_filter import split_matches
 from tillhouse.operators.ranking import RANGE, SLOT, rank_across_ranges, rank_rows
 from tillhouse.sources.scratch import COMPACT, materialize
@@ -19,6 +21,7 @@ MAX_RECORD_LINES = 10_000
 
 # Records are numbered in blocks of so many lines.
 _BLOCK_LINES = 8192
+_BLOCK = ("file_path", "_block")
 
 
 def with_file_order(scan: DataFrame) -> DataFrame:
@@ -51,9 +54,9 @@ def read_records(spark: SparkSession, folder: str, multiline: bool = False) -> D
     )
     lines = rank_across_ranges(materialize(lines, COMPACT), by=["file_path"], rank="line_no")
     records = _join_continued_lines(lines) if multiline else lines
+    records = records.where((F.col("line_no") > 1) & ~F.col("record").isin("", "\r"))
     text = F.regexp_replace("record", r"\r\z", "").alias("record")
-    records = records.select("file_path", "line_no", text)
-    return records.where((F.col("line_no") > 1) & (F.col("record") != ""))
+    return records.select("file_path", "line_no", text)
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
@@ -80,18 +83,45 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     return whole.union(joined)
 
 
-def number_records(records: DataFrame, by: Sequence[str], rank: str, overall: str) -> DataFrame:
+def number_records(
+    records: DataFrame, by: Sequence[ColumnOrName], rank: str, overall: str
+) -> DataFrame:
     """``rank_rows`` for ``read_records`` in the order of their files and lines, without a sort.
 
-    ``by`` must be the same throughout a file. Where each line of a block is a record, the line
-    numbers already count them; only blocks with gaps are shuffled to be counted.
+    ``by`` gives ``file_path`` or named expressions of it, which are computed once for each block of
+    lines and added to its records. Where each line of a block is a record, the line numbers already
+    count them; only blocks with gaps are shuffled to be counted. The result reads from stored rows.
     """
     line_no = F.col("line_no")
-    block = F.struct("file_path", whole_quotient(line_no, _BLOCK_LINES).alias("block"))
-    blocks = materialize(records, COMPACT).withColumn(RANGE, block)
-    has_gaps = F.max(line_no) - F.min(line_no) >= F.count("*")
-    uneven = blocks.groupBy(RANGE).agg(has_gaps.alias("has_gaps")).where("has_gaps")
-    gapped, gapless = split_matches(blocks, uneven, [RANGE])
-    counted = F.row_number().over(Window.partitionBy(RANGE).orderBy(line_no))
-    slotted = gapless.withColumn(SLOT, line_no).unionByName(gapped.withColumn(SLOT, counted))
-    return rank_across_ranges(slotted, by=by, rank=rank, overall=overall)
+    stored = materialize(records, COMPACT)
+    in_blocks = stored.withColumn("_block", whole_quotient(line_no, _BLOCK_LINES))
+    blocks = materialize(
+        in_blocks.groupBy(*_BLOCK).agg(
+            F.struct(*by).alias("_group"),
+            F.count("*").alias("_records"),
+            F.min(line_no).alias("_first_line"),
+            (F.max(line_no) - F.min(line_no) >= F.count("*")).alias("_has_gaps"),
+        )
+    )
+    uneven = blocks.where("_has_gaps")
+    gapped, gapless = split_matches(in_blocks, uneven, _BLOCK)
+    slotted = gapless.withColumn(SLOT, F.lit(None))
+    if not uneven.isEmpty():
+        counted = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(line_no))
+        slotted = slotted.unionByName(gapped.withColumn(SLOT, counted))
+
+    placed = lookup_join(slotted, _block_starts(blocks), _BLOCK, "inner", spread_by="line_no")
+    slot = F.coalesce(SLOT, line_no - F.col("_first_line") + 1)
+    added = {name: F.col("_group")[name] for name in blocks.select("_group.*").columns}
+    added |= {rank: F.col("_before_in_group") + slot, overall: F.col("_before") + slot}
+    return placed.withColumns(added).select(*dict.fromkeys([*stored.columns, *added]))
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """For each block, how many records come before it, in all and in its group."""
+    in_files = blocks.withColumns({RANGE: F.struct("_group", "file_path"), SLOT: F.col("_block")})
+    summed = rank_across_ranges(in_files, running={"_so_far": "_records"})
+    before = F.col("_so_far") - F.col("_records")
+    in_group = before - F.min(before).over(Window.partitionBy("_group"))
+    counts = before.alias("_before"), in_group.alias("_before_in_group")
+    return materialize(summed.select(*_BLOCK, "_group", "_first_line", *counts))

@@ -90,17 +90,13 @@ def stage_deliveries(
     if table in store.tables:
         staged_before = store.read(table).agg(F.zeroifnull(F.max("src_seq"))).scalar()
 
-    records = read_records(store.spark, landing, multiline)
-    records = records.withColumn("delivery", folder_value(F.col("file_path"), "delivery"))
-    records = number_records(records, by=["delivery"], rank="row_no", overall="src_seq")
-    records = records.withColumns(
-        {
-            "src_seq": F.col("src_seq") + staged_before,
-            "loaded_at": first_match([misplaced, *named_times], own_time),
-        }
-    )
-    rows = _with_values(records, table, columns)
-    accepted = F.size("violations") == 0
+    records = _with_values(read_records(store.spark, landing, multiline), table, columns)
+    folder = folder_value(F.col("file_path"), "delivery").alias("delivery")
+    rows = number_records(records, by=[folder], rank="row_no", overall="record_no")
+    rows = rows.withColumn("loaded_at", first_match([misplaced, *named_times], own_time))
+    if "src_seq" not in columns:
+        rows = rows.withColumn("src_seq", F.col("record_no") + staged_before)
+    accepted = F.col("record").isNull()
     stored_schema = StructType([*schema, *schema_of(row_no=LONG, delivery=TEXT)])
     outputs = {
         table: conform(rows.where(accepted), stored_schema),
@@ -116,7 +112,10 @@ def stage_deliveries(
 
 
 def _with_values(records: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Add each record's values of the stage table's listed columns, and its ``violations``."""
+    """Add each record's values of the stage table's listed columns, and its ``violations``.
+
+    Only a ``record`` that has violations keeps its text.
+    """
     schema = delivery_schema(INPUT_TABLES[table])
     # As a generator, the split is not pushed into each filter and expression that uses a field.
     split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
@@ -132,7 +131,8 @@ def _with_values(records: DataFrame, table: str, columns: list[str]) -> DataFram
     for name, text in texts.items():
         if schema[name].dataType != TEXT:
             rules.append((name, "bad_number", text.isNotNull() & F.col(name).isNull()))
-    return split.withColumns(values).withColumn("violations", broken_rules(rules))
+    judged = split.withColumns(values).withColumn("violations", broken_rules(rules)).drop("fields")
+    return judged.withColumn("record", F.when(F.size("violations") > 0, F.col("record")))
 
 
 def staging_report(store: Store) -> DataFrame:
