@@ -1,6 +1,6 @@
 """Jobs read their large tables no more often than they must, and treat odd rows as ever."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -8,11 +8,14 @@ from tests import builders
 from tests.builders import LOAD_1, LOAD_2, WRITTEN_PLANS, plan_of, rows, written_plans
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.plans.feed_to_mart import run_all_stages
+from tillhouse.reporting.controls import audit_mart
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import loading
 from tillhouse.warehouse.layers import DATES, FACTS, Warehouse
+from tillhouse.warehouse.mart import mart_tables, publish_mart
 from tillhouse.warehouse.staging import stage_deliveries
+from tillhouse.warehouse.star import SALES, Star
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +161,34 @@ def test_a_delivery_without_records_stages_nothing(spark, tmp_path):
     store, _ = stage_files(spark, tmp_path, {(1, "a.csv"): "id,lat\n"})
     assert store.read("stage_transactions").isEmpty()
     assert store.read("stage_transactions_rejected").isEmpty()
+
+
+def test_an_audit_reads_the_facts_once_each_for_counts_sales_and_totals(session, tmp_path):
+    def stored(name, *changes):
+        core = builders.star(builders.facts(session, *changes), builders.versions(session, {}))
+        return Star.from_folder(session, builders.write_star(tmp_path / name, core))
+
+    # The missing and dangling keys, the repeated id and the missing date are made up for the test.
+    old = [{}, {"customer_sk": None}, {"product_id": 9}, {"branch_id": None}]
+    new = [{"transaction_id": "T1"}, {"transaction_date": datetime(2024, 1, 1)}]
+    then = stored("then", *old)
+    now = stored("now", *old, *new, {"transaction_date": None, "transaction_status": "Failed"})
+    store = Store(session, tmp_path / "mart")
+    with written_plans() as plans:
+        publish_mart(store, then)
+        found = {row[0]: row[1:] for row in rows(audit_mart(store, now))}
+
+    assert found["fact_sales"] == (3, 4, 1, 0, 0, False)
+    assert found["dim_date"] == (1, 3, 2, 0, 0, False)
+    assert found["total_revenue"] == (20, 40, None, None, None, False)
+    assert len(scans(plans, "then/fact_transactions")) == 2
+    # Where products are too many to broadcast, the totals also sample the product keys alone.
+    assert len(scans(scans(plans, "now/fact_transactions"), "customer_sk")) == 3
+
+
+def test_the_sales_of_a_house_account_are_spread_over_tasks(session):
+    house = builders.star(builders.facts(session, *[{}] * 1000), builders.versions(session, {}))
+    sales = mart_tables(house)[SALES]
+    shuffles = [step for step in plan_of(sales).splitlines() if "partitioning(customer_sk" in step]
+    assert shuffles and all("_salt" in step for step in shuffles)
+    assert sales.count() == 1000
