@@ -79,10 +79,9 @@ def test_a_load_shares_its_counts_among_its_steps(session, tmp_path):
     assert rows(warehouse.load_log(), "facts", "mart_sales") == [(2, 1), (3, 2)]
 
     assert len(scans(plans, FACTS)) == 5
-    only_repeats = "EqualTo(may_repeat,true)]"
-    of_prepared = [scan for scan in scans(plans, "prepared_facts") if only_repeats not in scan]
-    assert len(scans(of_prepared, "payment_method")) == 1
-    assert len(scans(of_prepared, "price")) == 2
+    narrow = [scan for scan in scans(plans, "prepared_facts") if "payment_method" not in scan]
+    (for_products,) = scans(narrow, "price")
+    assert scans(narrow, "lat:decimal") == [for_products]
 
 
 def test_a_refused_load_tells_how_many_facts_break_each_rule(spark, tmp_path, monkeypatch):
